@@ -1,0 +1,69 @@
+"""Reducing any number of bookings to a training set whose size doesn't grow with them.
+
+Spark's trees see an amount only as one of a few hundred bins, and its forest caches over a kilobyte per row.
+So bookings with the same airline, route and peak flag, and with amounts within about 3% of each other, are
+pooled into one weighted row. A split's gain in squared error depends only on the counts and sums on either
+side, which pooling keeps: every booking counts in full, and nothing is sampled.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fare_engine.columns import KEYS
+from fare_engine.errors import EmptyInputError
+from fare_engine.functions.numbers import magnitude_band
+from fare_engine.model.features import PEAK_INPUT, TARGET
+from fare_engine.scaling.materialize import checkpoint, checkpoint_and_measure
+
+WEIGHT = "weight"
+_BAND_RESOLUTION = 32
+# Each task of the fit fills and shuffles histograms for all trees, which is wasted on fewer rows than this.
+_MIN_ROWS_PER_TASK = 1_000
+# A pool enters as one more row for each power of this in its weight.
+_PIECE_BASE = 8
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Weighted rows to fit on, with the number and the mean total of the bookings behind them."""
+
+    rows: DataFrame
+    booking_count: int
+    mean_fare: float
+
+
+def pool(rows: DataFrame, amounts: Sequence[str], apart: Sequence[str] = ()) -> DataFrame:
+    """Pool usable rows in one scan. Rows that differ in the ``apart`` columns, such as their fold, aren't mixed."""
+    banded = rows.withColumns({f"{name}_band": magnitude_band(name, _BAND_RESOLUTION) for name in amounts})
+    return checkpoint(_add_up(banded.withColumn(WEIGHT, F.lit(1)), amounts, apart))
+
+
+def training_set(pools: DataFrame, amounts: Sequence[str]) -> TrainingSet:
+    """Merge some pools into rows of mean amounts, in an order that is the same on every run and every retry."""
+    merged, measures = checkpoint_and_measure(
+        _add_up(pools, amounts), pools=F.count("*"), bookings=F.sum(WEIGHT), fares=F.sum(TARGET)
+    )
+    if not measures["pools"]:
+        raise EmptyInputError("there are no usable rows to train on")
+    tasks = min(math.ceil(measures["pools"] / _MIN_ROWS_PER_TASK), pools.sparkSession.sparkContext.defaultParallelism)
+    # A tree's bootstrap sample leaves out a third of the rows. In several pieces, a heavy pool is never wholly lost.
+    pieces = 1 + F.floor(F.log(float(_PIECE_BASE), WEIGHT)).cast("int")
+    rows = (
+        merged.repartition(tasks, *_keys(amounts))
+        .sortWithinPartitions(*_keys(amounts))
+        .withColumns({name: F.col(name) / F.col(WEIGHT) for name in (*amounts, TARGET)})
+        .withColumn(WEIGHT, F.explode(F.array_repeat(F.col(WEIGHT) / pieces, pieces)))
+    )
+    return TrainingSet(rows, measures["bookings"], measures["fares"] / measures["bookings"])
+
+
+def _keys(amounts: Sequence[str]) -> list[str]:
+    return [*KEYS, PEAK_INPUT, *(f"{name}_band" for name in amounts)]
+
+
+def _add_up(rows: DataFrame, amounts: Sequence[str], apart: Sequence[str] = ()) -> DataFrame:
+    return rows.groupBy(*apart, *_keys(amounts)).agg(*(F.sum(name).alias(name) for name in (WEIGHT, *amounts, TARGET)))
