@@ -1,5 +1,7 @@
 """Reading names, amounts and times out of the text cells of a fare feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,12 +62,14 @@ def parse_amount(cell: Column, keep_sign: bool = False) -> Column:
     return sign * amount + 0.0
 
 
-def parse_time(cell: Column) -> Column:
+def parse_time(cell: Column, formats: Sequence[str] = ()) -> Column:
     """A real date yyyy-MM-dd, optionally with HH:mm[:ss] after a space or T; null for anything else.
 
-    Day-first dates are not guessed at, since 03/04 would land in the wrong season half of the time.
+    Other spellings are not guessed at, since 03/04 would land in the wrong season half of the time. A feed that
+    has them names them in ``formats``, as Spark patterns such as 'dd/MM/yyyy HH:mm'.
     """
-    return F.when(cell.rlike(_TIME_SHAPE), cell.try_cast("timestamp_ntz"))
+    iso = F.when(cell.rlike(_TIME_SHAPE), cell.try_cast("timestamp_ntz"))
+    return F.coalesce(iso, *(F.try_to_timestamp(cell, F.lit(pattern)).cast("timestamp_ntz") for pattern in formats))
 
 
 def total_needs_repair(total: Column) -> Column:

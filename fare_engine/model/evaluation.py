@@ -16,6 +16,7 @@ from fare_engine.model.pools import TrainingSet, pool, training_set
 from fare_engine.model.splits import TEST_SHARE, hold_out, with_folds
 from fare_engine.scaling.lookup import Lookup
 from fare_engine.scaling.materialize import partition_values
+from fare_engine.scaling.spreading import spread_if_small
 from fare_engine.session import run_together, small_frame
 
 # For comparisons that need many fits. More trees smooth the predictions but hardly change which setting wins.
@@ -28,7 +29,6 @@ class Holdout:
     """A model, and the usable rows with is_test marking those that were kept out of its fit."""
 
     model: FareModel
-    encoding: Encoding
     training: TrainingSet
     rows: DataFrame
 
@@ -39,7 +39,7 @@ class Holdout:
         pools = pool(rows, settings.amounts, apart=["is_test"])
         encoding = Encoding.of(pools, settings.amounts)
         training = training_set(pools.where(~F.col("is_test")), settings.amounts)
-        return cls(FareModel.fit(training, encoding, settings), encoding, training, rows)
+        return cls(FareModel.fit(training, encoding, settings), training, rows)
 
     def errors(self) -> dict:
         """The ``measure_errors`` of the held-out rows."""
@@ -47,12 +47,13 @@ class Holdout:
 
     def predictions(self) -> DataFrame:
         """Every usable row with is_test, predicted_fare and abs_error."""
-        return self.model.predict(self.rows).withColumn("abs_error", _error(F.col("predicted_fare")))
+        predicted = self.model.predict(spread_if_small(self.rows))
+        return predicted.withColumn("abs_error", _error(F.col("predicted_fare")))
 
     def importances(self) -> DataFrame:
         """Per input_column: its share of the forest's reduction in squared error, its indicators summed."""
         per_feature = iter(self.model.forest.featureImportances.toArray().tolist())
-        counts = self.encoding.feature_counts
+        counts = self.model.encoding.feature_counts
         gains = {name: sum(next(per_feature) for _ in range(count)) for name, count in counts.items()}
         # A forest without a single split owes no more to one input than to another.
         shares = gains if any(gains.values()) else dict.fromkeys(gains, 1 / len(gains))
@@ -66,7 +67,7 @@ class Holdout:
 
 def measure_errors(model: FareModel, training: TrainingSet, test: DataFrame) -> dict:
     """train_rows, test_rows, the model's mae on ``test``, and baseline_mae for always saying the training mean."""
-    measured = model.predict(test).agg(
+    measured = model.predict(spread_if_small(test)).agg(
         F.count("*").alias("test_rows"),
         F.avg(_error(F.col("predicted_fare"))).alias("mae"),
         F.avg(_error(F.lit(training.mean_fare))).alias("baseline_mae"),

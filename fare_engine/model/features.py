@@ -1,7 +1,9 @@
 """The model's inputs, and how airlines and airports become indicators."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -67,6 +69,16 @@ class Encoding:
         found = sorted(collect_bounded(distinct_categories(rows), MAX_CATEGORIES, "airlines and airports"))
         return cls({name: [category for column, category in found if column == name] for name in KEYS}, amounts)
 
+    @classmethod
+    def from_json(cls, text: str) -> "Encoding":
+        """The encoding that ``to_json`` wrote."""
+        stored = json.loads(text)
+        return cls(stored["categories"], tuple(stored["amounts"]))
+
+    def to_json(self) -> str:
+        """The categories and amounts as text, to be stored with a model."""
+        return json.dumps(asdict(self))
+
     @property
     def feature_counts(self) -> dict[str, int]:
         """How many features each input column gives, in the order of the feature vector."""
@@ -82,8 +94,14 @@ class Encoding:
         ]
         return small_frame(spark, records, "column_name string, category string, category_index int")
 
-    def encoder(self, like: DataFrame) -> PipelineModel:
-        """Stages that add the sparse ``features`` vector. Only the schema of ``like`` is read."""
+    @property
+    def stand_ins(self) -> dict[str, str | float | bool]:
+        """For each input column, a value that the encoder accepts."""
+        return dict.fromkeys(KEYS, "") | dict.fromkeys(self.amounts, 0.0) | {PEAK_INPUT: False}
+
+    @cached_property
+    def encoder(self) -> PipelineModel:
+        """Stages that add the sparse ``features`` vector. They are fitted to a schema alone, without reading data."""
         varied = [name for name in KEYS if self.feature_counts[name]]
         slots, indicators = [f"{name}_slot" for name in varied], [f"{name}_indicators" for name in varied]
         # A value without a label goes to an extra last slot, which is the one that the encoder drops.
@@ -94,7 +112,8 @@ class Encoding:
         if varied:
             stages.append(OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=True))
         stages.append(VectorAssembler(inputCols=[*indicators, *self.amounts, PEAK_INPUT], outputCol=FEATURES))
-        return Pipeline(stages=stages).fit(like)
+        inputs = (F.lit(value).alias(name) for name, value in self.stand_ins.items())
+        return Pipeline(stages=stages).fit(SparkSession.active().range(0).select(*inputs))
 
     def training_table(self, rows: DataFrame) -> DataFrame:
         """Per usable row: the ``features`` vector, its parts in readable form, and the target beside them."""
@@ -105,8 +124,7 @@ class Encoding:
             slot = F.col(f"{name}_slot").cast("int")
             return F.when(slot < self.feature_counts[name], slot + 1).otherwise(0)
 
-        encoded = self.encoder(rows).transform(rows)
-        return encoded.select(
+        return self.encoder.transform(rows).select(
             "record_id",
             *(index(name).alias(f"{name}_index") for name in KEYS),
             F.col(PEAK_INPUT).cast("int").alias("peak_feature"),

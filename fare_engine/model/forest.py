@@ -4,19 +4,18 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fare_engine.columns import KEYS
-from fare_engine.model.features import AMOUNT_INPUTS, PEAK_INPUT, TARGET, Encoding, has_inputs
+from fare_engine.model.features import AMOUNT_INPUTS, TARGET, Encoding, has_inputs
 from fare_engine.model.pools import WEIGHT, TrainingSet
 from fare_engine.model.splits import SEED
 from fare_engine.sources import files
 
 _VERSION_PREFIX = "version-"
-_COMPLETE_MARKER = "_COMPLETE"
+# What a version's folder holds, in the order of writing.
+_FOREST, _ENCODING, _COMPLETE_MARKER = "forest", "encoding.json", "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -38,14 +37,14 @@ WITHOUT_FARE_INPUTS = ForestSettings(amounts=(), max_depth=12, features_per_spli
 
 @dataclass(frozen=True)
 class FareModel:
-    """A fitted Spark ML pipeline: the encoding's stages, then the forest."""
+    """A fitted forest, and the encoding that makes its features."""
 
-    pipeline: PipelineModel
+    encoding: Encoding
+    forest: RandomForestRegressionModel
 
     @classmethod
     def fit(cls, training: TrainingSet, encoding: Encoding, settings: ForestSettings) -> "FareModel":
         """Grow the forest on a training set."""
-        encoder = encoding.encoder(training.rows)
         forest = RandomForestRegressor(
             labelCol=TARGET,
             weightCol=WEIGHT,
@@ -55,14 +54,16 @@ class FareModel:
             featureSubsetStrategy=settings.features_per_split,
             seed=settings.seed,
         )
-        return cls(PipelineModel([*encoder.stages, forest.fit(encoder.transform(training.rows))]))
+        return cls(encoding, forest.fit(encoding.encoder.transform(training.rows)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FareModel":
         """The model that was last saved to the folder in full."""
         for version in reversed(_versions(spark, path)):
-            if files.exists(spark, f"{path}/{version}/{_COMPLETE_MARKER}"):
-                return cls(PipelineModel.load(f"{path}/{version}"))
+            folder = f"{path}/{version}"
+            if files.exists(spark, f"{folder}/{_COMPLETE_MARKER}"):
+                encoding = Encoding.from_json(files.read_text(spark, f"{folder}/{_ENCODING}"))
+                return cls(encoding, RandomForestRegressionModel.load(f"{folder}/{_FOREST}"))
         raise LookupError(f"no model has been saved to {path}")
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -73,34 +74,24 @@ class FareModel:
         """
         last = max((int(version.split("-")[1]) for version in _versions(spark, path)), default=0)
         folder = f"{path}/{_VERSION_PREFIX}{last + 1:08d}-{uuid.uuid4().hex[:8]}"
-        self.pipeline.save(folder)
-        files.touch(spark, f"{folder}/{_COMPLETE_MARKER}")
-
-    @property
-    def forest(self) -> RandomForestRegressionModel:
-        """The trees."""
-        return self.pipeline.stages[-1]
-
-    @property
-    def amounts(self) -> list[str]:
-        """The amounts that the model needs as inputs."""
-        assembled = self.pipeline.stages[-2].getInputCols()
-        return [name for name in assembled if name != PEAK_INPUT and not name.endswith("_indicators")]
+        self.forest.save(f"{folder}/{_FOREST}")
+        files.write_text(spark, f"{folder}/{_ENCODING}", self.encoding.to_json())
+        files.write_text(spark, f"{folder}/{_COMPLETE_MARKER}", "")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add scorable (the row has all inputs) and predicted_fare (null if not). Works on streams too.
 
         Rows without inputs go through with stand-ins rather than around, so that the input is read only once.
         """
-        scorable = has_inputs(self.amounts)
-        stand_ins = dict.fromkeys(KEYS, "") | dict.fromkeys(self.amounts, 0.0) | {PEAK_INPUT: False}
+        scorable, stand_ins = has_inputs(self.encoding.amounts), self.encoding.stand_ins
         inputs = rows.select(
             F.struct("*").alias("original"),
             scorable.alias("scorable"),
             *(F.when(scorable, F.col(name)).otherwise(stand_in).alias(name) for name, stand_in in stand_ins.items()),
         )
+        scored = self.forest.transform(self.encoding.encoder.transform(inputs))
         predicted = F.when(F.col("scorable"), F.col("prediction"))
-        return self.pipeline.transform(inputs).select("original.*", "scorable", predicted.alias("predicted_fare"))
+        return scored.select("original.*", "scorable", predicted.alias("predicted_fare"))
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:

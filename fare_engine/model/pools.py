@@ -1,7 +1,7 @@
 """Reducing any number of bookings to a training set whose size doesn't grow with them.
 
 Spark's trees see an amount only as one of a few hundred bins, and its forest caches over a kilobyte per row.
-So bookings with the same airline, route and peak flag, and with amounts within about 3% of each other, are
+So bookings with the same airline, route and peak flag, and with amounts within about 6% of each other, are
 pooled into one weighted row. A split's gain in squared error depends only on the counts and sums on either
 side, which pooling keeps: every booking counts in full, and nothing is sampled.
 """
@@ -20,7 +20,7 @@ from fare_engine.model.features import PEAK_INPUT, TARGET
 from fare_engine.scaling.materialize import checkpoint, checkpoint_and_measure
 
 WEIGHT = "weight"
-_BAND_RESOLUTION = 32
+_BAND_RESOLUTION = 16
 # Each task of the fit fills and shuffles histograms for all trees, which is wasted on fewer rows than this.
 _MIN_ROWS_PER_TASK = 1_000
 # A pool enters as one more row for each power of this in its weight.

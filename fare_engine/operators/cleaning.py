@@ -39,9 +39,9 @@ def parse_amounts(rows: DataFrame, columns: Sequence[str] = FARES, keep_sign: bo
     return _each(rows, _still_text(rows, columns), lambda cell: parse_amount(cell, keep_sign))
 
 
-def parse_times(rows: DataFrame, columns: Sequence[str] = TIMES) -> DataFrame:
-    """Read ISO dates and times; unreadable ones become null."""
-    return _each(rows, _still_text(rows, columns), parse_time)
+def parse_times(rows: DataFrame, columns: Sequence[str] = TIMES, formats: Sequence[str] = ()) -> DataFrame:
+    """Read ISO dates and times, and those in any further ``formats``; unreadable ones become null."""
+    return _each(rows, _still_text(rows, columns), lambda cell: parse_time(cell, formats))
 
 
 def repair_totals(rows: DataFrame) -> DataFrame:
@@ -74,7 +74,9 @@ def with_negative_flag(rows: DataFrame) -> DataFrame:
     return rows.withColumn("has_negative", F.least(*FARES, F.lit(0.0)) < 0)
 
 
-def clean_feed(feed: DataFrame, keep_sign: bool = False, require_some_key: bool = False) -> DataFrame:
+def clean_feed(
+    feed: DataFrame, keep_sign: bool = False, require_some_key: bool = False, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """All cleaning steps in order. Every row is kept, unless ``require_some_key`` drops those without keys.
 
     That has to happen before the names are filled, since afterwards no key is null.
@@ -88,7 +90,7 @@ def clean_feed(feed: DataFrame, keep_sign: bool = False, require_some_key: bool
         .transform(clean_names)
         .transform(parse_amounts, keep_sign=keep_sign)
         .transform(repair_totals)
-        .transform(parse_times)
+        .transform(parse_times, formats=time_formats)
     )
 
 

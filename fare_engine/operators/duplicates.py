@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fare_engine.columns import DEPARTURE, DUPLICATE_KEY
 from fare_engine.functions.cells import named
 from fare_engine.operators.cleaning import null_nans
+from fare_engine.scaling.lookup import Lookup
 
 # 2 ** 16 registers: a standard error of 0.4%, in 64 KB per run date.
 _SKETCH_BITS = 16
@@ -37,9 +38,13 @@ def duplicate_groups(staged: DataFrame, keys: Sequence[str] = DUPLICATE_KEY) ->
     """Each set of potential duplicates with its distinct runs and departures.
 
     A set with several departures is different flights at one price rather than one record sent twice.
+    The distinct counts triple every row that they see, so records with a unique fingerprint are sifted out first.
     """
+    records = null_nans(staged).withColumn("_print", fingerprint(keys))
+    repeated = records.groupBy("_print").count().where(F.col("count") > 1).drop("count")
     return (
-        null_nans(staged)
+        Lookup(repeated, ["_print"])
+        .attach_to(records, "left_semi")
         .groupBy(*keys)
         .agg(
             F.min("record_id").alias("first_record_id"),

@@ -45,20 +45,27 @@ def to_facts(
 def unseen_records(candidates: DataFrame, stored: DataFrame | None, content: Sequence[str] = CONTENT) -> DataFrame:
     """The earliest candidate of each content that no stored row has. NaN is null, and nulls equal each other.
 
-    A day's load is small beside the history. While its fingerprints fit a broadcast, they sift the history
-    as it is read, so that only likely matches are shuffled. The comparison itself is always by content.
+    Stored rows enter the same grouping as the candidates and come first in it, so there is one shuffle and no join.
     """
     content = [name for name in content if name in candidates.columns]
-    candidates = null_nans(candidates)
-    firsts = first_of_each(candidates, content, ["run_date", "record_id"])
-    if stored is None:
-        return firsts
-    known = null_nans(stored.select(*content))
-    offered = Lookup(candidates.select(fingerprint(content).alias("_print")), ["_print"])
-    if offered.fits_broadcast:
-        known = offered.attach_to(known.withColumn("_print", fingerprint(content)), "left_semi").drop("_print")
-    known = known.distinct().toDF(*(f"known_{name}" for name in content))
-    return firsts.join(known, all_of(F.equal_null(name, f"known_{name}") for name in content), "left_anti")
+    rows = null_nans(candidates).withColumn("_is_new", F.lit(True))
+    if stored is not None:
+        known = _possible_matches(null_nans(stored.select(*content)), rows)
+        rows = rows.unionByName(known.withColumn("_is_new", F.lit(False)), allowMissingColumns=True)
+    return first_of_each(rows, content, ["_is_new", "run_date", "record_id"]).where("_is_new").drop("_is_new")
+
+
+def _possible_matches(known: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Sift the history as it is read, so that years of it aren't shuffled for the sake of one day's load.
+
+    The sieve is the candidates' fingerprints if they fit a broadcast, and else their departure times.
+    """
+    for columns in (known.columns, [DEPARTURE]):
+        if set(columns) <= set(known.columns):
+            offered = Lookup(candidates.select(fingerprint(columns).alias("_print")).distinct(), ["_print"])
+            if offered.fits_broadcast:
+                return offered.attach_to(known.withColumn("_print", fingerprint(columns)), "left_semi").drop("_print")
+    return known
 
 
 def last_attempts(facts: DataFrame) -> DataFrame:

@@ -93,16 +93,15 @@ def accepted_lines(layouts: DataFrame, lines: DataFrame, **per_file: Column) ->
 
     ``layouts`` is what ``read_layouts`` gives; the ``per_file`` columns are worked out from it once per file.
     """
-    sound = layouts.where(F.isnull("header_fault")).select(
-        "file_id", "run_date", F.size("column_names").alias("column_count"), *aliased(per_file)
-    )
+    per_file = {"column_count": F.size("column_names"), **per_file}
+    headers = Lookup(layouts.select("file_id", "run_date", "header_fault", *aliased(per_file)), ["file_id"])
     text = F.col("line_text")
     records = lines.where(~is_blank(text) & is_well_quoted(text))
     return (
-        Lookup(sound, ["file_id"])
+        headers.where(F.isnull("header_fault"))
         .attach_to(records.select("file_id", "line_no", split_cells(text).alias("cells")))
         .where(F.size("cells") <= F.col("column_count"))
-        .drop("column_count")
+        .drop("header_fault", "column_count")
     )
 
 

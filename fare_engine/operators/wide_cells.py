@@ -4,26 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fare_engine.operators.layouts import accepted_lines, cell_at, index_of, read_layouts
-from fare_engine.scaling.materialize import collect_bounded
+from fare_engine.scaling.materialize import checkpoint, collect_bounded
 
-# Tells the file, line and header behind a row. No normalised name has a space, so it can't clash with one.
+# Tells the file, line and run behind a row. No normalised name has a space, so it can't clash with one.
 ORIGIN = "loaded from"
 MAX_COLUMNS = 10_000
 
 
-def spread_cells(files: DataFrame, lines: DataFrame) -> DataFrame:
+def cells_by_name(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per accepted line, with a text column for every name that any of those lines' headers has."""
-    accepted = accepted_lines(read_layouts(files), lines, column_names=F.col("column_names"))
-    brought = accepted.select("column_names").distinct().select(F.explode("column_names")).distinct()
+    layouts = checkpoint(read_layouts(files))
+    brought = _names_brought(layouts, accepted_lines(layouts, lines)).select("column_name").distinct()
     names = sorted(name for (name,) in collect_bounded(brought, MAX_COLUMNS, "column names"))
-    origin = F.struct("file_id", "line_no", "run_date", "column_names")
-    return accepted.select(origin, *(cell_at(index_of(name)) for name in names)).toDF(ORIGIN, *names)
+    # Header names may be anything, even empty, so columns are addressed by position and named last.
+    indexes = {f"index_{number}": index_of(name) for number, name in enumerate(names)}
+    return (
+        accepted_lines(layouts, lines, **indexes)
+        .select(F.struct("file_id", "line_no", "run_date"), *(cell_at(F.col(index)) for index in indexes))
+        .toDF(ORIGIN, *names)
+    )
 
 
-def column_census(table: DataFrame) -> DataFrame:
+def column_census(table: DataFrame, files: DataFrame) -> DataFrame:
     """Per column_name of such a table: the files that brought it, since when, and its filled and null rows."""
     names = [name for name in table.columns if name != ORIGIN]
-    # Header names may be anything, even empty, so the columns are addressed by position.
     plain = {name: f"cell_{number}" for number, name in enumerate(names)}
     rows = table.toDF(*(plain.get(name, "origin") for name in table.columns))
     filled = F.map_from_arrays(F.lit(names).cast("array<string>"), F.col("filled").cast("array<bigint>"))
@@ -32,11 +36,15 @@ def column_census(table: DataFrame) -> DataFrame:
         .select("stored_rows", F.explode(filled).alias("column_name", "filled_rows"))
         .select("column_name", "filled_rows", (F.col("stored_rows") - F.col("filled_rows")).alias("null_rows"))
     )
-    arrivals = (
-        rows.select("origin.file_id", "origin.run_date", "origin.column_names")
-        .distinct()
-        .select("run_date", F.explode("column_names").alias("column_name"))
+    return (
+        _names_brought(read_layouts(files), rows.select("origin.file_id"))
         .groupBy("column_name")
         .agg(F.count("*").alias("file_count"), F.min("run_date").alias("first_run_date"))
+        .join(fill, "column_name")
     )
-    return arrivals.join(fill, "column_name")
+
+
+def _names_brought(layouts: DataFrame, lines: DataFrame) -> DataFrame:
+    """run_date and column_name for each header name of each file that has one of the lines."""
+    with_lines = layouts.join(lines.select("file_id").distinct(), "file_id")
+    return with_lines.select("run_date", F.explode("column_names").alias("column_name"))

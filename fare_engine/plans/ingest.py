@@ -1,6 +1,7 @@
 """Jobs that bring delivered CSV into the staging table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fare_engine.operators import cleaning, layouts, wide_cells
+from fare_engine.scaling.materialize import checkpoint
 from fare_engine.sources.csv_feed import read_feed
 from fare_engine.sources.tables import LOAD_ID, Table
 
@@ -24,6 +26,7 @@ class FeedOptions:
     multiline: bool = True
     keep_sign: bool = False
     require_some_key: bool = False
+    time_formats: Sequence[str] = ()
     run_date: date | None = None
 
 
@@ -39,7 +42,7 @@ def stage_feed(
     feed: DataFrame, staging: Table, options: FeedOptions = FeedOptions(), load_id: str | None = None
 ) -> dict[str, int]:
     """``ingest_feed`` for a feed that is already split into text cells."""
-    cleaned = cleaning.clean_feed(feed, options.keep_sign, options.require_some_key)
+    cleaned = cleaning.clean_feed(feed, options.keep_sign, options.require_some_key, options.time_formats)
     staged = cleaning.stamp_staged(cleaned, options.run_date)
     kept = staging.replace(staged.withColumn(LOAD_ID, F.lit(load_id)) if load_id else staged)
     # No other step removes rows, so the feed is read a second time only if this one ran.
@@ -54,9 +57,9 @@ def ingest_files(files: DataFrame, lines: DataFrame, staging: Table, refused: Ta
 
     Files without a sound header are listed in ``refused``. Returns rows_kept, lines_skipped and files_refused.
     """
-    read = layouts.read_layouts(files)
-    kept = staging.replace(cleaning.stamp_staged(layouts.clean_lines(read, lines)))
-    unsound = read.where(F.isnotnull("header_fault")).select("file_id", "run_date", "header_fault")
+    headers = checkpoint(layouts.read_layouts(files))
+    kept = staging.replace(cleaning.stamp_staged(layouts.clean_lines(headers, lines)))
+    unsound = headers.where(F.isnotnull("header_fault")).select("file_id", "run_date", "header_fault")
     counts = {"rows_kept": kept, "lines_skipped": lines.count() - kept, "files_refused": refused.replace(unsound)}
     log.info("staged the files in %s and listed the refused ones in %s: %s", staging, refused, counts)
     return counts
@@ -71,6 +74,6 @@ def quarantine_lines(files: DataFrame, lines: DataFrame, quarantine: Table) -> i
 
 def archive_cells(files: DataFrame, lines: DataFrame, archive: Table) -> int:
     """Append the files' uncleaned cells to a Parquet table, which gains a column for each new header name."""
-    count = archive.append(wide_cells.spread_cells(files, lines))
+    count = archive.append(wide_cells.cells_by_name(files, lines))
     log.info("archived %d lines in %s", count, archive)
     return count

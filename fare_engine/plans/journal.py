@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fare_engine.session import small_frame
 from fare_engine.sources.tables import LOAD_ID, Store
 
-_SCHEMA = f"{LOAD_ID} string, stage string, finished_at timestamp_ntz, outcome string"
+# The time is ISO text because it orders the entries, and some databases round a time stamp to the second.
+_SCHEMA = f"{LOAD_ID} string, stage string, finished_at string, outcome string"
 _START_OVER = "start_over"
 
 
@@ -35,6 +36,6 @@ class Journal:
 
     def record(self, load_id: str, stage: str, outcome: dict) -> None:
         """Note that a stage is finished. Call this only after all of the stage's writes."""
-        now = datetime.now(UTC).replace(tzinfo=None)
+        now = datetime.now(UTC).isoformat(timespec="microseconds")
         entry = {LOAD_ID: load_id, "stage": stage, "finished_at": now, "outcome": json.dumps(outcome)}
         self.table.append(small_frame(self.table.spark, [entry], _SCHEMA))

@@ -8,6 +8,7 @@ from fare_engine.operators.wide_cells import column_census
 from fare_engine.plans.ingest import archive_cells, ingest_files, quarantine_lines
 from fare_engine.queries import sql_parts as sql
 from fare_engine.queries.inputs import fare_file_lines, fare_files
+from fare_engine.scaling.spreading import spread_if_small
 from fare_engine.sources.warehouse import staging_table, work_store
 
 
@@ -82,8 +83,8 @@ FROM line LEFT JOIN header USING (file_id) WHERE reason IS NOT NULL
 def ingest_mixed_layout_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the readable lines of all files, whatever their layout, into one staging table."""
     store = work_store(spark, "mixed-layouts")
-    staging = staging_table(store)
-    ingest_files(fare_files(spark, data_dir), fare_file_lines(spark, data_dir), staging, store.table("refused_files"))
+    staging, lines = staging_table(store), spread_if_small(fare_file_lines(spark, data_dir))
+    ingest_files(fare_files(spark, data_dir), lines, staging, store.table("refused_files"))
     return staging.read().drop("record_id", "created_at")
 
 
@@ -110,12 +111,12 @@ FROM accepted
 
 def load_files_with_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the first run's files, then the rest, in a table that widens as it goes; one row per column."""
-    files, lines = fare_files(spark, data_dir), fare_file_lines(spark, data_dir)
+    files, lines = fare_files(spark, data_dir), spread_if_small(fare_file_lines(spark, data_dir))
     archive = work_store(spark, "cell-archive").table("cell_archive")
     is_first_run = F.col("run_date") == files.agg(F.min("run_date")).first()[0]
     for delivery in (files.where(is_first_run), files.where(~is_first_run)):
         archive_cells(delivery, lines, archive)
-    return column_census(archive.read())
+    return column_census(archive.read(), files)
 
 
 LOAD_FILES_WITH_EVOLVING_SCHEMA_SQL = f"""{_PARSED}

@@ -8,6 +8,7 @@ from fare_engine.model.forest import WITHOUT_FARE_INPUTS
 from fare_engine.plans import retrain
 from fare_engine.queries import sql_parts as sql
 from fare_engine.queries.inputs import fare_facts, fare_quotes
+from fare_engine.scaling.spreading import spread_if_small
 from fare_engine.session import new_work_folder, small_frame
 from fare_engine.sources.warehouse import work_store
 
@@ -109,7 +110,7 @@ def score_quotes_with_saved_model(spark: SparkSession, data_dir: str) -> DataFra
     """Train and save the model, load it again and write a predicted fare for every quote request."""
     model_path, scored = new_work_folder(spark, "model"), work_store(spark, "quotes").table("scored_quotes")
     evaluation.Holdout.fit(fare_facts(spark, data_dir)).model.save(spark, model_path)
-    retrain.score_quotes(fare_quotes(spark, data_dir), model_path, scored)
+    retrain.score_quotes(spread_if_small(fare_quotes(spark, data_dir)), model_path, scored)
     return scored.read().select("quote_id", "requested_at", "scorable", "predicted_fare")
 
 

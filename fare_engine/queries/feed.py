@@ -11,6 +11,7 @@ from fare_engine.plans.fact_load import load_passing_runs
 from fare_engine.plans.ingest import stage_feed
 from fare_engine.queries import sql_parts as sql
 from fare_engine.queries.inputs import raw_fares
+from fare_engine.scaling.spreading import spread_if_small
 from fare_engine.sources.warehouse import fact_table, staging_table, work_store
 
 log = logging.getLogger(__name__)
@@ -97,7 +98,7 @@ def gated_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load many days of the feed with the quality gate applied to each day; one verdict per run date."""
     store = work_store(spark, "gated-runs")
     staging = staging_table(store)
-    stage_feed(raw_fares(spark, data_dir), staging)
+    stage_feed(spread_if_small(raw_fares(spark, data_dir)), staging)
     verdicts = load_passing_runs(staging.read(), fact_table(store)).withColumnRenamed("total_rows", "staged_rows")
     return verdicts.select("run_date", "staged_rows", "issue_count", "quality_score", "passed", "loaded_rows")
 

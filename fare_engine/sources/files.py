@@ -1,4 +1,6 @@
-"""Watching, listing and marking files on any file system that Spark can reach."""
+"""Watching and listing folders, and small text files, on any file system that Spark can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -22,6 +24,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path has anything but the hidden files that markers and uncommitted writes leave."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return False
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = hadoop_path(spark, folder)
@@ -30,7 +44,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file; fails if it exists."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     file_system, location = hadoop_path(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -4,7 +4,6 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +29,9 @@ class ParquetTable(Table):
     partitioning: Partitioning | None = None
 
     def read_if_present(self) -> DataFrame | None:
-        if not files.exists(self.spark, self.path):
+        if not files.holds_data(self.spark, self.path):
             return None
-        try:
-            rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
-        except AnalysisException as error:
-            # A first write that never committed leaves a folder without data files.
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return None
-            raise
+        rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
         return self._with_declared_partition_type(rows) if self.partitioning else rows
 
     def replace(self, rows: DataFrame) -> int:
@@ -50,12 +43,25 @@ class ParquetTable(Table):
     def replace_slices(self, rows: DataFrame, column: str, values: Sequence) -> int:
         """Slices of the partition column are swapped without reading the table, and ``rows`` may derive from it.
 
-        For any other column, the partitions that hold such slices are first rewritten without them.
+        For any other column, only the partitions that hold such slices are rewritten.
         """
         if self.partitioning and column == self.partitioning.column:
             return self._replace_partitions(rows, values)
-        self._drop_slices(column, values)
-        return self.append(rows)
+        stored = self.read_if_present()
+        is_stale = F.col(column).isin(list(values))
+        if stored is None or column not in stored.columns or not stored.where(is_stale).count():
+            return self.append(rows)
+        count = rows.count()
+        wanted = stored.where(F.isnull(column) | ~is_stale).unionByName(rows, allowMissingColumns=True)
+        if self.partitioning:
+            partition = F.col(self.partitioning.column)
+            touched = partition_values(stored.where(is_stale), self.partitioning.column)
+            is_touched = F.when(partition.isNull(), None in touched).otherwise(partition.isin(set(touched) - {None}))
+            self._replace_partitions(wanted.where(is_touched), touched)
+            self.append(rows.where(~is_touched))
+        else:
+            self.replace(checkpoint(wanted))
+        return count
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> dict:
         """Write, and return the number of rows and the partitions that got any."""
@@ -69,7 +75,7 @@ class ParquetTable(Table):
                 rows = rows.hint("rebalance", partition_by)
         written = Observation()
         rows.observe(written, *aliased(measures)).write.options(**options).parquet(self.path, mode, partition_by)
-        if partition_by and not written.get["rows"] and self.read_if_present() is None:
+        if partition_by and not written.get["rows"] and not files.holds_data(self.spark, self.path):
             # Without a single file the table would have no schema.
             self._empty_partition(None, rows)
         return written.get
@@ -82,20 +88,6 @@ class ParquetTable(Table):
                 self._empty_partition(value, rows)
         return written["rows"]
 
-    def _drop_slices(self, column: str, values: Sequence) -> None:
-        stored = self.read_if_present()
-        if stored is None or column not in stored.columns:
-            return
-        in_slices = F.col(column).isin(list(values))
-        stale, others = stored.where(in_slices), stored.where(F.isnull(column) | ~in_slices)
-        if not self.partitioning:
-            if not stale.isEmpty():
-                self.replace(checkpoint(others))
-        elif touched := partition_values(stale, self.partitioning.column):
-            partition = F.col(self.partitioning.column)
-            is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
-            self._replace_partitions(others.where(is_touched), touched)
-
     def _empty_partition(self, value, like: DataFrame) -> None:
         like.drop(self.partitioning.column).limit(0).write.parquet(self._partition_folder(value), "overwrite")
 

@@ -11,12 +11,16 @@ from fare_engine.operators.route_reports import daily_route_totals, sliding_week
 from fare_engine.plans.kpi_refresh import publish_kpis
 from fare_engine.scaling.materialize import checkpoint
 from fare_engine.sources.tables import BY_MONTH, Store, Table
-from fare_engine.streaming.sinks import StreamRun, start_batches, start_upserts
+from fare_engine.streaming.sinks import SMALL_STATE, Batch, StreamRun, start_batches, start_upserts
 
 
 def start_kpi_updates(facts: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
     """Replace the three KPI tables after each batch. The state is a row per airline, season and route."""
-    return start_batches(kpi_totals(facts), lambda batch: publish_kpis(checkpoint(batch.rows), store), run, "complete")
+
+    def publish(batch: Batch) -> None:
+        publish_kpis(checkpoint(batch.rows), store)
+
+    return start_batches(kpi_totals(facts), publish, run, "complete", SMALL_STATE)
 
 
 def start_route_weeks(facts: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:

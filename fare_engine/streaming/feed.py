@@ -13,20 +13,12 @@ from fare_engine.operators.facts import to_facts
 from fare_engine.operators.quality import score_by
 from fare_engine.session import run_together
 from fare_engine.sources.tables import BY_MONTH, Store, Table
-from fare_engine.streaming.sinks import Batch, StreamRun, start_batches, start_upserts
-
-# State that grows with the data is kept on the executors' disks, and a batch uploads only its changes.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from fare_engine.streaming.sinks import GROWING_STATE, SMALL_STATE, Batch, StreamRun, start_batches, start_upserts
 
 
 def start_fact_ingest(feed: DataFrame, facts: Table, run: StreamRun) -> StreamingQuery:
     """Clean, filter and label the lines and append them to the fact table. There is no quality gate."""
-    return start_batches(feed, lambda batch: batch.append(facts, to_facts(stamp_staged(clean_feed(batch.rows)))), run)
+    return start_batches(clean_feed(feed), lambda batch: batch.append(facts, to_facts(stamp_staged(batch.rows))), run)
 
 
 def start_hourly_quality(
@@ -48,7 +40,7 @@ def start_hourly_quality(
         (~F.col("passed")).alias("alert"),
         month_of("hour_start").alias(BY_MONTH.column),
     )
-    return start_upserts(scores, _hourly_table(store), ["hour_start"], BY_MONTH.column, run)
+    return start_upserts(scores, _hourly_table(store), ["hour_start"], BY_MONTH.column, run, SMALL_STATE)
 
 
 def read_hourly_quality(store: Store) -> DataFrame:
@@ -62,7 +54,7 @@ def start_first_deliveries(feed: DataFrame, lines: Table, run: StreamRun) -> Str
     That means remembering every id, so the state is kept on disk rather than on the heap.
     """
     firsts = _thin_out_copies(feed, "line_id").dropDuplicates(["line_id"])
-    return start_batches(firsts, lambda batch: batch.append(lines, batch.rows), run, settings=_STATE_ON_DISK)
+    return start_batches(firsts, lambda batch: batch.append(lines, batch.rows), run, settings=GROWING_STATE)
 
 
 def start_late_routing(feed: DataFrame, on_time: Table, late: Table, run: StreamRun) -> StreamingQuery:

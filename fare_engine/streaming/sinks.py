@@ -16,6 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from fare_engine.scaling.materialize import cached, partition_values
 from fare_engine.sources.tables import Table
 
+# Settings for a stream's state. Every partition of it commits files in every batch, however little it holds, so a
+# state of some thousand groups doesn't take the session's number of shuffle partitions.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# State that grows with the data is kept on the executors' disks, and a batch uploads only its changes.
+GROWING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -63,7 +75,12 @@ def start_batches(
 
 
 def start_upserts(
-    aggregate: DataFrame, table: Table, keys: Sequence[str], slice_column: str, run: StreamRun
+    aggregate: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    slice_column: str,
+    run: StreamRun,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Keep a streaming aggregate current in a table, rewriting only the slices in which a batch changed a row.
 
@@ -79,7 +96,7 @@ def start_upserts(
                 rows = changed.unionByName(unchanged)
             table.replace_slices(rows, slice_column, touched)
 
-    return start_batches(aggregate, upsert, run, "update")
+    return start_batches(aggregate, upsert, run, "update", settings)
 
 
 @contextmanager
