@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fare_engine.columns import FARES, KEYS
-from fare_engine.model import evaluation, features
+from fare_engine.model import drift, evaluation, features
 from fare_engine.model.forest import WITHOUT_FARE_INPUTS
 from fare_engine.plans import retrain
 from fare_engine.queries import sql_parts as sql
@@ -16,11 +16,8 @@ _TRAINING_REPORT = (
     "usable_rows bigint, feature_count int, tree_count int, train_rows bigint, test_rows bigint, "
     "mae double, baseline_mae double"
 )
-_USABLE = f"""
-WITH usable AS (
-    FROM fare_facts WHERE {sql.HAS_KEYS} AND is_peak_season IS NOT NULL
-        AND isfinite(base_fare) AND isfinite(tax_and_surcharge) AND isfinite(total_fare))
-"""
+_HAS_INPUTS = f"{sql.HAS_KEYS} AND is_peak_season IS NOT NULL AND isfinite(base_fare) AND isfinite(tax_and_surcharge)"
+_USABLE = f"WITH usable AS (FROM fare_facts WHERE {_HAS_INPUTS} AND isfinite(total_fare))"
 
 
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +53,33 @@ UNSEEN_QUOTE_CATEGORIES_SQL = _USABLE + " UNION ALL ".join(
 )
 
 
+def quote_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model input, how far the quote requests have drifted from the training data."""
+    return drift.input_drift(fare_facts(spark, data_dir), fare_quotes(spark, data_dir))
+
+
+QUOTE_INPUT_DRIFT_SQL = f"""{_USABLE},
+bucketed AS (
+    SELECT quote_id IS NOT NULL AS is_quote, airline, source, destination, is_peak_season::VARCHAR AS is_peak_season,
+        floor(sign(base_fare) * ln(1 + abs(base_fare)) * 2)::BIGINT::VARCHAR AS base_fare,
+        floor(sign(tax_and_surcharge) * ln(1 + abs(tax_and_surcharge)) * 2)::BIGINT::VARCHAR AS tax_and_surcharge
+    FROM (FROM usable UNION ALL BY NAME FROM fare_quotes WHERE {_HAS_INPUTS})),
+counts AS (
+    SELECT input_column, bucket, count(*) FILTER (is_quote) AS quotes, count(*) FILTER (NOT is_quote) AS facts
+    FROM bucketed UNPIVOT (bucket FOR input_column IN (
+        airline, source, destination, is_peak_season, base_fare, tax_and_surcharge))
+    GROUP BY ALL),
+shares AS (
+    SELECT *, (quotes + 0.5) / sum(quotes + 0.5) OVER one_input AS asked,
+        (facts + 0.5) / sum(facts + 0.5) OVER one_input AS learned
+    FROM counts WINDOW one_input AS (PARTITION BY input_column))
+SELECT input_column, count(*) AS bucket_count, sum((asked - learned) * ln(asked / learned)) AS stability_index,
+    coalesce(sum(quotes) FILTER (facts = 0), 0) / nullif(sum(quotes), 0) * 100 AS unseen_pct,
+    stability_index > 0.2 AS drifted
+FROM shares GROUP BY input_column
+"""
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the usable facts as a training and a test set, 80/20, with all copies of a record on one side."""
     store = work_store(spark, "split")

@@ -46,11 +46,15 @@ def without_nan(table: str) -> str:
         CASE WHEN NOT isnan(total_fare) THEN total_fare END AS total_fare) FROM {table})"""
 
 
+def with_seasons(table: str) -> str:
+    """A table with the season and peak flag of each departure."""
+    return f"""(SELECT *, season NOT IN ('Regular', 'Unknown') AS is_peak_season
+    FROM (SELECT *, {season("departure_date_and_time")} AS season FROM {table}))"""
+
+
 def as_facts(staged: str) -> str:
     """The loadable rows of a NaN-free staging table, labelled."""
-    return f"""(SELECT *, season NOT IN ('Regular', 'Unknown') AS is_peak_season
-    FROM (SELECT *, {season("departure_date_and_time")} AS season FROM {staged})
-    WHERE {HAS_KEYS} AND base_fare >= 0 AND total_fare >= 0)"""
+    return f"(FROM {with_seasons(staged)} WHERE {HAS_KEYS} AND base_fare >= 0 AND total_fare >= 0)"
 
 
 def with_issues(staged: str) -> str:

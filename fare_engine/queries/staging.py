@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fare_engine.columns import DEPARTURE, FARES, KEYS, ROUTE, TIMES
-from fare_engine.operators import duplicates, profiling, quality
+from fare_engine.operators import duplicates, plausibility, profiling, quality
 from fare_engine.plans.validate import deduplicate, inspect, quarantine_rows
 from fare_engine.queries import sql_parts as sql
 from fare_engine.queries.inputs import staged_fares
@@ -188,3 +188,37 @@ FROM (
     FROM {_CHECKED})
 GROUP BY run_date
 """
+
+
+def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airlines and airports that are spelt in several ways, and so would be counted as several."""
+    return plausibility.spelling_variants(staged_fares(spark, data_dir))
+
+
+NAME_SPELLING_VARIANTS_SQL = f"""
+SELECT *, first(spelling) OVER same_name AS usual_spelling, first(row_count) OVER same_name AS usual_row_count
+FROM (
+    SELECT column_name, spelling, count(*) AS row_count
+    FROM staged_fares UNPIVOT (spelling FOR column_name IN (airline, source, destination)) GROUP BY ALL)
+WINDOW same_name AS (
+    PARTITION BY column_name, lower(nfc_normalize({sql.stripped("spelling")})) ORDER BY row_count DESC, spelling)
+QUALIFY spelling <> usual_spelling
+"""
+
+
+def implausible_flight_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that arrive before they depart, or take under half or over twice their route's usual time."""
+    return plausibility.implausible_durations(staged_fares(spark, data_dir))
+
+
+IMPLAUSIBLE_FLIGHT_TIMES_SQL = f"""
+SELECT *, CASE WHEN minutes <= 0 THEN 'not_after_departure' WHEN minutes < usual_minutes / 2 THEN 'too_short'
+    WHEN minutes > usual_minutes * 2 THEN 'too_long' END AS problem
+FROM (
+    SELECT *, median(minutes) FILTER (minutes > 0) OVER (PARTITION BY source, destination) AS usual_minutes
+    FROM (
+        SELECT record_id, source, destination,
+            date_sub('second', departure_date_and_time, arrival_date_and_time) / 60 AS minutes
+        FROM staged_fares WHERE {sql.HAS_ROUTE}))
+WHERE problem IS NOT NULL
+"""
