@@ -18,13 +18,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Validation:
-    """What validation found. ``report`` is the finished ``quality.validation_report``, and ``counters`` its row."""
+    """What validation found.
+
+    ``report`` is the finished ``quality.validation_report``, and ``counters`` its one row. ``profile`` holds the rows
+    of fare_statistics, top_airlines and top_routes.
+    """
 
     report: DataFrame
     counters: dict
-    fare_statistics: list[dict]
-    top_airlines: list[dict]
-    top_routes: list[dict]
+    profile: dict[str, list[dict]]
 
 
 def inspect(staged: DataFrame, min_score: float = MIN_QUALITY_SCORE) -> Validation:
@@ -43,7 +45,7 @@ def inspect(staged: DataFrame, min_score: float = MIN_QUALITY_SCORE) -> Validati
     for name, records in found.items():
         log.info("%s: %s", name.replace("_", " "), records)
     (counters,) = found.pop("counters")
-    return Validation(small_frame(spark, [counters], report.schema), counters, **found)
+    return Validation(small_frame(spark, [counters], report.schema), counters, found)
 
 
 def validate(staged: DataFrame, min_score: float = MIN_QUALITY_SCORE) -> Validation:

@@ -23,11 +23,11 @@ def work_store(spark: SparkSession, label: str) -> ParquetFolder:
     return ParquetFolder(spark, new_work_folder(spark, label))
 
 
-def staging_table(store: Store) -> Table:
+def staging_table(store: Store, name: str = STAGING_TABLE) -> Table:
     """The cleaned records of the current load. It is replaced and read whole, so it has no partitions."""
-    return store.table(STAGING_TABLE)
+    return store.table(name)
 
 
-def fact_table(store: Store) -> Table:
+def fact_table(store: Store, name: str = FACT_TABLE) -> Table:
     """All bookings. Laid out by run date, so that a reload rewrites, and a date filter reads, only those days."""
-    return store.table(FACT_TABLE, BY_RUN_DATE)
+    return store.table(name, BY_RUN_DATE)
