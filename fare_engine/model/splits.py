@@ -6,12 +6,12 @@ seeded hash of the record's id puts it into one of a fixed number of lots, and w
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fare_engine.columns import CONTENT
-from fare_engine.functions.numbers import number_array
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -39,24 +39,26 @@ def with_folds(rows: DataFrame, count: int, seed: int = SEED) -> DataFrame:
     return rows.withColumn("fold", _part_of(rows, [1 / count] * (count - 1), seed))
 
 
-def deal_lots(sizes: Mapping[int, int], shares: Sequence[float]) -> list[int]:
+def _deal_lots(sizes: Mapping[int, int], shares: Sequence[float]) -> dict[int, int]:
     """Each lot's part. Parts take lots in order until they have their share of the rows; a last one gets the rest.
 
     A lot is passed over if it would overfill the part by more than chance could.
     """
     total = sum(sizes.values())
     rest = len(shares)
-    parts = [rest] * LOTS
+    parts = dict.fromkeys(sorted(sizes), rest)
     for part, share in enumerate(shares):
         lacking = share * total
-        for lot, size in sorted(sizes.items()):
-            if parts[lot] == rest and size - lacking < min(lacking, 2 * math.sqrt(total)):
+        for lot in parts:
+            if parts[lot] == rest and sizes[lot] - lacking < min(lacking, 2 * math.sqrt(total)):
                 parts[lot] = part
-                lacking -= size
+                lacking -= sizes[lot]
     return parts
 
 
 def _part_of(rows: DataFrame, shares: Sequence[float], seed: int) -> Column:
     lot = lot_of(rows, seed)
-    sizes = dict(rows.groupBy(lot).count().collect())
-    return F.get(number_array(deal_lots(sizes, shares), "int"), lot)
+    parts = _deal_lots(dict(rows.groupBy(lot).count().collect()), shares)
+    # Neighbouring lots mostly share their part, so a few comparisons tell them all.
+    stretches = [F.when(lot <= max(lots), part) for part, lots in groupby(parts, key=parts.get)]
+    return F.coalesce(*stretches, F.lit(len(shares)))

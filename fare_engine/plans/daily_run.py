@@ -1,10 +1,10 @@
 """The daily load: ingest, validate, transform, KPIs and retraining, safe to start again after any stop."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from time import sleep
 
 from pyspark.sql import functions as F
 
@@ -96,4 +96,4 @@ class DailyRun:
                     raise
                 log.warning("load %s: %s failed and is retried in %s: %s", self.load_id, stage, self.retry_delay, error)
             retries_left -= 1
-            time.sleep(self.retry_delay.total_seconds())
+            sleep(self.retry_delay.total_seconds())

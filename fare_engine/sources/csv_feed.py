@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fare_engine.errors import EmptyInputError, HeaderClashError
+from fare_engine.functions.cells import named
 from fare_engine.functions.csv_records import column_name_of, is_blank, split_cells
 from fare_engine.sources.files import file_stream
 
@@ -90,13 +91,15 @@ def _records(
         .options(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord=_MISFIT)
         .csv(path)
     )
-    return cells.toDF(*names, _MISFIT).where(_is_record(F.col(_MISFIT), len(header))).drop(_MISFIT)
+    return cells.toDF(*names, _MISFIT).where(_is_record(names)).drop(_MISFIT)
 
 
-def _is_record(misfit: Column, cell_count: int) -> Column:
-    complaint = F.concat(F.lit("a line has more cells than its header: "), misfit)
+def _is_record(names: Sequence[str]) -> Column:
+    misfit = F.col(_MISFIT)
+    # Spark refuses a scan of the misfit column alone. Naming a cell here keeps even a bare count() from being one.
+    complaint = F.format_string("the line that starts with '%s' has more cells than its header", named(names[0]))
     return (
         F.when(misfit.isNull(), True)
-        .when(F.size(split_cells(misfit)) > cell_count, F.raise_error(complaint))
+        .when(F.size(split_cells(misfit)) > len(names), F.raise_error(complaint))
         .otherwise(~is_blank(misfit))
     )

@@ -19,7 +19,7 @@ _ESCAPED_IN_PATHS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
-    """A Parquet file or folder. Appends may bring new columns; earlier rows read as null in them.
+    """A Parquet file or folder.
 
     Files become visible only when their job commits, so lost executors and repeated tasks leave no trace.
     """

@@ -30,7 +30,10 @@ BY_LOAD = Partitioning(LOAD_ID, "string", regroup=False)
 
 
 class Table(ABC):
-    """A stored table. Every write creates it if need be and returns the number of rows written."""
+    """A stored table. Every write creates it if need be and returns the number of rows written.
+
+    Added rows may bring new columns, in which the earlier rows then read as null.
+    """
 
     spark: SparkSession
 
