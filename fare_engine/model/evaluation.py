@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fare_engine.columns import ROUTE
@@ -80,7 +80,7 @@ def search_depth(
 ) -> tuple[DataFrame, FareModel]:
     """Cross-validate the depths. Returns a row per max_depth, and a model of the best fitted on all usable rows.
 
-    The bookings are pooled once, by fold; all the fits run on those pools.
+    The bookings are pooled once, by fold; all the fits run on those pools. A fold is scored at all depths at once.
     """
     spark = facts.sparkSession
     rows = with_folds(usable(facts, settings.amounts), folds, settings.seed)
@@ -90,14 +90,19 @@ def search_depth(
     def fit(training: TrainingSet, depth: int) -> FareModel:
         return FareModel.fit(training, encoding, replace(settings, max_depth=depth))
 
-    def errors_on(fold: int) -> dict[int, dict]:
+    def error_sums(fold: int) -> Row:
         training = training_set(pools.where(F.col("fold") != fold), settings.amounts)
-        test = rows.where(F.col("fold") == fold)
-        return {depth: measure_errors(fit(training, depth), training, test) for depth in depths}
+        scored = encoding.encoder.transform(spread_if_small(rows.where(F.col("fold") == fold)))
+        for depth in depths:
+            scored = fit(training, depth).forest.transform(scored).withColumnRenamed("prediction", f"at_{depth}")
+        return scored.agg(*(F.sum(_error(F.col(f"at_{depth}"))) for depth in depths)).first()
 
     everything = training_set(pools, settings.amounts)
-    per_fold = run_together(spark, [partial(errors_on, fold) for fold in partition_values(pools, "fold")])
-    records = [{"max_depth": depth, **_combined([errors[depth] for errors in per_fold])} for depth in sorted(depths)]
+    per_fold = run_together(spark, [partial(error_sums, fold) for fold in partition_values(pools, "fold")])
+    records = [
+        {"max_depth": depth, "scored_rows": everything.booking_count, "mae": sum(sums) / everything.booking_count}
+        for depth, *sums in sorted(zip(depths, *per_fold))
+    ]
     best = min(records, key=lambda record: record["mae"])
     report = [{**record, "chosen": record is best} for record in records]
     schema = "max_depth int, scored_rows bigint, mae double, chosen boolean"
@@ -149,8 +154,3 @@ def baseline_errors(facts: DataFrame) -> DataFrame:
 
 def _error(predicted: Column) -> Column:
     return F.abs(F.col(TARGET) - predicted)
-
-
-def _combined(errors: Sequence[dict]) -> dict:
-    scored_rows = sum(part["test_rows"] for part in errors)
-    return {"scored_rows": scored_rows, "mae": sum(part["mae"] * part["test_rows"] for part in errors) / scored_rows}

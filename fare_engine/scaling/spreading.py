@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 # The usual size of a Parquet row group, which is the least that one task reads.
 ROW_GROUP_BYTES = 128 * 1024**2
+# Less compressed input than this is not worth a task.
+MIN_TASK_BYTES = 64 * 1024
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
@@ -11,8 +13,8 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 
     Anything larger than one row group, or in enough files already, is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size > ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if size > ROW_GROUP_BYTES or tasks <= max(1, len(rows.inputFiles())):
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(tasks)

@@ -5,6 +5,7 @@ else happened to land with it, and a bad file can't hide among good ones.
 """
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from fare_engine.scaling.lookup import Lookup
 from fare_engine.scaling.materialize import cached
 from fare_engine.session import run_together
 from fare_engine.sources.csv_feed import with_source_file
-from fare_engine.sources.tables import BY_LOAD, Store, Table
+from fare_engine.sources.tables import BY_LOAD, LOAD_ID, Store, Table
 from fare_engine.sources.warehouse import fact_table
 from fare_engine.streaming.sinks import Batch, StreamRun, start_batches
 
@@ -37,7 +38,7 @@ def start_gated_ingest(
             good = verdicts.where(F.col("passed")).attach_to(lines, "left_semi")
             bad = verdicts.where(~F.col("passed")).attach_to(lines, "left_semi")
             writes = (
-                lambda: batch.append(fact_table(store), to_facts(stamp_staged(clean_feed(good)))),
+                lambda: batch.append(fact_table(store), _as_facts(good)),
                 lambda: batch.append(held_lines_table(store), bad),
                 lambda: batch.append(verdicts_table(store), verdicts.rows),
             )
@@ -48,6 +49,14 @@ def start_gated_ingest(
     return start_batches(with_source_file(feed), gate, run)
 
 
+def release_held_file(store: Store, source_file: str) -> int:
+    """Load a held file after all, once someone has accepted its faults. Releasing it again changes nothing."""
+    lines = held_lines_table(store).read().where(F.col("source_file") == source_file).drop(LOAD_ID)
+    count = fact_table(store).put_load(_as_facts(lines), f"release-{uuid.uuid5(uuid.NAMESPACE_URL, source_file)}")
+    log.info("released %d rows of %s", count, source_file)
+    return count
+
+
 def verdicts_table(store: Store) -> Table:
     """The ``score_by`` row of every source_file that came to the gate."""
     return store.table("feed_verdicts", BY_LOAD)
@@ -70,3 +79,7 @@ def read_gate_report(store: Store) -> DataFrame:
         .join(held, "source_file", "left")
         .fillna(0, ["loaded_rows", "held_rows"])
     )
+
+
+def _as_facts(lines: DataFrame) -> DataFrame:
+    return to_facts(stamp_staged(clean_feed(lines)))

@@ -72,7 +72,7 @@ def test_landing_files_become_facts_exactly_once(spark, store, landing, run_with
     assert_same_rows(stored, [(1, "Regular"), (1, "Regular"), (3, "Regular"), (4, "Eid_ul_Fitr")])
 
 
-def test_a_bad_file_is_held_whole_even_if_it_lands_with_a_large_good_one(spark, store, landing, run_with_a_failure):
+def test_a_bad_file_among_good_ones_is_held_whole_until_it_is_released(spark, store, landing, run_with_a_failure):
     def land_good_and_bad():
         write_feed_file(landing / "good.csv", *[{}] * 50, {"base_fare": ""})
         write_feed_file(landing / "bad.csv", {}, {"base_fare": "ask the desk"})
@@ -84,6 +84,10 @@ def test_a_bad_file_is_held_whole_even_if_it_lands_with_a_large_good_one(spark,
     report = gate.read_gate_report(store).select("total_rows", "passed", "loaded_rows", "held_rows")
     assert_same_rows(report, [(1, True, 1, 0), (51, True, 50, 0), (2, False, 0, 2)])
     assert sorted(values_of(gate.held_lines_table(store).read(), "base_fare")) == ["100.00", "ask the desk"]
+    held_file = gate.held_lines_table(store).read().first().source_file
+    # The line without a base fare still can't become a fact.
+    assert [gate.release_held_file(store, held_file) for _ in range(2)] == [1, 1]
+    assert fact_table(store).read().count() == 1 + 50 + 1
 
 
 def test_a_late_line_corrects_the_score_of_its_hour(spark, store, deliver):
