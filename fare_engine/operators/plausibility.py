@@ -37,9 +37,10 @@ def implausible_durations(staged: DataFrame, factor: float = 2.0) -> DataFrame:
     usual_minutes is the exact median of the route's records that do arrive after they depart.
     """
     minutes, usual = F.col("minutes"), F.col("usual_minutes")
-    records = with_values(staged, *ROUTE, *TIMES).select(
-        "record_id", *ROUTE, (F.timestamp_diff("second", *TIMES) / 60).alias("minutes")
-    )
+    departure, arrival = map(F.col, TIMES)
+    # timestamp_diff would apply the daylight saving of the session's time zone to these zoneless times.
+    seconds = (arrival - departure).cast("bigint")
+    records = with_values(staged, *ROUTE, *TIMES).select("record_id", *ROUTE, (seconds / 60).alias("minutes"))
     medians = describe(records.where(minutes > 0), ROUTE, "minutes").select(*ROUTE, F.col("p50").alias("usual_minutes"))
     problem = (
         F.when(minutes <= 0, "not_after_departure")

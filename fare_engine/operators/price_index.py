@@ -21,13 +21,15 @@ from fare_engine.scaling.ranking import with_position
 # The fit ends when a pass changes no index by more than this share.
 TOLERANCE = 1e-11
 MAX_PASSES = 100_000
+# Up to this many indexes travel with the tasks as one array, which is then under a megabyte.
+MAX_VECTOR_LENGTH = 100_000
 # Any multiple of a solution is one too, and the early passes decide which is reached. Extrapolating before
 # the changes are this small would end at another multiple.
 _EXTRAPOLATE_BELOW = 1e-4
 _PASSES_REMEMBERED = 20
 
 
-def airline_price_index(facts: DataFrame) -> DataFrame:
+def airline_price_index(facts: DataFrame, max_vector_length: int = MAX_VECTOR_LENGTH) -> DataFrame:
     """Per airline: booking_count, avg_fare and price_index, where 1.1 is a tenth dearer on the same routes."""
     cells = checkpoint(
         priced(facts, *KEYS).groupBy(*KEYS).agg(F.count("*").alias("bookings"), F.sum("total_fare").alias("fare_sum"))
@@ -38,7 +40,7 @@ def airline_price_index(facts: DataFrame) -> DataFrame:
     airlines = Lookup(with_position(per_airline, ["airline"], "airline_no"), ["airline"], count=F.count("*"))
     numbered = airlines.attach_to(cells).select(*ROUTE, "airline_no", "bookings", "fare_sum")
     with cached(numbered.repartition(*ROUTE).sortWithinPartitions(*ROUTE)) as by_route:
-        if airlines.fits_broadcast:
+        if airlines.measures["count"] <= max_vector_length:
             fitted = _with_indexes(airlines.rows, _fit_as_vector(by_route, airlines.measures["count"]))
         else:
             fitted = airlines.rows.join(_fit_as_table(by_route), "airline_no")
@@ -83,7 +85,7 @@ def _fit_as_vector(cells: DataFrame, airline_count: int) -> numpy.ndarray:
 
 
 def _fit_as_table(cells: DataFrame) -> DataFrame:
-    """Fit with the indexes joined in, for more airlines than a broadcast may hold."""
+    """Fit with the indexes joined in, for more airlines than one array may hold."""
     indexed = cells.withColumn("price_index", F.lit(1.0))
     change = F.abs(F.log(F.col("price_index") / F.col("previous_index")))
     for _ in range(MAX_PASSES):

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from datetime import timedelta
 from time import sleep
 
-from pyspark.sql import functions as F
-
 from fare_engine.errors import InputError
 from fare_engine.functions.issues import MIN_QUALITY_SCORE
 from fare_engine.model.forest import ForestSettings
@@ -17,7 +15,7 @@ from fare_engine.plans.journal import Journal
 from fare_engine.plans.kpi_refresh import refresh_kpis
 from fare_engine.plans.retrain import retrain
 from fare_engine.plans.validate import validate
-from fare_engine.sources.tables import LOAD_ID, Store
+from fare_engine.sources.tables import Store
 from fare_engine.sources.warehouse import fact_table, staging_table
 
 log = logging.getLogger(__name__)
@@ -80,10 +78,8 @@ class DailyRun:
         return stages
 
     def _is_still_staged(self, row_count: int) -> bool:
-        staged = staging_table(self.staging_store).read_if_present()
-        if staged is None or LOAD_ID not in staged.columns:
-            return False
-        return staged.where(F.col(LOAD_ID) == self.load_id).count() == row_count
+        staging = staging_table(self.staging_store)
+        return staging.read_if_present() is not None and staging.read_load(self.load_id).count() == row_count
 
     def _attempt(self, stage: str, work: Callable[[], dict]) -> dict:
         retries_left = self.retries

@@ -100,7 +100,8 @@ class ParquetTable(Table):
         column, data_type = self.partitioning.column, self.partitioning.data_type
         if dict(rows.dtypes).get(column) == data_type:
             return rows
-        return self.spark.read.schema(rows.drop(column).schema.add(column, data_type)).parquet(self.path)
+        declared = rows.withColumn(column, F.lit(None).cast(data_type)).schema
+        return self.spark.read.schema(declared).parquet(self.path)
 
 
 @dataclass(frozen=True)

@@ -63,6 +63,11 @@ class Table(ABC):
             raise LookupError(f"{self} does not exist")
         return rows
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that ``put_load`` stored under this id, possibly none."""
+        rows = self.read()
+        return rows.where(F.col(LOAD_ID) == load_id if LOAD_ID in rows.columns else F.lit(False))
+
     def put_load(self, rows: DataFrame, load_id: str, maybe_stored: bool = True) -> int:
         """Append ``rows`` under ``load_id``, in place of whatever an earlier attempt at that load left.
 

@@ -113,3 +113,9 @@ def test_an_upsert_never_lets_an_older_fare_win_and_can_be_repeated(spark, store
             read_current_fares(store).select("cabin", "outcome"),
             [("same day", "updated"), ("newer", "kept"), ("Economy", "kept"), ("new", "inserted")],
         )
+
+
+def test_current_fares_can_start_from_an_empty_history(spark, store):
+    start_current_fares(facts(spark), store)
+    upsert_current_fares(staged(spark, {}), store)
+    assert values_of(read_current_fares(store), "outcome") == ["inserted"]

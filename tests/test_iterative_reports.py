@@ -66,9 +66,9 @@ def test_price_indexes_where_one_booking_links_two_markets_and_another_market_st
     assert_indexes_are_the_limit(airline_price_index(bookings), bookings.toPandas())
 
 
-def test_price_indexes_when_nothing_may_be_broadcast(spark, no_broadcast):
+def test_price_indexes_of_more_airlines_than_one_array_may_hold(spark):
     bookings = facts(spark, *map(booking, "AABB", ["ab", "cd"] * 2, [100, 1000, 300, 3000]))
-    assert_same_rows(airline_price_index(bookings), [("A", 2, 550, 0.5), ("B", 2, 1650, 1.5)])
+    assert_same_rows(airline_price_index(bookings, max_vector_length=1), [("A", 2, 550, 0.5), ("B", 2, 1650, 1.5)])
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])

@@ -66,9 +66,11 @@ def test_a_repeated_load_takes_the_place_of_its_first_attempt_only(spark, table)
 
 def test_loads_can_be_put_into_a_table_that_was_filled_without_load_ids(spark, table):
     table.append(staged(spark, {"record_id": 1}))
+    assert table.read_load("later").count() == 0
     for _ in range(2):
         table.put_load(staged(spark, {"record_id": 2}), "later")
     assert_same_rows(table.read().select("record_id", LOAD_ID), [(1, None), (2, "later")])
+    assert values_of(table.read_load("later"), "record_id") == [2]
 
 
 def test_a_failed_append_leaves_no_rows(spark, table):
