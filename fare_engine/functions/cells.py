@@ -26,12 +26,13 @@ _MINUS_BEFORE_DIGITS = r"\A[^0-9-]*+-"
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
 
 
-def null_if_missing(cell: Column) -> Column:
-    """The cell, or null if it is empty or a missing-value marker."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+def null_if_missing(name: str) -> Column:
+    """The text column of this name, with null where it is empty or a missing-value marker."""
+    # As SQL, the markers reach the JVM in one call; ``isin`` would make several for each.
+    return F.when(F.expr(f"{_quoted(name)} NOT IN {MISSING_MARKERS}"), named(name))
 
 
 def strip(text: Column) -> Column:
@@ -80,3 +81,7 @@ def total_needs_repair(total: Column) -> Column:
 def repaired_total(base: Column, tax: Column, total: Column) -> Column:
     """The total, or base plus tax where the total is null or zero."""
     return F.when(total_needs_repair(total), base + tax).otherwise(total)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -21,7 +21,7 @@ LANDING_TYPES = {"line_id": "bigint", "record_id": "bigint", "run_date": "date",
 
 def null_missing_cells(rows: DataFrame) -> DataFrame:
     """Turn empty text and missing-value markers into null in every text column."""
-    return _each(rows, _columns_of_type(rows, "string"), null_if_missing)
+    return rows.withColumns({name: null_if_missing(name) for name in _columns_of_type(rows, "string")})
 
 
 def null_nans(rows: DataFrame) -> DataFrame:

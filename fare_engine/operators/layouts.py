@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fare_engine.columns import DEPARTURE, FARES, KEYS, REQUIRED, TIMES
 from fare_engine.functions.calendar import is_peak, season_of
-from fare_engine.functions.cells import clean_name, null_if_missing, parse_amount, parse_time, repaired_total
+from fare_engine.functions.cells import clean_name, parse_amount, parse_time, repaired_total
 from fare_engine.functions.csv_records import (
     column_name,
     header_cells,
@@ -22,6 +22,7 @@ from fare_engine.functions.csv_records import (
     unquote,
 )
 from fare_engine.functions.logic import aliased, all_of
+from fare_engine.operators.cleaning import null_missing_cells
 from fare_engine.scaling.lookup import Lookup
 
 # Columns that can tell a line's season, best first.
@@ -111,8 +112,8 @@ def index_of(name: Column | str) -> Column:
 
 
 def cell_at(index: Column) -> Column:
-    """Per accepted line: the text at an ``index_of``; null if it is missing or the line is too short."""
-    return null_if_missing(unquote(F.get("cells", index)))
+    """Per accepted line: the text at an ``index_of``; null if the file or the line has no such cell."""
+    return unquote(F.get("cells", index))
 
 
 def clean_lines(layouts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -128,6 +129,7 @@ def clean_lines(layouts: DataFrame, lines: DataFrame) -> DataFrame:
     total = F.when(has_all_fares, repaired_total(*map(F.col, FARES))).otherwise(F.col("total_fare"))
     return (
         accepted.withColumns({name: cell_at(index[name]) for name in cleaners})
+        .transform(null_missing_cells)
         .withColumns({name: F.when(index[name] >= 0, clean(F.col(name))) for name, clean in cleaners.items()})
         .withColumn("total_fare", total)
         .select("file_id", "line_no", "run_date", *cleaners)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fare_engine.operators.cleaning import null_missing_cells
 from fare_engine.operators.layouts import accepted_lines, cell_at, index_of, read_layouts
 from fare_engine.scaling.materialize import checkpoint, collect_bounded
 
@@ -20,7 +21,8 @@ def cells_by_name(files: DataFrame, lines: DataFrame) -> DataFrame:
     indexes = {f"index_{number}": index_of(name) for number, name in enumerate(names)}
     return (
         accepted_lines(layouts, lines, **indexes)
-        .select(F.struct("file_id", "line_no", "run_date"), *(cell_at(F.col(index)) for index in indexes))
+        .select(F.struct("file_id", "line_no", "run_date"), *(cell_at(F.col(index)).alias(index) for index in indexes))
+        .transform(null_missing_cells)
         .toDF(ORIGIN, *names)
     )
 

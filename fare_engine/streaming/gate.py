@@ -32,13 +32,13 @@ def start_gated_ingest(
     """Score each file of a ``stream_feed``, record the verdict, and load or hold the file as a whole."""
 
     def gate(batch: Batch) -> None:
-        with cached(batch.rows) as lines:
-            scores = score_by(clean_feed(lines), ["source_file"], min_score)
+        with cached(clean_feed(batch.rows)) as cleaned:
+            scores = score_by(cleaned, ["source_file"], min_score)
             verdicts = Lookup(scores, ["source_file"], failed=F.count_if(~F.col("passed")))
-            good = verdicts.where(F.col("passed")).attach_to(lines, "left_semi")
-            bad = verdicts.where(~F.col("passed")).attach_to(lines, "left_semi")
+            good = verdicts.where(F.col("passed")).attach_to(cleaned, "left_semi")
+            bad = verdicts.where(~F.col("passed")).attach_to(batch.rows, "left_semi")
             writes = (
-                lambda: batch.append(fact_table(store), _as_facts(good)),
+                lambda: batch.append(fact_table(store), to_facts(stamp_staged(good))),
                 lambda: batch.append(held_lines_table(store), bad),
                 lambda: batch.append(verdicts_table(store), verdicts.rows),
             )
@@ -52,7 +52,8 @@ def start_gated_ingest(
 def release_held_file(store: Store, source_file: str) -> int:
     """Load a held file after all, once someone has accepted its faults. Releasing it again changes nothing."""
     lines = held_lines_table(store).read().where(F.col("source_file") == source_file).drop(LOAD_ID)
-    count = fact_table(store).put_load(_as_facts(lines), f"release-{uuid.uuid5(uuid.NAMESPACE_URL, source_file)}")
+    load_id = f"release-{uuid.uuid5(uuid.NAMESPACE_URL, source_file)}"
+    count = fact_table(store).put_load(to_facts(stamp_staged(clean_feed(lines))), load_id)
     log.info("released %d rows of %s", count, source_file)
     return count
 
@@ -79,7 +80,3 @@ def read_gate_report(store: Store) -> DataFrame:
         .join(held, "source_file", "left")
         .fillna(0, ["loaded_rows", "held_rows"])
     )
-
-
-def _as_facts(lines: DataFrame) -> DataFrame:
-    return to_facts(stamp_staged(clean_feed(lines)))

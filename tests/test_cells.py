@@ -18,7 +18,7 @@ def applied(spark, function, cells, data_type="string") -> dict:
 
 def test_only_exact_markers_are_missing(spark):
     expected = dict.fromkeys([*MISSING_MARKERS, None]) | {text: text for text in (" NA", "none", "Na", " ", "0")}
-    assert applied(spark, null_if_missing, expected) == expected
+    assert applied(spark, lambda _: null_if_missing("cell"), expected) == expected
 
 
 def test_names_lose_all_kinds_of_padding_and_nothing_else(spark):
