@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fare_engine.columns import ROUTE
 from fare_engine.functions.calendar import month_of
 from fare_engine.functions.logic import rows_from
-from fare_engine.model.features import PEAK_INPUT, TARGET, Encoding, usable
+from fare_engine.model.encoding import Encoding
+from fare_engine.model.features import PEAK_INPUT, TARGET, usable
 from fare_engine.model.forest import FareModel, ForestSettings
 from fare_engine.model.pools import TrainingSet, pool, training_set
 from fare_engine.model.splits import TEST_SHARE, hold_out, with_folds
@@ -34,11 +35,13 @@ class Holdout:
 
     @classmethod
     def fit(cls, facts: DataFrame, settings: ForestSettings = ForestSettings(), share: float = TEST_SHARE) -> "Holdout":
-        """Hold out ``share`` of the usable rows and fit on the rest. The encoding covers all of them."""
+        """Hold out ``share`` of the usable rows and fit on the rest. Indicators are made for all their categories."""
         rows = hold_out(usable(facts, settings.amounts), share, settings.seed)
         pools = pool(rows, settings.amounts, apart=["is_test"])
-        encoding = Encoding.of(pools, settings.amounts)
-        training = training_set(pools.where(~F.col("is_test")), settings.amounts)
+        known = pools.where(~F.col("is_test"))
+        # Spark refuses a categorical feature that has more values than there are training rows.
+        encoding = Encoding.of(pools if settings.indicators else known, settings.amounts, settings.indicators)
+        training = training_set(known, settings.amounts)
         return cls(FareModel.fit(training, encoding, settings), training, rows)
 
     def errors(self) -> dict:
@@ -85,7 +88,7 @@ def search_depth(
     spark = facts.sparkSession
     rows = with_folds(usable(facts, settings.amounts), folds, settings.seed)
     pools = pool(rows, settings.amounts, apart=["fold"])
-    encoding = Encoding.of(pools, settings.amounts)
+    encoding = Encoding.of(pools, settings.amounts, settings.indicators)
 
     def fit(training: TrainingSet, depth: int) -> FareModel:
         return FareModel.fit(training, encoding, replace(settings, max_depth=depth))
@@ -119,7 +122,7 @@ def monthly_backtest(facts: DataFrame, settings: ForestSettings = SMALL_FOREST)
     def replay(test_month) -> dict:
         known = pools.where(month < test_month)
         training = training_set(known, settings.amounts)
-        model = FareModel.fit(training, Encoding.of(known, settings.amounts), settings)
+        model = FareModel.fit(training, Encoding.of(known, settings.amounts, settings.indicators), settings)
         return {"test_month": test_month, **measure_errors(model, training, rows.where(month == test_month))}
 
     tested = sorted(partition_values(pools, "run_month"))[1:]

@@ -1,28 +1,18 @@
-"""The model's inputs, and how airlines and airports become indicators."""
+"""The model's inputs, and the rows that have them."""
 
-import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fare_engine.columns import KEYS
 from fare_engine.functions.logic import all_of
 from fare_engine.functions.numbers import is_finite, percent
 from fare_engine.operators.selection import with_values
-from fare_engine.scaling.materialize import collect_bounded
-from fare_engine.session import small_frame
 
 AMOUNT_INPUTS = ("base_fare", "tax_and_surcharge")
 PEAK_INPUT = "is_peak_season"
 TARGET = "total_fare"
-FEATURES = "features"
-# Each category is a feature, whose name travels with every task. More than this means that the keys are garbled.
-MAX_CATEGORIES = 100_000
 
 
 def has_inputs(amounts: Sequence[str] = AMOUNT_INPUTS) -> Column:
@@ -51,85 +41,3 @@ def unseen_categories(facts: DataFrame, quotes: DataFrame) -> DataFrame:
     return requested.join(distinct_categories(usable(facts)), ["column_name", "category"], "left_anti").select(
         "column_name", "category", "quote_count", share.alias("quote_pct"), "first_requested_at"
     )
-
-
-@dataclass(frozen=True)
-class Encoding:
-    """Each text column's categories in code point order, and the amounts that go in as they are.
-
-    Every category but a column's first gets an indicator. The first, like any unseen one, sets none.
-    """
-
-    categories: Mapping[str, Sequence[str]]
-    amounts: Sequence[str] = AMOUNT_INPUTS
-
-    @classmethod
-    def of(cls, rows: DataFrame, amounts: Sequence[str] = AMOUNT_INPUTS) -> "Encoding":
-        """The encoding of the categories that usable rows have."""
-        found = sorted(collect_bounded(distinct_categories(rows), MAX_CATEGORIES, "airlines and airports"))
-        return cls({name: [category for column, category in found if column == name] for name in KEYS}, amounts)
-
-    @classmethod
-    def from_json(cls, text: str) -> "Encoding":
-        """The encoding that ``to_json`` wrote."""
-        stored = json.loads(text)
-        return cls(stored["categories"], tuple(stored["amounts"]))
-
-    def to_json(self) -> str:
-        """The categories and amounts as text, to be stored with a model."""
-        return json.dumps(asdict(self))
-
-    @property
-    def feature_counts(self) -> dict[str, int]:
-        """How many features each input column gives, in the order of the feature vector."""
-        indicators = {name: len(categories[1:]) for name, categories in self.categories.items()}
-        return indicators | dict.fromkeys((*self.amounts, PEAK_INPUT), 1)
-
-    def numbering(self, spark: SparkSession) -> DataFrame:
-        """The categories as a table of column_name, category and category_index, counted from 0."""
-        records = [
-            {"column_name": name, "category": category, "category_index": index}
-            for name, categories in self.categories.items()
-            for index, category in enumerate(categories)
-        ]
-        return small_frame(spark, records, "column_name string, category string, category_index int")
-
-    @property
-    def stand_ins(self) -> dict[str, str | float | bool]:
-        """For each input column, a value that the encoder accepts."""
-        return dict.fromkeys(KEYS, "") | dict.fromkeys(self.amounts, 0.0) | {PEAK_INPUT: False}
-
-    @cached_property
-    def encoder(self) -> PipelineModel:
-        """Stages that add the sparse ``features`` vector. They are fitted to a schema alone, without reading data."""
-        varied = [name for name in KEYS if self.feature_counts[name]]
-        slots, indicators = [f"{name}_slot" for name in varied], [f"{name}_indicators" for name in varied]
-        # A value without a label goes to an extra last slot, which is the one that the encoder drops.
-        stages = [
-            StringIndexerModel.from_labels(list(self.categories[name][1:]), name, slot, handleInvalid="keep")
-            for name, slot in zip(varied, slots)
-        ]
-        if varied:
-            stages.append(OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=True))
-        stages.append(VectorAssembler(inputCols=[*indicators, *self.amounts, PEAK_INPUT], outputCol=FEATURES))
-        inputs = (F.lit(value).alias(name) for name, value in self.stand_ins.items())
-        return Pipeline(stages=stages).fit(SparkSession.active().range(0).select(*inputs))
-
-    def training_table(self, rows: DataFrame) -> DataFrame:
-        """Per usable row: the ``features`` vector, its parts in readable form, and the target beside them."""
-
-        def index(name: str) -> Column:
-            if not self.feature_counts[name]:
-                return F.lit(0)
-            slot = F.col(f"{name}_slot").cast("int")
-            return F.when(slot < self.feature_counts[name], slot + 1).otherwise(0)
-
-        return self.encoder.transform(rows).select(
-            "record_id",
-            *(index(name).alias(f"{name}_index") for name in KEYS),
-            F.col(PEAK_INPUT).cast("int").alias("peak_feature"),
-            *self.amounts,
-            TARGET,
-            F.lit(sum(self.feature_counts.values())).alias("feature_count"),
-            FEATURES,
-        )

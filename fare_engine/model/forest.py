@@ -8,7 +8,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fare_engine.model.features import AMOUNT_INPUTS, TARGET, Encoding, has_inputs
+from fare_engine.model.encoding import Encoding
+from fare_engine.model.features import AMOUNT_INPUTS, TARGET, has_inputs
 from fare_engine.model.pools import WEIGHT, TrainingSet
 from fare_engine.model.splits import SEED
 from fare_engine.sources import files
@@ -23,6 +24,7 @@ class ForestSettings:
     """What the forest sees and how it is grown. Each further level of depth is another pass over the pools."""
 
     amounts: Sequence[str] = AMOUNT_INPUTS
+    indicators: bool = True
     tree_count: int = 100
     max_depth: int = 6
     max_bins: int = 256
@@ -30,9 +32,9 @@ class ForestSettings:
     seed: int = SEED
 
 
-# The total is nearly always base plus tax, so the default inputs give the answer away. Without them a split
-# can only part one category from the rest, which calls for deeper and more varied trees.
-WITHOUT_FARE_INPUTS = ForestSettings(amounts=(), max_depth=12, features_per_split="onethird")
+# The total is nearly always base plus tax, so the default inputs give the answer away. Without them the trees
+# must part cheap airports from dear ones, which takes one split on a categorical feature but many on indicators.
+WITHOUT_FARE_INPUTS = ForestSettings(amounts=(), indicators=False)
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class FareModel:
             weightCol=WEIGHT,
             numTrees=settings.tree_count,
             maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
+            maxBins=max(settings.max_bins, encoding.bins_needed),
             featureSubsetStrategy=settings.features_per_split,
             seed=settings.seed,
         )

@@ -25,6 +25,8 @@ _BAND_RESOLUTION = 16
 _MIN_ROWS_PER_TASK = 1_000
 # A pool enters as one more row for each power of this in its weight.
 _PIECE_BASE = 8
+# With fewer rows than this, a tree may draw none at all, and would then predict a fare of 0.
+_MIN_TRAINING_ROWS = 50
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ def training_set(pools: DataFrame, amounts: Sequence[str]) -> TrainingSet:
         raise EmptyInputError("there are no usable rows to train on")
     tasks = min(math.ceil(measures["pools"] / _MIN_ROWS_PER_TASK), pools.sparkSession.sparkContext.defaultParallelism)
     # A tree's bootstrap sample leaves out a third of the rows. In several pieces, a heavy pool is never wholly lost.
-    pieces = 1 + F.floor(F.log(float(_PIECE_BASE), WEIGHT)).cast("int")
+    pieces = math.ceil(_MIN_TRAINING_ROWS / measures["pools"]) + F.floor(F.log(float(_PIECE_BASE), WEIGHT)).cast("int")
     rows = (
         merged.repartition(tasks, *_keys(amounts))
         .sortWithinPartitions(*_keys(amounts))

@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fare_engine.model.encoding import Encoding
 from fare_engine.model.evaluation import DEPTHS, Holdout, search_depth
-from fare_engine.model.features import Encoding, usable
+from fare_engine.model.features import usable
 from fare_engine.model.forest import FareModel, ForestSettings
 from fare_engine.model.splits import SEED, TEST_SHARE, with_test_flag
 from fare_engine.session import run_together

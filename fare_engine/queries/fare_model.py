@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fare_engine.columns import FARES, KEYS
 from fare_engine.model import drift, evaluation, features
+from fare_engine.model.encoding import FEATURES
 from fare_engine.model.forest import WITHOUT_FARE_INPUTS
 from fare_engine.plans import retrain
 from fare_engine.queries import sql_parts as sql
@@ -25,7 +26,7 @@ def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     store = work_store(spark, "features")
     encoded = store.table("model_features")
     retrain.export_features(fare_facts(spark, data_dir), encoded, store.table("model_categories"))
-    return encoded.read().drop(features.FEATURES)
+    return encoded.read().drop(FEATURES)
 
 
 ENCODE_MODEL_FEATURES_SQL = f"""{_USABLE}

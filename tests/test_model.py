@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from fare_engine.errors import EmptyInputError
 from fare_engine.model.drift import input_drift
+from fare_engine.model.encoding import Encoding
 from fare_engine.model.evaluation import Holdout, measure_errors, monthly_backtest
-from fare_engine.model.features import Encoding, usable
+from fare_engine.model.features import usable
 from fare_engine.model.forest import WITHOUT_FARE_INPUTS, FareModel, ForestSettings
 from fare_engine.model.pools import WEIGHT
 from fare_engine.plans.retrain import retrain, retrain_at_best_depth, score_quotes
@@ -149,6 +150,14 @@ def test_only_the_inputs_that_moved_count_as_drifted(bookings):
     assert drifted["source"] == 100
 
 
+@pytest.mark.parametrize("settings", [ForestSettings(), WITHOUT_FARE_INPUTS])
+@pytest.mark.parametrize("count", [1, 10])
+def test_a_few_rows_that_each_have_their_own_airline_are_enough_to_fit(spark, settings, count):
+    rows = facts(spark, *({"airline": f"Air {number}"} for number in range(count)))
+    predictions = Holdout.fit(rows, replace(settings, tree_count=20)).predictions()
+    assert values_of(predictions, "predicted_fare") == pytest.approx([120] * count)
+
+
 def test_training_without_usable_rows_fails(spark):
     with pytest.raises(EmptyInputError):
         Holdout.fit(facts(spark, *WITHOUT_INPUTS))
