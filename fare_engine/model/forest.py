@@ -14,6 +14,8 @@ from fare_engine.model.pools import WEIGHT, TrainingSet
 from fare_engine.model.splits import SEED
 from fare_engine.sources import files
 
+# Every running task holds this much in histograms at once. A level that needs more is grown in several passes.
+_HISTOGRAM_MEGABYTES = 48
 _VERSION_PREFIX = "version-"
 # What a version's folder holds, in the order of writing.
 _FOREST, _ENCODING, _COMPLETE_MARKER = "forest", "encoding.json", "_COMPLETE"
@@ -54,6 +56,7 @@ class FareModel:
             maxDepth=settings.max_depth,
             maxBins=max(settings.max_bins, encoding.bins_needed),
             featureSubsetStrategy=settings.features_per_split,
+            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
             seed=settings.seed,
         )
         return cls(encoding, forest.fit(encoding.encoder.transform(training.rows)))

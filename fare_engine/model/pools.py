@@ -64,7 +64,8 @@ def training_set(pools: DataFrame, amounts: Sequence[str]) -> TrainingSet:
 
 
 def _keys(amounts: Sequence[str]) -> list[str]:
-    return [*KEYS, PEAK_INPUT, *(f"{name}_band" for name in amounts)]
+    """Amounts come first: rows in that order fall into the same tree nodes, whose histograms then stay in cache."""
+    return [*(f"{name}_band" for name in amounts), *KEYS, PEAK_INPUT]
 
 
 def _add_up(rows: DataFrame, amounts: Sequence[str], apart: Sequence[str] = ()) -> DataFrame:
