@@ -24,6 +24,7 @@ from fare_engine.functions.csv_records import (
 from fare_engine.functions.logic import aliased, all_of
 from fare_engine.operators.cleaning import null_missing_cells
 from fare_engine.scaling.lookup import Lookup
+from fare_engine.scaling.spreading import spread_if_small
 
 # Columns that can tell a line's season, best first.
 DATE_COLUMNS = (DEPARTURE, "booking_date", "departure_date")
@@ -44,8 +45,9 @@ def header_columns(files: DataFrame) -> DataFrame:
     """One row per header cell: its column_no, raw_name, column_name and whether that name clashes."""
     names = F.col("column_names")
     name = F.get(names, F.col("index"))
-    cells = read_layouts(files).select("file_id", names, F.posexplode("raw_names").alias("index", "raw_name"))
-    return cells.select(
+    # Ahead of a plain explode, Spark would add a filter that parses every header twice more.
+    cells = read_layouts(files).select("file_id", names, F.posexplode_outer("raw_names").alias("index", "raw_name"))
+    return cells.where(F.isnotnull("index")).select(
         "file_id",
         (F.col("index") + 1).alias("column_no"),
         "raw_name",
@@ -98,6 +100,8 @@ def accepted_lines(layouts: DataFrame, lines: DataFrame, **per_file: Column) ->
     headers = Lookup(layouts.select("file_id", "run_date", "header_fault", *aliased(per_file)), ["file_id"])
     text = F.col("line_text")
     records = lines.where(~is_blank(text) & is_well_quoted(text))
+    if headers.fits_broadcast:
+        records = spread_if_small(records)
     return (
         headers.where(F.isnull("header_fault"))
         .attach_to(records.select("file_id", "line_no", split_cells(text).alias("cells")))

@@ -47,5 +47,5 @@ def implausible_durations(staged: DataFrame, factor: float = 2.0) -> DataFrame:
         .when(minutes < usual / factor, "too_short")
         .when(minutes > usual * factor, "too_long")
     )
-    judged = Lookup(medians, ROUTE).attach_to(records, "left").select(*records.columns, usual, problem.alias("problem"))
-    return with_values(judged, "problem")
+    marked = Lookup(medians, ROUTE).attach_to(records, "left").select(*records.columns, usual, problem.alias("problem"))
+    return with_values(marked, "problem")

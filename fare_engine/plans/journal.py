@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fare_engine.session import small_frame
 from fare_engine.sources.tables import LOAD_ID, Store
 
-# The time is ISO text because it orders the entries, and some databases round a time stamp to the second.
+# The time is ISO text because it orders the entries, and some databases keep only whole seconds.
 _SCHEMA = f"{LOAD_ID} string, stage string, finished_at string, outcome string"
 _START_OVER = "start_over"
 

@@ -13,6 +13,7 @@ from fare_engine.model.evaluation import DEPTHS, Holdout, search_depth
 from fare_engine.model.features import usable
 from fare_engine.model.forest import FareModel, ForestSettings
 from fare_engine.model.splits import SEED, TEST_SHARE, with_test_flag
+from fare_engine.scaling.spreading import spread_if_small
 from fare_engine.session import run_together
 from fare_engine.sources.tables import Table
 
@@ -50,7 +51,7 @@ def retrain_at_best_depth(facts: DataFrame, model_path: str, depths: Sequence[in
 
 def score_quotes(quotes: DataFrame, model_path: str, scored: Table) -> int:
     """Replace ``scored`` by the quotes with the saved model's predictions. Returns their number."""
-    count = scored.replace(FareModel.load(quotes.sparkSession, model_path).predict(quotes))
+    count = scored.replace(FareModel.load(quotes.sparkSession, model_path).predict(spread_if_small(quotes)))
     log.info("wrote %d scored quotes to %s", count, scored)
     return count
 
@@ -60,7 +61,7 @@ def export_features(facts: DataFrame, features: Table, numbering: Table) -> int:
     rows = usable(facts)
     encoding = Encoding.of(rows)
     numbering.replace(encoding.numbering(facts.sparkSession))
-    return features.replace(encoding.training_table(rows))
+    return features.replace(encoding.training_table(spread_if_small(rows)))
 
 
 def export_split(

@@ -15,7 +15,7 @@ from fare_engine.scaling.materialize import checkpoint, checkpoint_and_measure
 ROWS_PER_TASK = 1_000_000
 # Only the heaviest keys are spread. Any other holds under 1/100,000 of the rows and is joined as it is.
 MAX_HOT_KEYS = 100_000
-_BYTES_PER_FIELD = 16
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 24, 8
 
 
 class Lookup:
@@ -77,7 +77,7 @@ def salted_join(
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
+    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for field in rows.schema:
         value = named(field.name)
         if isinstance(field.dataType, StringType):

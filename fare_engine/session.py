@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,8 +23,13 @@ MAX_CONCURRENT_JOBS = 4
 
 
 def get_session(app_name: str = "fare_engine", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` win over the library's defaults."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    """Start or reuse a session. ``settings`` win over those of spark-submit, and those over the library's defaults."""
+    chosen = list((settings or {}).items())
+    # Only a SparkConf that is made once the JVM runs can see what spark-submit was given.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(app_name).setAll(chosen)
+    for name, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 

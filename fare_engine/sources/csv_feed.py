@@ -59,8 +59,8 @@ def read_feed(spark: SparkSession, path: str, multiline: bool = True) -> DataFra
     Blank lines are skipped and the last cells of short lines are null. A line with too many cells, or a file
     with another header, fails the job rather than putting amounts into the wrong columns.
 
-    Line breaks inside quotes mean that one task must read a file from its start. If the feed has none, pass
-    ``multiline=False``, and large files are split over many tasks.
+    Cells may hold line breaks, which in a file with CRLF line ends are read as LF. They mean that one task must
+    read a file from its start. If the feed has none, pass ``multiline=False``, and large files are split.
     """
     return _records(spark.read, path, read_header(spark, path), multiline)
 

@@ -4,10 +4,9 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fare_engine.functions.logic import aliased
 from fare_engine.scaling.materialize import checkpoint, partition_values
 from fare_engine.sources import files
 from fare_engine.sources.tables import Partitioning, Store, Table
@@ -63,25 +62,23 @@ class ParquetTable(Table):
             self.replace(checkpoint(wanted))
         return count
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> dict:
-        """Write, and return the number of rows and the partitions that got any."""
-        measures = {"rows": F.count("*")}
-        partition_by = None
-        if self.partitioning:
-            partition_by = self.partitioning.column
-            measures["partitions"] = F.collect_set(F.struct(partition_by))
-            if self.partitioning.regroup:
-                # Unlike repartition, rebalancing splits a large partition over several tasks.
-                rows = rows.hint("rebalance", partition_by)
+    def _write(self, rows: DataFrame, mode: str, *measures: Column, **options: str) -> dict:
+        """Write, and return the number of rows beside any further aggregates over them."""
+        partition_by = self.partitioning.column if self.partitioning else None
+        if partition_by and self.partitioning.regroup:
+            # Unlike repartition, rebalancing splits a large partition over several tasks.
+            rows = rows.hint("rebalance", partition_by)
         written = Observation()
-        rows.observe(written, *aliased(measures)).write.options(**options).parquet(self.path, mode, partition_by)
+        observed = rows.observe(written, F.count("*").alias("rows"), *measures)
+        observed.write.options(**options).parquet(self.path, mode, partition_by)
         if partition_by and not written.get["rows"] and not files.holds_data(self.spark, self.path):
             # Without a single file the table would have no schema.
             self._empty_partition(None, rows)
         return written.get
 
     def _replace_partitions(self, rows: DataFrame, values: Sequence) -> int:
-        written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        partitions = F.collect_set(F.struct(self.partitioning.column)).alias("partitions")
+        written = self._write(rows, "overwrite", partitions, partitionOverwriteMode="dynamic")
         # Dynamic overwriting leaves alone the partitions for which it has no rows.
         for value in set(values) - {value for (value,) in written["partitions"]}:
             if files.exists(self.spark, self._partition_folder(value)):

@@ -5,15 +5,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fare_engine.functions.calendar import month_of
 from fare_engine.functions.issues import MIN_QUALITY_SCORE
 from fare_engine.functions.logic import sum_of
 from fare_engine.operators.cleaning import clean_feed, stamp_staged
 from fare_engine.operators.facts import to_facts
 from fare_engine.operators.quality import score_by
 from fare_engine.session import run_together
-from fare_engine.sources.tables import BY_MONTH, Store, Table
-from fare_engine.streaming.sinks import GROWING_STATE, SMALL_STATE, Batch, StreamRun, start_batches, start_upserts
+from fare_engine.sources.tables import Table
+from fare_engine.streaming.sinks import GROWING_STATE, SMALL_STATE, Batch, StreamRun, start_batches
 
 
 def start_fact_ingest(feed: DataFrame, facts: Table, run: StreamRun) -> StreamingQuery:
@@ -22,7 +21,7 @@ def start_fact_ingest(feed: DataFrame, facts: Table, run: StreamRun) -> Streamin
 
 
 def start_hourly_quality(
-    feed: DataFrame, store: Store, run: StreamRun, min_score: float = MIN_QUALITY_SCORE
+    feed: DataFrame, table: Table, run: StreamRun, min_score: float = MIN_QUALITY_SCORE
 ) -> StreamingQuery:
     """Keep the quality score of each clock hour of received_at current, with an alert below the gate.
 
@@ -38,14 +37,8 @@ def start_hourly_quality(
         "inconsistent_totals",
         "quality_score",
         (~F.col("passed")).alias("alert"),
-        month_of("hour_start").alias(BY_MONTH.column),
     )
-    return start_upserts(scores, _hourly_table(store), ["hour_start"], BY_MONTH.column, run, SMALL_STATE)
-
-
-def read_hourly_quality(store: Store) -> DataFrame:
-    """The stored scores of ``start_hourly_quality``."""
-    return _hourly_table(store).read().drop(BY_MONTH.column)
+    return start_batches(scores, lambda batch: table.replace(batch.rows), run, "complete", SMALL_STATE)
 
 
 def start_first_deliveries(feed: DataFrame, lines: Table, run: StreamRun) -> StreamingQuery:
@@ -83,10 +76,6 @@ def runs_to_reload(on_time: DataFrame, late: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_table(store: Store) -> Table:
-    return store.table("feed_quality_by_hour", BY_MONTH)
-
-
 def _days_late() -> Column:
     return F.datediff(F.col("received_at").try_cast("date"), F.col("run_date").try_cast("date"))
 

@@ -16,8 +16,8 @@ from tests.rows import FACT_ROW, FEED_LINE, NAN, QUOTE, STAGED_RECORD, records
 _ROWS = 240
 _RUN_DATES = [date(2024, 12, 31), date(2025, 1, 1), date(2025, 2, 27), date(2025, 3, 3), date(2025, 3, 9)]
 _NAMES = {
-    "airline": [None, "", " ", "Air B", "air b", "\tAir B\xa0", "Unknown", "NA", "Aéro", "Aéro", 'C, "D"'],
-    "source": [None, "", "BBB", "CCC", "ccc", "Unknown", "\U0001f6eb", "～"],
+    "airline": [None, "", " ", "Air B", "air b", "\tAir B\xa0", "Unknown", "NA", "Aéro", "Ae\u0301ro", 'C, "D"'],
+    "source": [None, "", "BBB", "CCC", "ccc", "Unknown", "\U0001f6eb", "\uff5e"],
     "destination": [None, "", "AAA", "CCC", " DDD", "Unknown"],
     "cabin": [None, "", "First"],
     "remarks": [None, "", "null", "two\nlines", 'a "quote", a comma and a \\', "x" * 40_000],
@@ -43,7 +43,7 @@ _TEXT = _TYPED | dict.fromkeys(_FARES, _TEXT_AMOUNTS) | dict.fromkeys(_TIME_COLU
 
 _HEADERS = [
     "Airline,Source,Destination,Base Fare (BDT),Tax & Surcharge (BDT),Total Fare (BDT),Departure Date & Time",
-    '﻿"Total Fare (BDT, all in)", SOURCE ,Booking Date,Base (net) Fare(BDT),Departure Date',
+    '\ufeff"Total Fare (BDT, all in)", SOURCE ,Booking Date,Base (net) Fare(BDT),Departure Date',
     "Departure Date,a.b,`c`,,Two  Spaces,file_id,cells",
     "Airline,airline (again)",
     'Airline,"Source',

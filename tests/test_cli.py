@@ -3,6 +3,7 @@ import json
 import pytest
 
 from fare_engine.cli.main import BAD_DATA, FAILED, SUCCEEDED, main
+from fare_engine.operators.kpis import AIRLINE_KPI, ROUTE_KPI, SEASON_KPI
 from fare_engine.sources.warehouse import fact_table
 from tests.rows import DIRTY_CSV, quotes, write_feed_file
 
@@ -33,7 +34,7 @@ def test_the_jobs_one_by_one(spark, run, dirty_feed, tmp_path):
     assert run(f"transform {staging} {analytics}") == {"fact_rows": 5}
     assert run(f"transform {staging} {analytics} --reload") == {"fact_rows": 5}
     assert run(f"transform {staging} {analytics} --only-unseen") == {"fact_rows": 0}
-    assert run(f"kpis {analytics}") == {"kpi_avg_fare_by_airline": 3, "kpi_seasonal_variation": 4, "kpi_popular_routes": 4}
+    assert run(f"kpis {analytics}") == {AIRLINE_KPI: 3, SEASON_KPI: 4, ROUTE_KPI: 4}
     # One of the five facts has no tax.
     assert run(f"retrain {analytics} --model {tmp_path}/model --tree-count 2")["usable_rows"] == 4
     quotes(spark, {}, {"airline": None}).write.parquet(f"{tmp_path}/quotes")

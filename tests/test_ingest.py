@@ -69,9 +69,9 @@ def test_a_rerun_leaves_one_copy_with_one_stamp_and_unique_ids(ingest, staging):
 
 
 def test_absent_columns_are_skipped_and_extra_ones_pass(ingest, staging):
-    ingest("﻿Total Fare,Duration (hrs),No. of `Stops`\r\n0, 1.5 ,NA\r\n")
-    rows = staging.read().drop("record_id", "run_date", "created_at")
-    assert [row.asDict() for row in rows.collect()] == [{"total_fare": 0.0, "duration": " 1.5 ", "no._of_`stops`": None}]
+    ingest("\ufeffTotal Fare,Duration (hrs),No. of `Stops`\r\n0, 1.5 ,NA\r\n")
+    (row,) = staging.read().drop("record_id", "run_date", "created_at").collect()
+    assert row.asDict() == {"total_fare": 0.0, "duration": " 1.5 ", "no._of_`stops`": None}
 
 
 def test_free_text_survives_whole(tmp_path, staging):

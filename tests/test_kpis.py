@@ -16,7 +16,9 @@ def test_a_dirty_feed_gives_the_kpis_worked_out_by_hand(store, tmp_path):
     load_and_refresh(staging_table(store).read(), store)
     airlines, seasons, routes = (store.table(name).read() for name in (AIRLINE_KPI, SEASON_KPI, ROUTE_KPI))
     variation = (2950 / 3 - 67.75) / 67.75 * 100
-    assert_same_rows(airlines.drop("calculated_at"), [("A", 1000, 1200, 2), ("C", 0.5, 5.5, 1), ("Unknown", 300, 340, 2)])
+    assert_same_rows(
+        airlines.drop("calculated_at"), [("A", 1000, 1200, 2), ("C", 0.5, 5.5, 1), ("Unknown", 300, 340, 2)]
+    )
     assert_same_rows(
         seasons,
         [

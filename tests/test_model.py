@@ -1,4 +1,4 @@
-"""The fare model, judged by its error on rows that it has not seen."""
+"""The fare model, measured by its error on rows that it has not seen."""
 
 import math
 import random
@@ -54,9 +54,11 @@ def holdout(bookings):
 
 
 def test_the_first_category_and_unseen_ones_set_no_indicator(spark):
-    encoding = Encoding.of(facts(spark, *({"airline": name} for name in ("b", "\U0001f6eb", "", "～"))))
-    assert encoding.categories["airline"] == ["", "b", "～", "\U0001f6eb"]
-    asked = quotes(spark, {"airline": ""}, {"airline": "～", "is_peak_season": True}, {"airline": "B", "source": "X"})
+    encoding = Encoding.of(facts(spark, *({"airline": name} for name in ("b", "\U0001f6eb", "", "\uff5e"))))
+    assert encoding.categories["airline"] == ["", "b", "\uff5e", "\U0001f6eb"]
+    asked = quotes(
+        spark, {"airline": ""}, {"airline": "\uff5e", "is_peak_season": True}, {"airline": "B", "source": "X"}
+    )
     vectors = [list(vector.toArray()) for vector in values_of(encoding.encoder.transform(asked), "features")]
     assert vectors == [[0, 0, 0, 100, 20, 0], [0, 1, 0, 100, 20, 1], [0, 0, 0, 100, 20, 0]]
 
@@ -67,10 +69,10 @@ def test_the_reported_errors_are_those_of_the_held_out_predictions(holdout):
     assert len(rows) == USABLE_ROWS
     assert rows.predicted_fare.between(train.total_fare.min(), train.total_fare.max()).all()
     assert (rows.abs_error == (rows.total_fare - rows.predicted_fare).abs()).all()
-    baseline = (test.total_fare - train.total_fare.mean()).abs().mean()
-    expected = {"train_rows": len(train), "test_rows": len(test), "mae": test.abs_error.mean(), "baseline_mae": baseline}
+    mae, baseline = test.abs_error.mean(), (test.total_fare - train.total_fare.mean()).abs().mean()
+    expected = {"train_rows": len(train), "test_rows": len(test), "mae": mae, "baseline_mae": baseline}
     assert holdout.errors() == pytest.approx(expected)
-    assert expected["mae"] < baseline / 10
+    assert mae < baseline / 10
 
 
 def test_held_out_totals_have_no_effect_on_the_fit(holdout):

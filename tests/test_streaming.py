@@ -93,9 +93,10 @@ def test_a_bad_file_among_good_ones_is_held_whole_until_it_is_released(spark, st
 def test_a_late_line_corrects_the_score_of_its_hour(spark, store, deliver):
     in_may = {"received_at": datetime(2025, 5, 1, 23, 59)}
     first = feed(spark, {}, {"received_at": datetime(2025, 3, 3, 10)}, in_may)
-    deliver(first, feed(spark, {"airline": " ", "base_fare": None}), feed_streams.start_hourly_quality, store)
+    scores = store.table("scores")
+    deliver(first, feed(spark, {"airline": " ", "base_fare": None}), feed_streams.start_hourly_quality, scores)
     assert_same_rows(
-        feed_streams.read_hourly_quality(store),
+        scores.read(),
         [
             (datetime(2025, 3, 3, 9), 2, 1, 1, 0, 0, True),
             (datetime(2025, 3, 3, 10), 1, 0, 0, 0, 100, False),

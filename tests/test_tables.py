@@ -31,7 +31,7 @@ def ids_in(table) -> list[int]:
 def test_values_survive_the_round_trip(spark, table):
     records = staged(
         spark,
-        {"airline": "", "source": " á ", "destination": None, "remarks": 'say "৳"\n' * 9_000},
+        {"airline": "", "source": " a\u0301 ", "destination": None, "remarks": 'say "৳"\n' * 9_000},
         {"base_fare": None, "total_fare": 0.1 + 0.2, "departure_date_and_time": None},
         {"record_id": 2**62, "created_at": datetime(2025, 3, 30, 2, 30, 0, 123_456)},
     )
@@ -75,9 +75,9 @@ def test_loads_can_be_put_into_a_table_that_was_filled_without_load_ids(spark, t
 
 def test_a_failed_append_leaves_no_rows(spark, table):
     table.append(staged(spark, {"record_id": 7}))
-    records = staged(spark, {}, {}, {}).repartition(3)
+    fails_on_the_last = F.assert_true(F.col("record_id") < 3, "made to fail").cast("string")
     with pytest.raises(Exception, match="made to fail"):
-        table.append(records.withColumn("remarks", F.assert_true(F.col("record_id") < 3, "made to fail").cast("string")))
+        table.append(staged(spark, {}, {}, {}).repartition(3).withColumn("remarks", fails_on_the_last))
     assert ids_in(table) == [7]
 
 

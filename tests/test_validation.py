@@ -86,12 +86,12 @@ def test_a_fare_column_without_values_still_has_its_row(spark):
 
 
 def test_variants_differ_in_case_padding_or_unicode_form_but_not_in_accents(spark):
-    names = ["Aéro", "Aéro", "Aéro", "\xa0aéro", "Aero"]
+    names = ["Aéro", "Aéro", "Ae\u0301ro", "\xa0aéro", "Aero"]
     variants = spelling_variants(staged(spark, *({"airline": name} for name in names)))
     assert_same_rows(variants, [("airline", name, 1, "Aéro", 2) for name in names[2:4]])
 
 
-def test_durations_are_judged_by_the_median_of_their_route(spark):
+def test_durations_are_held_against_the_median_of_their_route(spark):
     departure = STAGED_RECORD["departure_date_and_time"]
     hours = [12, 12, 12, 12, 7, 9, 23]
     found = implausible_durations(staged(spark, *({"arrival_date_and_time": departure.replace(hour=h)} for h in hours)))
