@@ -13,6 +13,8 @@ from fare_engine.plans.ingest import FeedOptions
 from fare_engine.sources.tables import Store, Table
 from fare_engine.sources.warehouse import FACT_TABLE, STAGING_TABLE, fact_table, open_store, staging_table
 
+_FOREST_SIZES = ("tree_count", "max_depth", "max_bins")
+
 
 def add_store(parser: ArgumentParser, role: str) -> None:
     """Where the 'staging' or the 'analytics' tables are."""
@@ -71,14 +73,15 @@ def add_gate(parser: ArgumentParser) -> None:
 def add_forest(parser: ArgumentParser) -> None:
     """What the model sees and how large it grows."""
     parser.add_argument("--without-fare-inputs", action="store_true", help="hide base fare and tax from the model")
-    parser.add_argument("--tree-count", type=int)
-    parser.add_argument("--max-depth", type=int)
+    for name in _FOREST_SIZES:
+        default = getattr(ForestSettings, name)
+        parser.add_argument(f"--{name.replace('_', '-')}", type=int, default=default, help="default: %(default)s")
 
 
 def forest(args: Namespace) -> ForestSettings:
     """The settings of ``add_forest``."""
-    changes = {name: value for name in ("tree_count", "max_depth") if (value := vars(args)[name]) is not None}
-    return replace(WITHOUT_FARE_INPUTS if args.without_fare_inputs else ForestSettings(), **changes)
+    sizes = {name: vars(args)[name] for name in _FOREST_SIZES}
+    return replace(WITHOUT_FARE_INPUTS if args.without_fare_inputs else ForestSettings(), **sizes)
 
 
 def _password_variable(role: str) -> str:

@@ -37,7 +37,7 @@ def null_if_missing(name: str) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove outer white space of every kind; ``trim`` alone leaves tabs and no-break spaces."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def clean_name(cell: Column) -> Column:

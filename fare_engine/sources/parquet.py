@@ -25,7 +25,7 @@ class ParquetTable(Table):
 
     spark: SparkSession = field(repr=False)
     path: str
-    partitioning: Partitioning | None = None
+    partitioning: Partitioning | None = field(default=None, repr=False)
 
     def read_if_present(self) -> DataFrame | None:
         if not files.holds_data(self.spark, self.path):

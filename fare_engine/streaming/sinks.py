@@ -6,7 +6,7 @@ here takes the place of what that first attempt left.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +33,13 @@ GROWING_STATE = {
 class StreamRun:
     """Where a stream keeps its progress, on shared storage, and how often it looks for new rows.
 
-    Without an ``interval`` such as '1 minute', it works off what has landed and then stops.
+    Without an ``interval`` such as '1 minute', it works off what has landed and then stops. ``settings`` are Spark
+    settings for this stream alone, such as the shuffle partitions that its state keeps for good.
     """
 
     checkpoint: str
     interval: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def start_batches(
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start a query that passes each micro-batch to ``handle``. ``settings`` hold for this query only."""
+    """Start a query that passes each micro-batch to ``handle``. ``settings`` are defaults for those of ``run``."""
     handled = count()
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -70,7 +72,7 @@ def start_batches(
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with _session_settings(stream.sparkSession, settings or {}):
+    with _session_settings(stream.sparkSession, {**(settings or {}), **run.settings}):
         return writer.start(checkpointLocation=run.checkpoint)
 
 
