@@ -98,10 +98,10 @@ def accepted_lines(layouts: DataFrame, lines: DataFrame, **per_file: Column) ->
     """
     per_file = {"column_count": F.size("column_names"), **per_file}
     headers = Lookup(layouts.select("file_id", "run_date", "header_fault", *aliased(per_file)), ["file_id"])
+    if headers.fits_broadcast:
+        lines = spread_if_small(lines)
     text = F.col("line_text")
     records = lines.where(~is_blank(text) & is_well_quoted(text))
-    if headers.fits_broadcast:
-        records = spread_if_small(records)
     return (
         headers.where(F.isnull("header_fault"))
         .attach_to(records.select("file_id", "line_no", split_cells(text).alias("cells")))

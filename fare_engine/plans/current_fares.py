@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fare_engine.columns import DEPARTURE
 from fare_engine.operators.flight_fares import INSERTED, KEPT, latest_fares, merge_fares
 from fare_engine.scaling.materialize import checkpoint, partition_values
+from fare_engine.scaling.spreading import grouped_by
 from fare_engine.sources.tables import Partitioning, Store, Table
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,8 @@ def read_current_fares(store: Store) -> DataFrame:
 
 def start_current_fares(facts: DataFrame, store: Store) -> int:
     """Build the table anew from the fact history. Returns the number of flights."""
-    return _table(store).replace(_with_month(latest_fares(facts).withColumn("outcome", F.lit(KEPT))))
+    flights = _with_month(latest_fares(facts).withColumn("outcome", F.lit(KEPT)))
+    return _table(store).replace(grouped_by(flights, _MONTH))
 
 
 def upsert_current_fares(staged: DataFrame, store: Store) -> int:
@@ -36,7 +38,7 @@ def upsert_current_fares(staged: DataFrame, store: Store) -> int:
         merged = offered.withColumn("outcome", F.lit(INSERTED))
     else:
         merged = _with_month(merge_fares(current.where(F.col(_MONTH).isin(months)), offered))
-    count = table.replace_slices(merged, _MONTH, months)
+    count = table.replace_slices(grouped_by(merged, _MONTH), _MONTH, months)
     log.info("merged the staged fares into %d departure months of %s", len(months), table)
     return count
 

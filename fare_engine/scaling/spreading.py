@@ -1,20 +1,53 @@
-"""Using all cores on an input that is too small to be split by itself."""
+"""Shuffles that pay off only for some inputs, and so are made only after a look at how the rows lie.
+
+The look is a count per task, which is cheap for a stored table. Rows that take work to compute would be
+computed twice.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The usual size of a Parquet row group, which is the least that one task reads.
 ROW_GROUP_BYTES = 128 * 1024**2
 # Less compressed input than this is not worth a task.
 MIN_TASK_BYTES = 64 * 1024
+# Files with this many rows on average are large enough.
+MIN_FILE_ROWS = 200_000
+# A shuffle has to give this many times more busy tasks, or fewer files, to be worth its cost.
+_MIN_GAIN = 4
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores, ahead of work that costs far more per row than a shuffle.
+    """Deal an input that leaves most cores idle out to all of them, ahead of work that costs much per row.
 
-    Anything larger than one row group, or in enough files already, is returned as it is.
+    Anything larger than one row group is returned as it is.
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    if size > ROW_GROUP_BYTES or tasks <= max(1, len(rows.inputFiles())):
+    tasks = min(_cores(rows), size // MIN_TASK_BYTES)
+    if size > ROW_GROUP_BYTES or tasks < _MIN_GAIN:
         return rows
-    return rows.repartition(tasks)
+    busy = len(rows.select(F.spark_partition_id()).distinct().collect())
+    return rows.repartition(tasks) if busy * _MIN_GAIN <= tasks else rows
+
+
+def grouped_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring equal values together, so that a write partitioned by them doesn't leave a file per task and value.
+
+    Unlike ``repartition``, rebalancing splits a frequent value over several tasks.
+    """
+    return rows.hint("rebalance", column)
+
+
+def grouped_if_scattered(rows: DataFrame, column: str) -> DataFrame:
+    """``grouped_by``, unless the rows make few or large files, and keep the cores busy, as they are."""
+    files = rows.groupBy(F.spark_partition_id().alias("task"), F.col(column).alias("value")).count()
+    tasks, values, file_count, rows_per_file = files.agg(
+        F.approx_count_distinct("task"), F.approx_count_distinct("value"), F.count("*"), F.avg("count")
+    ).first()
+    is_scattered = file_count > _MIN_GAIN * max(tasks, values) and rows_per_file < MIN_FILE_ROWS
+    leaves_cores_idle = tasks * _MIN_GAIN <= min(_cores(rows), values)
+    return grouped_by(rows, column) if is_scattered or leaves_cores_idle else rows
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

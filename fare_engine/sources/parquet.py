@@ -65,9 +65,6 @@ class ParquetTable(Table):
     def _write(self, rows: DataFrame, mode: str, *measures: Column, **options: str) -> dict:
         """Write, and return the number of rows beside any further aggregates over them."""
         partition_by = self.partitioning.column if self.partitioning else None
-        if partition_by and self.partitioning.regroup:
-            # Unlike repartition, rebalancing splits a large partition over several tasks.
-            rows = rows.hint("rebalance", partition_by)
         written = Observation()
         observed = rows.observe(written, F.count("*").alias("rows"), *measures)
         observed.write.options(**options).parquet(self.path, mode, partition_by)

@@ -13,20 +13,15 @@ LOAD_ID = "load_id"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The column by whose values a table's files are laid out.
-
-    With ``regroup``, rows are shuffled to their partitions before a write, so that not every task leaves a
-    small file in every partition. That is wasted where a write has only one value.
-    """
+    """The column by whose values a table's files are laid out. Each task writes a file per value that it holds."""
 
     column: str
     data_type: str
-    regroup: bool = True
 
 
 BY_RUN_DATE = Partitioning("run_date", "date")
 BY_MONTH = Partitioning("month", "date")
-BY_LOAD = Partitioning(LOAD_ID, "string", regroup=False)
+BY_LOAD = Partitioning(LOAD_ID, "string")
 
 
 class Table(ABC):

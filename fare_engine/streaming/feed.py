@@ -10,6 +10,7 @@ from fare_engine.functions.logic import sum_of
 from fare_engine.operators.cleaning import clean_feed, stamp_staged
 from fare_engine.operators.facts import to_facts
 from fare_engine.operators.quality import score_by
+from fare_engine.scaling.spreading import grouped_by
 from fare_engine.session import run_together
 from fare_engine.sources.tables import Table
 from fare_engine.streaming.sinks import GROWING_STATE, SMALL_STATE, Batch, StreamRun, start_batches
@@ -17,7 +18,12 @@ from fare_engine.streaming.sinks import GROWING_STATE, SMALL_STATE, Batch, Strea
 
 def start_fact_ingest(feed: DataFrame, facts: Table, run: StreamRun) -> StreamingQuery:
     """Clean, filter and label the lines and append them to the fact table. There is no quality gate."""
-    return start_batches(clean_feed(feed), lambda batch: batch.append(facts, to_facts(stamp_staged(batch.rows))), run)
+    return start_batches(clean_feed(feed), lambda batch: batch.append(facts, facts_of_batch(batch.rows)), run)
+
+
+def facts_of_batch(cleaned: DataFrame) -> DataFrame:
+    """The fact rows of cleaned lines. Late lines are in every file, so they are gathered by run date first."""
+    return grouped_by(to_facts(stamp_staged(cleaned)), "run_date")
 
 
 def start_hourly_quality(

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fare_engine.functions.issues import MIN_QUALITY_SCORE
-from fare_engine.operators.cleaning import clean_feed, stamp_staged
-from fare_engine.operators.facts import to_facts
+from fare_engine.operators.cleaning import clean_feed
 from fare_engine.operators.quality import score_by
 from fare_engine.scaling.lookup import Lookup
 from fare_engine.scaling.materialize import cached
@@ -21,6 +20,7 @@ from fare_engine.session import run_together
 from fare_engine.sources.csv_feed import with_source_file
 from fare_engine.sources.tables import BY_LOAD, LOAD_ID, Store, Table
 from fare_engine.sources.warehouse import fact_table
+from fare_engine.streaming.feed import facts_of_batch
 from fare_engine.streaming.sinks import Batch, StreamRun, start_batches
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def start_gated_ingest(
             good = verdicts.where(F.col("passed")).attach_to(cleaned, "left_semi")
             bad = verdicts.where(~F.col("passed")).attach_to(batch.rows, "left_semi")
             writes = (
-                lambda: batch.append(fact_table(store), to_facts(stamp_staged(good))),
+                lambda: batch.append(fact_table(store), facts_of_batch(good)),
                 lambda: batch.append(held_lines_table(store), bad),
                 lambda: batch.append(verdicts_table(store), verdicts.rows),
             )
@@ -53,7 +53,7 @@ def release_held_file(store: Store, source_file: str) -> int:
     """Load a held file after all, once someone has accepted its faults. Releasing it again changes nothing."""
     lines = held_lines_table(store).read().where(F.col("source_file") == source_file).drop(LOAD_ID)
     load_id = f"release-{uuid.uuid5(uuid.NAMESPACE_URL, source_file)}"
-    count = fact_table(store).put_load(to_facts(stamp_staged(clean_feed(lines))), load_id)
+    count = fact_table(store).put_load(facts_of_batch(clean_feed(lines)), load_id)
     log.info("released %d rows of %s", count, source_file)
     return count
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fare_engine.scaling.materialize import cached, partition_values
+from fare_engine.scaling.spreading import grouped_by
 from fare_engine.sources.tables import Table
 
 # Settings for a stream's state. Every partition of it commits files in every batch, however little it holds, so a
@@ -91,7 +92,7 @@ def start_upserts(
             if stored is not None:
                 unchanged = stored.where(F.col(slice_column).isin(touched)).join(changed, list(keys), "left_anti")
                 rows = changed.unionByName(unchanged)
-            table.replace_slices(rows, slice_column, touched)
+            table.replace_slices(grouped_by(rows, slice_column), slice_column, touched)
 
     return start_batches(aggregate, upsert, run, "update")
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from fare_engine.columns import DEPARTURE
+from fare_engine.columns import DEPARTURE, REQUIRED
 from fare_engine.operators.fact_audit import load_calendar
 from fare_engine.operators.facts import label_seasons
 from fare_engine.operators.layouts import DATE_COLUMNS
@@ -46,6 +46,13 @@ def test_the_season_goes_by_the_first_date_column_that_exists(spark):
     assert values_of(label_seasons(records.drop(DEPARTURE)), "season") == ["Unknown"]
 
 
+def test_staging_needs_only_the_required_columns(spark, table):
+    fact_load.append_facts(staged(spark, {}).select(*REQUIRED), table)
+    row = table.read().first()
+    assert (row.season, row.is_peak_season) == ("Unknown", False)
+    assert row.run_date is not None
+
+
 @pytest.mark.parametrize(("load_id", "expected"), [(None, [1, 1]), ("monday", [1])])
 def test_a_repeated_append_doubles_rows_unless_the_load_has_an_id(spark, table, load_id, expected):
     for _ in range(2):
