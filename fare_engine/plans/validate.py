@@ -65,7 +65,7 @@ def quarantine_rows(staged: DataFrame, clean: Table, quarantine: Table) -> dict[
 
 
 def deduplicate(staged: DataFrame, target: Table) -> int:
-    """Replace ``target``, another table, by the first of each set of potential duplicates. Returns the rows kept."""
+    """Replace ``target`` by the first of each set of potential duplicates. Returns the rows kept."""
     kept = target.replace(duplicates.drop_duplicates(staged))
     log.info("kept %d records in %s", kept, target)
     return kept

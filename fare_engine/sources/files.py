@@ -1,8 +1,9 @@
 """Watching and listing folders, and small text files, on any file system that Spark can reach."""
 
 from contextlib import closing
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -36,6 +37,13 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether the rows are computed from files in the folder."""
+    file_system, location = hadoop_path(rows.sparkSession, folder)
+    prefix = file_system.makeQualified(location).toUri().getPath() + "/"
+    return any(f"{unquote(urlparse(file).path)}/".startswith(prefix) for file in rows.inputFiles())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = hadoop_path(spark, folder)

@@ -34,6 +34,9 @@ class ParquetTable(Table):
         return self._with_declared_partition_type(rows) if self.partitioning else rows
 
     def replace(self, rows: DataFrame) -> int:
+        if files.exists(self.spark, self.path) and files.reads_from(rows, self.path):
+            # Spark clears the folder before it computes the rows.
+            rows = checkpoint(rows)
         return self._write(rows, "overwrite", partitionOverwriteMode="static")["rows"]
 
     def append(self, rows: DataFrame) -> int:
@@ -59,7 +62,7 @@ class ParquetTable(Table):
             self._replace_partitions(wanted.where(is_touched), touched)
             self.append(rows.where(~is_touched))
         else:
-            self.replace(checkpoint(wanted))
+            self.replace(wanted)
         return count
 
     def _write(self, rows: DataFrame, mode: str, *measures: Column, **options: str) -> dict:

@@ -38,7 +38,7 @@ class Table(ABC):
 
     @abstractmethod
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows``, which may derive from the table, its whole content."""
 
     @abstractmethod
     def append(self, rows: DataFrame) -> int:

@@ -7,6 +7,7 @@ from fare_engine.sources.jdbc import Database
 from fare_engine.sources.parquet import ParquetFolder
 from fare_engine.sources.tables import BY_RUN_DATE, Store, Table
 
+# The names under which dashboards and other readers look for the tables.
 STAGING_TABLE = "flight_data_staging"
 FACT_TABLE = "flight_data"
 

@@ -10,6 +10,7 @@ from fare_engine.functions.logic import sum_of
 from fare_engine.operators.cleaning import clean_feed, stamp_staged
 from fare_engine.operators.facts import to_facts
 from fare_engine.operators.quality import score_by
+from fare_engine.scaling.materialize import checkpoint
 from fare_engine.scaling.spreading import grouped_by
 from fare_engine.session import run_together
 from fare_engine.sources.tables import Table
@@ -44,7 +45,8 @@ def start_hourly_quality(
         "quality_score",
         (~F.col("passed")).alias("alert"),
     )
-    return start_batches(scores, lambda batch: table.replace(batch.rows), run, "complete", SMALL_STATE)
+    # The batch is computed first, so that the table is away only while its few rows are written.
+    return start_batches(scores, lambda batch: table.replace(checkpoint(batch.rows)), run, "complete", SMALL_STATE)
 
 
 def start_first_deliveries(feed: DataFrame, lines: Table, run: StreamRun) -> StreamingQuery:
@@ -87,8 +89,11 @@ def _days_late() -> Column:
 
 
 def _thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Drop repeats within each Arrow batch. Streaming deduplication shuffles every row as it is, so a line that
-    a faulty sender repeats without end would otherwise flood one task."""
+    """Drop repeats within each Arrow batch.
+
+    Streaming deduplication shuffles every row as it is, so a line that a faulty sender repeats without end would
+    otherwise flood one task.
+    """
 
     def first_of_each(batches):
         for batch in batches:

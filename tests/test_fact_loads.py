@@ -85,13 +85,12 @@ def test_a_failed_run_is_reported_and_neither_loaded_nor_removed(spark, table, c
     assert "'null_source': 1" in caplog.text
 
 
-def test_repair_keeps_one_copy_of_the_last_attempt_and_can_be_repeated(spark, store):
+def test_repair_keeps_one_copy_of_the_last_attempt_and_can_be_repeated_in_place(spark, table):
     retried = {"record_id": 2, "processed_at": datetime(2025, 3, 3, 1), "total_fare": NAN}
     stored = facts(spark, {}, retried, retried, retried | {"cabin": None}, {"run_date": TUESDAY})
-    once, twice = store.table("once"), store.table("twice")
-    assert fact_load.remove_retry_copies(stored, once) == {MONDAY: 2, TUESDAY: 0}
-    assert fact_load.remove_retry_copies(once.read(), twice) == {MONDAY: 0, TUESDAY: 0}
-    assert ids_in(twice) == [2, 2, 5]
+    assert fact_load.remove_retry_copies(stored, table) == {MONDAY: 2, TUESDAY: 0}
+    assert fact_load.remove_retry_copies(table.read(), table) == {MONDAY: 0, TUESDAY: 0}
+    assert ids_in(table) == [2, 2, 5]
 
 
 def test_relabelling_rewrites_only_runs_with_stale_labels(spark, table):

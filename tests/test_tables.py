@@ -49,6 +49,12 @@ def test_replacing_leaves_only_the_new_rows_even_if_there_are_none(spark, table)
     assert ids_in(table) == []
 
 
+def test_a_table_can_be_replaced_by_some_of_its_own_rows(spark, table):
+    table.replace(staged(spark, {}, {}, {"run_date": TUESDAY}))
+    assert table.replace(table.read().where("record_id > 1")) == 2
+    assert ids_in(table) == [2, 3]
+
+
 def test_slices_are_replaced_or_emptied_and_others_stay(spark, table):
     table.append(staged(spark, {"run_date": MONDAY}, {"run_date": TUESDAY}, {"run_date": WEDNESDAY}))
     for _ in range(2):
