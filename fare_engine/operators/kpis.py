@@ -16,6 +16,7 @@ from fare_engine.functions.numbers import nan_to_null, percent_change
 from fare_engine.operators.selection import with_values
 from fare_engine.scaling.ranking import with_first_position, with_position
 
+# The names of the KPI tables, and what each is grouped by.
 AIRLINE_KPI = "kpi_avg_fare_by_airline"
 SEASON_KPI = "kpi_seasonal_variation"
 ROUTE_KPI = "kpi_popular_routes"

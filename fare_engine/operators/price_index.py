@@ -5,6 +5,7 @@ indexes are fitted to each other in turn until they stand still (iterative propo
 are read once; every pass then runs on one row per route and airline.
 """
 
+import math
 from collections import deque
 
 import numpy
@@ -15,7 +16,7 @@ from fare_engine.columns import KEYS, ROUTE
 from fare_engine.functions.numbers import number_array
 from fare_engine.operators.selection import priced
 from fare_engine.scaling.lookup import Lookup
-from fare_engine.scaling.materialize import cached, checkpoint
+from fare_engine.scaling.materialize import cached, checkpoint_and_measure
 from fare_engine.scaling.ranking import with_position
 
 # The fit ends when a pass changes no index by more than this share.
@@ -27,19 +28,23 @@ MAX_VECTOR_LENGTH = 100_000
 # the changes are this small would end at another multiple.
 _EXTRAPOLATE_BELOW = 1e-4
 _PASSES_REMEMBERED = 20
+# Spark doesn't merge small partitions that are cached, and every pass would pay for them.
+_CELLS_PER_TASK = 50_000
 
 
 def airline_price_index(facts: DataFrame, max_vector_length: int = MAX_VECTOR_LENGTH) -> DataFrame:
     """Per airline: booking_count, avg_fare and price_index, where 1.1 is a tenth dearer on the same routes."""
-    cells = checkpoint(
-        priced(facts, *KEYS).groupBy(*KEYS).agg(F.count("*").alias("bookings"), F.sum("total_fare").alias("fare_sum"))
+    cells, measures = checkpoint_and_measure(
+        priced(facts, *KEYS).groupBy(*KEYS).agg(F.count("*").alias("bookings"), F.sum("total_fare").alias("fare_sum")),
+        count=F.count("*"),
     )
     per_airline = cells.groupBy("airline").agg(
         F.sum("bookings").alias("booking_count"), (F.sum("fare_sum") / F.sum("bookings")).alias("avg_fare")
     )
     airlines = Lookup(with_position(per_airline, ["airline"], "airline_no"), ["airline"], count=F.count("*"))
     numbered = airlines.attach_to(cells).select(*ROUTE, "airline_no", "bookings", "fare_sum")
-    with cached(numbered.repartition(*ROUTE).sortWithinPartitions(*ROUTE)) as by_route:
+    tasks = max(1, math.ceil(measures["count"] / _CELLS_PER_TASK))
+    with cached(numbered.repartition(tasks, *ROUTE).sortWithinPartitions(*ROUTE)) as by_route:
         if airlines.measures["count"] <= max_vector_length:
             fitted = _with_indexes(airlines.rows, _fit_as_vector(by_route, airlines.measures["count"]))
         else:
@@ -50,11 +55,11 @@ def airline_price_index(facts: DataFrame, max_vector_length: int = MAX_VECTOR_LE
 def _one_pass(cells: DataFrame) -> DataFrame:
     """From cells with a price_index: each airline's next price_index, beside its previous_index."""
     route = Window.partitionBy(*ROUTE)
-    level = F.sum("fare_sum").over(route) / F.sum(F.col("bookings") * F.col("price_index")).over(route)
+    level = F.sum("fare_sum").over(route) / F.expr("sum(bookings * price_index)").over(route)
     return (
-        cells.withColumn("at_route_level", F.col("bookings") * level)
+        cells.withColumn("route_level", level)
         .groupBy("airline_no", F.col("price_index").alias("previous_index"))
-        .agg((F.sum("fare_sum") / F.sum("at_route_level")).alias("price_index"))
+        .agg(F.expr("sum(fare_sum) / sum(bookings * route_level) AS price_index"))
     )
 
 

@@ -19,6 +19,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 MAX_SORTED_VALUES = 100_000
 _BAND_RESOLUTION = 16
 _SUMMARY = ("value_count", "mean_value", "std_value", "min_value", "max_value")
+# A stretch has _size values from _low to _high, among which the wanted _rank is number _offset, counted from 0.
+_STRETCH = ("_band", "_rank", "_offset", "_size", "_low", "_high")
 
 
 def describe(rows: DataFrame, keys: Sequence[str], value: str, max_sorted: int = MAX_SORTED_VALUES) -> DataFrame:
@@ -27,17 +29,20 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str, max_sorted: int =
     Quartiles are interpolated linearly between neighbours. Keys and values must not be null or NaN.
     """
     values = rows.select(*keys, F.col(value).alias("_value"), magnitude_band(value, _BAND_RESOLUTION).alias("_band"))
-    stretches = _bands_of_wanted_ranks(values, keys)
-    too_full = (F.col("_size") > max_sorted) & (F.col("_low") < F.col("_high"))
-    share = (F.col("_value") - F.col("_low")) / (F.col("_high") - F.col("_low"))
-    part = F.when(too_full, F.floor(share * max_sorted)).otherwise(F.col("_value"))
-    unresolved = True
-    while unresolved:
-        lookup = Lookup(stretches, [*keys, "_band"], too_full=F.count_if(too_full))
-        stretches = _narrow(lookup.attach_to(values), keys, part)
-        unresolved = lookup.measures["too_full"] > 0
+    too_full = f"_size > {max_sorted} AND _low < _high"
+    part = F.expr(f"IF({too_full}, floor((_value - _low) / (_high - _low) * {max_sorted}), _value)")
+
+    def measured(stretches: DataFrame) -> Lookup:
+        return Lookup(stretches, [*keys, "_band"], too_full=F.count_if(F.expr(too_full)))
+
+    bands = stretches = measured(_bands_of_wanted_ranks(values, keys))
+    while stretches.measures["too_full"]:
+        stretches = measured(_narrow(stretches.attach_to(values), keys, part))
+    ranked_values = _narrow(stretches.attach_to(values), keys, part).select(*keys, "_rank", "_low")
+    summaries = bands.rows.select(*keys, "_rank", *_SUMMARY)
     return (
-        stretches.groupBy(*keys, *_SUMMARY)
+        summaries.join(ranked_values, [*keys, "_rank"])
+        .groupBy(*keys, *_SUMMARY)
         .agg(*(_interpolate(level).alias(name) for name, level in QUARTILES.items()))
         .select(*keys, "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
     )
@@ -57,54 +62,51 @@ def _bands_of_wanted_ranks(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     ascending = Window.partitionBy(*keys).orderBy("_band")
     group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size, count = F.col("_size"), F.col("value_count")
-    summarised = bands.withColumns(
-        {
-            "_before": F.sum(size).over(ascending) - size,
-            "value_count": F.sum(size).over(group),
-            "mean_value": F.sum(size * F.col("_mean")).over(group) / F.sum(size).over(group),
-            "min_value": F.min("_low").over(group),
-            "max_value": F.max("_high").over(group),
-        }
-    )
-    squares = F.sum(size * (F.col("_variance") + F.pow(F.col("_mean") - F.col("mean_value"), 2))).over(group)
-    # Equal values must not show the rounding error of their mean as a spread.
-    squares = F.when(F.col("min_value") == F.col("max_value"), 0.0).otherwise(squares)
-    ranks = [side(_position(level)) for level in QUARTILES.values() for side in (F.floor, F.ceil)]
+    ranks = ", ".join(f"{side}({_position(level)})" for level in QUARTILES.values() for side in ("floor", "ceil"))
     wanted = (
-        summarised.withColumn("std_value", F.sqrt(F.try_divide(squares, count - 1)))
-        .withColumn("_rank", F.explode(F.array_distinct(F.array(*ranks))))
-        .withColumn("_offset", F.col("_rank") - F.col("_before"))
+        bands.withColumns(
+            {
+                "_through": F.sum("_size").over(ascending),
+                "value_count": F.sum("_size").over(group),
+                "mean_value": F.expr("sum(_size * _mean)").over(group) / F.sum("_size").over(group),
+                "min_value": F.min("_low").over(group),
+                "max_value": F.max("_high").over(group),
+            }
+        )
+        .withColumn("_squares", F.expr("sum(_size * (_variance + pow(_mean - mean_value, 2)))").over(group))
+        # Equal values must not show the rounding error of their mean as a spread.
+        .withColumn("std_value", F.expr("sqrt(try_divide(IF(min_value = max_value, 0, _squares), value_count - 1))"))
+        .withColumn("_rank", F.expr(f"explode(array_distinct(array({ranks})))"))
+        .withColumn("_offset", F.col("_rank"))
     )
-    return _holding_their_rank(wanted, keys)
+    return _holding_their_rank(wanted).select(*keys, *_STRETCH, *_SUMMARY)
 
 
 def _narrow(candidates: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
     """Cut each stretch into parts and keep the part that holds its rank."""
     parts = (
-        candidates.where(F.col("_value").between(F.col("_low"), F.col("_high")))
-        .groupBy(*keys, *_SUMMARY, "_band", "_rank", "_offset", part.alias("_part"))
+        candidates.where("_value BETWEEN _low AND _high")
+        .groupBy(*keys, "_band", "_rank", "_offset", part.alias("_part"))
         .agg(*_extent())
+        .withColumn("_through", F.sum("_size").over(Window.partitionBy(*keys, "_rank").orderBy("_part")))
     )
-    before = F.sum("_size").over(Window.partitionBy(*keys, "_rank").orderBy("_part")) - F.col("_size")
-    return _holding_their_rank(parts.withColumn("_offset", F.col("_offset") - before), keys)
+    return _holding_their_rank(parts).select(*keys, *_STRETCH)
 
 
 def _extent() -> list[Column]:
     return [F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
 
 
-def _holding_their_rank(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``_offset`` is the wanted rank counted from the start of the stretch."""
-    inside = stretches.where(F.col("_offset").between(0, F.col("_size") - 1))
-    return inside.select(*keys, *_SUMMARY, "_band", "_rank", "_offset", "_size", "_low", "_high")
+def _holding_their_rank(parts: DataFrame) -> DataFrame:
+    """Count ``_offset`` from the start of each part instead of the whole; ``_through`` is the count up to its end."""
+    return parts.withColumn("_offset", F.expr("_offset - (_through - _size)")).where("_offset >= 0 AND _offset < _size")
 
 
-def _position(level: float) -> Column:
-    return (F.col("value_count") - 1) * level
+def _position(level: float) -> str:
+    return f"((value_count - 1) * double({level}))"
 
 
 def _interpolate(level: float) -> Column:
     position = _position(level)
-    below, above = (F.max(F.when(F.col("_rank") == side(position), F.col("_low"))) for side in (F.floor, F.ceil))
-    return F.when(below == above, below).otherwise(below + (above - below) * (position - F.floor(position)))
+    below, above = (f"max(IF(_rank = {side}({position}), _low, NULL))" for side in ("floor", "ceil"))
+    return F.expr(f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * ({position} % 1))")
