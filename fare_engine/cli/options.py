@@ -57,7 +57,7 @@ def add_feed(parser: ArgumentParser) -> None:
     parser.add_argument("--keep-sign", action="store_true", help="keep the minus signs of amounts")
     parser.add_argument("--require-some-key", action="store_true", help="drop rows without airline and airports")
     parser.add_argument("--time-format", action="append", default=[], help="a further pattern, such as dd/MM/yyyy")
-    parser.add_argument("--run-date", type=date.fromisoformat, help="for a feed without one; default: today")
+    parser.add_argument("--run-date", type=date.fromisoformat, help="for rows without one; default: today")
 
 
 def feed(args: Namespace) -> FeedOptions:

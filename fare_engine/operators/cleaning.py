@@ -95,14 +95,19 @@ def clean_feed(
 
 
 def stamp_staged(rows: DataFrame, run_date: date | None = None, created_at: datetime | None = None) -> DataFrame:
-    """Add created_at and, if the feed brings none, a run_date and a record_id that is unique in the load."""
+    """Add created_at and, if the feed brings none, a record_id that is unique in the load.
+
+    Rows without a readable run date get ``run_date``, by default today, or no gate or reload would cover them.
+    """
     stamp = time_stamp(created_at)
-    defaults = {
-        "record_id": F.monotonically_increasing_id(),
-        "run_date": F.to_date(F.lit(run_date.isoformat()) if run_date else stamp),
-    }
-    absent = {name: value for name, value in defaults.items() if name not in rows.columns}
-    return rows.withColumns({**absent, "created_at": stamp})
+    this_run = F.to_date(F.lit(run_date.isoformat()) if run_date else stamp)
+    return rows.withColumns(
+        {
+            "record_id": F.col("record_id") if "record_id" in rows.columns else F.monotonically_increasing_id(),
+            "run_date": F.coalesce("run_date", this_run) if "run_date" in rows.columns else this_run,
+            "created_at": stamp,
+        }
+    )
 
 
 def _each(rows: DataFrame, columns: Iterable[str], change: Callable[[Column], Column]) -> DataFrame:

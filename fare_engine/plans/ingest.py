@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 class FeedOptions:
     """How a feed is read and cleaned; see ``read_feed`` and ``clean_feed``.
 
-    ``run_date`` is given to the rows of a feed that has no such column, and defaults to today.
+    ``run_date`` is given to the rows that bring none, and defaults to today.
     """
 
     multiline: bool = True

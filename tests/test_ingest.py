@@ -10,7 +10,7 @@ from fare_engine.plans.ingest import FeedOptions, archive_cells, ingest_feed, in
 from fare_engine.session import small_frame
 from fare_engine.sources.warehouse import staging_table
 from tests.comparing import assert_same_rows
-from tests.rows import DIRTY_CSV, MONDAY, values_of, write_feed_file
+from tests.rows import DIRTY_CSV, MONDAY, TUESDAY, values_of, write_feed_file
 
 
 @pytest.fixture
@@ -68,6 +68,11 @@ def test_a_rerun_leaves_one_copy_with_one_stamp_and_unique_ids(ingest, staging):
     assert {row.run_date for row in rows} == {MONDAY}
 
 
+def test_only_rows_without_a_readable_run_date_get_that_of_the_load(ingest, staging):
+    ingest("Line Id,Run Date\n1,2025-03-04\n2,\n3,soon\n", run_date=MONDAY)
+    assert_same_rows(staging.read().select("line_id", "run_date"), [(1, TUESDAY), (2, MONDAY), (3, MONDAY)])
+
+
 def test_absent_columns_are_skipped_and_extra_ones_pass(ingest, staging):
     ingest("\ufeffTotal Fare,Duration (hrs),No. of `Stops`\r\n0, 1.5 ,NA\r\n")
     (row,) = staging.read().drop("record_id", "run_date", "created_at").collect()
