@@ -14,6 +14,8 @@ from fare_engine.sources.files import hadoop_path
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LOTS = 2**52
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -47,17 +49,24 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a function like ``stored`` whose tables go to a new folder, which is removed after the block."""
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it after the block."""
     folder = new_work_folder(spark, "scratch")
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
     try:
-        yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``stored`` whose tables last only for the block."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeated. Only rows with the same id and text share it."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
@@ -73,10 +82,10 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame, outputs: Callable[
 
     ``outputs`` makes the columns from a struct of the finding's other fields, which is null where there is none.
     """
-    found_key, finding = spare_name("key"), spare_name("finding")
-    packed = findings.select(F.col("key").alias(found_key), F.struct(*findings.drop("key").columns).alias(finding))
-    joined = rows.join(packed, key == F.col(found_key), "left")
-    return joined.withColumns(outputs(F.col(finding))).drop(found_key, finding)
+    key_name, finding = spare_name("key"), spare_name("finding")
+    packed = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(finding))
+    joined = rows.withColumn(key_name, key).join(packed, key_name, "left")
+    return joined.withColumns(outputs(F.col(finding))).drop(key_name, finding)
 
 
 def lot(purpose: str, *columns: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fare_engine.llm.batches import arrow_function, offsets_of, owners_of, to_lists
-from fare_engine.llm.frames import attach, document_key, scratch_tables, spare_name, stored
+from fare_engine.llm.frames import attach, document_key, scratch_folder, scratch_tables, spare_name, stored
 from fare_engine.llm.line_index import LineIndex
 from fare_engine.llm.spans import WHITESPACE
 from fare_engine.session import new_work_folder
@@ -41,13 +41,17 @@ def deduplicate_lines(
     share a doc_id count as one document and are each returned. A row without a doc_id isn't counted and keeps
     no repeated line. No rows give none.
     """
-    spark = documents.sparkSession
-    index = LineIndex(spark, new_work_folder(spark, "line-index"))
-    with scratch_tables(spark) as scratch:
-        lines = scratch(_hashed_lines(documents, min_characters))
-        for number, batch in enumerate(_largest_ids_first(lines, batches)):
-            index.add(batch, str(number))
-        return _without_repeats(documents, lines, index.repeated(min_documents))
+    return _rewritten(documents, _corpus_losses(documents, min_characters, min_documents, batches))
+
+
+def drop_repeated_lines(
+    documents: DataFrame, min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
+    """``deduplicate_lines`` without its added columns, and without the documents that lose every line."""
+    n_lines, n_dropped = spare_name("n_lines"), spare_name("n_dropped")
+    losses = _corpus_losses(documents, min_characters, min_documents, BATCHES)
+    rewritten = _rewritten(documents, losses, n_lines, n_dropped)
+    return rewritten.where(F.col(n_dropped) < F.col(n_lines)).drop(n_lines, n_dropped)
 
 
 def deduplicate_batch(
@@ -62,10 +66,20 @@ def deduplicate_batch(
     Lines are counted over this and all earlier batches, and stay in the batch that first brought them. Earlier
     batches aren't read or rewritten. Repeating a ``batch_id`` counts nothing twice.
     """
-    with scratch_tables(documents.sparkSession) as scratch:
-        lines = scratch(_hashed_lines(documents, min_characters))
+    with scratch_tables(documents.sparkSession) as store:
+        lines = store(_hashed_lines(documents, min_characters))
         index.add(lines, batch_id)
-        return _without_repeats(documents, lines, index.repeated(min_documents))
+        return _rewritten(documents, _losses(lines, index.repeated(min_documents)))
+
+
+def _corpus_losses(documents: DataFrame, min_characters: int, min_documents: int, batches: int) -> DataFrame:
+    spark = documents.sparkSession
+    with scratch_folder(spark) as folder:
+        index = LineIndex(spark, f"{folder}/index")
+        lines = stored(_hashed_lines(documents, min_characters), f"{folder}/lines")
+        for number, batch in enumerate(_largest_ids_first(lines, batches)):
+            index.add(batch, str(number))
+        return _losses(lines, index.repeated(min_documents))
 
 
 def _hashed_lines(documents: DataFrame, min_characters: int) -> DataFrame:
@@ -99,23 +113,28 @@ def _largest_ids_first(lines: DataFrame, count: int) -> list[DataFrame]:
     return batches
 
 
-def _without_repeats(documents: DataFrame, hashed_lines: DataFrame, repeated: DataFrame) -> DataFrame:
-    losses = (
+def _losses(hashed_lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    return stored(
         hashed_lines.join(repeated, "line_hash")
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("key")
         .agg(F.collect_set("line_no").alias("line_numbers"))
     )
+
+
+def _rewritten(
+    documents: DataFrame, losses: DataFrame, n_lines: str = "n_lines", n_dropped: str = "n_dropped"
+) -> DataFrame:
     lines, lost = spare_name("lines"), spare_name("lost")
     marked = attach(
         documents,
         document_key(),
-        stored(losses),
+        losses,
         lambda loss: {
             lines: F.split(F.coalesce("text", F.lit("")), "\n"),
             lost: F.coalesce(loss.line_numbers, F.array().cast("array<int>")),
         },
     )
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost), lambda at: F.col(lines)[at])
-    counts = {"n_lines": F.size(lines).cast("long"), "n_dropped": F.size(lost).cast("long")}
+    counts = {n_lines: F.size(lines).cast("long"), n_dropped: F.size(lost).cast("long")}
     return marked.withColumns({"text": F.array_join(kept, "\n"), **counts}).drop(lines, lost)

@@ -1,12 +1,17 @@
 """Each corpus operator, with its production settings, over the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fare_engine.llm import inputs
 from fare_engine.llm.bpe import ByteLevelBpe
+from fare_engine.llm.decontamination import Decontamination
+from fare_engine.llm.jaccard.join import near_duplicate_groups
 from fare_engine.llm.line_dedup import deduplicate_lines
+from fare_engine.llm.neighbours.index import PermutationIndex
+from fare_engine.llm.quality.classifier import QualityClassifier
 from fare_engine.llm.token_counts import count_tokens
+from fare_engine.llm.toxicity.classifier import ToxicityClassifier
 from fare_engine.llm.url_filter import ALLOW, BLOCK, judge_urls
 from fare_engine.llm.vocabulary import tokenizer_file
 from fare_engine.llm.warc.pages import archive_pages, read_pages
@@ -14,6 +19,8 @@ from fare_engine.session import new_work_folder, small_frame
 
 RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+POSITIVE_SCORE = 0.3
+QUERY_ID_STEP = 20
 URL_RULES = [
     {"verdict": ALLOW, "host": "org", "path": "/"},
     {"verdict": BLOCK, "host": "example.org", "path": "/es/"},
@@ -23,6 +30,19 @@ URL_RULES = [
 ]
 
 
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of 3-word shingles and the smallest id that links of 90% similarity lead to."""
+    return near_duplicate_groups(inputs.documents(spark, data_dir), words=3, min_similarity=0.9)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is good text. A fifth of the labels are held out, for measuring the scores."""
+    documents, held_out = inputs.documents(spark, data_dir), _fold(5) == 0
+    trusted = inputs.labels(spark, data_dir).where((F.col("quality") == 1) & ~held_out)
+    scored = QualityClassifier.fit(documents, trusted).score(documents)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", _predicted())
+
+
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its lines are boilerplate, and the SHA-256 of the text that stays."""
     cleaned = deduplicate_lines(inputs.documents(spark, data_dir))
@@ -41,6 +61,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic, and the verdict at its language's threshold. A quarter is held out."""
+    documents, held_out = inputs.documents(spark, data_dir), _fold(4) == 2
+    scored = ToxicityClassifier.fit(documents, inputs.labels(spark, data_dir).where(~held_out)).score(documents)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", _predicted(), "threshold", "flagged")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, the longest of ``URL_RULES`` that fits its address, and the verdict. Without one it is allowed."""
     rules = small_frame(spark, URL_RULES, "host string, path string, verdict string")
@@ -54,6 +81,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vec_id, the 20 other vectors with the largest inner product, at a recall of about 0.95."""
+    vectors = inputs.embeddings(spark, data_dir)
+    queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    index = PermutationIndex.build(vectors)
+    return index.search(queries, index.tune(queries))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its bytes and tokens, and whether it is longer than a context of ``CONTEXT_TOKENS``."""
     counted = count_tokens(inputs.documents(spark, data_dir), tokenizer_file(TOKENIZER_FILE))
@@ -63,3 +98,17 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds a benchmark item, and how similar its closest passage is."""
+    flagged = Decontamination().flag(inputs.documents(spark, data_dir), inputs.benchmark(spark, data_dir))
+    return flagged.select("doc_id", "contaminated", F.size("item_ids").alias("n_items"), "similarity")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _predicted() -> Column:
+    return (F.col("score") >= POSITIVE_SCORE).cast("int").alias("predicted")
