@@ -18,7 +18,12 @@ from fare_engine.llm.frames import RELEASE_SHUFFLES, settings, shuffle_partition
 from fare_engine.sources import files
 
 _RUN_SCHEMA = "line_hash binary, documents bigint, keeper bigint"
-_MERGE_SETTINGS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true", **RELEASE_SHUFFLES}
+_MERGE_SETTINGS = {
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Spark 4.1 plans a union of bucketed tables as if equal buckets met, but they do only in a union of rows.
+    "spark.sql.parquet.enableVectorizedReader": "false",
+    **RELEASE_SHUFFLES,
+}
 
 
 class LineIndex:
