@@ -145,15 +145,23 @@ class Decontamination:
         )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
+        """Unless the passage that the window points to is the item itself, those a few words off are tried too."""
         aligned = F.col("start") - F.col("offset")
-        first_word, end = F.greatest(aligned, F.lit(0)), F.least(aligned + F.col("length"), F.size("words"))
-        passages = candidates.withColumns({"first_word": first_word, "passage": self._shingles(first_word, end)})
+        slack = F.when(self._passage(aligned) == F.col("shingles"), 0).otherwise(self.shingle_words - 1)
+        passages = (
+            candidates.withColumn("slack", slack)
+            .withColumn("tried", F.explode(F.sequence(aligned - F.col("slack"), aligned + F.col("slack"))))
+            .withColumns({"first_word": F.greatest("tried", F.lit(0)), "passage": self._passage(F.col("tried"))})
+        )
         similarity = _weight(F.array_intersect("passage", "shingles")) / _weight(F.array_union("passage", "shingles"))
         earliest_best = F.max(F.struct(similarity.alias("similarity"), -F.col("first_word"), "first_word"))
         best = passages.groupBy("key", "item_id").agg(earliest_best.alias("best"))
         matches = best.select("key", "item_id", "best.similarity", "best.first_word")
         return matches.where(F.col("similarity") >= self.min_similarity)
 
+    def _passage(self, start: Column) -> Column:
+        return self._shingles(F.greatest(start, F.lit(0)), F.least(start + F.col("length"), F.size("words")))
+
     def _shingles(self, start: Column, end: Column) -> Column:
         def shingle(first: Column) -> Column:
             return F.concat_ws(" ", *(F.get("words", first + place) for place in range(self.shingle_words)))

@@ -1,5 +1,7 @@
 """Each corpus operator, with its production settings, over the whole tables of a data folder."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ URL_RULES = [
     {"verdict": ALLOW, "host": "com", "path": "/fr/"},
     {"verdict": BLOCK, "host": "com", "path": "/de/"},
 ]
+# The arguments with which SQL's translate puts A-Z in lower case.
+_TO_LOWER = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +39,25 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(inputs.documents(spark, data_dir), words=3, min_similarity=0.9)
 
 
+SHINGLE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE
+shingled AS (
+    SELECT doc_id, list_distinct(list_transform(range(greatest(len(words) - 2, least(len(words), 1))),
+        lambda skipped: array_to_string(words[skipped + 1 : skipped + 3], ' '))) AS shingles
+    FROM (
+        SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), {_TO_LOWER}), '[^\x20\x09-\x0D]+') AS words
+        FROM documents)),
+holder AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled),
+link AS (
+    SELECT one.doc_id AS one_id, other.doc_id AS other_id FROM holder AS one JOIN holder AS other USING (shingle)
+    GROUP BY one_id, other_id, one.size, other.size HAVING 100 * count(*) >= 90 * (one.size + other.size - count(*))),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other_id FROM reach JOIN link ON reached = one_id)
+SELECT doc_id, len(shingles) AS n_shingles, component_id
+FROM shingled JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how likely it is good text. A fifth of the labels are held out, for measuring the scores."""
     documents, held_out = inputs.documents(spark, data_dir), _fold(5) == 0
@@ -49,6 +72,22 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+REPEATED_LINE_REMOVAL_SQL = rf"""
+WITH keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'), {_TO_LOWER}) AS key
+    FROM (
+        SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+        FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents))),
+judged AS (
+    SELECT *, length(key) >= 40 AND count(DISTINCT doc_id) OVER holders >= 5 AND doc_id < max(doc_id) OVER holders
+        AS is_dropped
+    FROM keyed WINDOW holders AS (PARTITION BY key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT is_dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its BPE tokens, and the SHA-256 of their ids and of the bytes they decode to."""
     bpe = ByteLevelBpe(spark, tokenizer_file(RANK_FILE))
@@ -74,6 +113,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(inputs.pages(spark, data_dir), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(rule_verdict, rule_host, rule_path) AS (VALUES {", ".join(str(tuple(rule.values())) for rule in URL_RULES)}),
+located AS (
+    SELECT page_id, translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''), {_TO_LOWER}) AS host,
+        coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(rule_verdict, 'allow') AS verdict
+FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC files, equal payloads as revisits, and report each record as it is read back."""
     folder = new_work_folder(spark, "archives")
@@ -81,6 +132,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+ARCHIVED_PAGES_SQL = f"""
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string(list_transform(range(1, 160, 5),
+        lambda first: '{string.ascii_uppercase}234567'[('0b' || bits[first : first + 4])::INT + 1]), '')
+        AS payload_digest,
+    CASE WHEN page_id = response_id THEN 'response' ELSE 'revisit' END AS record_type,
+    nullif(response_id, page_id) AS refers_to
+FROM (
+    SELECT *, bin(unhex(sha1(payload))) AS bits, max(page_id) OVER (PARTITION BY payload) AS response_id
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+"""
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vec_id, the 20 other vectors with the largest inner product, at a recall of about 0.95."""
     vectors = inputs.embeddings(spark, data_dir)
