@@ -13,11 +13,15 @@ MAX_STABLE_INDEX = 0.2
 _BAND_RESOLUTION = 2
 # Added to every bucket on both sides, so that one that is empty on a side has a finite ratio.
 _SMOOTHING = 0.5
+_CHANCE_DEVIATIONS = 3
 
 
 def input_drift(facts: DataFrame, quotes: DataFrame, max_stable: float = MAX_STABLE_INDEX) -> DataFrame:
     """Per input_column: the population stability index of the scorable quotes against the usable facts.
 
+    Two samples of one population differ too, the more the smaller they are. chance_index is what that alone can
+    give: the mean of its chi-squared law plus three standard deviations. An input has drifted if its index is
+    more than ``max_stable`` above that. Without quotes or without facts, both indexes and the verdict are null.
     unseen_pct is the share of those quotes in buckets without any fact, where the model can only guess.
     """
     counts = (
@@ -34,11 +38,17 @@ def input_drift(facts: DataFrame, quotes: DataFrame, max_stable: float = MAX_STA
     # The sides' totals cancel out of this difference, so counts can stand for shares and one aggregate is enough.
     index = mean_log_ratio(asked) - mean_log_ratio(learned)
     unseen = F.when(F.col("facts") == 0, F.col("quotes")).otherwise(0)
+    quote_rows, fact_rows, freedom = F.sum("quotes"), F.sum("facts"), F.count("*") - 1
+    sampling = F.try_divide(quote_rows + fact_rows, quote_rows.cast("double") * fact_rows)
+    chance = (freedom + _CHANCE_DEVIATIONS * F.sqrt(2 * freedom)) * sampling
     return counts.groupBy("input_column").agg(
+        quote_rows.alias("quote_rows"),
+        fact_rows.alias("fact_rows"),
         F.count("*").alias("bucket_count"),
-        index.alias("stability_index"),
-        percent(F.sum(unseen), F.sum("quotes")).alias("unseen_pct"),
-        (index > max_stable).alias("drifted"),
+        F.when(F.least(quote_rows, fact_rows) > 0, index).alias("stability_index"),
+        chance.alias("chance_index"),
+        percent(F.sum(unseen), quote_rows).alias("unseen_pct"),
+        (index > max_stable + chance).alias("drifted"),
     )
 
 

@@ -33,9 +33,15 @@ class Encoding:
     indicators: bool = True
 
     @classmethod
-    def of(cls, rows: DataFrame, amounts: Sequence[str] = AMOUNT_INPUTS, indicators: bool = True) -> "Encoding":
-        """The encoding of the categories that usable rows have."""
-        found = sorted(collect_bounded(distinct_categories(rows), MAX_CATEGORIES, "airlines and airports"))
+    def of(
+        cls,
+        rows: DataFrame,
+        amounts: Sequence[str] = AMOUNT_INPUTS,
+        indicators: bool = True,
+        max_categories: int = MAX_CATEGORIES,
+    ) -> "Encoding":
+        """The encoding of the categories that usable rows have; ``TooManyValuesError`` above ``max_categories``."""
+        found = sorted(collect_bounded(distinct_categories(rows), max_categories, "airlines and airports"))
         categories = {name: [category for column, category in found if column == name] for name in KEYS}
         return cls(categories, amounts, indicators)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,11 +11,10 @@ from pyspark.sql import functions as F
 from fare_engine.columns import ROUTE
 from fare_engine.functions.calendar import month_of
 from fare_engine.functions.logic import rows_from
-from fare_engine.model.encoding import Encoding
 from fare_engine.model.features import PEAK_INPUT, TARGET, usable
 from fare_engine.model.forest import FareModel, ForestSettings
-from fare_engine.model.pools import TrainingSet, pool, training_set
 from fare_engine.model.splits import TEST_SHARE, hold_out, with_folds
+from fare_engine.model.training import TrainingSet
 from fare_engine.scaling.lookup import Lookup
 from fare_engine.scaling.materialize import partition_values
 from fare_engine.scaling.spreading import spread_if_small
@@ -30,23 +30,20 @@ class Holdout:
     """A model, and the usable rows with is_test marking those that were kept out of its fit."""
 
     model: FareModel
-    training: TrainingSet
     rows: DataFrame
 
     @classmethod
     def fit(cls, facts: DataFrame, settings: ForestSettings = ForestSettings(), share: float = TEST_SHARE) -> "Holdout":
         """Hold out ``share`` of the usable rows and fit on the rest. Indicators are made for all their categories."""
         rows = hold_out(usable(facts, settings.amounts), share, settings.seed)
-        pools = pool(rows, settings.amounts, apart=["is_test"])
-        known = pools.where(~F.col("is_test"))
+        training = TrainingSet.of(rows.where(~F.col("is_test")), settings.amounts)
         # Spark refuses a categorical feature that has more values than there are training rows.
-        encoding = Encoding.of(pools if settings.indicators else known, settings.amounts, settings.indicators)
-        training = training_set(known, settings.amounts)
-        return cls(FareModel.fit(training, encoding, settings), training, rows)
+        encoding = settings.encoding_of(rows if settings.indicators else training.rows)
+        return cls(FareModel.fit(training, encoding, settings), rows)
 
     def errors(self) -> dict:
         """The ``measure_errors`` of the held-out rows."""
-        return measure_errors(self.model, self.training, self.rows.where("is_test"))
+        return measure_errors(self.model, self.rows.where("is_test"))
 
     def predictions(self) -> DataFrame:
         """Every usable row with is_test, predicted_fare and abs_error."""
@@ -68,14 +65,20 @@ class Holdout:
         return small_frame(self.rows.sparkSession, records, schema)
 
 
-def measure_errors(model: FareModel, training: TrainingSet, test: DataFrame) -> dict:
+def fit_on_all(facts: DataFrame, settings: ForestSettings = ForestSettings()) -> FareModel:
+    """A model of all usable rows, of which none are held out."""
+    training = TrainingSet.of(usable(facts, settings.amounts), settings.amounts)
+    return FareModel.fit(training, settings.encoding_of(training.rows), settings)
+
+
+def measure_errors(model: FareModel, test: DataFrame) -> dict:
     """train_rows, test_rows, the model's mae on ``test``, and baseline_mae for always saying the training mean."""
     measured = model.predict(spread_if_small(test)).agg(
         F.count("*").alias("test_rows"),
         F.avg(_error(F.col("predicted_fare"))).alias("mae"),
-        F.avg(_error(F.lit(training.mean_fare))).alias("baseline_mae"),
+        F.avg(_error(F.lit(model.mean_fare))).alias("baseline_mae"),
     )
-    return {"train_rows": training.booking_count, **measured.first().asDict()}
+    return {"train_rows": model.train_rows, **measured.first().asDict()}
 
 
 def search_depth(
@@ -83,27 +86,26 @@ def search_depth(
 ) -> tuple[DataFrame, FareModel]:
     """Cross-validate the depths. Returns a row per max_depth, and a model of the best fitted on all usable rows.
 
-    The bookings are pooled once, by fold; all the fits run on those pools. A fold is scored at all depths at once.
+    The rows outside a fold are prepared once for all depths, and the fold is scored at all of them in one scan.
     """
     spark = facts.sparkSession
     rows = with_folds(usable(facts, settings.amounts), folds, settings.seed)
-    pools = pool(rows, settings.amounts, apart=["fold"])
-    encoding = Encoding.of(pools, settings.amounts, settings.indicators)
+    everything = TrainingSet.of(rows, settings.amounts)
+    encoding = settings.encoding_of(everything.rows)
 
     def fit(training: TrainingSet, depth: int) -> FareModel:
         return FareModel.fit(training, encoding, replace(settings, max_depth=depth))
 
     def error_sums(fold: int) -> Row:
-        training = training_set(pools.where(F.col("fold") != fold), settings.amounts)
+        training = TrainingSet.of(rows.where(F.col("fold") != fold), settings.amounts)
         scored = encoding.encoder.transform(spread_if_small(rows.where(F.col("fold") == fold)))
         for depth in depths:
-            scored = fit(training, depth).forest.transform(scored).withColumnRenamed("prediction", f"at_{depth}")
+            scored = fit(training, depth).predict_encoded(scored).withColumnRenamed("prediction", f"at_{depth}")
         return scored.agg(*(F.sum(_error(F.col(f"at_{depth}"))) for depth in depths)).first()
 
-    everything = training_set(pools, settings.amounts)
-    per_fold = run_together(spark, [partial(error_sums, fold) for fold in partition_values(pools, "fold")])
+    per_fold = run_together(spark, [partial(error_sums, fold) for fold in partition_values(rows, "fold")])
     records = [
-        {"max_depth": depth, "scored_rows": everything.booking_count, "mae": sum(sums) / everything.booking_count}
+        {"max_depth": depth, "scored_rows": everything.row_count, "mae": sum(sums) / everything.row_count}
         for depth, *sums in sorted(zip(depths, *per_fold))
     ]
     best = min(records, key=lambda record: record["mae"])
@@ -115,17 +117,14 @@ def search_depth(
 def monthly_backtest(facts: DataFrame, settings: ForestSettings = SMALL_FOREST) -> DataFrame:
     """Per test_month but the first: the ``measure_errors`` of a model that knows only the runs of earlier months."""
     spark = facts.sparkSession
-    month = F.col("run_month")
-    rows = usable(facts, settings.amounts).withColumn("run_month", month_of("run_date"))
-    pools = pool(rows, settings.amounts, apart=["run_month"])
+    rows, run_date = usable(facts, settings.amounts), F.col("run_date")
 
-    def replay(test_month) -> dict:
-        known = pools.where(month < test_month)
-        training = training_set(known, settings.amounts)
-        model = FareModel.fit(training, Encoding.of(known, settings.amounts, settings.indicators), settings)
-        return {"test_month": test_month, **measure_errors(model, training, rows.where(month == test_month))}
+    def replay(test_month: date) -> dict:
+        model = fit_on_all(facts.where(run_date < test_month), settings)
+        test = rows.where((run_date >= test_month) & (run_date < F.add_months(F.lit(test_month), 1)))
+        return {"test_month": test_month, **measure_errors(model, test)}
 
-    tested = sorted(partition_values(pools, "run_month"))[1:]
+    tested = sorted(partition_values(rows.select(month_of("run_date").alias("month")).dropna(), "month"))[1:]
     records = run_together(spark, [partial(replay, test_month) for test_month in tested])
     schema = "test_month date, train_rows bigint, test_rows bigint, mae double, baseline_mae double"
     return small_frame(spark, records, schema)

@@ -1,5 +1,6 @@
 """The random forest that predicts a booking's total fare, together with its encoding."""
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,22 +9,25 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fare_engine.model.encoding import Encoding
+from fare_engine.model.encoding import MAX_CATEGORIES, Encoding
 from fare_engine.model.features import AMOUNT_INPUTS, TARGET, has_inputs
-from fare_engine.model.pools import WEIGHT, TrainingSet
 from fare_engine.model.splits import SEED
+from fare_engine.model.training import TrainingSet
 from fare_engine.sources import files
 
 # Every running task holds this much in histograms at once. A level that needs more is grown in several passes.
 _HISTOGRAM_MEGABYTES = 48
 _VERSION_PREFIX = "version-"
 # What a version's folder holds, in the order of writing.
-_FOREST, _ENCODING, _COMPLETE_MARKER = "forest", "encoding.json", "_COMPLETE"
+_FOREST, _ENCODING, _TRAINING, _COMPLETE_MARKER = "forest", "encoding.json", "training.json", "_COMPLETE"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """What the forest sees and how it is grown. Each further level of depth is another pass over the pools."""
+    """What the forest sees and how it is grown. Each further level of depth is another pass over the rows.
+
+    More than ``max_categories`` airlines and airports together fail the fit rather than exhaust the tasks.
+    """
 
     amounts: Sequence[str] = AMOUNT_INPUTS
     indicators: bool = True
@@ -32,6 +36,11 @@ class ForestSettings:
     max_bins: int = 256
     features_per_split: str = "all"
     seed: int = SEED
+    max_categories: int = MAX_CATEGORIES
+
+    def encoding_of(self, rows: DataFrame) -> Encoding:
+        """The encoding of the categories that these usable rows have."""
+        return Encoding.of(rows, self.amounts, self.indicators, self.max_categories)
 
 
 # The total is nearly always base plus tax, so the default inputs give the answer away. Without them the trees
@@ -41,17 +50,21 @@ WITHOUT_FARE_INPUTS = ForestSettings(amounts=(), indicators=False)
 
 @dataclass(frozen=True)
 class FareModel:
-    """A fitted forest, and the encoding that makes its features."""
+    """A fitted forest, the encoding that makes its features, and the number and mean total of its training rows.
+
+    The forest predicts the distance from that mean, so a tree whose bootstrap sample is empty gives the mean, not 0.
+    """
 
     encoding: Encoding
     forest: RandomForestRegressionModel
+    train_rows: int
+    mean_fare: float
 
     @classmethod
     def fit(cls, training: TrainingSet, encoding: Encoding, settings: ForestSettings) -> "FareModel":
         """Grow the forest on a training set."""
         forest = RandomForestRegressor(
             labelCol=TARGET,
-            weightCol=WEIGHT,
             numTrees=settings.tree_count,
             maxDepth=settings.max_depth,
             maxBins=max(settings.max_bins, encoding.bins_needed),
@@ -59,7 +72,8 @@ class FareModel:
             maxMemoryInMB=_HISTOGRAM_MEGABYTES,
             seed=settings.seed,
         )
-        return cls(encoding, forest.fit(encoding.encoder.transform(training.rows)))
+        centred = training.rows.withColumn(TARGET, F.col(TARGET) - training.mean_fare)
+        return cls(encoding, forest.fit(encoding.encoder.transform(centred)), training.row_count, training.mean_fare)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FareModel":
@@ -68,7 +82,8 @@ class FareModel:
             folder = f"{path}/{version}"
             if files.exists(spark, f"{folder}/{_COMPLETE_MARKER}"):
                 encoding = Encoding.from_json(files.read_text(spark, f"{folder}/{_ENCODING}"))
-                return cls(encoding, RandomForestRegressionModel.load(f"{folder}/{_FOREST}"))
+                training = json.loads(files.read_text(spark, f"{folder}/{_TRAINING}"))
+                return cls(encoding, RandomForestRegressionModel.load(f"{folder}/{_FOREST}"), **training)
         raise LookupError(f"no model has been saved to {path}")
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -81,6 +96,8 @@ class FareModel:
         folder = f"{path}/{_VERSION_PREFIX}{last + 1:08d}-{uuid.uuid4().hex[:8]}"
         self.forest.save(f"{folder}/{_FOREST}")
         files.write_text(spark, f"{folder}/{_ENCODING}", self.encoding.to_json())
+        training = {"train_rows": self.train_rows, "mean_fare": self.mean_fare}
+        files.write_text(spark, f"{folder}/{_TRAINING}", json.dumps(training))
         files.write_text(spark, f"{folder}/{_COMPLETE_MARKER}", "")
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -94,10 +111,14 @@ class FareModel:
             scorable.alias("scorable"),
             *(F.when(scorable, F.col(name)).otherwise(stand_in).alias(name) for name, stand_in in stand_ins.items()),
         )
-        scored = self.forest.transform(self.encoding.encoder.transform(inputs))
+        scored = self.predict_encoded(self.encoding.encoder.transform(inputs))
         predicted = F.when(F.col("scorable"), F.col("prediction"))
         return scored.select("original.*", "scorable", predicted.alias("predicted_fare"))
 
+    def predict_encoded(self, encoded: DataFrame) -> DataFrame:
+        """Add the total fare as ``prediction`` to rows that have been through the encoder."""
+        return self.forest.transform(encoded).withColumn("prediction", F.col("prediction") + self.mean_fare)
+
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
     return [name for name in files.list_names(spark, path) if name.startswith(_VERSION_PREFIX)]

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fare_engine.model.encoding import Encoding
-from fare_engine.model.evaluation import DEPTHS, Holdout, search_depth
+from fare_engine.model.evaluation import DEPTHS, Holdout, fit_on_all, measure_errors, search_depth
 from fare_engine.model.features import usable
 from fare_engine.model.forest import FareModel, ForestSettings
 from fare_engine.model.splits import SEED, TEST_SHARE, with_test_flag
 from fare_engine.scaling.spreading import spread_if_small
-from fare_engine.session import run_together
+from fare_engine.session import run_together, small_frame
 from fare_engine.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,29 @@ def retrain_at_best_depth(facts: DataFrame, model_path: str, depths: Sequence[in
     return errors
 
 
+def promote_if_better(
+    history: DataFrame, new_facts: DataFrame, model_path: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Fit a candidate on all facts but the latest new run, and save it only if it beats the saved model on that run.
+
+    Returns a row each for the 'current' and the 'candidate' model: its ``measure_errors``, and in_service.
+    """
+    spark, new_rows = history.sparkSession, usable(new_facts, settings.amounts)
+    is_test = F.col("run_date") == new_rows.agg(F.max("run_date")).first()[0]
+    current = FareModel.load(spark, model_path)
+    candidate = fit_on_all(history.unionByName(new_rows.where(~is_test), allowMissingColumns=True), settings)
+    old, new = (measure_errors(model, new_rows.where(is_test)) for model in (current, candidate))
+    is_better = None not in (old["mae"], new["mae"]) and new["mae"] < old["mae"]
+    if is_better:
+        candidate.save(spark, model_path)
+    log.info("the candidate %s %s the model in %s, %s", new, "replaces" if is_better else "loses to", model_path, old)
+    return small_frame(
+        spark,
+        [{"model": "current", **old, "in_service": not is_better}, {"model": "candidate", **new, "in_service": is_better}],
+        "model string, train_rows bigint, test_rows bigint, mae double, baseline_mae double, in_service boolean",
+    )
+
+
 def score_quotes(quotes: DataFrame, model_path: str, scored: Table) -> int:
     """Replace ``scored`` by the quotes with the saved model's predictions. Returns their number."""
     count = scored.replace(FareModel.load(quotes.sparkSession, model_path).predict(spread_if_small(quotes)))

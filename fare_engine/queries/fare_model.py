@@ -6,9 +6,10 @@ from fare_engine.columns import FARES, KEYS
 from fare_engine.model import drift, evaluation, features
 from fare_engine.model.encoding import FEATURES
 from fare_engine.model.forest import WITHOUT_FARE_INPUTS
+from fare_engine.operators.facts import to_facts
 from fare_engine.plans import retrain
 from fare_engine.queries import sql_parts as sql
-from fare_engine.queries.inputs import fare_facts, fare_quotes
+from fare_engine.queries.inputs import fare_facts, fare_quotes, staged_fares
 from fare_engine.session import new_work_folder, small_frame
 from fare_engine.sources.warehouse import work_store
 
@@ -73,9 +74,12 @@ shares AS (
     SELECT *, (quotes + 0.5) / sum(quotes + 0.5) OVER one_input AS asked,
         (facts + 0.5) / sum(facts + 0.5) OVER one_input AS learned
     FROM counts WINDOW one_input AS (PARTITION BY input_column))
-SELECT input_column, count(*) AS bucket_count, sum((asked - learned) * ln(asked / learned)) AS stability_index,
-    coalesce(sum(quotes) FILTER (facts = 0), 0) / nullif(sum(quotes), 0) * 100 AS unseen_pct,
-    stability_index > 0.2 AS drifted
+SELECT input_column, sum(quotes)::BIGINT AS quote_rows, sum(facts)::BIGINT AS fact_rows, count(*) AS bucket_count,
+    CASE WHEN least(quote_rows, fact_rows) > 0 THEN sum((asked - learned) * ln(asked / learned)) END AS stability_index,
+    (bucket_count - 1 + 3 * sqrt(2 * (bucket_count - 1))) * (1 / nullif(quote_rows, 0) + 1 / nullif(fact_rows, 0))
+        AS chance_index,
+    coalesce(sum(quotes) FILTER (facts = 0), 0) / nullif(quote_rows, 0) * 100 AS unseen_pct,
+    stability_index > 0.2 + chance_index AS drifted
 FROM shares GROUP BY input_column
 """
 
@@ -146,3 +150,10 @@ def fare_model_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_model_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay monthly retraining: each month's error under a model that knows only earlier runs."""
     return evaluation.monthly_backtest(fare_facts(spark, data_dir))
+
+
+def promote_retrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model of the fact history, retrain with the staged runs, and keep the one better on the latest run."""
+    history, model_path = fare_facts(spark, data_dir), new_work_folder(spark, "model")
+    evaluation.fit_on_all(history).save(spark, model_path)
+    return retrain.promote_if_better(history, to_facts(staged_fares(spark, data_dir)), model_path)

@@ -8,14 +8,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from fare_engine.errors import EmptyInputError
+from fare_engine.errors import EmptyInputError, TooManyValuesError
+from fare_engine.model import evaluation
 from fare_engine.model.drift import input_drift
 from fare_engine.model.encoding import Encoding
-from fare_engine.model.evaluation import Holdout, measure_errors, monthly_backtest
+from fare_engine.model.evaluation import Holdout, fit_on_all, measure_errors, monthly_backtest
 from fare_engine.model.features import usable
 from fare_engine.model.forest import WITHOUT_FARE_INPUTS, FareModel, ForestSettings
-from fare_engine.model.pools import WEIGHT
-from fare_engine.plans.retrain import retrain, retrain_at_best_depth, score_quotes
+from fare_engine.plans.retrain import promote_if_better, retrain, retrain_at_best_depth, score_quotes
 from fare_engine.queries import fare_model
 from fare_engine.queries.inputs import fare_facts, fare_quotes
 from tests.comparing import assert_same_rows
@@ -81,14 +81,18 @@ def test_held_out_totals_have_no_effect_on_the_fit(holdout):
     assert_same_rows(*(fit.predictions().select("record_id", "predicted_fare") for fit in (refitted, holdout)))
 
 
-def test_pooling_counts_every_booking_and_costs_little_accuracy(holdout):
-    train, test = holdout.rows.where("NOT is_test"), holdout.rows.where("is_test")
-    pooled = holdout.training.rows.agg(F.sum(WEIGHT), F.sum(F.col(WEIGHT) * F.col("total_fare")))
-    assert_same_rows(pooled, train.agg(F.count("*"), F.sum("total_fare")))
-    assert holdout.training.rows.count() < train.count()
-    unpooled = replace(holdout.training, rows=train.withColumn(WEIGHT, F.lit(1.0)))
-    model = FareModel.fit(unpooled, holdout.model.encoding, FEW_TREES)
-    assert holdout.errors()["mae"] < 1.2 * measure_errors(model, unpooled, test)["mae"]
+def test_every_training_row_enters_the_fit_with_its_own_amounts(bookings, monkeypatch):
+    seen, fit = [], FareModel.fit
+    monkeypatch.setattr(FareModel, "fit", lambda training, *others: seen.append(training.rows) or fit(training, *others))
+    split = Holdout.fit(bookings, ForestSettings(tree_count=1, max_depth=1)).rows
+    assert_same_rows(seen[0], split.where("NOT is_test").select(seen[0].columns))
+
+
+def test_fares_within_five_percent_of_each_other_are_still_told_apart(spark):
+    bases = [9_800 + number * 0.2 for number in range(2_000)]
+    rows = facts(spark, *({"base_fare": base, "total_fare": base + 20} for base in bases))
+    errors = Holdout.fit(rows, FEW_TREES).errors()
+    assert errors["mae"] <= errors["baseline_mae"] / 20
 
 
 def test_base_fare_and_tax_drive_the_model(holdout):
@@ -145,6 +149,42 @@ def test_a_backtest_knows_nothing_of_the_tested_month_or_later_ones(bookings):
     assert march.mae == pytest.approx(1e6, rel=0.01)
 
 
+def test_a_backtest_s_dates_reach_the_scan(spark, bookings, tmp_path, monkeypatch, capsys):
+    bookings.where("run_date < '2025-03-01'").write.parquet(str(tmp_path / "facts"), partitionBy="run_date")
+    monkeypatch.setattr(evaluation, "fit_on_all", lambda rows, _: rows.explain("formatted"))
+    monkeypatch.setattr(evaluation, "measure_errors", lambda _, rows: rows.explain("formatted") or {})
+    monthly_backtest(spark.read.parquet(str(tmp_path / "facts")))
+    training, test = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters"))
+    assert "< 2025-02-01" in training and ">= 2025-02-01" in test and "< 2025-03-01" in test
+
+
+@pytest.mark.parametrize(("surcharged_until", "winner"), [("2025-03-31", "candidate"), ("2025-03-27", "current")])
+def test_a_candidate_is_saved_only_if_it_predicts_the_latest_run_better(spark, bookings, tmp_path, surcharged_until, winner):
+    path, history = str(tmp_path / "model"), bookings.where("run_date < '2025-03-01'")
+    total = F.expr(f"total_fare + if(run_date <= '{surcharged_until}', 9000, 0)")
+    march = bookings.where("run_date >= '2025-03-01'").withColumn("total_fare", total)
+    fit_on_all(history, FEW_TREES).save(spark, path)
+    rows = {row.model: row for row in promote_if_better(history, march, path, FEW_TREES).collect()}
+    latest_run = march.where("run_date = '2025-03-28'")
+    tested = latest_run.count()
+    assert [row[:3] for row in rows.values()] == [("current", 1_000, tested), ("candidate", USABLE_ROWS - tested, tested)]
+    assert [name for name, row in rows.items() if row.in_service] == [winner]
+    assert measure_errors(FareModel.load(spark, path), latest_run)["mae"] == pytest.approx(rows[winner].mae)
+
+
+def test_without_new_rows_the_saved_model_stays(spark, bookings, holdout, tmp_path):
+    holdout.model.save(spark, str(tmp_path / "model"))
+    rows = promote_if_better(bookings, facts(spark), str(tmp_path / "model"), ForestSettings(tree_count=1))
+    assert_same_rows(rows.drop("train_rows"), [("current", 0, None, None, True), ("candidate", 0, None, None, False)])
+
+
+@pytest.mark.parametrize(("quote_count", "verdict"), [(0, None), (1, False), (12, False), (150, False)])
+def test_no_quotes_or_a_small_sample_of_the_facts_show_no_drift(spark, small_tables, quote_count, verdict):
+    history = fare_facts(spark, small_tables)
+    sample = usable(history).orderBy(F.xxhash64("record_id")).limit(quote_count)
+    assert_same_rows(input_drift(history, sample).select("quote_rows", "drifted"), [(quote_count, verdict)] * 6)
+
+
 def test_only_the_inputs_that_moved_count_as_drifted(bookings):
     asked = bookings.withColumns({"base_fare": F.col("base_fare") * 5, "source": F.lit("NEW")})
     drifted = {row.input_column: row.unseen_pct for row in input_drift(bookings, asked).where("drifted").collect()}
@@ -165,6 +205,11 @@ def test_training_without_usable_rows_fails(spark):
         Holdout.fit(facts(spark, *WITHOUT_INPUTS))
 
 
+def test_the_number_of_categories_is_limited_by_a_setting(bookings):
+    with pytest.raises(TooManyValuesError, match="more than 3 airlines"):
+        Holdout.fit(bookings, ForestSettings(max_categories=3))
+
+
 def test_the_full_forest_halves_the_baseline_error_on_ordinary_tables(spark, small_tables):
     report = fare_model.retrain_fare_model(spark, small_tables).first()
     assert report.tree_count == 100
