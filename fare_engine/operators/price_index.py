@@ -2,104 +2,72 @@
 
 A fare is modelled as its route's level times its airline's index. Starting from indexes of 1, levels and
 indexes are fitted to each other in turn until they stand still (iterative proportional fitting). The bookings
-are read once; every pass then runs on one row per route and airline.
+are read once; every pass then runs in Spark on one row per route and airline.
 """
 
+import logging
 import math
-from collections import deque
+from functools import partial
 
 import numpy
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fare_engine.columns import KEYS, ROUTE
 from fare_engine.functions.numbers import number_array
+from fare_engine.operators.index_fit import IndexFit, Pass
 from fare_engine.operators.selection import priced
 from fare_engine.scaling.lookup import Lookup
-from fare_engine.scaling.materialize import cached, checkpoint_and_measure
+from fare_engine.scaling.materialize import cached, checkpoint_and_measure, collect_bounded
 from fare_engine.scaling.ranking import with_position
 
-# The fit ends when a pass changes no index by more than this share.
-TOLERANCE = 1e-11
-MAX_PASSES = 100_000
-# Up to this many indexes travel with the tasks as one array, which is then under a megabyte.
-MAX_VECTOR_LENGTH = 100_000
-# Any multiple of a solution is one too, and the early passes decide which is reached. Extrapolating before
-# the changes are this small would end at another multiple.
-_EXTRAPOLATE_BELOW = 1e-4
-_PASSES_REMEMBERED = 20
+log = logging.getLogger(__name__)
+
+MAX_AIRLINES = 1_000_000
 # Spark doesn't merge small partitions that are cached, and every pass would pay for them.
 _CELLS_PER_TASK = 50_000
 
 
-def airline_price_index(facts: DataFrame, max_vector_length: int = MAX_VECTOR_LENGTH) -> DataFrame:
-    """Per airline: booking_count, avg_fare and price_index, where 1.1 is a tenth dearer on the same routes."""
+def airline_price_index(facts: DataFrame, max_airlines: int = MAX_AIRLINES) -> DataFrame:
+    """Per airline: booking_count, avg_fare and price_index, where 1.1 is a tenth dearer on the same routes.
+
+    The indexes travel to the tasks as one array, like the coefficients of any linear model. More than
+    ``max_airlines`` names, which means that they are garbled, raise ``TooManyValuesError``.
+    """
     cells, measures = checkpoint_and_measure(
         priced(facts, *KEYS).groupBy(*KEYS).agg(F.count("*").alias("bookings"), F.sum("total_fare").alias("fare_sum")),
         count=F.count("*"),
     )
-    per_airline = cells.groupBy("airline").agg(
-        F.sum("bookings").alias("booking_count"), (F.sum("fare_sum") / F.sum("bookings")).alias("avg_fare")
-    )
-    airlines = Lookup(with_position(per_airline, ["airline"], "airline_no"), ["airline"], count=F.count("*"))
+    per_airline = cells.groupBy("airline").agg(F.sum("bookings").alias("booking_count"), F.sum("fare_sum").alias("fares"))
+    airlines = Lookup(with_position(per_airline, ["airline"], "airline_no"), ["airline"])
+    fare_sums = sorted(collect_bounded(airlines.rows.select("airline_no", "fares"), max_airlines, "airlines"))
     numbered = airlines.attach_to(cells).select(*ROUTE, "airline_no", "bookings", "fare_sum")
     tasks = max(1, math.ceil(measures["count"] / _CELLS_PER_TASK))
     with cached(numbered.repartition(tasks, *ROUTE).sortWithinPartitions(*ROUTE)) as by_route:
-        if airlines.measures["count"] <= max_vector_length:
-            fitted = _with_indexes(airlines.rows, _fit_as_vector(by_route, airlines.measures["count"]))
-        else:
-            fitted = airlines.rows.join(_fit_as_table(by_route), "airline_no")
-    return fitted.select("airline", "booking_count", "avg_fare", "price_index")
+        fit = IndexFit(partial(_one_pass, by_route), numpy.array([airline.fares for airline in fare_sums]))
+        indexes = fit.limit() if fare_sums else numpy.zeros(0)
+    log.info("fitted the price indexes in %d passes", fit.passes)
+    avg_fare = (F.col("fares") / F.col("booking_count")).alias("avg_fare")
+    return airlines.rows.select("airline", "booking_count", avg_fare, _of_airline(indexes, "double").alias("price_index"))
 
 
-def _one_pass(cells: DataFrame) -> DataFrame:
-    """From cells with a price_index: each airline's next price_index, beside its previous_index."""
+def _one_pass(cells: DataFrame, log_indexes: numpy.ndarray, markets: numpy.ndarray) -> Pass:
     route = Window.partitionBy(*ROUTE)
     level = F.sum("fare_sum").over(route) / F.expr("sum(bookings * price_index)").over(route)
-    return (
-        cells.withColumn("route_level", level)
-        .groupBy("airline_no", F.col("price_index").alias("previous_index"))
-        .agg(F.expr("sum(fare_sum) / sum(bookings * route_level) AS price_index"))
+    indexes = _of_airline(numpy.exp(log_indexes), "double")
+    found = (
+        cells.withColumns({"price_index": indexes, "market": _of_airline(markets, "int")})
+        .withColumns({"fitted": level * F.col("price_index"), "market": F.min("market").over(route)})
+        .groupBy("airline_no")
+        .agg(
+            F.expr("ln(sum(fare_sum) / sum(bookings * fitted)) AS change"),
+            F.expr("-sum(fare_sum * ln(fitted)) / sum(fare_sum) AS loss"),
+            F.min("market"),
+        )
     )
+    _, *columns = zip(*sorted(found.collect()))
+    return Pass(log_indexes, *map(numpy.array, columns))
 
 
-def _with_indexes(rows: DataFrame, indexes: numpy.ndarray) -> DataFrame:
-    by_airline_no = number_array([1.0, *indexes.tolist()], "double")
-    return rows.withColumn("price_index", F.get(by_airline_no, F.col("airline_no").cast("int")))
-
-
-def _fit_as_vector(cells: DataFrame, airline_count: int) -> numpy.ndarray:
-    """Fit with the indexes sent to the tasks as one array, like the coefficients of any linear model.
-
-    The slow tail of the convergence is cut short by Anderson acceleration on the logarithms.
-    """
-    current = numpy.zeros(airline_count)
-    results, changes = deque(maxlen=_PASSES_REMEMBERED), deque(maxlen=_PASSES_REMEMBERED)
-    for _ in range(MAX_PASSES):
-        fitted = sorted(_one_pass(_with_indexes(cells, numpy.exp(current))).collect())
-        results.append(numpy.log([airline.price_index for airline in fitted]))
-        changes.append(results[-1] - current)
-        current = results[-1]
-        largest = numpy.abs(changes[-1]).max(initial=0.0)
-        if largest < TOLERANCE:
-            return numpy.exp(current)
-        if largest < _EXTRAPOLATE_BELOW and len(results) > 1:
-            weights = numpy.linalg.lstsq(numpy.diff(changes, axis=0).T, changes[-1], rcond=None)[0]
-            current = current - weights @ numpy.diff(results, axis=0)
-    raise _not_settled()
-
-
-def _fit_as_table(cells: DataFrame) -> DataFrame:
-    """Fit with the indexes joined in, for more airlines than one array may hold."""
-    indexed = cells.withColumn("price_index", F.lit(1.0))
-    change = F.abs(F.log(F.col("price_index") / F.col("previous_index")))
-    for _ in range(MAX_PASSES):
-        indexes = Lookup(_one_pass(indexed), ["airline_no"], moving=F.count_if(change >= TOLERANCE))
-        if not indexes.measures["moving"]:
-            return indexes.rows
-        indexed = indexes.attach_to(cells).drop("previous_index")
-    raise _not_settled()
-
-
-def _not_settled() -> ArithmeticError:
-    return ArithmeticError(f"the price indexes still change after {MAX_PASSES:,} passes")
+def _of_airline(values: numpy.ndarray, element_type: str) -> Column:
+    return F.get(number_array([0, *values.tolist()], element_type), F.col("airline_no").cast("int"))

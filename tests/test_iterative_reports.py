@@ -1,13 +1,17 @@
 """The price index and the connecting fares against brute force."""
 
+import logging
 import math
 import random
+import re
 from itertools import product
 
 import numpy
 import pandas
 import pytest
+from pyspark.sql import functions as F
 
+from fare_engine.errors import TooManyValuesError
 from fare_engine.operators.connections import cheapest_connections, route_legs
 from fare_engine.operators.price_index import airline_price_index
 from fare_engine.queries import airlines, routes
@@ -31,8 +35,11 @@ def indexes_by_plain_iteration(bookings: pandas.DataFrame) -> dict[str, float]:
     sums, counts = fares.sum().unstack(fill_value=0), fares.count().unstack(fill_value=0).to_numpy()
     route_sums, airline_sums = sums.to_numpy().sum(axis=1), sums.to_numpy().sum(axis=0)
     indexes = numpy.ones(len(sums.columns))
-    for _ in range(20_000):
-        indexes = airline_sums / ((route_sums / (counts @ indexes)) @ counts)
+    earlier = 0 * indexes
+    while numpy.abs(earlier / indexes - 1).max() > 1e-11:
+        earlier = indexes
+        for _ in range(5_000):
+            indexes = airline_sums / ((route_sums / (counts @ indexes)) @ counts)
     return dict(zip(sums.columns, indexes))
 
 
@@ -60,15 +67,21 @@ def test_price_indexes_of_whole_tables(spark, request, tables):
     assert_indexes_are_the_limit(airlines.airline_price_index(spark, folder), bookings)
 
 
-def test_price_indexes_where_one_booking_links_two_markets_and_another_market_stands_alone(spark):
+@pytest.mark.parametrize(("copies", "most_passes"), [(30, 50), (300, 50), (3_000, 15), (30_000, 15)])
+def test_price_indexes_where_one_booking_links_two_markets_and_another_stands_alone(spark, caplog, copies, most_passes):
     markets = [booking("A", "ab", 100), booking("B", "ab", 150), booking("C", "cd", 900), booking("D", "cd", 800)]
-    bookings = facts(spark, *markets * 30, booking("A", "cd", 400), booking("E", "ef", 70), *WITHOUT_A_PRICE)
-    assert_indexes_are_the_limit(airline_price_index(bookings), bookings.toPandas())
+    copied = facts(spark, *markets).withColumn("record_id", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    bookings = copied.union(facts(spark, booking("A", "cd", 400), booking("E", "ef", 70), *WITHOUT_A_PRICE))
+    with caplog.at_level(logging.INFO, "fare_engine"):
+        assert_indexes_are_the_limit(airline_price_index(bookings), bookings.toArrow().to_pandas())
+    assert int(re.search(r"in (\d+) passes", caplog.text)[1]) <= most_passes
 
 
-def test_price_indexes_of_more_airlines_than_one_array_may_hold(spark):
+def test_the_number_of_airlines_is_limited_by_a_parameter(spark):
     bookings = facts(spark, *map(booking, "AABB", ["ab", "cd"] * 2, [100, 1000, 300, 3000]))
-    assert_same_rows(airline_price_index(bookings, max_vector_length=1), [("A", 2, 550, 0.5), ("B", 2, 1650, 1.5)])
+    assert_same_rows(airline_price_index(bookings, max_airlines=2), [("A", 2, 550, 0.5), ("B", 2, 1650, 1.5)])
+    with pytest.raises(TooManyValuesError):
+        airline_price_index(bookings, max_airlines=1)
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
