@@ -5,23 +5,25 @@ from pyspark.sql import functions as F
 
 from fare_engine.columns import DEPARTURE
 from fare_engine.functions.calendar import is_peak, season_of
-from fare_engine.operators.facts import label_seasons
+from fare_engine.operators.facts import label_seasons, load_of
 
 
 def load_calendar(facts: DataFrame) -> DataFrame:
     """One row per day from the first run date to the last: its row_count, attempts, days_late and status.
 
     The status is 'missing', 'repeated', 'late' or 'ok'. Nothing makes up for a missed daily run by itself, so the
-    missing days are the ones to backfill.
+    missing days are the ones to backfill. attempts are the most that any one load made; further loads are no repeats.
     """
     runs = (
-        facts.groupBy("run_date", "processed_at")
+        facts.groupBy("run_date", load_of(facts).alias("load"), "processed_at")
         .count()
+        .groupBy("run_date", "load")
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("attempts"), F.min("processed_at").alias("first_at"))
         .groupBy("run_date")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("attempts"),
-            F.datediff(F.to_date(F.min("processed_at")), "run_date").alias("days_late"),
+            F.sum("rows").alias("row_count"),
+            F.max("attempts").alias("attempts"),
+            F.datediff(F.to_date(F.min("first_at")), "run_date").alias("days_late"),
         )
     )
     days = facts.agg(F.explode(F.sequence(F.min("run_date"), F.max("run_date"))).alias("run_date"))

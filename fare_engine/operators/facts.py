@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fare_engine.columns import CONTENT, DEPARTURE, UNKNOWN
@@ -15,6 +15,8 @@ from fare_engine.operators.cleaning import null_nans, parse_times
 from fare_engine.operators.duplicates import fingerprint, first_of_each
 from fare_engine.operators.selection import with_values
 from fare_engine.scaling.lookup import Lookup
+from fare_engine.scaling.sieve import Sieve
+from fare_engine.sources.tables import LOAD_ID
 
 
 def loadable(staged: DataFrame) -> DataFrame:
@@ -45,33 +47,39 @@ def to_facts(
 def unseen_records(candidates: DataFrame, stored: DataFrame | None, content: Sequence[str] = CONTENT) -> DataFrame:
     """The earliest candidate of each content that no stored row has. NaN is null, and nulls equal each other.
 
-    Stored rows enter the same grouping as the candidates and come first in it, so there is one shuffle and no join.
+    Only fingerprints are shuffled in full. The rows whose fingerprint occurs again are then compared exactly, in
+    one grouping in which stored rows come first.
     """
     content = [name for name in content if name in candidates.columns]
-    rows = null_nans(candidates).withColumn("_is_new", F.lit(True))
+    offered = everything = null_nans(candidates).withColumn("_is_new", F.lit(True))
     if stored is not None:
-        known = _possible_matches(null_nans(stored.select(*content)), rows)
-        rows = rows.unionByName(known.withColumn("_is_new", F.lit(False)), allowMissingColumns=True)
-    return first_of_each(rows, content, ["_is_new", "run_date", "record_id"]).where("_is_new").drop("_is_new")
+        known = null_nans(stored.select(*content)).withColumn("_is_new", F.lit(False))
+        everything = offered.unionByName(known, allowMissingColumns=True)
+    identity, is_contested = fingerprint(content), (F.count("*") > 1) & F.bool_or("_is_new")
+    sieve = Sieve(everything.groupBy(identity).agg(is_contested.alias("contested")).where("contested").drop("contested"))
+    winners = first_of_each(sieve.possible(everything, identity), content, ["_is_new", "run_date", "record_id"])
+    return sieve.impossible(offered, identity).unionByName(winners.where("_is_new")).drop("_is_new")
 
 
-def _possible_matches(known: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Sift the history as it is read, so that years of it aren't shuffled for the sake of one day's load.
-
-    The sieve is the candidates' fingerprints if they fit a broadcast, and else their departure times.
-    """
-    for columns in (known.columns, [DEPARTURE]):
-        if set(columns) <= set(known.columns):
-            offered = Lookup(candidates.select(fingerprint(columns).alias("_print")).distinct(), ["_print"])
-            if offered.fits_broadcast:
-                return offered.attach_to(known.withColumn("_print", fingerprint(columns)), "left_semi").drop("_print")
-    return known
+def load_of(facts: DataFrame) -> Column:
+    """The load that wrote a row. All rows without a load id count as one load."""
+    return F.coalesce(LOAD_ID, F.lit("")) if LOAD_ID in facts.columns else F.lit("")
 
 
 def last_attempts(facts: DataFrame) -> DataFrame:
-    """One copy of each row that its run date's latest attempt appended. Earlier attempts are dropped whole."""
-    latest = facts.groupBy("run_date").agg(F.max("processed_at").alias("processed_at"))
-    return Lookup(latest, ["run_date", "processed_at"]).attach_to(facts, "left_semi").distinct()
+    """One copy of each row that the latest attempt at its run date appended. Earlier attempts are dropped whole.
+
+    Several loads may add to one run date, as stream batches and late lines do, so attempts are told apart within
+    each ``load_of``. Only the rows whose fingerprint occurs again are shuffled whole.
+    """
+    attempt = ["run_date", "_load", "processed_at"]
+    marked = facts.withColumn("_load", load_of(facts))
+    latest = F.max("processed_at").over(Window.partitionBy("run_date", "_load"))
+    superseded = marked.select(attempt).distinct().withColumn("latest", latest).where("processed_at < latest")
+    rows = Lookup(superseded.drop("latest"), attempt).attach_to(marked, "left_anti").drop("_load")
+    identity = fingerprint([name for name in ("record_id", "run_date", *CONTENT) if name in facts.columns])
+    sieve = Sieve(rows.groupBy(identity).count().where(F.col("count") > 1).drop("count"))
+    return sieve.impossible(rows, identity).unionByName(sieve.possible(rows, identity).distinct())
 
 
 def retry_inflation(facts: DataFrame) -> DataFrame:

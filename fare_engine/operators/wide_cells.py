@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fare_engine.functions.logic import aliased
 from fare_engine.operators.cleaning import null_missing_cells
 from fare_engine.operators.layouts import accepted_lines, cell_at, index_of, read_layouts
+from fare_engine.scaling.lookup import Lookup
 from fare_engine.scaling.materialize import checkpoint, collect_bounded
 
 # Tells the file, line and run behind a row. No normalised name has a space, so it can't clash with one.
@@ -12,15 +14,20 @@ ORIGIN = "loaded from"
 MAX_COLUMNS = 10_000
 
 
-def cells_by_name(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per accepted line, with a text column for every name that any of those lines' headers has."""
+def cells_by_name(files: DataFrame, lines: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """One row per accepted line, with a text column for every name that any of those lines' headers has.
+
+    The lines are parsed once. More than ``max_columns`` names raise ``TooManyValuesError``.
+    """
     layouts = checkpoint(read_layouts(files))
-    brought = _names_brought(layouts, accepted_lines(layouts, lines)).select("column_name").distinct()
-    names = sorted(name for (name,) in collect_bounded(brought, MAX_COLUMNS, "column names"))
+    accepted = checkpoint(accepted_lines(layouts, lines))
+    brought = _names_brought(layouts, accepted).select("column_name").distinct()
+    names = sorted(name for (name,) in collect_bounded(brought, max_columns, "column names"))
     # Header names may be anything, even empty, so columns are addressed by position and named last.
     indexes = {f"index_{number}": index_of(name) for number, name in enumerate(names)}
     return (
-        accepted_lines(layouts, lines, **indexes)
+        Lookup(layouts.select("file_id", *aliased(indexes)), ["file_id"])
+        .attach_to(accepted)
         .select(F.struct("file_id", "line_no", "run_date"), *(cell_at(F.col(index)).alias(index) for index in indexes))
         .transform(null_missing_cells)
         .toDF(ORIGIN, *names)

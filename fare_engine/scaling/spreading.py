@@ -22,7 +22,7 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 
     Anything larger than one row group is returned as it is.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = _input_bytes(rows)
     tasks = min(_cores(rows), size // MIN_TASK_BYTES)
     if size > ROW_GROUP_BYTES or tasks < _MIN_GAIN:
         return rows
@@ -30,6 +30,14 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if busy * _MIN_GAIN <= tasks else rows
 
 
+def spread_if_unsplittable(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of files that are too few for their size, or for the cores, and can each feed only one task."""
+    size = _input_bytes(rows)
+    tasks = max(min(_cores(rows), size // MIN_TASK_BYTES), size // ROW_GROUP_BYTES)
+    readers = rows._jdf.queryExecution().toRdd().getNumPartitions()
+    return rows.repartition(tasks) if max(readers, 1) * _MIN_GAIN <= tasks else rows
+
+
 def grouped_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring equal values together, so that a write partitioned by them doesn't leave a file per task and value.
 
@@ -38,9 +46,13 @@ def grouped_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def grouped_if_scattered(rows: DataFrame, column: str) -> DataFrame:
-    """``grouped_by``, unless the rows make few or large files, and keep the cores busy, as they are."""
-    files = rows.groupBy(F.spark_partition_id().alias("task"), F.col(column).alias("value")).count()
+def grouped_if_scattered(rows: DataFrame, column: str, source: DataFrame | None = None) -> DataFrame:
+    """``grouped_by``, unless the rows make few or large files, and keep the cores busy, as they are.
+
+    For rows that lie as those of a stored ``source`` do, the look is taken at that.
+    """
+    stored = rows if source is None else source
+    files = stored.groupBy(F.spark_partition_id().alias("task"), F.col(column).alias("value")).count()
     tasks, values, file_count, rows_per_file = files.agg(
         F.approx_count_distinct("task"), F.approx_count_distinct("value"), F.count("*"), F.avg("count")
     ).first()
@@ -49,5 +61,9 @@ def grouped_if_scattered(rows: DataFrame, column: str) -> DataFrame:
     return grouped_by(rows, column) if is_scattered or leaves_cores_idle else rows
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism

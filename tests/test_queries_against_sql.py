@@ -25,6 +25,8 @@ def test_on_odd_tables(spark, odd_tables, name):
         "season_by_available_date_column",
         "potential_duplicate_groups",
         "fact_insert_unseen_records",
+        "fact_remove_retry_copies",
+        "load_files_with_evolving_schema",
         "retry_inflation_by_airline",
         "monthly_route_trend",
         "route_fare_outliers",

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fare_engine.operators.cleaning import clean_feed
-from fare_engine.operators.facts import to_facts
+from fare_engine.operators.facts import last_attempts, to_facts, unseen_records
 from fare_engine.operators.kpis import kpi_totals
 from fare_engine.operators.quality import validation_report
 from fare_engine.queries.catalog import all_queries
@@ -28,6 +29,16 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def shuffled_rows(step) -> int:
+    """How many rows the executed plan below a step has shuffled."""
+    if step.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(step.executedPlan())
+    if step.nodeName().endswith("QueryStage"):
+        return shuffled_rows(step.plan())
+    own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(step.children().apply(number)) for number in range(step.children().size()))
+
+
 def test_the_way_from_feed_to_facts_has_no_shuffle_and_no_python(spark, small_tables, plan_of):
     plan = plan_of(to_facts(clean_feed(raw_fares(spark, small_tables))))
     assert set(steps(plan)) <= {"Scan", "ColumnarToRow", "Filter", "Project"}
@@ -76,3 +87,14 @@ def test_a_date_filter_reads_only_its_runs_of_the_fact_table(spark, store, plan_
     table = fact_table(store)
     table.replace(facts(spark, {}, {"run_date": TUESDAY}))
     assert re.search(r"PartitionFilters: .*2025-03-04", plan_of(table.read().where("run_date = '2025-03-04'")))
+
+
+def test_rows_that_occur_only_once_are_not_shuffled_whole(spark):
+    def bookings(first: int, last: int):
+        numbered = facts(spark, {}).withColumn("record_id", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        return numbered.withColumn("total_fare", F.col("record_id").cast("double"))
+
+    history, load = bookings(1, 5_000), bookings(4_981, 6_000)
+    for rows, expected in ((unseen_records(load, history), 1_000), (last_attempts(history.union(load)), 6_000)):
+        assert len(rows.collect()) == expected
+        assert 20 <= shuffled_rows(rows._jdf.queryExecution().executedPlan()) < 200
