@@ -25,6 +25,14 @@ class HeaderClashError(InputError):
         self.names = names
 
 
+class MalformedFeedError(InputError):
+    """A delivery has a line with more cells than its header, or files with different headers."""
+
+
+class ColumnTypeError(InputError):
+    """New rows give a column another type than it has in their table."""
+
+
 class QualityGateError(InputError):
     """A load scored too low to go on."""
 

@@ -1,9 +1,9 @@
 """Watching and listing folders, and small text files, on any file system that Spark can reach."""
 
+import uuid
 from contextlib import closing
-from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -15,7 +15,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM's file system and path objects for a path or URL."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,13 +37,6 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def reads_from(rows: DataFrame, folder: str) -> bool:
-    """Whether the rows are computed from files in the folder."""
-    file_system, location = hadoop_path(rows.sparkSession, folder)
-    prefix = file_system.makeQualified(location).toUri().getPath() + "/"
-    return any(f"{unquote(urlparse(file).path)}/".startswith(prefix) for file in rows.inputFiles())
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = hadoop_path(spark, folder)
@@ -59,6 +52,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """``write_text`` by way of another name, so that no reader ever sees a part; ``FileExistsError`` if it exists."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, location = hadoop_path(spark, path)
+    if file_system.exists(location) or not file_system.rename(hadoop_path(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = hadoop_path(spark, path)

@@ -1,15 +1,18 @@
 """Tables as Parquet folders on any file system that Spark can reach."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
+from fare_engine.errors import ColumnTypeError
 from fare_engine.scaling.materialize import checkpoint, partition_values
 from fare_engine.sources import files
-from fare_engine.sources.tables import Partitioning, Store, Table
+from fare_engine.sources.table_notes import TableNotes
+from fare_engine.sources.tables import LOAD_ID, Partitioning, Store, Table
 
 # How Spark names the folder of a null partition value, and the characters that it escapes in other values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -21,6 +24,7 @@ class ParquetTable(Table):
     """A Parquet file or folder.
 
     Files become visible only when their job commits, so lost executors and repeated tasks leave no trace.
+    Thanks to its ``TableNotes``, a load into a partitioned table reads and lists no partitions but its own.
     """
 
     spark: SparkSession = field(repr=False)
@@ -28,18 +32,27 @@ class ParquetTable(Table):
     partitioning: Partitioning | None = field(default=None, repr=False)
 
     def read_if_present(self) -> DataFrame | None:
-        if not files.holds_data(self.spark, self.path):
-            return None
-        rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
-        return self._with_declared_partition_type(rows) if self.partitioning else rows
+        schema = self._stored_schema()
+        return None if schema is None else self.spark.read.schema(schema).parquet(self.path)
+
+    def read_load(self, load_id: str) -> DataFrame:
+        if not (self._tracks_loads and self._notes.covers_all_loads() and files.holds_data(self.spark, self.path)):
+            return super().read_load(load_id)
+        rows = self._read_partitions(self._notes.partitions_of(load_id))
+        return rows.where(F.col(LOAD_ID) == load_id if LOAD_ID in rows.columns else F.lit(False))
 
     def replace(self, rows: DataFrame) -> int:
-        if files.exists(self.spark, self.path) and files.reads_from(rows, self.path):
-            # Spark clears the folder before it computes the rows.
+        if files.holds_data(self.spark, self.path):
+            # Spark clears the folder before it computes the rows, which may fail or be read from that folder.
             rows = checkpoint(rows)
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")["rows"]
+        count = self._write(rows, "overwrite", partitionOverwriteMode="static")["rows"]
+        self._notes.note_schema(self._with_partition_last(rows.schema))
+        if self._tracks_loads:
+            self._notes.note_change()
+        return count
 
     def append(self, rows: DataFrame) -> int:
+        self._announce(rows)
         return self._write(rows, "append")["rows"]
 
     def replace_slices(self, rows: DataFrame, column: str, values: Sequence) -> int:
@@ -47,20 +60,86 @@ class ParquetTable(Table):
 
         For any other column, only the partitions that hold such slices are rewritten.
         """
+        self._announce(rows)
         if self.partitioning and column == self.partitioning.column:
             return self._replace_partitions(rows, values)
-        stored = self.read_if_present()
-        is_stale = F.col(column).isin(list(values))
-        if stored is None or column not in stored.columns or not stored.where(is_stale).count():
-            return self.append(rows)
+        return self._replace_among(self.read_if_present(), rows, F.col(column).isin(list(values)))
+
+    def put_load(self, rows: DataFrame, load_id: str, maybe_stored: bool = True) -> int:
+        if not self._tracks_loads:
+            return super().put_load(rows, load_id, maybe_stored)
+        self._note_stored_loads()
+        marked, attempted = rows.withColumn(LOAD_ID, F.lit(load_id)), self._notes.partitions_of(load_id)
+        self._announce(marked, load_id, is_first_attempt=not attempted)
+        has_remains = maybe_stored and attempted and files.holds_data(self.spark, self.path)
+        stored = self._read_partitions(attempted) if has_remains else None
+        return self._replace_among(stored, marked, F.col(LOAD_ID) == load_id)
+
+    def revision(self) -> str | None:
+        return self._notes.revision()
+
+    def has_only_gained(self, load_id: str, since: str) -> bool:
+        return self._notes.has_only_gained(load_id, since)
+
+    @property
+    def _notes(self) -> TableNotes:
+        return TableNotes(self.spark, self.path)
+
+    @property
+    def _tracks_loads(self) -> bool:
+        return self.partitioning is not None and self.partitioning.column != LOAD_ID
+
+    def _stored_schema(self) -> StructType | None:
+        if not files.holds_data(self.spark, self.path):
+            return None
+        noted = self._notes.schema()
+        return noted or self._with_partition_last(self.spark.read.parquet(self.path, mergeSchema=True).schema)
+
+    def _with_partition_last(self, schema: StructType) -> StructType:
+        """It also gets its declared type. Spark would guess from folder names, and read the load id '007' as 7."""
+        if not self.partitioning:
+            return schema
+        partition = StructField(self.partitioning.column, DataType.fromDDL(self.partitioning.data_type))
+        return StructType([*(column for column in schema if column.name != partition.name), partition])
+
+    def _read_partitions(self, names: Iterable[str]) -> DataFrame:
+        folders = [folder for name in names if files.exists(self.spark, folder := f"{self.path}/{name}")]
+        return self.spark.read.schema(self._stored_schema()).option("basePath", self.path).parquet(*folders)
+
+    def _announce(self, rows: DataFrame, load_id: str | None = None, is_first_attempt: bool = False) -> None:
+        """Bring the notes up to date for rows that are about to be added."""
+        schema = self._with_partition_last(_widened(self._stored_schema() or StructType(), rows.schema))
+        if self._tracks_loads:
+            self._notes.note_change(load_id, is_first_attempt)
+            if LOAD_ID in rows.columns:
+                self._note_loads(rows)
+        if schema != self._notes.schema():
+            self._notes.note_schema(schema)
+
+    def _note_stored_loads(self) -> None:
+        """A table that was replaced, or written by other means, is searched for its loads once."""
+        if not self._notes.covers_all_loads():
+            if LOAD_ID in (self._stored_schema() or StructType()).names:
+                self._note_loads(self.read())
+            self._notes.note_coverage()
+
+    def _note_loads(self, rows: DataFrame) -> None:
+        loads = rows.where(F.isnotnull(LOAD_ID)).groupBy(LOAD_ID).agg(F.collect_set(F.struct(self.partitioning.column)))
+        for load_id, partitions in loads.toLocalIterator():
+            self._notes.note_load(load_id, (self._partition_name(value) for (value,) in partitions))
+
+    def _replace_among(self, stored: DataFrame | None, rows: DataFrame, is_stale: Column) -> int:
+        """Put ``rows`` in place of the stale ones, all of which lie in the whole partitions that ``stored`` holds."""
+        if stored is None or not stored.where(is_stale).count():
+            return self._write(rows, "append")["rows"]
         count = rows.count()
-        wanted = stored.where(F.isnull(column) | ~is_stale).unionByName(rows, allowMissingColumns=True)
+        wanted = stored.where(~is_stale.eqNullSafe(True)).unionByName(rows, allowMissingColumns=True)
         if self.partitioning:
             partition = F.col(self.partitioning.column)
             touched = partition_values(stored.where(is_stale), self.partitioning.column)
             is_touched = F.when(partition.isNull(), None in touched).otherwise(partition.isin(set(touched) - {None}))
             self._replace_partitions(wanted.where(is_touched), touched)
-            self.append(rows.where(~is_touched))
+            self._write(rows.where(~is_touched), "append")
         else:
             self.replace(wanted)
         return count
@@ -72,7 +151,7 @@ class ParquetTable(Table):
         observed = rows.observe(written, F.count("*").alias("rows"), *measures)
         observed.write.options(**options).parquet(self.path, mode, partition_by)
         if partition_by and not written.get["rows"] and not files.holds_data(self.spark, self.path):
-            # Without a single file the table would have no schema.
+            # Without a single file the table would not exist.
             self._empty_partition(None, rows)
         return written.get
 
@@ -81,24 +160,17 @@ class ParquetTable(Table):
         written = self._write(rows, "overwrite", partitions, partitionOverwriteMode="dynamic")
         # Dynamic overwriting leaves alone the partitions for which it has no rows.
         for value in set(values) - {value for (value,) in written["partitions"]}:
-            if files.exists(self.spark, self._partition_folder(value)):
+            if files.exists(self.spark, f"{self.path}/{self._partition_name(value)}"):
                 self._empty_partition(value, rows)
         return written["rows"]
 
     def _empty_partition(self, value, like: DataFrame) -> None:
-        like.drop(self.partitioning.column).limit(0).write.parquet(self._partition_folder(value), "overwrite")
+        no_rows = like.drop(self.partitioning.column).limit(0)
+        no_rows.write.parquet(f"{self.path}/{self._partition_name(value)}", "overwrite")
 
-    def _partition_folder(self, value) -> str:
+    def _partition_name(self, value) -> str:
         text = _NULL_PARTITION if value is None else _ESCAPED_IN_PATHS.sub(_percent_code, str(value))
-        return f"{self.path}/{self.partitioning.column}={text}"
-
-    def _with_declared_partition_type(self, rows: DataFrame) -> DataFrame:
-        """Spark guesses the type from folder names, and would read the load id '007' as the number 7."""
-        column, data_type = self.partitioning.column, self.partitioning.data_type
-        if dict(rows.dtypes).get(column) == data_type:
-            return rows
-        declared = rows.withColumn(column, F.lit(None).cast(data_type)).schema
-        return self.spark.read.schema(declared).parquet(self.path)
+        return f"{self.partitioning.column}={text}"
 
 
 @dataclass(frozen=True)
@@ -112,5 +184,14 @@ class ParquetFolder(Store):
         return ParquetTable(self.spark, f"{self.path.rstrip('/')}/{name}", partitioning)
 
 
+def _widened(stored: StructType, added: StructType) -> StructType:
+    types = {column.name.lower(): column.dataType.simpleString() for column in stored}
+    for column in added:
+        offered = column.dataType.simpleString()
+        if types.get(column.name.lower(), offered) != offered:
+            raise ColumnTypeError(f"{column.name} is stored as {types[column.name.lower()]}, not as {offered}")
+    return StructType([*stored, *(column for column in added if column.name.lower() not in types)])
+
+
 def _percent_code(match: re.Match) -> str:
     return f"%{ord(match[0]):02X}"

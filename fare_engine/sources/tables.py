@@ -38,7 +38,7 @@ class Table(ABC):
 
     @abstractmethod
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows``, which may derive from the table, its whole content."""
+        """Make ``rows``, which may derive from the table, its whole content. If they fail, the old rows stay."""
 
     @abstractmethod
     def append(self, rows: DataFrame) -> int:
@@ -71,6 +71,14 @@ class Table(ABC):
         marked = rows.withColumn(LOAD_ID, F.lit(load_id))
         return self.replace_slices(marked, LOAD_ID, [load_id]) if maybe_stored else self.append(marked)
 
+    def revision(self) -> str | None:
+        """A name for the present content, which every write changes; None if the table keeps no such record."""
+        return None
+
+    def has_only_gained(self, load_id: str, since: str) -> bool:
+        """Whether the table is known to be what it was at the revision ``since``, plus the rows of this load."""
+        return False
+
 
 class Store(ABC):
     """A place that holds tables by name."""

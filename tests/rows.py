@@ -98,6 +98,20 @@ def quotes(spark: SparkSession, *changes: Mapping) -> DataFrame:
     return small_frame(spark, records(QUOTE, changes), schema_of(QUOTE))
 
 
+def delivered(spark: SparkSession, *files: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The tables of files and of lines for files that are each given as a header and its lines."""
+    headers = [{"file_id": number, "run_date": MONDAY, "header_text": file[0]} for number, file in enumerate(files)]
+    lines = [
+        {"file_id": number, "line_no": line_no, "line_text": text}
+        for number, file in enumerate(files)
+        for line_no, text in enumerate(file[1:], 1)
+    ]
+    return (
+        small_frame(spark, headers, "file_id bigint, run_date date, header_text string"),
+        small_frame(spark, lines, "file_id bigint, line_no bigint, line_text string"),
+    )
+
+
 def write_feed_file(path: Path, *changes: Mapping) -> str:
     """Write feed lines as a CSV file with the standard header, and return its path."""
     path.parent.mkdir(exist_ok=True)
@@ -106,6 +120,12 @@ def write_feed_file(path: Path, *changes: Mapping) -> str:
     return str(path)
 
 
+def make_unreadable(table_path: str, run_date: date) -> None:
+    """Overwrite the files of one run date with made-up bytes, so that any job that opens one fails."""
+    for file in Path(table_path, f"run_date={run_date}").glob("*.parquet"):
+        file.write_bytes(b"not Parquet")
+
+
 def values_of(rows: DataFrame, column: Column | str) -> list:
     """One column's values, in the order of the rows."""
     return [value for (value,) in rows.select(column).collect()]

@@ -5,11 +5,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from fare_engine.errors import ColumnTypeError
 from fare_engine.sources.jdbc import Database
 from fare_engine.sources.tables import BY_LOAD, BY_RUN_DATE, LOAD_ID
 from fare_engine.sources.warehouse import open_store
 from tests.comparing import assert_same_rows
-from tests.rows import MONDAY, TUESDAY, WEDNESDAY, staged, values_of
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, make_unreadable, staged, values_of
 
 
 @pytest.fixture
@@ -79,14 +80,45 @@ def test_loads_can_be_put_into_a_table_that_was_filled_without_load_ids(spark, t
     assert values_of(table.read_load("later"), "record_id") == [2]
 
 
-def test_a_failed_append_leaves_no_rows(spark, table):
+@pytest.mark.parametrize("write", ["append", "replace"])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
     table.append(staged(spark, {"record_id": 7}))
     fails_on_the_last = F.assert_true(F.col("record_id") < 3, "made to fail").cast("string")
     with pytest.raises(Exception, match="made to fail"):
-        table.append(staged(spark, {}, {}, {}).repartition(3).withColumn("remarks", fails_on_the_last))
+        getattr(table, write)(staged(spark, {}, {}, {}).repartition(3).withColumn("remarks", fails_on_the_last))
     assert ids_in(table) == [7]
 
 
+def test_a_load_and_its_retry_open_no_file_of_other_run_dates(spark, store):
+    table = store.table("records", BY_RUN_DATE)
+    table.put_load(staged(spark, {"run_date": MONDAY}, {"run_date": TUESDAY}), "earlier")
+    make_unreadable(table.path, MONDAY)
+    for run_date in (TUESDAY, WEDNESDAY):
+        table.put_load(staged(spark, {"record_id": 7, "run_date": run_date}).withColumn("seat", F.lit("1F")), "retried")
+    assert_same_rows(table.read_load("retried").select("run_date", "seat"), [(WEDNESDAY, "1F")])
+    assert sorted(values_of(table.read().where(F.col("run_date") > MONDAY), "record_id")) == [2, 7]
+
+
+@pytest.mark.parametrize("filled_by", ["replace", "append", "another writer"])
+def test_a_load_is_recognised_however_its_rows_came_into_the_table(spark, store, filled_by):
+    table, marked = store.table("records", BY_RUN_DATE), staged(spark, {}).withColumn(LOAD_ID, F.lit("monday"))
+    table.put_load(staged(spark), "empty")
+    if filled_by == "another writer":
+        marked.write.parquet(table.path, "overwrite", "run_date")
+    else:
+        getattr(table, filled_by)(marked)
+    table.put_load(staged(spark, {"record_id": 7, "run_date": TUESDAY}), "monday")
+    assert ids_in(table) == [7]
+
+
+def test_a_column_cannot_change_its_type(spark, store):
+    table = store.table("records")
+    table.append(staged(spark, {}))
+    with pytest.raises(ColumnTypeError, match="cabin is stored as string"):
+        table.append(staged(spark, {}).withColumn("cabin", F.lit(1)))
+    assert ids_in(table) == [1]
+
+
 def test_any_text_can_name_a_load(spark, store):
     table, load_ids = store.table("records", BY_LOAD), ["007", "2025-03-03T00:00 a/b%"]
     for load_id in load_ids:
