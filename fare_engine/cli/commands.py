@@ -18,7 +18,6 @@ from fare_engine.plans.kpi_refresh import refresh_kpis
 from fare_engine.queries.catalog import all_queries
 from fare_engine.sources.csv_feed import stream_feed
 from fare_engine.sources.parquet import ParquetFolder, ParquetTable
-from fare_engine.sources.warehouse import fact_table
 from fare_engine.streaming.feed import start_fact_ingest
 from fare_engine.streaming.gate import start_gated_ingest
 from fare_engine.streaming.sinks import StreamRun
@@ -55,7 +54,7 @@ def transform(parser: ArgumentParser) -> Action:
     """Label the valid staged records with their season and load them into the fact table."""
     options.add_staging(parser)
     options.add_facts(parser)
-    parser.add_argument("--date-columns", nargs="+", default=[DEPARTURE], help="the first that exists gives the season")
+    options.add_date_columns(parser)
     repeatable = parser.add_mutually_exclusive_group()
     repeatable.add_argument("--load-id", help="replace what an earlier attempt loaded under this id")
     repeatable.add_argument("--reload", action="store_true", help="replace all facts of the staged run dates")
@@ -75,7 +74,7 @@ def kpis(parser: ArgumentParser) -> Action:
     """Rebuild the airline, season and route KPI tables from the fact table."""
     options.add_facts(parser)
     parser.add_argument("--target", help="a folder for the KPI tables; default: beside the fact table")
-    parser.add_argument("--detailed", action="store_true", help="add route ranks, peak variation and a time stamp")
+    options.add_detailed(parser)
 
     def run(spark: SparkSession, args: Namespace) -> dict:
         target = ParquetFolder(spark, args.target) if args.target else options.store(spark, args, "analytics")
@@ -116,6 +115,8 @@ def daily_run(parser: ArgumentParser) -> Action:
     options.add_store(parser, "staging")
     options.add_store(parser, "analytics")
     options.add_gate(parser)
+    options.add_date_columns(parser)
+    options.add_detailed(parser)
     options.add_forest(parser)
     parser.add_argument("--model", help="the model's folder; without it there is no retraining")
     parser.add_argument("--retries", type=int, default=DailyRun.retries, help="per stage; default: %(default)s")
@@ -124,7 +125,7 @@ def daily_run(parser: ArgumentParser) -> Action:
     def run(spark: SparkSession, args: Namespace) -> dict:
         return DailyRun(
             load_id=args.load_id,
-            input_path=args.input,
+            source=args.input,
             staging_store=options.store(spark, args, "staging"),
             analytics_store=options.store(spark, args, "analytics"),
             model_path=args.model,
@@ -133,6 +134,8 @@ def daily_run(parser: ArgumentParser) -> Action:
             min_score=args.min_score,
             retries=args.retries,
             retry_delay=timedelta(seconds=args.retry_seconds),
+            detailed=args.detailed,
+            date_columns=args.date_columns,
         ).run()
 
     return run
@@ -146,14 +149,15 @@ def stream(parser: ArgumentParser) -> Action:
     parser.add_argument("--interval", help="such as '1 minute'; without it the stream stops when it has caught up")
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--min-score", type=float, help="hold files that score below this for review")
+    parser.add_argument("--by-folder", action="store_true", help="score and hold the files of each folder together")
 
     def run(spark: SparkSession, args: Namespace) -> dict:
         feed = stream_feed(spark, args.input, files_per_batch=args.files_per_batch)
         store, progress = options.store(spark, args, "analytics"), StreamRun(args.checkpoint, args.interval)
         if args.min_score is None:
-            running = start_fact_ingest(feed, fact_table(store), progress)
+            running = start_fact_ingest(feed, store, progress)
         else:
-            running = start_gated_ingest(feed, store, progress, args.min_score)
+            running = start_gated_ingest(feed, store, progress, args.min_score, args.by_folder)
         running.awaitTermination()
         return {"stream_id": running.id}
 

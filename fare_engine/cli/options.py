@@ -7,13 +7,14 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from fare_engine.columns import DEPARTURE
 from fare_engine.functions.issues import MIN_QUALITY_SCORE
 from fare_engine.model.forest import WITHOUT_FARE_INPUTS, ForestSettings
 from fare_engine.plans.ingest import FeedOptions
 from fare_engine.sources.tables import Store, Table
 from fare_engine.sources.warehouse import FACT_TABLE, STAGING_TABLE, fact_table, open_store, staging_table
 
-_FOREST_SIZES = ("tree_count", "max_depth", "max_bins")
+_FOREST_SIZES = ("tree_count", "max_depth", "max_bins", "max_categories")
 
 
 def add_store(parser: ArgumentParser, role: str) -> None:
@@ -70,6 +71,16 @@ def add_gate(parser: ArgumentParser) -> None:
     parser.add_argument("--min-score", type=float, default=MIN_QUALITY_SCORE, help="default: %(default)s")
 
 
+def add_date_columns(parser: ArgumentParser) -> None:
+    """Which date tells a booking's season."""
+    parser.add_argument("--date-columns", nargs="+", default=[DEPARTURE], help="the first that exists gives the season")
+
+
+def add_detailed(parser: ArgumentParser) -> None:
+    """Whether the KPI tables get their further columns."""
+    parser.add_argument("--detailed", action="store_true", help="add route ranks, peak variation and a time stamp")
+
+
 def add_forest(parser: ArgumentParser) -> None:
     """What the model sees and how large it grows."""
     parser.add_argument("--without-fare-inputs", action="store_true", help="hide base fare and tax from the model")

@@ -1,4 +1,4 @@
-"""Travel seasons and audit time stamps."""
+"""Travel seasons, late lines and audit time stamps."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -39,6 +39,16 @@ def month_of(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
+def days_late() -> Column:
+    """The days from a feed line's run_date to the date of its received_at, either of which may still be text."""
+    return F.datediff(F.col("received_at").try_cast("date"), F.col("run_date").try_cast("date"))
+
+
+def is_late() -> Column:
+    """Whether a feed line landed after the day of its run; never null."""
+    return F.coalesce(days_late() > 0, F.lit(False))
+
+
 def time_stamp(moment: datetime | None = None) -> Column:
     """``moment``, by default now in UTC, as a constant: the same in every row, table and task attempt."""
     moment = moment or datetime.now(UTC).replace(tzinfo=None)

@@ -3,6 +3,7 @@
 Each step skips the columns that the rows lack and passes unknown ones through.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 
@@ -17,6 +18,8 @@ from fare_engine.functions.numbers import nan_to_null
 
 # Types of the columns that a line is given on landing.
 LANDING_TYPES = {"line_id": "bigint", "record_id": "bigint", "run_date": "date", "received_at": "timestamp_ntz"}
+# Generated record ids count on from a start between this and twice this, far above any line id.
+_GENERATED_IDS = 2**61
 
 
 def null_missing_cells(rows: DataFrame) -> DataFrame:
@@ -94,20 +97,32 @@ def clean_feed(
     )
 
 
+def with_record_ids(rows: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Add a record_id unless the rows have one: the line_id, else a number made of the file and the line's position.
+
+    Copies of a line thus share an id, in any load. Lines that bring no identity are counted in their order, from
+    a start drawn by a hash of the ``load_id`` or at random, so that different loads practically never meet.
+    """
+    if "record_id" in rows.columns:
+        return rows
+    if {"file_id", "line_no"} <= set(rows.columns):
+        origin, position = F.col("file_id"), F.col("line_no").try_cast("bigint")
+    else:
+        origin, position = F.lit(load_id or uuid.uuid4().hex), F.monotonically_increasing_id()
+    generated = F.pmod(F.xxhash64(origin), F.lit(_GENERATED_IDS)) + _GENERATED_IDS + position
+    given = F.col("line_id").try_cast("bigint") if "line_id" in rows.columns else F.lit(None)
+    return rows.withColumn("record_id", F.coalesce(given, generated))
+
+
 def stamp_staged(rows: DataFrame, run_date: date | None = None, created_at: datetime | None = None) -> DataFrame:
-    """Add created_at and, if the feed brings none, a record_id that is unique in the load.
+    """Add created_at, and a record_id as ``with_record_ids`` does.
 
     Rows without a readable run date get ``run_date``, by default today, or no gate or reload would cover them.
     """
     stamp = time_stamp(created_at)
     this_run = F.to_date(F.lit(run_date.isoformat()) if run_date else stamp)
-    return rows.withColumns(
-        {
-            "record_id": F.col("record_id") if "record_id" in rows.columns else F.monotonically_increasing_id(),
-            "run_date": F.coalesce("run_date", this_run) if "run_date" in rows.columns else this_run,
-            "created_at": stamp,
-        }
-    )
+    dated = F.coalesce("run_date", this_run) if "run_date" in rows.columns else this_run
+    return with_record_ids(rows).withColumns({"run_date": dated, "created_at": stamp})
 
 
 def _each(rows: DataFrame, columns: Iterable[str], change: Callable[[Column], Column]) -> DataFrame:

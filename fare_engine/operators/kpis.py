@@ -133,6 +133,6 @@ def _mean(measure: str) -> Column:
 
 
 def _mean_of_side(totals: DataFrame, peak: bool) -> Column:
-    """The mean over the bookings of one side, not over its seasons' means, as a scalar subquery."""
-    side = with_values(totals, "season").where(F.col("is_peak_season") == peak)
+    """The mean over the bookings of one side, as a scalar subquery. As in ``peak_variation``, the season decides."""
+    side = totals.where(is_peak(F.col("season")) == peak)
     return side.agg(F.try_divide(F.sum("fare_sum"), F.sum("fare_count"))).scalar()

@@ -28,6 +28,8 @@ from fare_engine.scaling.spreading import spread_if_small
 
 # Columns that can tell a line's season, best first.
 DATE_COLUMNS = (DEPARTURE, "booking_date", "departure_date")
+# Holds the value of whichever of them a line's file has.
+SEASON_DATE = "season_date"
 
 
 def read_layouts(files: DataFrame) -> DataFrame:
@@ -120,15 +122,18 @@ def cell_at(index: Column) -> Column:
     return unquote(F.get("cells", index))
 
 
-def clean_lines(layouts: DataFrame, lines: DataFrame) -> DataFrame:
+def clean_lines(layouts: DataFrame, lines: DataFrame, date_columns: Sequence[str] = ()) -> DataFrame:
     """The accepted lines as staging rows, cleaned like the standard feed.
 
     A column that a file lacks is null rather than 'Unknown', and totals are repaired only in files that have
-    all three fares.
+    all three fares. With ``date_columns``, the first of them that a file has is kept as ``SEASON_DATE``.
     """
     cleaners = dict.fromkeys(KEYS, clean_name) | dict.fromkeys(TIMES, parse_time) | dict.fromkeys(FARES, parse_amount)
+    headers = {name: name for name in cleaners}
+    if date_columns:
+        cleaners[SEASON_DATE], headers[SEASON_DATE] = parse_time, _first_present(date_columns)
     index = {name: F.col(f"{name}_index") for name in cleaners}
-    accepted = accepted_lines(layouts, lines, **{f"{name}_index": index_of(name) for name in cleaners})
+    accepted = accepted_lines(layouts, lines, **{f"{name}_index": index_of(header) for name, header in headers.items()})
     has_all_fares = all_of(index[name] >= 0 for name in FARES)
     total = F.when(has_all_fares, repaired_total(*map(F.col, FARES))).otherwise(F.col("total_fare"))
     return (
@@ -146,8 +151,7 @@ def seasons_of_lines(files: DataFrame, lines: DataFrame, date_columns: Sequence[
     The choice is per file. An empty departure cell does not fall back to the booking date, which would mix
     two meanings in one file.
     """
-    offers = (F.when(F.array_contains("column_names", name), name) for name in date_columns)
-    date_column = F.coalesce(*offers)
+    date_column = _first_present(date_columns)
     accepted = accepted_lines(read_layouts(files), lines, date_column=date_column, date_index=index_of(date_column))
     return (
         accepted.withColumn("date_cell", cell_at(F.col("date_index")))
@@ -160,3 +164,7 @@ def seasons_of_lines(files: DataFrame, lines: DataFrame, date_columns: Sequence[
         )
         .withColumn("is_peak_season", is_peak(F.col("season")))
     )
+
+
+def _first_present(names: Sequence[str]) -> Column:
+    return F.coalesce(*(F.when(F.array_contains("column_names", name), name) for name in names))

@@ -3,7 +3,7 @@
 Every report takes all its counters in one aggregate, which Spark combines per task before it shuffles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,12 +22,17 @@ def require_columns(rows: DataFrame, required: Sequence[str] = REQUIRED) -> None
         raise MissingColumnsError(absent)
 
 
-def score_by(staged: DataFrame, keys: Sequence[Column | str], min_score: float = MIN_QUALITY_SCORE) -> DataFrame:
+def score_by(
+    staged: DataFrame,
+    keys: Sequence[Column | str],
+    min_score: float = MIN_QUALITY_SCORE,
+    flags: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Per group: total_rows, a counter per issue, rows_with_issue, mismatch_amount and the verdict.
 
-    The verdict is issue_count, quality_score and passed. Works on streams too.
+    The verdict is issue_count, quality_score and passed. ``flags`` may extend ``issue_flags``. Works on streams too.
     """
-    flags = issue_flags()
+    flags = flags or issue_flags()
     counted = staged.groupBy(*keys).agg(
         *_counters(flags),
         F.count_if(any_of(flags.values())).alias("rows_with_issue"),
@@ -124,7 +129,7 @@ def reconcile_load(staged: DataFrame) -> DataFrame:
     )
 
 
-def _counters(flags: dict[str, Column]) -> list[Column]:
+def _counters(flags: Mapping[str, Column]) -> list[Column]:
     return [F.count("*").alias("total_rows"), *(F.count_if(flag).alias(name) for name, flag in flags.items())]
 
 

@@ -1,18 +1,20 @@
 """The daily load: ingest, validate, transform, KPIs and retraining, safe to start again after any stop."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from time import sleep
 
+from fare_engine.columns import DEPARTURE
 from fare_engine.errors import InputError
 from fare_engine.functions.issues import MIN_QUALITY_SCORE
 from fare_engine.model.forest import ForestSettings
+from fare_engine.operators.layouts import SEASON_DATE
 from fare_engine.plans.fact_load import append_facts
-from fare_engine.plans.ingest import FeedOptions, ingest_feed
+from fare_engine.plans.ingest import Delivery, FeedOptions, ingest_delivery, ingest_feed
 from fare_engine.plans.journal import Journal
-from fare_engine.plans.kpi_refresh import refresh_kpis
+from fare_engine.plans.kpi_refresh import update_kpis
 from fare_engine.plans.retrain import retrain
 from fare_engine.plans.validate import validate
 from fare_engine.sources.tables import Store
@@ -23,14 +25,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One load of the feed at ``input_path``. Without a ``model_path`` it ends after the KPI tables.
+    """One load of ``source``: the path of a CSV feed, or a ``Delivery`` of files in mixed layouts.
+
+    Seasons go by the first of ``date_columns`` that the feed, or each delivered file, has. ``detailed`` adds route
+    ranks, the peak variation and a time stamp to the KPI tables. Without a ``model_path`` the run ends after those.
 
     Each stage reads what the one before has stored, can be repeated without doubling rows, and is entered in
     the journal once it is finished. So running the same ``load_id`` again carries on where it stopped.
     """
 
     load_id: str
-    input_path: str
+    source: str | Delivery
     staging_store: Store
     analytics_store: Store
     model_path: str | None = None
@@ -39,6 +44,8 @@ class DailyRun:
     min_score: float = MIN_QUALITY_SCORE
     retries: int = 2
     retry_delay: timedelta = timedelta(minutes=5)
+    detailed: bool = False
+    date_columns: Sequence[str] = (DEPARTURE,)
 
     def run(self, journal: Journal | None = None) -> dict[str, dict]:
         """Run the unfinished stages in order and return every stage's outcome. A failed stage raises."""
@@ -67,16 +74,22 @@ class DailyRun:
 
     def _stages(self) -> dict[str, Callable[[], dict]]:
         staging, facts = staging_table(self.staging_store), fact_table(self.analytics_store)
+        date_columns = [SEASON_DATE] if isinstance(self.source, Delivery) else self.date_columns
         stages = {
-            "ingest": lambda: ingest_feed(self.input_path, staging, self.feed, self.load_id),
+            "ingest": self._ingest,
             "validate": lambda: validate(staging.read(), self.min_score).counters,
-            "transform": lambda: {"fact_rows": append_facts(staging.read(), facts, self.load_id)},
-            "kpis": lambda: refresh_kpis(facts.read(), self.analytics_store),
+            "transform": lambda: {"fact_rows": append_facts(staging.read(), facts, self.load_id, date_columns)},
+            "kpis": lambda: update_kpis(facts, self.load_id, self.analytics_store, self.detailed),
         }
         if self.model_path:
             stages["retrain"] = lambda: retrain(facts.read(), self.model_path, self.forest)
         return stages
 
+    def _ingest(self) -> dict:
+        if isinstance(self.source, Delivery):
+            return ingest_delivery(self.source, self.staging_store, self.date_columns, self.load_id)
+        return ingest_feed(self.source, staging_table(self.staging_store), self.feed, self.load_id)
+
     def _is_still_staged(self, row_count: int) -> bool:
         staging = staging_table(self.staging_store)
         return staging.read_if_present() is not None and staging.read_load(self.load_id).count() == row_count

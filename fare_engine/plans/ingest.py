@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fare_engine.operators import cleaning, layouts, wide_cells
-from fare_engine.scaling.materialize import checkpoint
-from fare_engine.sources.csv_feed import read_feed
-from fare_engine.sources.tables import LOAD_ID, Table
+from fare_engine.scaling.materialize import checkpoint, collect_bounded
+from fare_engine.scaling.spreading import spread_if_unsplittable
+from fare_engine.sources.csv_feed import feed_faults, read_feed, read_header
+from fare_engine.sources.tables import LOAD_ID, Store, Table
+from fare_engine.sources.warehouse import staging_table
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +32,28 @@ class FeedOptions:
     run_date: date | None = None
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """CSV files that each have their own layout, as the two tables that ``layouts`` describes."""
+
+    files: DataFrame
+    lines: DataFrame
+
+
 def ingest_feed(
     input_path: str, staging: Table, options: FeedOptions = FeedOptions(), load_id: str | None = None
-) -> dict[str, int]:
-    """Replace the staging table by the cleaned feed. Returns rows_read, rows_kept and rows_removed."""
-    feed = read_feed(staging.spark, input_path, options.multiline)
-    return stage_feed(feed, staging, options, load_id)
+) -> dict:
+    """Replace the staging table by the cleaned feed, or raise an ``InputError`` and leave the table as it was.
+
+    Returns rows_read, rows_kept, rows_removed, and in ``columns`` the name that each header cell was given.
+    """
+    header = read_header(staging.spark, input_path)
+    feed = read_feed(staging.spark, input_path, options.multiline, header)
+    with feed_faults():
+        counts = stage_feed(spread_if_unsplittable(cleaning.with_record_ids(feed, load_id)), staging, options, load_id)
+    columns = dict(zip(header, feed.columns))
+    log.info("the header was read as %s", columns)
+    return {**counts, "columns": columns}
 
 
 def stage_feed(
@@ -44,7 +62,7 @@ def stage_feed(
     """``ingest_feed`` for a feed that is already split into text cells."""
     cleaned = cleaning.clean_feed(feed, options.keep_sign, options.require_some_key, options.time_formats)
     staged = cleaning.stamp_staged(cleaned, options.run_date)
-    kept = staging.replace(staged.withColumn(LOAD_ID, F.lit(load_id)) if load_id else staged)
+    kept = staging.replace(_marked(staged, load_id))
     # No other step removes rows, so the feed is read a second time only if this one ran.
     read = feed.count() if options.require_some_key else kept
     counts = {"rows_read": read, "rows_kept": kept, "rows_removed": read - kept}
@@ -65,6 +83,29 @@ def ingest_files(files: DataFrame, lines: DataFrame, staging: Table, refused: Ta
     return counts
 
 
+def ingest_delivery(
+    delivery: Delivery, store: Store, date_columns: Sequence[str] = layouts.DATE_COLUMNS, load_id: str | None = None
+) -> dict:
+    """Replace the store's staging table by the readable lines of the files that have all required columns.
+
+    Each line gets the first of ``date_columns`` that its file has as ``SEASON_DATE``. The other files are listed
+    in the table refused_files. Returns rows_kept, lines_skipped, files_refused by their status, and in
+    ``columns`` the name that each header cell was given.
+    """
+    verdicts = checkpoint(layouts.check_schemas(delivery.files, delivery.lines))
+    is_sound = F.col("status") == "ok"
+    headers = checkpoint(layouts.read_layouts(delivery.files.join(verdicts.where(is_sound), "file_id", "left_semi")))
+    staged = cleaning.stamp_staged(layouts.clean_lines(headers, delivery.lines, date_columns))
+    names = layouts.header_columns(delivery.files).select("raw_name", "column_name").distinct()
+    columns = dict(sorted(collect_bounded(names, wide_cells.MAX_COLUMNS, "header spellings")))
+    kept = staging_table(store).replace(_marked(staged, load_id))
+    store.table("refused_files").replace(verdicts.where(~is_sound))
+    refused = dict(verdicts.where(~is_sound).groupBy("status").count().collect())
+    counts = {"rows_kept": kept, "lines_skipped": delivery.lines.count() - kept, "files_refused": refused}
+    log.info("staged the delivery in %s: %s; its headers were read as %s", store, counts, columns)
+    return {**counts, "columns": columns}
+
+
 def quarantine_lines(files: DataFrame, lines: DataFrame, quarantine: Table) -> int:
     """Replace the quarantine table by the lines that can't be read under their header. Returns their number."""
     count = quarantine.replace(layouts.malformed_lines(files, lines))
@@ -72,8 +113,12 @@ def quarantine_lines(files: DataFrame, lines: DataFrame, quarantine: Table) -> i
     return count
 
 
-def archive_cells(files: DataFrame, lines: DataFrame, archive: Table) -> int:
+def archive_cells(files: DataFrame, lines: DataFrame, archive: Table, max_columns: int = wide_cells.MAX_COLUMNS) -> int:
     """Append the files' uncleaned cells to a Parquet table, which gains a column for each new header name."""
-    count = archive.append(wide_cells.cells_by_name(files, lines))
+    count = archive.append(wide_cells.cells_by_name(files, lines, max_columns))
     log.info("archived %d lines in %s", count, archive)
     return count
+
+
+def _marked(staged: DataFrame, load_id: str | None) -> DataFrame:
+    return staged.withColumn(LOAD_ID, F.lit(load_id)) if load_id else staged

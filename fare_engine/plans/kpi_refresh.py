@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fare_engine.functions.calendar import time_stamp
 from fare_engine.operators import kpis
@@ -15,7 +16,7 @@ from fare_engine.plans.fact_load import append_facts
 from fare_engine.plans.journal import Journal
 from fare_engine.scaling.materialize import checkpoint
 from fare_engine.session import run_together
-from fare_engine.sources.tables import BY_LOAD, Store
+from fare_engine.sources.tables import BY_LOAD, Store, Table
 from fare_engine.sources.warehouse import fact_table
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,27 @@ def load_and_refresh(staged: DataFrame, store: Store, load_id: str | None = None
     return refresh_kpis(facts.read(), store, detailed=True)
 
 
+def update_kpis(facts: Table, load_id: str, store: Store, detailed: bool = False) -> dict[str, int]:
+    """``refresh_kpis`` after a load, at the cost of that load alone wherever the result is sure to be the same.
+
+    The totals are stored with the revision of the fact table that they reflect. If the table has since gained
+    only this load, its totals are added to them. After any other change, the whole table is read again.
+    """
+    running, revision = store.table("kpi_running_totals"), facts.revision()
+    earlier = running.read_if_present() if revision else None
+    since = [] if earlier is None else [total.fact_revision for total in earlier.take(1)]
+    if since == [revision]:
+        totals = earlier.drop("fact_revision")
+    elif since and facts.has_only_gained(load_id, *since):
+        totals = kpis.add_up(earlier.drop("fact_revision").unionByName(kpis.kpi_totals(facts.read_load(load_id))))
+    else:
+        totals = kpis.kpi_totals(facts.read())
+    totals = checkpoint(totals)
+    if revision:
+        running.replace(totals.withColumn("fact_revision", F.lit(revision)))
+    return publish_kpis(totals, store, detailed=detailed)
+
+
 def merge_load(new_facts: DataFrame, load_id: str, store: Store) -> bool:
     """Add one load to the KPI tables without reading earlier facts. False if it was merged before.
 

@@ -15,13 +15,15 @@ from fare_engine.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_MISSING_VALUE_COUNTERS = ("null_airlines", "null_source", "null_destination", "null_base_fare", "null_total_fare")
+
 
 @dataclass(frozen=True)
 class Validation:
     """What validation found.
 
-    ``report`` is the finished ``quality.validation_report``, and ``counters`` its one row. ``profile`` holds the rows
-    of fare_statistics, top_airlines and top_routes.
+    ``report`` is the finished ``quality.validation_report``, and ``counters`` its one row with a percentage
+    beside each count of missing values. ``profile`` holds the rows of fare_statistics, top_airlines and top_routes.
     """
 
     report: DataFrame
@@ -45,7 +47,9 @@ def inspect(staged: DataFrame, min_score: float = MIN_QUALITY_SCORE) -> Validati
     for name, records in found.items():
         log.info("%s: %s", name.replace("_", " "), records)
     (counters,) = found.pop("counters")
-    return Validation(small_frame(spark, [counters], report.schema), counters, found)
+    missing = {f"{name}_pct": 100 * counters[name] / counters["total_rows"] for name in _MISSING_VALUE_COUNTERS}
+    log.info("missing values: %s", missing)
+    return Validation(small_frame(spark, [counters], report.schema), counters | missing, found)
 
 
 def validate(staged: DataFrame, min_score: float = MIN_QUALITY_SCORE) -> Validation:

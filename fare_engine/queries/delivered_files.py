@@ -1,15 +1,26 @@
 """Queries on the CSV files that sales desks send, each in its own layout."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fare_engine.errors import EmptyInputError, QualityGateError
 from fare_engine.operators import layouts
 from fare_engine.operators.wide_cells import column_census
-from fare_engine.plans.ingest import archive_cells, ingest_files, quarantine_lines
+from fare_engine.plans.daily_run import DailyRun
+from fare_engine.plans.ingest import Delivery, archive_cells, ingest_files, quarantine_lines
+from fare_engine.plans.kpi_refresh import read_kpis
 from fare_engine.queries import sql_parts as sql
-from fare_engine.queries.inputs import fare_file_lines, fare_files
+from fare_engine.queries.inputs import copy_of_history, fare_file_lines, fare_files
+from fare_engine.session import small_frame
 from fare_engine.sources.warehouse import staging_table, work_store
 
+_DETAILED_KPIS = (
+    "kpi_table string, group_1 string, group_2 string, booking_count bigint, avg_fare double, avg_base_fare double, "
+    "route_rank int, variation_pct double"
+)
+
 
 def _cells_sql(record: str) -> str:
     """The unquoted cells of a record; null if it is blank or badly quoted."""
@@ -141,3 +152,32 @@ SELECT file_id, line_no, date_column, {sql.season("travel_time")} AS season,
     season NOT IN ('Regular', 'Unknown') AS is_peak_season
 FROM dated
 """
+
+
+def daily_run_from_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the sound files to the fact history in one gated run; its detailed KPI tables, or no rows if it stops."""
+    store = work_store(spark, "delivered-run")
+    copy_of_history(data_dir, store)
+    run = DailyRun(
+        load_id="delivered-files",
+        source=Delivery(fare_files(spark, data_dir), fare_file_lines(spark, data_dir)),
+        staging_store=store,
+        analytics_store=store,
+        retry_delay=timedelta(seconds=1),
+        detailed=True,
+        date_columns=layouts.DATE_COLUMNS,
+    )
+    try:
+        run.run()
+    except (EmptyInputError, QualityGateError):
+        return small_frame(spark, [], _DETAILED_KPIS)
+    return read_kpis(store)
+
+
+DAILY_RUN_FROM_DELIVERED_FILES_SQL = f"""
+WITH staged AS (
+    FROM ({INGEST_MIXED_LAYOUT_FILES_SQL}) JOIN ({SEASON_BY_AVAILABLE_DATE_COLUMN_SQL}) USING (file_id, line_no)
+    WHERE file_id IN (SELECT file_id FROM ({CHECK_FILE_SCHEMAS_SQL}) WHERE status = 'ok')),
+extended AS (FROM {sql.FACTS} UNION ALL BY NAME FROM staged WHERE base_fare >= 0 AND total_fare >= 0)
+FROM ({sql.detailed_kpis("extended")}) WHERE (SELECT {sql.SCORE} FROM {sql.with_issues("staged")}) >= 90
+"""

@@ -3,14 +3,18 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fare_engine.columns import FARES, KEYS
 from fare_engine.operators import cleaning
 from fare_engine.operators.cleaning_audit import audit_by_run, unreadable_values
+from fare_engine.operators.facts import run_totals
 from fare_engine.plans.fact_load import load_passing_runs
 from fare_engine.plans.ingest import stage_feed
+from fare_engine.plans.late_lines import reload_late_runs, route_records
 from fare_engine.queries import sql_parts as sql
 from fare_engine.queries.inputs import raw_fares
+from fare_engine.scaling.materialize import checkpoint
 from fare_engine.scaling.spreading import spread_if_small
 from fare_engine.sources.warehouse import fact_table, staging_table, work_store
 
@@ -108,3 +112,52 @@ SELECT run_date, count(*) AS staged_rows, sum(len(issues))::BIGINT AS issue_coun
     quality_score >= 90 AS passed, CASE WHEN passed THEN count(base_fare + total_fare) ELSE 0 END AS loaded_rows
 FROM {sql.with_issues(sql.CLEANED_FEED)} GROUP BY run_date
 """
+
+
+def reload_runs_with_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each run from its on-time lines, then judge and reload those that late lines have completed."""
+    store = work_store(spark, "late-runs")
+    on_time, late, facts = store.table("on_time_records"), store.table("late_records"), fact_table(store)
+    route_records(spread_if_small(raw_fares(spark, data_dir)), on_time, late)
+    first = load_passing_runs(on_time.read(), facts).selectExpr(
+        "run_date", "quality_score AS first_score", "loaded_rows AS rows_before"
+    )
+    second = reload_late_runs(on_time.read(), late.read(), facts)
+    after = checkpoint(run_totals(facts.read())).withColumnRenamed("row_count", "rows_after")
+    outcome = F.when(F.isnull("passed"), "untouched").when(F.col("passed"), "reloaded").otherwise("refused")
+    return (
+        first.join(second, "run_date", "full")
+        .join(after, "run_date", "left")
+        .fillna(0, ["late_rows", "rows_before", "rows_after", "peak_rows"])
+        .select(
+            "run_date",
+            "late_rows",
+            "first_score",
+            F.coalesce("quality_score", "first_score").alias("quality_score"),
+            outcome.alias("outcome"),
+            "rows_before",
+            "rows_after",
+            "peak_rows",
+            "fare_sum",
+        )
+    )
+
+
+RELOAD_RUNS_WITH_LATE_LINES_SQL = f"""
+WITH line AS (
+    SELECT *, received_at::DATE > run_date AS is_late, base_fare + total_fare IS NOT NULL AS is_loadable
+    FROM {sql.with_seasons(sql.with_issues(sql.CLEANED_FEED))}),
+judged AS (
+    FROM (SELECT run_date, count(*) FILTER (is_late) AS late_rows, {sql.SCORE} AS quality_score FROM line GROUP BY 1)
+    LEFT JOIN (SELECT run_date, {sql.SCORE} AS first_score FROM line WHERE NOT is_late GROUP BY 1) USING (run_date)),
+placed AS (
+    SELECT *, CASE WHEN late_rows = 0 THEN 'untouched' WHEN quality_score >= 90 THEN 'reloaded' ELSE 'refused' END
+            AS outcome,
+        is_loadable AND NOT is_late AND first_score >= 90 AS was_stored,
+        CASE WHEN outcome = 'reloaded' THEN is_loadable ELSE was_stored END AS is_stored
+    FROM line JOIN judged USING (run_date))
+SELECT run_date, late_rows, first_score, quality_score, outcome, count(*) FILTER (was_stored) AS rows_before,
+    count(*) FILTER (is_stored) AS rows_after, count(*) FILTER (is_stored AND is_peak_season) AS peak_rows,
+    sum(total_fare) FILTER (is_stored) AS fare_sum
+FROM placed GROUP BY ALL
+"""

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fare_engine.scaling.spreading import grouped_if_scattered
+from fare_engine.sources.tables import Store, Table
+from fare_engine.sources.warehouse import fact_table
+
 
 def raw_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed split into text cells, with line_id, run_date and received_at."""
@@ -28,6 +32,13 @@ def fare_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "fare_facts")
 
 
+def copy_of_history(data_dir: str, store: Store) -> Table:
+    """The store's fact table, filled with fare_facts, for jobs that write to it."""
+    facts = fact_table(store)
+    facts.replace(grouped_if_scattered(fare_facts(store.spark, data_dir), "run_date"))
+    return facts
+
+
 def fare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests for a predicted total: quote_id, requested_at and the model's inputs."""
     return _read(spark, data_dir, "fare_quotes")

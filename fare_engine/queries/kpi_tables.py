@@ -35,18 +35,7 @@ def transform_and_compute_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_kpis(store)
 
 
-TRANSFORM_AND_COMPUTE_KPIS_SQL = f"""
-SELECT *,
-    CASE WHEN kpi_table = 'kpi_popular_routes'
-        THEN row_number() OVER (PARTITION BY kpi_table ORDER BY booking_count DESC, group_1, group_2)::INT
-    END AS route_rank,
-    CASE WHEN kpi_table = 'kpi_seasonal_variation' THEN (
-        SELECT (avg(total_fare) FILTER (is_peak_season)
-            / nullif(avg(total_fare) FILTER (NOT is_peak_season), 0) - 1) * 100
-        FROM {sql.NEW_FACTS})
-    END AS variation_pct
-FROM ({sql.stacked_kpis(sql.NEW_FACTS)})
-"""
+TRANSFORM_AND_COMPUTE_KPIS_SQL = sql.detailed_kpis(sql.NEW_FACTS)
 
 
 def kpi_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

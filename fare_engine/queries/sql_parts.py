@@ -89,6 +89,22 @@ FROM booking WHERE {HAS_ROUTE} GROUP BY source, destination
 """
 
 
+def detailed_kpis(facts: str) -> str:
+    """``stacked_kpis`` with the routes' ranks and the overall peak variation."""
+    is_peak = "(season NOT IN ('Regular', 'Unknown', 'Off-Peak'))"
+    return f"""
+SELECT *,
+    CASE WHEN kpi_table = 'kpi_popular_routes'
+        THEN row_number() OVER (PARTITION BY kpi_table ORDER BY booking_count DESC, group_1, group_2)::INT
+    END AS route_rank,
+    CASE WHEN kpi_table = 'kpi_seasonal_variation' THEN (
+        SELECT (avg(total_fare) FILTER ({is_peak}) / nullif(avg(total_fare) FILTER (NOT {is_peak}), 0) - 1) * 100
+        FROM {facts})
+    END AS variation_pct
+FROM ({stacked_kpis(facts)})
+"""
+
+
 HAS_ROUTE = "source IS NOT NULL AND destination IS NOT NULL"
 HAS_KEYS = f"airline IS NOT NULL AND {HAS_ROUTE}"
 HAS_FLIGHT = f"{HAS_KEYS} AND departure_date_and_time IS NOT NULL AND cabin IS NOT NULL"

@@ -1,14 +1,18 @@
 """The fare feed: RFC 4180 files that share one header, read as text cells under normalised names."""
 
+import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fare_engine.errors import EmptyInputError, HeaderClashError
+from fare_engine.errors import EmptyInputError, HeaderClashError, MalformedFeedError
 from fare_engine.functions.cells import named
 from fare_engine.functions.csv_records import column_name_of, is_blank, split_cells
 from fare_engine.sources.files import file_stream
@@ -34,6 +38,9 @@ FEED_HEADER = (
 _DIALECT = {"escape": '"', "recursiveFileLookup": True}
 # Holds the text of records with too few or too many cells. No normalised name has a space.
 _MISFIT = "misfit record"
+# In a stream, the text of a line with too many cells.
+MALFORMED_LINE = "malformed line"
+_COMPLAINTS = re.compile(r"(?s:the line that starts with '.*?' has more cells than its header)|CSV header does not.*(\n.*){4}")
 
 
 def column_names(header: Sequence[str]) -> list[str]:
@@ -53,16 +60,30 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return [cell or "" for cell in first]
 
 
-def read_feed(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """The records of a CSV file, folder or pattern.
+def read_feed(spark: SparkSession, path: str, multiline: bool = True, header: Sequence[str] = ()) -> DataFrame:
+    """The records of a CSV file, folder or pattern, under the given ``header`` or else that of one of the files.
 
     Blank lines are skipped and the last cells of short lines are null. A line with too many cells, or a file
-    with another header, fails the job rather than putting amounts into the wrong columns.
+    with another header, fails the job rather than putting amounts into the wrong columns; see ``feed_faults``.
 
     Cells may hold line breaks, which in a file with CRLF line ends are read as LF. They mean that one task must
     read a file from its start. If the feed has none, pass ``multiline=False``, and large files are split.
     """
-    return _records(spark.read, path, read_header(spark, path), multiline)
+    cells = _cells(spark.read, path, header or read_header(spark, path), multiline)
+    # Spark refuses a scan of the misfit column alone. Naming a cell here keeps even a bare count() from being one.
+    complaint = F.format_string("the line that starts with '%s' has more cells than its header", named(cells.columns[0]))
+    return cells.where(F.when(_is_too_long(cells), F.raise_error(complaint)).otherwise(_is_filled())).drop(_MISFIT)
+
+
+@contextmanager
+def feed_faults() -> Iterator[None]:
+    """Around an action on ``read_feed``: turns a failure that the files cause into ``MalformedFeedError``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if complaint := _COMPLAINTS.search(str(error)):
+            raise MalformedFeedError(complaint[0]) from error
+        raise
 
 
 def stream_feed(
@@ -72,8 +93,14 @@ def stream_feed(
     files_per_batch: int | None = None,
     multiline: bool = True,
 ) -> DataFrame:
-    """``read_feed`` as a stream of the files that land in a folder. Files must land whole, by a move."""
-    return _records(file_stream(spark, files_per_batch), folder, header, multiline)
+    """``read_feed`` as a stream of the files that land in a folder. Files must land whole, by a move.
+
+    A line with too many cells doesn't stop the stream. It comes with null cells and its text in ``MALFORMED_LINE``.
+    """
+    cells = _cells(file_stream(spark, files_per_batch), folder, header, multiline)
+    marked = cells.where(_is_filled()).withColumn(MALFORMED_LINE, F.when(_is_too_long(cells), F.col(_MISFIT)))
+    sound_cells = (F.when(F.isnull(MALFORMED_LINE), named(name)).alias(name) for name in column_names(header))
+    return marked.select(*sound_cells, MALFORMED_LINE)
 
 
 def with_source_file(feed: DataFrame) -> DataFrame:
@@ -81,25 +108,20 @@ def with_source_file(feed: DataFrame) -> DataFrame:
     return feed.withColumn("source_file", feed.metadataColumn("_metadata")["file_path"])
 
 
-def _records(
-    reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str], multiline: bool
-) -> DataFrame:
+def _cells(reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str], multiline: bool) -> DataFrame:
     names = column_names(header)
-    cells = (
+    return (
         reader.schema(StructType([StructField(name, StringType()) for name in (*header, _MISFIT)]))
         .options(**_DIALECT, multiLine=multiline, header=True)
         .options(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord=_MISFIT)
         .csv(path)
+        .toDF(*names, _MISFIT)
     )
-    return cells.toDF(*names, _MISFIT).where(_is_record(names)).drop(_MISFIT)
 
 
-def _is_record(names: Sequence[str]) -> Column:
-    misfit = F.col(_MISFIT)
-    # Spark refuses a scan of the misfit column alone. Naming a cell here keeps even a bare count() from being one.
-    complaint = F.format_string("the line that starts with '%s' has more cells than its header", named(names[0]))
-    return (
-        F.when(misfit.isNull(), True)
-        .when(F.size(split_cells(misfit)) > len(names), F.raise_error(complaint))
-        .otherwise(~is_blank(misfit))
-    )
+def _is_too_long(cells: DataFrame) -> Column:
+    return F.isnotnull(_MISFIT) & (F.size(split_cells(F.col(_MISFIT))) > len(cells.columns) - 1)
+
+
+def _is_filled() -> Column:
+    return F.isnull(_MISFIT) | ~is_blank(F.col(_MISFIT))

@@ -1,25 +1,50 @@
 """Streams over the lines of the fare feed as they land."""
 
 import numpy
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fare_engine.functions.calendar import days_late, is_late
 from fare_engine.functions.issues import MIN_QUALITY_SCORE
 from fare_engine.functions.logic import sum_of
 from fare_engine.operators.cleaning import clean_feed, stamp_staged
 from fare_engine.operators.facts import to_facts
 from fare_engine.operators.quality import score_by
-from fare_engine.scaling.materialize import checkpoint
+from fare_engine.scaling.materialize import cached, checkpoint
 from fare_engine.scaling.spreading import grouped_by
 from fare_engine.session import run_together
-from fare_engine.sources.tables import Table
+from fare_engine.sources.csv_feed import MALFORMED_LINE, with_source_file
+from fare_engine.sources.tables import BY_LOAD, Store, Table
+from fare_engine.sources.warehouse import fact_table
 from fare_engine.streaming.sinks import GROWING_STATE, SMALL_STATE, Batch, StreamRun, start_batches
 
 
-def start_fact_ingest(feed: DataFrame, facts: Table, run: StreamRun) -> StreamingQuery:
-    """Clean, filter and label the lines and append them to the fact table. There is no quality gate."""
-    return start_batches(clean_feed(feed), lambda batch: batch.append(facts, facts_of_batch(batch.rows)), run)
+def start_fact_ingest(feed: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
+    """Clean, filter and label a ``stream_feed`` into the fact table, without a gate. Malformed lines are set aside."""
+
+    def load(batch: Batch) -> None:
+        with cached(batch.rows) as lines:
+            batch.append(fact_table(store), facts_of_batch(clean_feed(sound_lines(lines).drop("source_file"))))
+            batch.append(malformed_lines_table(store), malformed_lines(lines))
+
+    return start_batches(with_source_file(feed), load, run)
+
+
+def sound_lines(lines: DataFrame) -> DataFrame:
+    """The lines of a ``stream_feed`` that could be split into their cells."""
+    return lines.where(F.isnull(MALFORMED_LINE)).drop(MALFORMED_LINE)
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The other lines: their source_file, the reason and their line_text."""
+    malformed = lines.where(F.isnotnull(MALFORMED_LINE))
+    return malformed.select("source_file", F.lit("too_many_cells").alias("reason"), F.col(MALFORMED_LINE).alias("line_text"))
+
+
+def malformed_lines_table(store: Store) -> Table:
+    """The ``malformed_lines`` that streams have set aside."""
+    return store.table("feed_malformed_lines", BY_LOAD)
 
 
 def facts_of_batch(cleaned: DataFrame) -> DataFrame:
@@ -60,12 +85,11 @@ def start_first_deliveries(feed: DataFrame, lines: Table, run: StreamRun) -> Str
 
 def start_late_routing(feed: DataFrame, on_time: Table, late: Table, run: StreamRun) -> StreamingQuery:
     """Append the lines that land after their run's day to ``late``, and all others to ``on_time``."""
-    is_late = F.coalesce(_days_late() > 0, F.lit(False))
 
     def route(batch: Batch) -> None:
         writes = (
-            lambda: batch.append(on_time, batch.rows.where(~is_late)),
-            lambda: batch.append(late, batch.rows.where(is_late)),
+            lambda: batch.append(on_time, batch.rows.where(~is_late())),
+            lambda: batch.append(late, batch.rows.where(is_late())),
         )
         run_together(on_time.spark, writes)
 
@@ -78,16 +102,12 @@ def runs_to_reload(on_time: DataFrame, late: DataFrame) -> DataFrame:
     return lines.groupBy("run_date").agg(
         F.count_if(~F.col("is_late")).alias("on_time_rows"),
         F.count_if("is_late").alias("late_rows"),
-        F.greatest(F.max(_days_late()), F.lit(0)).alias("max_days_late"),
+        F.greatest(F.max(days_late()), F.lit(0)).alias("max_days_late"),
         F.max("received_at").alias("last_received_at"),
         F.bool_or("is_late").alias("needs_reload"),
     )
 
 
-def _days_late() -> Column:
-    return F.datediff(F.col("received_at").try_cast("date"), F.col("run_date").try_cast("date"))
-
-
 def _thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
     """Drop repeats within each Arrow batch.
 

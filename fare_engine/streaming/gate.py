@@ -1,82 +1,93 @@
 """The quality gate for a feed that arrives in batches: good ones become facts, bad ones are held for review.
 
-The batch that is scored is the delivered file, not the micro-batch. So a file's fate doesn't depend on what
-else happened to land with it, and a bad file can't hide among good ones.
+The batch that is scored is the delivery, a file or a folder of files, and not the micro-batch. So its fate doesn't
+depend on what else happened to land with it, and a bad delivery can't hide among good ones.
 """
 
 import logging
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fare_engine.functions.issues import MIN_QUALITY_SCORE
+from fare_engine.functions.issues import MIN_QUALITY_SCORE, issue_flags
 from fare_engine.operators.cleaning import clean_feed
 from fare_engine.operators.quality import score_by
 from fare_engine.scaling.lookup import Lookup
 from fare_engine.scaling.materialize import cached
 from fare_engine.session import run_together
-from fare_engine.sources.csv_feed import with_source_file
+from fare_engine.sources.csv_feed import MALFORMED_LINE, with_source_file
 from fare_engine.sources.tables import BY_LOAD, LOAD_ID, Store, Table
 from fare_engine.sources.warehouse import fact_table
-from fare_engine.streaming.feed import facts_of_batch
+from fare_engine.streaming.feed import facts_of_batch, malformed_lines, malformed_lines_table, sound_lines
 from fare_engine.streaming.sinks import Batch, StreamRun, start_batches
 
 log = logging.getLogger(__name__)
 
 
 def start_gated_ingest(
-    feed: DataFrame, store: Store, run: StreamRun, min_score: float = MIN_QUALITY_SCORE
+    feed: DataFrame, store: Store, run: StreamRun, min_score: float = MIN_QUALITY_SCORE, by_folder: bool = False
 ) -> StreamingQuery:
-    """Score each file of a ``stream_feed``, record the verdict, and load or hold the file as a whole."""
+    """Score each delivery of a ``stream_feed``, record the verdict, and load or hold the delivery as a whole.
+
+    A delivery is a file or, ``by_folder``, all files of a folder. Such a folder must land by one move, into a
+    stream without a limit on its files per batch. A malformed line is set aside and counts as one issue.
+    """
+    delivery = F.regexp_replace("source_file", "/[^/]*$", "") if by_folder else F.col("source_file")
 
     def gate(batch: Batch) -> None:
-        with cached(clean_feed(batch.rows)) as cleaned:
-            scores = score_by(cleaned, ["source_file"], min_score)
-            verdicts = Lookup(scores, ["source_file"], failed=F.count_if(~F.col("passed")))
-            good = verdicts.where(F.col("passed")).attach_to(cleaned, "left_semi")
-            bad = verdicts.where(~F.col("passed")).attach_to(batch.rows, "left_semi")
+        with cached(batch.rows) as lines:
+            scores = score_by(clean_feed(lines), ["delivery"], min_score, _issues_of_lines())
+            verdicts = Lookup(scores, ["delivery"], failed=F.count_if(~F.col("passed")))
+            good = verdicts.where(F.col("passed")).attach_to(sound_lines(lines), "left_semi")
+            bad = verdicts.where(~F.col("passed")).attach_to(sound_lines(lines), "left_semi")
             writes = (
-                lambda: batch.append(fact_table(store), facts_of_batch(good)),
+                lambda: batch.append(fact_table(store), facts_of_batch(clean_feed(good))),
                 lambda: batch.append(held_lines_table(store), bad),
+                lambda: batch.append(malformed_lines_table(store), malformed_lines(lines)),
                 lambda: batch.append(verdicts_table(store), verdicts.rows),
             )
             run_together(store.spark, writes)
         if verdicts.measures["failed"]:
-            log.warning("%s: %d files scored below %g", batch.load_id, verdicts.measures["failed"], min_score)
+            log.warning("%s: %d deliveries scored below %g", batch.load_id, verdicts.measures["failed"], min_score)
 
-    return start_batches(with_source_file(feed), gate, run)
+    return start_batches(with_source_file(feed).withColumn("delivery", delivery), gate, run)
 
 
-def release_held_file(store: Store, source_file: str) -> int:
-    """Load a held file after all, once someone has accepted its faults. Releasing it again changes nothing."""
-    lines = held_lines_table(store).read().where(F.col("source_file") == source_file).drop(LOAD_ID)
-    load_id = f"release-{uuid.uuid5(uuid.NAMESPACE_URL, source_file)}"
+def release_delivery(store: Store, delivery: str) -> int:
+    """Load a held delivery after all, once someone has accepted its faults. Releasing it again changes nothing."""
+    lines = held_lines_table(store).read().where(F.col("delivery") == delivery).drop(LOAD_ID)
+    load_id = f"release-{uuid.uuid5(uuid.NAMESPACE_URL, delivery)}"
     count = fact_table(store).put_load(facts_of_batch(clean_feed(lines)), load_id)
-    log.info("released %d rows of %s", count, source_file)
+    log.info("released %d rows of %s", count, delivery)
     return count
 
 
 def verdicts_table(store: Store) -> Table:
-    """The ``score_by`` row of every source_file that came to the gate."""
+    """The ``score_by`` row of every delivery that came to the gate."""
     return store.table("feed_verdicts", BY_LOAD)
 
 
 def held_lines_table(store: Store) -> Table:
-    """The lines of the files that failed the gate, uncleaned, so that their faults can be seen."""
+    """The sound lines of the deliveries that failed the gate, uncleaned, so that their faults can be seen."""
     return store.table("feed_held_lines", BY_LOAD)
 
 
 def read_gate_report(store: Store) -> DataFrame:
-    """Per source_file: the verdict, and its loaded_rows and held_rows as the tables hold them."""
-    loaded = fact_table(store).read().groupBy("source_file").agg(F.count("*").alias("loaded_rows"))
-    held = held_lines_table(store).read().groupBy("source_file").agg(F.count("*").alias("held_rows"))
+    """Per delivery: the verdict, and its loaded_rows and held_rows as the tables hold them."""
+    loaded = fact_table(store).read().groupBy("delivery").agg(F.count("*").alias("loaded_rows"))
+    held = held_lines_table(store).read().groupBy("delivery").agg(F.count("*").alias("held_rows"))
     return (
         verdicts_table(store)
         .read()
-        .select("source_file", "total_rows", "issue_count", "quality_score", "passed")
-        .join(loaded, "source_file", "left")
-        .join(held, "source_file", "left")
+        .select("delivery", "total_rows", "malformed_lines", "issue_count", "quality_score", "passed")
+        .join(loaded, "delivery", "left")
+        .join(held, "delivery", "left")
         .fillna(0, ["loaded_rows", "held_rows"])
     )
+
+
+def _issues_of_lines() -> dict[str, Column]:
+    is_malformed = F.isnotnull(MALFORMED_LINE)
+    return {name: flag & ~is_malformed for name, flag in issue_flags().items()} | {"malformed_lines": is_malformed}

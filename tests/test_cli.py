@@ -60,5 +60,10 @@ def test_a_query_stores_its_result(run, store, small_tables):
     assert store.table("top_routes_by_records").read().count() == 10
 
 
+def test_a_malformed_feed_is_signalled_as_bad_data(run, store, tmp_path):
+    feed = write_feed_file(tmp_path / "feed.csv", {"one cell too many": "200"})
+    assert "more cells" in run(f"ingest --input {feed} --staging {store.path}", BAD_DATA)["error"]
+
+
 def test_any_other_failure_is_signalled_too(run, tmp_path):
     assert "does not exist" in run(f"kpis --analytics {tmp_path}", FAILED)["error"]

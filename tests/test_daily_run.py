@@ -2,20 +2,23 @@ from dataclasses import replace
 
 import pytest
 
-from fare_engine.errors import QualityGateError
+from fare_engine.errors import MalformedFeedError, QualityGateError
 from fare_engine.model.forest import FareModel, ForestSettings
-from fare_engine.operators.kpis import AIRLINE_KPI
+from fare_engine.operators.kpis import AIRLINE_KPI, ROUTE_KPI, SEASON_KPI
+from fare_engine.operators.layouts import DATE_COLUMNS
 from fare_engine.plans import daily_run
 from fare_engine.plans.daily_run import DailyRun
-from fare_engine.plans.ingest import ingest_feed
+from fare_engine.plans.fact_load import reload_run_dates
+from fare_engine.plans.ingest import Delivery, ingest_feed
 from fare_engine.plans.journal import Journal
 from fare_engine.sources.jdbc import Database
 from fare_engine.sources.warehouse import fact_table, staging_table
 from tests.comparing import assert_same_rows
-from tests.rows import write_feed_file
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, delivered, make_unreadable, staged, write_feed_file
 
 # A line that comes twice, one without a base fare, and enough good ones to pass the gate.
 LINES = [{"line_id": 1}, {"line_id": 1}, {"base_fare": "NA"}, *[{}] * 9]
+REQUIRED_HEADER = "Airline,Source,Destination,Base Fare,Tax & Surcharge,Total Fare"
 
 
 class Stopped(BaseException):
@@ -96,6 +99,52 @@ def test_a_bad_feed_stops_the_run_without_retries_and_a_corrected_one_is_read_ag
     assert_loaded_once(store)
 
 
+def test_a_malformed_line_is_not_retried(load, tmp_path, waits):
+    write_feed_file(tmp_path / "feed.csv", *LINES, {"one cell too many": "200"})
+    with pytest.raises(MalformedFeedError):
+        load.run()
+    assert waits == []
+
+
+def test_a_detailed_run_takes_the_season_from_whichever_date_the_feed_has(load, store, tmp_path):
+    lines = ["A,AAA,BBB,100,20,120,2025-05-01", "A,AAA,BBB,160,20,180,2025-04-01", "A,BBB,AAA,100,20,120,"]
+    (tmp_path / "feed.csv").write_text("\n".join([f"{REQUIRED_HEADER},Booking Date", *lines]))
+    outcomes = replace(load, detailed=True, date_columns=DATE_COLUMNS).run()
+    assert outcomes["ingest"]["columns"]["Booking Date"] == "booking_date"
+    seasons = store.table(SEASON_KPI).read().select("season", "variation_pct")
+    assert_same_rows(seasons, [("Regular", 50), ("Eid_ul_Fitr", 50), ("Unknown", 50)])
+    routes = store.table(ROUTE_KPI).read().where("calculated_at IS NOT NULL").select("source", "route_rank")
+    assert_same_rows(routes, [("AAA", 1), ("BBB", 2)])
+
+
+def test_of_delivered_files_only_the_sound_ones_are_loaded_each_by_its_own_date_column(spark, load, store):
+    files = delivered(
+        spark,
+        [f"{REQUIRED_HEADER},Booking Date,Departure Date & Time", *["A,AAA,BBB,1,1,2,2025-04-01,"] * 8, "1,2,3,4,5,6,7,8,9"],
+        [f"Departure Date,{REQUIRED_HEADER}", "2025-06-01,A,AAA,BBB,1,1,2", "2025-06-01,A,AAA,BBB,,1,2"],
+        ["Airline,Sorce", "A,AAA"],
+        [REQUIRED_HEADER],
+    )
+    outcomes = replace(load, source=Delivery(*files), date_columns=DATE_COLUMNS).run()
+    assert outcomes["ingest"].pop("columns")["Sorce"] == "sorce"
+    assert outcomes["ingest"] == {"rows_kept": 10, "lines_skipped": 2, "files_refused": {"missing_columns": 1, "empty": 1}}
+    assert (outcomes["validate"]["null_base_fare_pct"], outcomes["validate"]["null_airlines_pct"]) == (10, 0)
+    assert_same_rows(fact_table(store).read().groupBy("season").count(), [("Unknown", 8), ("Eid_ul_Adha_Summer", 1)])
+
+
+def test_a_run_reads_the_history_only_if_another_job_has_changed_it(spark, load, store, tmp_path):
+    def bookings_after_the_run_of(day) -> int:
+        feed = write_feed_file(tmp_path / f"{day}.csv", {"run_date": day})
+        replace(load, load_id=str(day), source=feed, retries=0).run()
+        return store.table(AIRLINE_KPI).read().first().booking_count
+
+    load.run()
+    make_unreadable(fact_table(store).path, MONDAY)
+    assert bookings_after_the_run_of(TUESDAY) == 11 + 1
+    reload_run_dates(staged(spark, {}, {}), fact_table(store))
+    assert bookings_after_the_run_of(WEDNESDAY) == 2 + 1 + 1
+
+
 def test_a_stage_is_retried_twice_five_minutes_apart(load, store, waits, monkeypatch):
     monkeypatch.setattr(daily_run, "ingest_feed", fail)
     with pytest.raises(OSError, match="made to fail"):

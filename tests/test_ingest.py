@@ -1,16 +1,17 @@
 """From CSV files to the staging table. The faulty files are made up for the tests."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from fare_engine.columns import DEPARTURE, FARES, KEYS
-from fare_engine.errors import EmptyInputError, HeaderClashError
+from fare_engine.errors import EmptyInputError, HeaderClashError, MalformedFeedError, TooManyValuesError
 from fare_engine.plans.ingest import FeedOptions, archive_cells, ingest_feed, ingest_files
-from fare_engine.session import small_frame
+from fare_engine.scaling import spreading
 from fare_engine.sources.warehouse import staging_table
 from tests.comparing import assert_same_rows
-from tests.rows import DIRTY_CSV, MONDAY, TUESDAY, values_of, write_feed_file
+from tests.rows import DIRTY_CSV, MONDAY, TUESDAY, delivered, values_of, write_feed_file
 
 
 @pytest.fixture
@@ -28,23 +29,10 @@ def ingest(tmp_path, staging):
     return ingest_text
 
 
-def delivered(spark, *files: list[str]):
-    """The tables of files and of lines for files that are each given as a header and its lines."""
-    headers = [{"file_id": number, "run_date": MONDAY, "header_text": file[0]} for number, file in enumerate(files)]
-    lines = [
-        {"file_id": number, "line_no": line_no, "line_text": text}
-        for number, file in enumerate(files)
-        for line_no, text in enumerate(file[1:], 1)
-    ]
-    return (
-        small_frame(spark, headers, "file_id bigint, run_date date, header_text string"),
-        small_frame(spark, lines, "file_id bigint, line_no bigint, line_text string"),
-    )
-
-
 @pytest.mark.parametrize("multiline", [True, False])
 def test_dirty_cells_are_cleaned_and_no_row_is_lost(ingest, staging, multiline):
-    assert ingest(DIRTY_CSV, multiline=multiline) == {"rows_read": 7, "rows_kept": 7, "rows_removed": 0}
+    columns = dict(zip(DIRTY_CSV.splitlines()[0].split(","), [*KEYS, DEPARTURE, *FARES]))
+    assert ingest(DIRTY_CSV, multiline=multiline) == {"rows_read": 7, "rows_kept": 7, "rows_removed": 0, "columns": columns}
     assert_same_rows(
         staging.read().select(*KEYS, DEPARTURE, *FARES),
         [
@@ -92,6 +80,7 @@ def test_blank_lines_are_skipped_and_short_lines_are_filled(ingest, staging):
 
 def test_signs_can_be_kept_and_keyless_rows_dropped(ingest, staging):
     counts = ingest("Airline,Source,Base Fare\nA,,-5\nNA,,7\n, ,9\n", keep_sign=True, require_some_key=True)
+    assert counts.pop("columns") == {"Airline": "airline", "Source": "source", "Base Fare": "base_fare"}
     assert counts == {"rows_read": 3, "rows_kept": 2, "rows_removed": 1}
     assert sorted(values_of(staging.read(), "base_fare")) == [-5.0, 9.0]
 
@@ -108,15 +97,35 @@ def test_a_file_without_a_header_fails(ingest):
         ingest("")
 
 
-def test_a_line_with_too_many_cells_fails(ingest):
-    with pytest.raises(Exception, match="more cells than its header"):
-        ingest("Airline,Base Fare\nA,1,200\n")
+@pytest.mark.parametrize("line", ["A,1,200", '"two\nlines",1,', f'"{"long, " * 400_000}",1,x'], ids=["comma", "empty", "long"])
+def test_a_line_with_too_many_cells_fails_and_leaves_staging_as_it_was(ingest, staging, line):
+    ingest(DIRTY_CSV)
+    before = staging.read().collect()
+    with pytest.raises(MalformedFeedError, match="more cells than its header"):
+        ingest(f"Airline,Base Fare\nB,5\n{line}\nC,6\n")
+    assert_same_rows(staging.read(), before)
+
+
+def test_copies_of_a_line_share_an_id_and_other_lines_of_any_load_do_not(ingest, staging):
+    loads = []
+    for _ in range(2):
+        ingest("Line Id,Airline\n7,A\n7,A\n,B\nunreadable,B\n")
+        loads.append(sorted(values_of(staging.read(), "record_id")))
+    assert loads[0][:2] == loads[1][:2] == [7, 7]
+    assert len({*loads[0][2:], *loads[1][2:]}) == 4
+
+
+def test_one_large_file_is_cleaned_in_several_tasks_and_numbered_in_its_own_order(ingest, staging, monkeypatch):
+    monkeypatch.setattr(spreading, "ROW_GROUP_BYTES", 4_000)
+    ingest("Base Fare,Remarks\n" + "".join(f'{number},"two\nlines"\n' for number in range(2_000)))
+    assert len(list(Path(staging.path).glob("*.parquet"))) >= 4
+    assert values_of(staging.read().orderBy("record_id"), "base_fare") == list(range(2_000))
 
 
 def test_files_with_different_headers_fail_rather_than_mix_columns(tmp_path, staging):
     (tmp_path / "a.csv").write_text("Base Fare,Total Fare\n1,2\n")
     (tmp_path / "b.csv").write_text("Total Fare,Base Fare\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(MalformedFeedError, match="header does not conform"):
         ingest_feed(f"{tmp_path}/*.csv", staging)
 
 
@@ -137,6 +146,8 @@ def test_among_mixed_layouts_bad_files_and_lines_are_reported_and_stop_nothing(s
 def test_the_archive_widens_without_losing_rows(spark, store):
     archive = store.table("archive")
     archive_cells(*delivered(spark, ["Airline", " A "], ["Never Filled", '"unclosed']), archive)
+    with pytest.raises(TooManyValuesError):
+        archive_cells(*delivered(spark, ["Seat,Airline", "1F,NA"]), archive, max_columns=1)
     archive_cells(*delivered(spark, ["Seat,Airline", "1F,NA"]), archive)
     assert sorted(archive.read().columns) == ["airline", "loaded from", "seat"]
     assert_same_rows(archive.read().select("airline", "seat"), [(" A ", None), (None, "1F")])

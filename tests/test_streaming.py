@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fare_engine.model.evaluation import Holdout
 from fare_engine.model.forest import ForestSettings
+from fare_engine.operators.fact_audit import load_calendar
+from fare_engine.plans.fact_load import remove_retry_copies
 from fare_engine.plans.kpi_refresh import read_kpis, refresh_kpis
 from fare_engine.sources.csv_feed import stream_feed
 from fare_engine.sources.files import file_stream
@@ -65,7 +67,7 @@ def test_landing_files_become_facts_exactly_once(spark, store, landing, run_with
     write_feed_file(landing / "first.csv", {"line_id": 1}, {"line_id": 1}, {"line_id": 2, "base_fare": "NA"})
     late_line = {"line_id": 4, "run_date": date(2025, 2, 1), "departure_date_and_time": "2025-04-01"}
     run_with_a_failure(
-        lambda progress: feed_streams.start_fact_ingest(stream_feed(spark, str(landing)), fact_table(store), progress),
+        lambda progress: feed_streams.start_fact_ingest(stream_feed(spark, str(landing)), store, progress),
         lambda: write_feed_file(landing / "second.csv", {"line_id": 3}, late_line),
     )
     stored = fact_table(store).read().where("processed_at IS NOT NULL").select("line_id", "season")
@@ -84,12 +86,50 @@ def test_a_bad_file_among_good_ones_is_held_whole_until_it_is_released(spark, st
     report = gate.read_gate_report(store).select("total_rows", "passed", "loaded_rows", "held_rows")
     assert_same_rows(report, [(1, True, 1, 0), (51, True, 50, 0), (2, False, 0, 2)])
     assert sorted(values_of(gate.held_lines_table(store).read(), "base_fare")) == ["100.00", "ask the desk"]
-    held_file = gate.held_lines_table(store).read().first().source_file
+    held_file = gate.held_lines_table(store).read().first().delivery
     # The line without a base fare still can't become a fact.
-    assert [gate.release_held_file(store, held_file) for _ in range(2)] == [1, 1]
+    assert [gate.release_delivery(store, held_file) for _ in range(2)] == [1, 1]
     assert fact_table(store).read().count() == 1 + 50 + 1
 
 
+@pytest.mark.parametrize(("start", "loaded"), [(feed_streams.start_fact_ingest, 11), (gate.start_gated_ingest, 10)])
+def test_a_malformed_line_is_set_aside_and_the_stream_goes_on(spark, store, landing, run_with_a_failure, start, loaded):
+    malformed = {"one cell too many": "200"}
+    write_feed_file(landing / "mostly good.csv", *[{}] * 9, malformed)
+    write_feed_file(landing / "good.csv", {})
+    run_with_a_failure(
+        lambda progress: start(stream_feed(spark, str(landing)), store, progress),
+        lambda: write_feed_file(landing / "half bad.csv", malformed, {}),
+    )
+    assert fact_table(store).read().count() == loaded
+    set_aside = feed_streams.malformed_lines_table(store).read().collect()
+    assert [(line.reason, line.line_text.strip()[-4:]) for line in set_aside] == [("too_many_cells", ",200")] * 2
+    if start is gate.start_gated_ingest:
+        verdicts = gate.read_gate_report(store).select("malformed_lines", "quality_score", "loaded_rows", "held_rows")
+        assert_same_rows(verdicts, [(1, 90, 9, 0), (0, 100, 1, 0), (1, 50, 0, 1)])
+
+
+def test_the_files_of_a_folder_can_be_judged_as_one_delivery(spark, store, landing, tmp_path):
+    landing.mkdir()
+    for name, good_lines in (("passes", 9), ("fails", 8)):
+        write_feed_file(landing / name / "good.csv", *[{}] * good_lines)
+        write_feed_file(landing / name / "bad.csv", {"total_fare": "1"})
+    progress = StreamRun(str(tmp_path / "checkpoint"))
+    gate.start_gated_ingest(stream_feed(spark, str(landing)), store, progress, by_folder=True).awaitTermination()
+    verdicts = gate.read_gate_report(store).select("total_rows", "passed", "loaded_rows", "held_rows")
+    assert_same_rows(verdicts, [(10, True, 10, 0), (9, False, 0, 9)])
+
+
+def test_the_batches_of_a_stream_are_not_taken_for_retries(spark, store, landing, tmp_path):
+    for line_id in (1, 2, 3):
+        write_feed_file(landing / f"{line_id}.csv", {"line_id": line_id}, {"line_id": None})
+    lines, table = stream_feed(spark, str(landing), files_per_batch=1), fact_table(store)
+    feed_streams.start_fact_ingest(lines, store, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert load_calendar(table.read()).select("row_count", "attempts").collect() == [(6, 1)]
+    assert remove_retry_copies(table.read(), table) == {MONDAY: 0}
+    assert len(set(values_of(table.read(), "record_id"))) == 6
+
+
 def test_a_late_line_corrects_the_score_of_its_hour(spark, store, deliver):
     in_may = {"received_at": datetime(2025, 5, 1, 23, 59)}
     first = feed(spark, {}, {"received_at": datetime(2025, 3, 3, 10)}, in_may)

@@ -19,7 +19,9 @@ def test_a_dirty_feed_is_counted_and_described(store, tmp_path):
     assert {name: value for name, value in found.counters.items() if value} == {
         "total_rows": 7,
         "null_source": 1,
+        "null_source_pct": pytest.approx(100 / 7),
         "null_base_fare": 2,
+        "null_base_fare_pct": pytest.approx(200 / 7),
         "duplicates": 1,
         "valid_rows": 4,
         "quality_score": pytest.approx(400 / 7),
