@@ -15,6 +15,7 @@ from fare_engine.llm import simhash
 from fare_engine.llm.frames import attach, document_key, scratch_tables, spare_name, stored
 
 _BYTES_PER_FINGERPRINT, _BYTES_PER_WINDOW, _BYTES_PER_SHINGLE = 8, 64, 16
+_SHORT_WORD_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,8 @@ class Decontamination:
     index_bytes: int = 256 * 1024**2
 
     def __post_init__(self):
-        if self.shingle_words < min(simhash.WINDOW_STRIDES):
-            raise ValueError(f"shingle_words must be at least {min(simhash.WINDOW_STRIDES)}")
+        if self.shingle_words <= min(simhash.WINDOW_STRIDES):
+            raise ValueError(f"shingle_words must be more than {min(simhash.WINDOW_STRIDES)}")
 
     def matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """A row per document and item in it: doc_id, item_id, and its best passage's similarity and first_word."""
@@ -73,7 +74,7 @@ class Decontamination:
         return documents.join(leaks, document_key() == F.col(key), "left_anti")
 
     def _matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        texts = documents.select(document_key().alias("key"), _words().alias("words"))
+        texts = documents.select(document_key().alias("key"), _words().alias("words")).withColumn("hashes", _hashes())
         with scratch_tables(documents.sparkSession) as store:
             items, shards = self._sharded(store(self._items(benchmark)))
             passes = [stored(self._matches_in_shard(texts, items, shard)) for shard in shards]
@@ -82,9 +83,10 @@ class Decontamination:
     def _items(self, benchmark: DataFrame) -> DataFrame:
         """Each item's words and shingles, and the stride, width and offsets of its windows."""
         length, stride, width = F.col("length"), F.col("stride"), F.col("width")
-        shortest_at_full_stride = (min(simhash.WINDOW_STRIDES) + 1) * simhash.MAX_STRIDE - 1
-        fitting = F.filter(F.lit(list(simhash.WINDOW_STRIDES)), lambda strides: (strides + 1) * stride - 1 <= length)
-        at_start, at_end = F.sequence(F.lit(0), stride - 1), F.sequence(length - width - stride + 1, length - width)
+        # The last word's hash may depend on what follows the item, so no window holds it.
+        shortest_at_full_stride = (min(simhash.WINDOW_STRIDES) + 1) * simhash.MAX_STRIDE
+        fitting = F.filter(F.lit(list(simhash.WINDOW_STRIDES)), lambda strides: (strides + 1) * stride <= length)
+        at_start, at_end = F.sequence(F.lit(0), stride - 1), F.sequence(length - width - stride, length - width - 1)
         return (
             benchmark.select("item_id", _words().alias("words"))
             .distinct()
@@ -92,7 +94,8 @@ class Decontamination:
             .where(length >= self.shingle_words)
             .withColumn("stride", F.when(length >= shortest_at_full_stride, simhash.MAX_STRIDE).otherwise(1))
             .withColumn("width", F.array_max(fitting) * stride)
-            .withColumns({"offsets": F.array_union(at_start, at_end), "shingles": self._shingles(F.lit(0), length)})
+            .withColumn("offsets", F.array_union(at_start, at_end))
+            .withColumn("shingles", F.array_distinct(self._shingles(F.lit(0), length)))
             .withColumn("item", F.monotonically_increasing_id())
         )
 
@@ -114,11 +117,11 @@ class Decontamination:
     def _matches_in_shard(self, texts: DataFrame, items: DataFrame, shard: Row) -> DataFrame:
         items = items.where((F.col("stride") == shard.stride) & (F.col("shard") == shard.shard))
         cut = items.withColumn("offset", F.explode("offsets")).select(
-            "item", "offset", F.slice("words", F.col("offset") + 1, F.col("width")).alias("words")
+            "item", "offset", F.slice(_hashes(), F.col("offset") + 1, F.col("width")).alias("hashes")
         )
         item_windows = (
             simhash.with_fingerprints(cut, shard.stride, shard.widths)
-            .where(F.col("width") == F.size("words"))
+            .where(F.col("width") == F.size("hashes"))
             .select("item", "offset", "width", F.col("fingerprint").alias("item_fingerprint"))
         )
         item_windows = stored(item_windows)
@@ -145,33 +148,48 @@ class Decontamination:
         )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """Unless the passage that the window points to is the item itself, those a few words off are tried too."""
-        aligned = F.col("start") - F.col("offset")
-        slack = F.when(self._passage(aligned) == F.col("shingles"), 0).otherwise(self.shingle_words - 1)
-        passages = (
-            candidates.withColumn("slack", slack)
-            .withColumn("tried", F.explode(F.sequence(aligned - F.col("slack"), aligned + F.col("slack"))))
-            .withColumns({"first_word": F.greatest("tried", F.lit(0)), "passage": self._passage(F.col("tried"))})
+        """Compare the passage that a window points to and, if it matches only in part, those a few words off."""
+        aligned, slack, wanted = F.col("start") - F.col("offset"), self.shingle_words - 1, F.col("shingles")
+        begin, end = F.greatest(aligned - slack, F.lit(0)), F.least(aligned + F.col("length") + slack, F.size("words"))
+        nearby = candidates.withColumns({"begin": begin, "nearby": self._shingles(begin, end)})
+        starts = F.when(self._passage(aligned) == wanted, F.array(aligned)).otherwise(
+            F.sequence(aligned - slack, aligned + slack)
         )
-        similarity = _weight(F.array_intersect("passage", "shingles")) / _weight(F.array_union("passage", "shingles"))
-        earliest_best = F.max(F.struct(similarity.alias("similarity"), -F.col("first_word"), "first_word"))
-        best = passages.groupBy("key", "item_id").agg(earliest_best.alias("best"))
-        matches = best.select("key", "item_id", "best.similarity", "best.first_word")
-        return matches.where(F.col("similarity") >= self.min_similarity)
+        similarity = _weight(F.array_intersect("passage", wanted)) / _weight(F.array_union("passage", wanted))
+        compared = (
+            nearby.withColumn("tried", F.explode(F.when(F.arrays_overlap("nearby", wanted), starts)))
+            .withColumn("passage", self._passage(F.col("tried")))
+            .select("key", "item_id", F.greatest("tried", F.lit(0)).alias("first_word"), similarity.alias("similarity"))
+        )
+        earliest_best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word")
+        best = compared.groupBy("key", "item_id").agg(F.max("similarity").alias("similarity"), earliest_best)
+        return best.where(F.col("similarity") >= self.min_similarity)
 
     def _passage(self, start: Column) -> Column:
-        return self._shingles(F.greatest(start, F.lit(0)), F.least(start + F.col("length"), F.size("words")))
+        """The distinct ``nearby`` shingles of an item's length of words, or of those of them that the text has."""
+        skipped, count = start - F.col("begin"), F.col("length") - self.shingle_words + 1
+        within_text = F.greatest(count + F.least(skipped, F.lit(0)), F.lit(0))
+        return F.array_distinct(F.slice("nearby", F.greatest(skipped, F.lit(0)) + 1, within_text))
 
     def _shingles(self, start: Column, end: Column) -> Column:
         def shingle(first: Column) -> Column:
             return F.concat_ws(" ", *(F.get("words", first + place) for place in range(self.shingle_words)))
 
-        return F.array_distinct(F.transform(F.sequence(start, F.greatest(start, end - self.shingle_words)), shingle))
+        return F.transform(F.sequence(start, F.greatest(start, end - self.shingle_words)), shingle)
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _hashes() -> Column:
+    """A short word is hashed together with the next. Else a few repeated function words would decide every bit."""
+
+    def of_word(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", place + 1)))
+
+    return F.transform("words", of_word)
+
+
 def _weight(shingles: Column) -> Column:
     return F.length(F.array_join(shingles, ""))

@@ -22,7 +22,7 @@ _MAJORITY_BIT = 6
 
 
 def with_fingerprints(rows: DataFrame, stride: int, widths: list[int]) -> DataFrame:
-    """A row for each window of the array ``words``, with its ``start`` (from 0), ``width`` and ``fingerprint``.
+    """A row for each window of the array of word ``hashes``, with its ``start`` (from 0), ``width`` and ``fingerprint``.
 
     Windows of all ``widths``, which are ``WINDOW_STRIDES`` times the stride, start every ``stride`` words.
     """
@@ -88,12 +88,10 @@ def _shape(width: int, stride: int) -> dict:
 def _with_counters(rows: DataFrame, stride: int, top_level: int) -> DataFrame:
     """``counters_k`` counts bit k of each byte: for 1 stride from every step, then for 2 strides, and so on."""
     strides = F.col("strides")
-    hashed = rows.withColumns(
-        {"hashes": F.transform("words", lambda word: F.xxhash64(word)), "strides": (F.size("words") / stride).cast("int")}
-    )
+    sized = rows.withColumn("strides", (F.size("hashes") / stride).cast("int"))
     starts = F.when(strides > 0, F.sequence(F.lit(0), (strides - 1) * stride, F.lit(stride)))
     # The counts of one stride fit half a byte, which halves the work that is done for each word.
-    summed = hashed.withColumns({f"nibbles_{bit}": _nibble_counts(starts, stride, bit) for bit in range(4)})
+    summed = sized.withColumns({f"nibbles_{bit}": _nibble_counts(starts, stride, bit) for bit in range(4)})
     summed = summed.withColumns({f"sums_0_{lane}": _widened(f"nibbles_{lane % 4}", lane // 4) for lane in range(8)})
     for level in range(top_level):
         doubled = {f"sums_{level + 1}_{lane}": _doubled(f"sums_{level}_{lane}", 2**level) for lane in range(8)}

@@ -30,18 +30,18 @@ def best_similarity(text: str | None, item: str | None) -> float:
 
 @pytest.mark.parametrize("stride", [1, 4])
 def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark, stride):
-    words = [*random.Random(0).choices(WORDS, k=61), *["same"] * 110]
-    rows = table(spark, [(words,), ([],), (["short"],)], "words array<string>")
-    hashes = rows.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
+    chance = random.Random(0)
+    hashes = [*(chance.randrange(-(2**63), 2**63) for _ in range(61)), *[-1] * 110]
+    rows = table(spark, [(hashes,), ([],), ([1],)], "hashes array<bigint>")
     widths = [strides * stride for strides in simhash.WINDOW_STRIDES]
     expected = {
         (start, width): sum(
             1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes[start : start + width]) > width
         )
         for width in widths
-        for start in range(0, len(words) - width + 1, stride)
+        for start in range(0, len(hashes) - width + 1, stride)
     }
-    found = simhash.with_fingerprints(rows, stride, widths).drop("words").collect()
+    found = simhash.with_fingerprints(rows, stride, widths).drop("hashes").collect()
     assert {(row.start, row.width): row.fingerprint % 2**64 for row in found} == expected
 
 
