@@ -60,7 +60,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     payload; it gives those of its headers, and the page_id of its response in ``refers_to``.
     """
     headers, is_response = F.col("headers"), F.col("record_type") == "response"
-    records = read_warc(spark, folder).where(F.col("record_type").isin("response", "revisit"))
+    records = read_warc(spark, folder, where=F.col("record_type").isin("response", "revisit"))
     stated_bytes, stated_digest = headers["payload-length"].try_cast("long"), F.substring_index("payload_digest", ":", -1)
     return records.withColumn("sha1", F.sha1("payload")).select(
         headers["page-id"].try_cast("long").alias("page_id"),

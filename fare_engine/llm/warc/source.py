@@ -14,7 +14,8 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fare_engine.llm.shipping import ship_library
@@ -56,18 +57,23 @@ _BUFFER_BYTES = 256 * 1024
 _COMPRESSION_LEVEL = 3
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, skip_corrupt: bool = False) -> DataFrame:
-    """The records of an archive, or of all archives under a folder; no archives give no rows.
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str | None = None, payloads: bool = True, skip_corrupt: bool = False
+) -> DataFrame:
+    """The records of an archive, or of all archives under a folder, that meet ``where``. No archives give no rows.
 
-    Filters on ``HEADER_COLUMNS``, content_length and file are applied as soon as a record's headers are parsed.
-    The block of a record that fails them, or of every record without ``payloads``, is never decoded: it is
-    stepped over, which in a gzip file means inflating and discarding it. ``headers`` maps all lower-case header
-    names to their values; an absent header is null. A damaged file fails the job, unless ``skip_corrupt`` is
-    set, which keeps its records before the damage.
+    Its conditions on ``HEADER_COLUMNS``, content_length and file are pushed down, and applied as soon as a record's
+    headers are parsed. The block of a record that fails them, or of every record without ``payloads``, is never
+    decoded: it is stepped over, which in a gzip file means inflating and discarding it. ``headers`` maps all
+    lower-case header names to their values; an absent header is null. A damaged file fails the job, unless
+    ``skip_corrupt`` is set, which keeps its records before the damage.
     """
     register(spark)
-    options = {"payloads": payloads, "skipCorrupt": skip_corrupt, "minPartitions": spark.sparkContext.defaultParallelism}
-    return spark.read.format("warc").options(**options).load(path)
+    reader = spark.read.format("warc").option("minPartitions", spark.sparkContext.defaultParallelism)
+    rows = reader.options(payloads=payloads, skipCorrupt=skip_corrupt, pushFilters=where is not None).load(path)
+    # Spark 4.1 keeps a Python reader's pushed filters for all later queries on the same DataFrame. No further
+    # filter is pushed past a non-deterministic one, so every such query pushes the same.
+    return rows if where is None else rows.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(rows: DataFrame, folder: str, compress: bool = True, file_bytes: int = _DEFAULT_BYTES) -> None:
@@ -83,14 +89,17 @@ def write_warc(rows: DataFrame, folder: str, compress: bool = True, file_bytes:
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in the session, with filters pushed down to it."""
+    """Make ``format("warc")`` available in the session."""
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
 
 class WarcDataSource(datasource.DataSource):
-    """Reads with the options payloads, skipCorrupt, partitionBytes and minPartitions; writes with compress, fileBytes."""
+    """Reads with the options payloads, skipCorrupt, partitionBytes, minPartitions and pushFilters.
+
+    With pushFilters, load anew for each query; see ``read_warc``. Writes with the options compress and fileBytes.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -101,11 +110,12 @@ class WarcDataSource(datasource.DataSource):
 
     def reader(self, schema) -> "WarcReader":
         return WarcReader(
-            self.options["path"],
-            self._arrow_schema(),
-            self._flag("skipCorrupt", False),
-            int(self.options.get("partitionBytes", _DEFAULT_BYTES)),
-            int(self.options.get("minPartitions", 1)),
+            path=_absolute(self.options["path"]),
+            schema=self._arrow_schema(),
+            takes_filters=self._flag("pushFilters", False),
+            skip_corrupt=self._flag("skipCorrupt", False),
+            partition_bytes=int(self.options.get("partitionBytes", _DEFAULT_BYTES)),
+            min_partitions=int(self.options.get("minPartitions", 1)),
         )
 
     def writer(self, schema, overwrite: bool) -> "WarcWriter":
@@ -121,16 +131,22 @@ class WarcDataSource(datasource.DataSource):
         return str(self.options.get(name, default)).lower() == "true"
 
 
+@dataclass
 class WarcReader(datasource.DataSourceReader):
     """Packs whole files into partitions, since a record's start can't be told from a payload that quotes one."""
 
-    def __init__(self, path: str, schema: pa.Schema, skip_corrupt: bool, partition_bytes: int, min_partitions: int):
-        self.path, self.schema, self.skip_corrupt = _absolute(path), schema, skip_corrupt
-        self.partition_bytes, self.min_partitions = partition_bytes, min_partitions
-        self.filters = []
+    path: str
+    schema: pa.Schema
+    takes_filters: bool
+    skip_corrupt: bool
+    partition_bytes: int
+    min_partitions: int
+    filters: tuple[datasource.Filter, ...] = ()
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        self.filters = [condition for condition in filters if _is_on_headers(condition)]
+        if not self.takes_filters:
+            return filters
+        self.filters = tuple(filter(_is_on_headers, filters))
         return [condition for condition in filters if not _is_on_headers(condition)]
 
     def partitions(self) -> list[datasource.InputPartition]:

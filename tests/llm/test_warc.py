@@ -74,15 +74,16 @@ def test_foreign_archives_are_decoded_and_survive_being_written_again(spark, cra
 
 def test_header_filters_are_pushed_down_with_the_null_rules_of_sql(spark, crawl):
     wanted = F.col("record_type").isin("warcinfo", "response") & ~F.col("target_uri").startswith("http://b.")
-    found = read_warc(spark, str(crawl), payloads=False).where(wanted & (F.col("content_length") > 3))
-    assert "Filter (" not in physical_plan(found) and "payload" not in found.columns
+    found = read_warc(spark, str(crawl), wanted & (F.col("content_length") > 3), payloads=False)
+    assert "StartsWith" not in physical_plan(found).partition("BatchScan")[0]
+    assert "payload" not in found.columns
     assert [row.target_uri for row in found.collect()] == ["http://a.invalid/"]
 
 
 def test_unwanted_payloads_are_never_decoded(crawl, monkeypatch):
     decoded, content = [], records.Record.content
     monkeypatch.setattr(records.Record, "content", lambda self: decoded.append(self.headers) or content(self))
-    reader, on_payload = reader_of(crawl), datasource.IsNotNull(("payload",))
+    reader, on_payload = reader_of(crawl, pushFilters="true"), datasource.IsNotNull(("payload",))
     assert reader.pushFilters([datasource.EqualTo(("record_type",), "resource"), on_payload]) == [on_payload]
     assert len(rows_of(reader)) == len(decoded) == 1
     assert len(rows_of(reader_of(crawl, payloads="false"))) == len(CRAWL) and len(decoded) == 1
@@ -134,9 +135,9 @@ def test_no_pages_make_an_empty_archive(spark, tmp_path):
     assert read_pages(spark, str(tmp_path / "archives")).collect() == []
 
 
-def test_one_query_s_filters_do_not_leak_into_the_next(spark, crawl):
-    everything = read_warc(spark, str(crawl))
-    assert everything.where("record_type = 'response'").count() == 2
-    assert everything.count() == len(CRAWL)
-    both = everything.where("record_type = 'warcinfo'").union(everything.where("record_type = 'response'"))
+@pytest.mark.parametrize(("where", "count"), [(None, 4), ("record_type <> 'resource'", 3)])
+def test_later_filters_do_not_leak_into_other_queries_on_the_same_records(spark, crawl, where, count):
+    rows = read_warc(spark, str(crawl), where)
+    both = rows.where("record_type = 'warcinfo'").union(rows.where("record_type = 'response'"))
     assert sorted(row.record_type for row in both.collect()) == ["response", "response", "warcinfo"]
+    assert rows.count() == count
