@@ -120,11 +120,11 @@ class LineIndex:
         return file_system.makeQualified(location).toString()
 
     def _publish(self, batches: list[str], levels: list[list[str]]) -> None:
-        draft, final = (f"{self.folder}/manifests/{name}" for name in (uuid.uuid4().hex, f"{len(batches):09}.json"))
-        files.write_text(self.spark, draft, json.dumps({"buckets": self.buckets, "batches": batches, "levels": levels}))
-        file_system, target = files.hadoop_path(self.spark, final)
-        if file_system.exists(target) or not file_system.rename(files.hadoop_path(self.spark, draft)[1], target):
-            raise RuntimeError(f"another job has added to the line index in {self.folder}; open it again")
+        manifest = json.dumps({"buckets": self.buckets, "batches": batches, "levels": levels})
+        try:
+            files.publish_text(self.spark, f"{self.folder}/manifests/{len(batches):09}.json", manifest)
+        except FileExistsError as clash:
+            raise RuntimeError(f"another job has added to the line index in {self.folder}; open it again") from clash
         self.batches, self.levels = batches, levels
 
 
