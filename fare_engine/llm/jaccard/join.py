@@ -17,6 +17,7 @@ from fare_engine.llm.jaccard.components import component_roots
 from fare_engine.llm.jaccard.outer_regions import outer_regions, signatures
 from fare_engine.llm.jaccard.region_join import TASK_SHINGLES, RegionJoin
 from fare_engine.llm.jaccard.shingles import ShingleSets
+from fare_engine.scaling.sieve import Sieve
 
 WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -105,7 +106,9 @@ def _distinct_texts(documents: DataFrame, words: int, similarity: Fraction) -> D
 def _links(documents: DataFrame, texts: DataFrame, words: int, join: RegionJoin, store: Store) -> DataFrame:
     entered = outer_regions(texts, store).join(texts, "node")
     wanted = store(entered.select(_row_key(F.col("digest"), "first_id").alias("key"), "node", "regions"))
-    fetched = documents.select(_row_key(_digest(), "doc_id").alias("key"), "text").join(wanted, "key")
+    sieve = Sieve(wanted.select(F.xxhash64("key.doc_id")))
+    likely = sieve.possible(documents.select("doc_id", "text"), F.xxhash64("doc_id"))
+    fetched = likely.select(_row_key(_digest(), "doc_id").alias("key"), "text").join(wanted, "key")
     shingles = arrow_function(lambda part: ShingleSets.of_texts(part, words).to_arrow(), "binary")
     members = fetched.dropDuplicates(["node"]).withColumn("shingles", shingles(F.col("text")))
     return join.links(members.select(F.explode("regions").alias("region"), "node", "shingles"), store)

@@ -23,6 +23,7 @@ from fare_engine.llm.batches import offsets_of, ranges, to_lists
 from fare_engine.llm.frames import Store
 from fare_engine.llm.jaccard.shingles import ShingleSets
 from fare_engine.llm.spans import mix
+from fare_engine.scaling.sieve import Sieve
 
 # A set at level L has 2**L classes. The level is kept in the lowest bits of a signature.
 _LEVEL_MASK = 31
@@ -50,9 +51,12 @@ def outer_regions(texts: DataFrame, store: Store) -> DataFrame:
     """From node and signatures, the ``regions`` of each node that may have a link. Linked nodes share one."""
     postings = texts.select("node", F.explode("signatures").alias("signature"))
     holders = postings.groupBy("signature").agg(F.count("*").alias("holders"), F.min("node").alias("pivot"))
+    recurring = store(holders.where(F.col("holders") > 1))
+    sieve = Sieve(recurring.select(F.xxhash64("signature")))
     level = F.col("signature").bitwiseAND(_LEVEL_MASK).cast("int")
     shared = (
-        postings.join(store(holders.where(F.col("holders") > 1)), "signature")
+        sieve.possible(postings, F.xxhash64("signature"))
+        .join(recurring, "signature")
         .groupBy("node", F.lit(_QUORUMS.tolist())[level].alias("quorum"))
         .agg(F.sort_array(F.collect_list(F.struct("holders", "pivot"))).alias("rarest_first"))
         .where(F.size("rarest_first") >= F.col("quorum"))

@@ -1,5 +1,6 @@
 """The recursion of the join across the cluster: regions are parted in passes until each fits a task."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -39,11 +40,11 @@ class RegionJoin:
     def links(self, members: DataFrame, store: Store) -> DataFrame:
         """From rows of region, node and shingles, the links within regions: node, partner and similarity."""
         members = store(members).withColumns({"is_resident": F.lit(True), "is_in_window": F.lit(True)})
-        sizes = store(_sizes(members, "region").withColumn("has_shrunk", F.lit(True)))
+        sizes = store(self._oversized(members, "region").withColumn("has_shrunk", F.lit(True)))
         is_to_part = F.col("has_shrunk") & (F.least("residents", "window") > self.task_shingles)
         ready, links = [], []
         while True:
-            ready.append(members.join(sizes.where(~is_to_part), "region"))
+            ready.append(members.join(sizes, "region", "left").where(F.isnull("window") | (_pairs() > 0) & ~is_to_part))
             large = sizes.where(is_to_part)
             if large.isEmpty():
                 return reduce(DataFrame.unionByName, links, self._joined(reduce(DataFrame.unionByName, ready)))
@@ -52,7 +53,7 @@ class RegionJoin:
             moved = outcome.where(F.col("partner").isNull()).withColumnRenamed("region", "parent")
             moved = moved.withColumn("region", F.xxhash64("parent", "part"))
             parents = large.select(F.col("region").alias("parent"), _pairs().alias("parent_pairs"))
-            parts = _sizes(moved, "parent", "region").join(parents, "parent")
+            parts = self._oversized(moved, "parent", "region").join(parents, "parent")
             has_shrunk = _pairs() <= USEFUL_SHARE * F.col("parent_pairs")
             sizes = store(parts.withColumn("has_shrunk", has_shrunk).select(*sizes.columns))
             members = moved.select(*members.columns)
@@ -67,8 +68,8 @@ class RegionJoin:
             .select("pivot.*", F.explode(F.sequence(F.lit(0), F.col("pivot.shares") - 1)).alias("share"))
         )
         dealt = members.withColumns({"share": _share_of_node(F.col("shares")), "is_pivot": F.lit(False)})
-        shares = dealt.unionByName(pivots.withColumn("is_pivot", F.lit(True))).groupBy("region", "share")
-        return shares.applyInArrow(lambda share: self._part_share(share), from_arrow_schema(_LINKS_AND_MOVES))
+        shares = dealt.unionByName(pivots.withColumn("is_pivot", F.lit(True)))
+        return _for_each(shares, "share", self._part_share, _LINKS_AND_MOVES)
 
     def _joined(self, members: DataFrame) -> DataFrame:
         rows, columns = self._shares(F.col("residents")), self._shares(F.col("window"))
@@ -83,11 +84,19 @@ class RegionJoin:
             (F.col("is_resident") & (F.floor(F.col("tile") / columns) == row)).alias("is_resident"),
             (F.col("is_in_window") & (F.col("tile") % columns == column)).alias("is_in_window"),
         )
-        tiles = tiled.groupBy("region", "tile")
-        return tiles.applyInArrow(lambda tile: self._join_tile(tile), from_arrow_schema(_LINKS))
+        return _for_each(tiled, "tile", self._join_tile, _LINKS)
+
+    def _oversized(self, members: DataFrame, *keys: str) -> DataFrame:
+        """The shingles of the residents and of the window, for each region that is too large for one task."""
+        weight = F.length("shingles") / BYTES_PER_SHINGLE + _MEMBER_OVERHEAD
+        sizes = members.groupBy(*keys).agg(
+            F.sum(weight * F.col("is_resident").cast("int")).alias("residents"),
+            F.sum(weight * F.col("is_in_window").cast("int")).alias("window"),
+        )
+        return sizes.where(F.greatest("residents", "window") > self.task_shingles)
 
     def _shares(self, shingles: Column) -> Column:
-        return F.ceil(shingles / self.task_shingles)
+        return F.coalesce(F.ceil(shingles / self.task_shingles), F.lit(1))
 
     def _part_share(self, share: pa.Table) -> pa.Table:
         pivots = share.filter(share["is_pivot"]).sort_by("node")
@@ -115,15 +124,10 @@ class RegionJoin:
         return Space(ShingleSets.from_arrow(members["shingles"]), self.similarity, self.every_link), region
 
 
-def _sizes(members: DataFrame, *keys: str) -> DataFrame:
-    """The shingles on either side of each region that has a pair."""
-    weight = F.length("shingles") / BYTES_PER_SHINGLE + _MEMBER_OVERHEAD
-    sizes = members.groupBy(*keys).agg(
-        F.sum(F.when(F.col("is_resident"), weight)).alias("residents"),
-        F.sum(F.when(F.col("is_in_window"), weight)).alias("window"),
-        F.count("*").alias("members"),
-    )
-    return sizes.where((F.col("members") > 1) & (_pairs() > 0)).drop("members")
+def _for_each(members: DataFrame, piece: str, work: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
+    """Grouped by two columns, the pieces would stay in the partition that an earlier join gave their whole region."""
+    pieces = members.withColumn("task", F.concat_ws("/", "region", piece)).groupBy("task")
+    return pieces.applyInArrow(lambda table: work(table), from_arrow_schema(schema))
 
 
 def _pairs() -> Column:
