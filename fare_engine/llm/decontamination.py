@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fare_engine.llm import simhash
 from fare_engine.llm.frames import attach, document_key, scratch_tables, spare_name, stored
+from fare_engine.scaling.sieve import Sieve
 
 _BYTES_PER_FINGERPRINT, _BYTES_PER_WINDOW, _BYTES_PER_SHINGLE = 8, 64, 16
 _SHORT_WORD_BYTES = 3
@@ -68,10 +69,12 @@ class Decontamination:
         )
 
     def drop_contaminated(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows that hold no item, unchanged."""
+        """The rows that hold no item, unchanged. Only those that may hold one take part in a join."""
         key = spare_name("key")
         leaks = self._matches(documents, benchmark).select(F.col("key").alias(key))
-        return documents.join(leaks, document_key() == F.col(key), "left_anti")
+        sieve, fingerprint = Sieve(leaks.select(F.xxhash64(f"{key}.doc_id"))), F.xxhash64("doc_id")
+        cleared = sieve.possible(documents, fingerprint).join(leaks, document_key() == F.col(key), "left_anti")
+        return sieve.impossible(documents, fingerprint).union(cleared)
 
     def _matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         texts = documents.select(document_key().alias("key"), _words().alias("words")).withColumn("hashes", _hashes())

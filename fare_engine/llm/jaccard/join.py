@@ -43,15 +43,20 @@ def drop_near_duplicates(
     """One row of each group, with all its columns: one with the smallest doc_id, where a null id comes last.
 
     Texts without words all stay, though rows with the same id and text become one. No rows give none.
+    Documents without any copy or link are, as a rule, not shuffled.
     """
     texts = _grouped_texts(documents, words, RegionJoin(_exactly(min_similarity), False, task_shingles))
-    key, stays = spare_name("key"), spare_name("stays")
-    firsts = texts.where("is_first").select(_row_key(F.col("digest"), "first_id").alias("key"), "is_first")
-    # Repeated rows collapse before the one shuffle of the texts, whose partitions then serve the join as well.
-    rows = documents.withColumn(key, _row_key(_digest(), "doc_id")).dropDuplicates([key])
-    is_wordless = ~F.coalesce("text", F.lit("")).rlike(r"\S")
-    marked = attach(rows, F.col(key), firsts, lambda first: {stays: first.isNotNull() | is_wordless})
-    return marked.where(F.col(stays)).drop(key, stays)
+    contested = texts.where((F.col("rows") > 1) | ~F.col("is_first")).withColumnRenamed("digest", "key")
+    sieve, fingerprint = Sieve(contested.select(F.xxhash64("key"))), F.xxhash64(_digest())
+    digest, stays = spare_name("digest"), spare_name("stays")
+
+    def verdict(text: Column) -> dict[str, Column]:
+        is_first_row = text.is_first & F.col("doc_id").eqNullSafe(text.first_id)
+        return {stays: text.isNull() | (text.n_shingles == 0) | is_first_row}
+
+    doubtful = sieve.possible(documents, fingerprint).withColumn(digest, _digest()).dropDuplicates([digest, "doc_id"])
+    survivors = attach(doubtful, F.col(digest), contested, verdict).where(F.col(stays)).drop(digest, stays)
+    return sieve.impossible(documents, fingerprint).union(survivors)
 
 
 def similar_pairs(
@@ -73,7 +78,7 @@ def similar_pairs(
 
 
 def _grouped_texts(documents: DataFrame, words: int, join: RegionJoin) -> DataFrame:
-    """A row per distinct text: digest, first_id, n_shingles, component_id, and whether it is its group's first."""
+    """Per distinct text: digest, rows, first_id, n_shingles, component_id, and whether it is its group's first."""
     with scratch_tables(documents.sparkSession) as store:
         texts = store(_distinct_texts(documents, words, join.similarity))
         roots = component_roots(_links(documents, texts, words, join, store), store)
@@ -84,11 +89,11 @@ def _grouped_texts(documents: DataFrame, words: int, join: RegionJoin) -> DataFr
         grouped = rooted.withColumn("root", F.coalesce("root", "node")).join(firsts, "root", "left")
         component_id = F.coalesce("first.first_id", "first_id").alias("component_id")
         is_first = (F.coalesce("first.digest", "digest") == F.col("digest")).alias("is_first")
-        return stored(grouped.select("digest", "first_id", "n_shingles", component_id, is_first))
+        return stored(grouped.select("digest", "rows", "first_id", "n_shingles", component_id, is_first))
 
 
 def _distinct_texts(documents: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """Each text's digest, first_id, n_shingles and signatures, and a ``node`` number that holds once it is stored."""
+    """Each text's digest, rows, first_id, n_shingles and signatures, and a ``node`` number that holds once stored."""
 
     def describe(texts: pa.Array) -> pa.StructArray:
         sets = ShingleSets.of_texts(texts, words)
@@ -98,8 +103,8 @@ def _distinct_texts(documents: DataFrame, words: int, similarity: Fraction) -> D
     return (
         documents.select(_digest().alias("digest"), "doc_id", description.alias("description"))
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.first("description").alias("description"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "first_id", "description.*")
+        .agg(F.count("*").alias("rows"), F.min("doc_id").alias("first_id"), F.first("description").alias("description"))
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "rows", "first_id", "description.*")
     )
 
 
