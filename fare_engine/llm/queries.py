@@ -140,7 +140,7 @@ SELECT page_id, strlen(payload) AS payload_bytes,
     CASE WHEN page_id = response_id THEN 'response' ELSE 'revisit' END AS record_type,
     nullif(response_id, page_id) AS refers_to
 FROM (
-    SELECT *, bin(unhex(sha1(payload))) AS bits, max(page_id) OVER (PARTITION BY payload) AS response_id
+    SELECT *, unhex(sha1(payload))::BIT::VARCHAR AS bits, max(page_id) OVER (PARTITION BY payload) AS response_id
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
 """
 
