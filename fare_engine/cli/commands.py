@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from fare_engine.cli import options
-from fare_engine.columns import DEPARTURE
 from fare_engine.operators.profiling import preview
 from fare_engine.plans import fact_load
 from fare_engine.plans import retrain as training

@@ -56,7 +56,8 @@ def unseen_records(candidates: DataFrame, stored: DataFrame | None, content: Seq
         known = null_nans(stored.select(*content)).withColumn("_is_new", F.lit(False))
         everything = offered.unionByName(known, allowMissingColumns=True)
     identity, is_contested = fingerprint(content), (F.count("*") > 1) & F.bool_or("_is_new")
-    sieve = Sieve(everything.groupBy(identity).agg(is_contested.alias("contested")).where("contested").drop("contested"))
+    verdicts = everything.groupBy(identity).agg(is_contested.alias("is_contested"))
+    sieve = Sieve(verdicts.where("is_contested").drop("is_contested"))
     winners = first_of_each(sieve.possible(everything, identity), content, ["_is_new", "run_date", "record_id"])
     return sieve.impossible(offered, identity).unionByName(winners.where("_is_new")).drop("_is_new")
 

@@ -38,7 +38,9 @@ def airline_price_index(facts: DataFrame, max_airlines: int = MAX_AIRLINES) -> D
         priced(facts, *KEYS).groupBy(*KEYS).agg(F.count("*").alias("bookings"), F.sum("total_fare").alias("fare_sum")),
         count=F.count("*"),
     )
-    per_airline = cells.groupBy("airline").agg(F.sum("bookings").alias("booking_count"), F.sum("fare_sum").alias("fares"))
+    per_airline = cells.groupBy("airline").agg(
+        F.sum("bookings").alias("booking_count"), F.sum("fare_sum").alias("fares")
+    )
     airlines = Lookup(with_position(per_airline, ["airline"], "airline_no"), ["airline"])
     fare_sums = sorted(collect_bounded(airlines.rows.select("airline_no", "fares"), max_airlines, "airlines"))
     numbered = airlines.attach_to(cells).select(*ROUTE, "airline_no", "bookings", "fare_sum")
@@ -48,7 +50,8 @@ def airline_price_index(facts: DataFrame, max_airlines: int = MAX_AIRLINES) -> D
         indexes = fit.limit() if fare_sums else numpy.zeros(0)
     log.info("fitted the price indexes in %d passes", fit.passes)
     avg_fare = (F.col("fares") / F.col("booking_count")).alias("avg_fare")
-    return airlines.rows.select("airline", "booking_count", avg_fare, _of_airline(indexes, "double").alias("price_index"))
+    price_index = _of_airline(indexes, "double").alias("price_index")
+    return airlines.rows.select("airline", "booking_count", avg_fare, price_index)
 
 
 def _one_pass(cells: DataFrame, log_indexes: numpy.ndarray, markets: numpy.ndarray) -> Pass:

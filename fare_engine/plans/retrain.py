@@ -67,7 +67,10 @@ def promote_if_better(
     log.info("the candidate %s %s the model in %s, %s", new, "replaces" if is_better else "loses to", model_path, old)
     return small_frame(
         spark,
-        [{"model": "current", **old, "in_service": not is_better}, {"model": "candidate", **new, "in_service": is_better}],
+        [
+            {"model": "current", **old, "in_service": not is_better},
+            {"model": "candidate", **new, "in_service": is_better},
+        ],
         "model string, train_rows bigint, test_rows bigint, mae double, baseline_mae double, in_service boolean",
     )
 

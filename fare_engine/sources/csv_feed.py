@@ -40,7 +40,10 @@ _DIALECT = {"escape": '"', "recursiveFileLookup": True}
 _MISFIT = "misfit record"
 # In a stream, the text of a line with too many cells.
 MALFORMED_LINE = "malformed line"
-_COMPLAINTS = re.compile(r"(?s:the line that starts with '.*?' has more cells than its header)|CSV header does not.*(\n.*){4}")
+# How ``read_feed`` words a line with too many cells, and how Spark words a file with another header.
+_COMPLAINTS = re.compile(
+    r"(?s:the line that starts with '.*?' has more cells than its header)|CSV header does not.*(\n.*){4}"
+)
 
 
 def column_names(header: Sequence[str]) -> list[str]:
@@ -71,7 +74,8 @@ def read_feed(spark: SparkSession, path: str, multiline: bool = True, header: Se
     """
     cells = _cells(spark.read, path, header or read_header(spark, path), multiline)
     # Spark refuses a scan of the misfit column alone. Naming a cell here keeps even a bare count() from being one.
-    complaint = F.format_string("the line that starts with '%s' has more cells than its header", named(cells.columns[0]))
+    first_cell = named(cells.columns[0])
+    complaint = F.format_string("the line that starts with '%s' has more cells than its header", first_cell)
     return cells.where(F.when(_is_too_long(cells), F.raise_error(complaint)).otherwise(_is_filled())).drop(_MISFIT)
 
 

@@ -39,7 +39,8 @@ def sound_lines(lines: DataFrame) -> DataFrame:
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The other lines: their source_file, the reason and their line_text."""
     malformed = lines.where(F.isnotnull(MALFORMED_LINE))
-    return malformed.select("source_file", F.lit("too_many_cells").alias("reason"), F.col(MALFORMED_LINE).alias("line_text"))
+    reason = F.lit("too_many_cells").alias("reason")
+    return malformed.select("source_file", reason, F.col(MALFORMED_LINE).alias("line_text"))
 
 
 def malformed_lines_table(store: Store) -> Table:

@@ -120,14 +120,15 @@ def test_a_detailed_run_takes_the_season_from_whichever_date_the_feed_has(load,
 def test_of_delivered_files_only_the_sound_ones_are_loaded_each_by_its_own_date_column(spark, load, store):
     files = delivered(
         spark,
-        [f"{REQUIRED_HEADER},Booking Date,Departure Date & Time", *["A,AAA,BBB,1,1,2,2025-04-01,"] * 8, "1,2,3,4,5,6,7,8,9"],
+        [f"{REQUIRED_HEADER},Booking Date,Departure Date & Time", *["A,AAA,BBB,1,1,2,2025-04-01,"] * 8, "1," * 8],
         [f"Departure Date,{REQUIRED_HEADER}", "2025-06-01,A,AAA,BBB,1,1,2", "2025-06-01,A,AAA,BBB,,1,2"],
         ["Airline,Sorce", "A,AAA"],
         [REQUIRED_HEADER],
     )
     outcomes = replace(load, source=Delivery(*files), date_columns=DATE_COLUMNS).run()
     assert outcomes["ingest"].pop("columns")["Sorce"] == "sorce"
-    assert outcomes["ingest"] == {"rows_kept": 10, "lines_skipped": 2, "files_refused": {"missing_columns": 1, "empty": 1}}
+    refused = {"missing_columns": 1, "empty": 1}
+    assert outcomes["ingest"] == {"rows_kept": 10, "lines_skipped": 2, "files_refused": refused}
     assert (outcomes["validate"]["null_base_fare_pct"], outcomes["validate"]["null_airlines_pct"]) == (10, 0)
     assert_same_rows(fact_table(store).read().groupBy("season").count(), [("Unknown", 8), ("Eid_ul_Adha_Summer", 1)])
 

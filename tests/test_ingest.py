@@ -32,7 +32,8 @@ def ingest(tmp_path, staging):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_dirty_cells_are_cleaned_and_no_row_is_lost(ingest, staging, multiline):
     columns = dict(zip(DIRTY_CSV.splitlines()[0].split(","), [*KEYS, DEPARTURE, *FARES]))
-    assert ingest(DIRTY_CSV, multiline=multiline) == {"rows_read": 7, "rows_kept": 7, "rows_removed": 0, "columns": columns}
+    report = ingest(DIRTY_CSV, multiline=multiline)
+    assert report == {"rows_read": 7, "rows_kept": 7, "rows_removed": 0, "columns": columns}
     assert_same_rows(
         staging.read().select(*KEYS, DEPARTURE, *FARES),
         [
@@ -97,7 +98,7 @@ def test_a_file_without_a_header_fails(ingest):
         ingest("")
 
 
-@pytest.mark.parametrize("line", ["A,1,200", '"two\nlines",1,', f'"{"long, " * 400_000}",1,x'], ids=["comma", "empty", "long"])
+@pytest.mark.parametrize("line", ["A,1,200", '"two\nlines",1,', pytest.param(f'"{"a, " * 800_000}",1,x', id="long")])
 def test_a_line_with_too_many_cells_fails_and_leaves_staging_as_it_was(ingest, staging, line):
     ingest(DIRTY_CSV)
     before = staging.read().collect()

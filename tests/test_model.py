@@ -83,7 +83,7 @@ def test_held_out_totals_have_no_effect_on_the_fit(holdout):
 
 def test_every_training_row_enters_the_fit_with_its_own_amounts(bookings, monkeypatch):
     seen, fit = [], FareModel.fit
-    monkeypatch.setattr(FareModel, "fit", lambda training, *others: seen.append(training.rows) or fit(training, *others))
+    monkeypatch.setattr(FareModel, "fit", lambda training, *rest: seen.append(training.rows) or fit(training, *rest))
     split = Holdout.fit(bookings, ForestSettings(tree_count=1, max_depth=1)).rows
     assert_same_rows(seen[0], split.where("NOT is_test").select(seen[0].columns))
 
@@ -159,7 +159,7 @@ def test_a_backtest_s_dates_reach_the_scan(spark, bookings, tmp_path, monkeypatc
 
 
 @pytest.mark.parametrize(("surcharged_until", "winner"), [("2025-03-31", "candidate"), ("2025-03-27", "current")])
-def test_a_candidate_is_saved_only_if_it_predicts_the_latest_run_better(spark, bookings, tmp_path, surcharged_until, winner):
+def test_a_candidate_is_saved_only_if_it_is_better_on_the_last_run(spark, bookings, tmp_path, surcharged_until, winner):
     path, history = str(tmp_path / "model"), bookings.where("run_date < '2025-03-01'")
     total = F.expr(f"total_fare + if(run_date <= '{surcharged_until}', 9000, 0)")
     march = bookings.where("run_date >= '2025-03-01'").withColumn("total_fare", total)
@@ -167,7 +167,7 @@ def test_a_candidate_is_saved_only_if_it_predicts_the_latest_run_better(spark, b
     rows = {row.model: row for row in promote_if_better(history, march, path, FEW_TREES).collect()}
     latest_run = march.where("run_date = '2025-03-28'")
     tested = latest_run.count()
-    assert [row[:3] for row in rows.values()] == [("current", 1_000, tested), ("candidate", USABLE_ROWS - tested, tested)]
+    assert (rows["current"][1:3], rows["candidate"][1:3]) == ((1_000, tested), (USABLE_ROWS - tested, tested))
     assert [name for name, row in rows.items() if row.in_service] == [winner]
     assert measure_errors(FareModel.load(spark, path), latest_run)["mae"] == pytest.approx(rows[winner].mae)
 

@@ -30,8 +30,9 @@ def test_the_model_without_fare_inputs_beats_the_mean(spark, medium_tables):
 
 def test_every_usable_booking_is_predicted_within_the_range_of_the_training_totals(spark, small_tables):
     columns = (
-        "record_id bigint, airline string, source string, destination string, is_peak_season boolean, base_fare double, "
-        "tax_and_surcharge double, total_fare double, is_test boolean, predicted_fare double, abs_error double"
+        "record_id bigint, airline string, source string, destination string, is_peak_season boolean, "
+        "base_fare double, tax_and_surcharge double, total_fare double, "
+        "is_test boolean, predicted_fare double, abs_error double"
     )
     rows = result_of(fare_model.holdout_fare_predictions(spark, small_tables), columns)
     train, test = rows[~rows.is_test], rows[rows.is_test]
@@ -53,7 +54,8 @@ def test_base_fare_and_tax_have_most_of_the_importance(spark, medium_tables):
 
 def test_the_depth_search_scores_every_row_at_three_depths(spark, small_tables):
     columns = "max_depth int, scored_rows bigint, mae double, chosen boolean"
-    rows, totals = result_of(fare_model.fare_model_depth_search(spark, small_tables), columns), usable_rows(small_tables).total_fare
+    rows = result_of(fare_model.fare_model_depth_search(spark, small_tables), columns)
+    totals = usable_rows(small_tables).total_fare
     assert rows[["max_depth", "scored_rows"]].values.tolist() == [[depth, len(totals)] for depth in (3, 6, 9)]
     assert rows.index[rows.chosen].tolist() == [rows.mae.idxmin()]
     assert rows.mae.min() <= (totals - totals.mean()).abs().mean() / 2
@@ -61,7 +63,8 @@ def test_the_depth_search_scores_every_row_at_three_depths(spark, small_tables):
 
 def test_the_backtest_covers_every_month_but_the_first(spark, medium_tables):
     columns = "test_month date, train_rows bigint, test_rows bigint, mae double, baseline_mae double"
-    rows, bookings = result_of(fare_model.fare_model_monthly_backtest(spark, medium_tables), columns), usable_rows(medium_tables)
+    rows = result_of(fare_model.fare_model_monthly_backtest(spark, medium_tables), columns)
+    bookings = usable_rows(medium_tables)
     months = bookings.run_date.map(lambda day: day.replace(day=1))
     assert sorted(rows.test_month) == sorted(set(months))[1:]
     for row in rows.itertuples():

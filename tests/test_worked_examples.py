@@ -167,9 +167,11 @@ def test_stale_season_labels(spark, run):
 def test_flight_fare_changes(spark, run):
     friday, flight = date(2025, 3, 7), ("Air A", "AAA", "BBB", IN_MAY, "Economy")
     ignored = [costing(-1, run_date=WEDNESDAY), costing(5, cabin=None)]
-    rows = facts(spark, costing(100), costing(900), costing(100, run_date=TUESDAY), costing(80, run_date=friday), *ignored)
+    later = [costing(100, run_date=TUESDAY), costing(80, run_date=friday)]
+    rows = facts(spark, costing(100), costing(900), *later, *ignored)
     assert_same_rows(
-        run("flight_fare_changes", fare_facts=rows), [(*flight, MONDAY, friday, 100, None), (*flight, friday, None, 80, 100)]
+        run("flight_fare_changes", fare_facts=rows),
+        [(*flight, MONDAY, friday, 100, None), (*flight, friday, None, 80, 100)],
     )
 
 
@@ -234,10 +236,15 @@ def test_route_fare_outliers(spark, run):
 def test_fare_by_weeks_ahead(spark, run):
     sunday_before, sunday, next_monday = ({DEPARTURE: datetime(2025, 3, day, 23)} for day in (2, 9, 10))
     rows = facts(
-        spark, costing(300, sunday_before), costing(200, sunday), costing(100, next_monday), costing(50, next_monday, TO_CCC)
+        spark,
+        costing(300, sunday_before),
+        costing(200, sunday),
+        costing(100, next_monday),
+        costing(50, next_monday, TO_CCC),
     )
     assert_same_rows(
-        run("fare_by_weeks_ahead", fare_facts=rows), [(False, -1, 1, 300, 1.5), (False, 0, 1, 200, 1), (False, 1, 2, 75, 0.75)]
+        run("fare_by_weeks_ahead", fare_facts=rows),
+        [(False, -1, 1, 300, 1.5), (False, 0, 1, 200, 1), (False, 1, 2, 75, 0.75)],
     )
 
 
@@ -281,7 +288,8 @@ def test_baseline_fare_errors(spark, run):
     training = [costing(100, february), costing(300, february, TO_CCC)]
     rows = facts(spark, *training, costing(130), costing(250, PEAK), costing(NAN, run_date=date(2025, 4, 1)))
     assert_same_rows(
-        run("baseline_fare_errors", fare_facts=rows), [("base_plus_tax", 2, 70), ("overall_mean", 2, 60), ("route_mean", 2, 40)]
+        run("baseline_fare_errors", fare_facts=rows),
+        [("base_plus_tax", 2, 70), ("overall_mean", 2, 60), ("route_mean", 2, 40)],
     )
 
 
