@@ -130,7 +130,8 @@ class Decontamination:
         item_windows = stored(item_windows)
         near = self._near_windows(simhash.with_fingerprints(texts, shard.stride, shard.widths), item_windows)
         candidates = near.join(F.broadcast(item_windows), ["width", "item_fingerprint"])
-        return self._verified(candidates.join(F.broadcast(items.select("item", "item_id", "length", "shingles")), "item"))
+        contents = items.select("item", "item_id", "length", "shingles")
+        return self._verified(candidates.join(F.broadcast(contents), "item"))
 
     def _near_windows(self, windows: DataFrame, item_windows: DataFrame) -> DataFrame:
         """Each window with every item_fingerprint of its width that lies within the radius."""

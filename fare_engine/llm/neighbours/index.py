@@ -81,7 +81,9 @@ class PermutationIndex:
         sample = smallest_lots(usable, lot("pivot", "vec_id"), wanted).toArrow()
         pivots = np.unique(permutations.directions(to_matrix(sample["embedding"])), axis=0)
         shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-        prefix = arrow_function(lambda part: from_matrix(nearest_pivots(to_matrix(part), shared.value, PREFIX)), "array<int>")
+        prefix = arrow_function(
+            lambda part: from_matrix(nearest_pivots(to_matrix(part), shared.value, PREFIX)), "array<int>"
+        )
         among_copies = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
         findable = usable.withColumn("copy", among_copies).where(F.col("copy") <= neighbours + 1)
         entries = stored(findable.select("vec_id", "embedding", prefix(F.col("embedding")).alias("prefix")))
@@ -100,7 +102,8 @@ class PermutationIndex:
         spark, neighbours = queries.sparkSession, self.neighbours
         visits = stored(self._with_visits(self._comparable(queries), effort.probes))
         visitors = visits.select("vec_id", "embedding", "prefix", F.explode("visited").alias("pivot"))
-        shares = pa.table({"pivot": np.arange(len(self.file_sizes)), "entry_shares": -(-self.file_sizes // TILE_ENTRIES)})
+        entry_shares = -(-self.file_sizes // TILE_ENTRIES)
+        shares = pa.table({"pivot": np.arange(len(entry_shares)), "entry_shares": entry_shares})
         grids = visitors.groupBy("pivot").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("query_shares"))
         # A row per pivot at most, so this is smaller than the pivots themselves.
         grids = F.broadcast(grids.join(spark.createDataFrame(shares), "pivot").where(F.col("entry_shares") > 0))
@@ -117,7 +120,9 @@ class PermutationIndex:
         dealt = tiles.repartition(shuffle_partitions(spark), *keys).groupBy(*keys)
         return self._merged(dealt.applyInArrow(search_tile, _FOUND_SCHEMA))
 
-    def tune(self, queries: DataFrame, target_recall: float = TARGET_RECALL, sample_size: int = TUNING_QUERIES) -> Effort:
+    def tune(
+        self, queries: DataFrame, target_recall: float = TARGET_RECALL, sample_size: int = TUNING_QUERIES
+    ) -> Effort:
         """A low effort that reaches the recall, measured against brute force for up to ``sample_size`` queries.
 
         The true neighbours of the sample tell how many files it takes to meet them. The share that is reranked
@@ -169,7 +174,8 @@ class PermutationIndex:
     def _probes_to_meet(self, sample: DataFrame, truth: DataFrame) -> list[int]:
         """For each true neighbour, how many files its query visits up to the first that holds it."""
         posted = self.entries.select("vec_id", F.slice("prefix", 1, FILES_PER_VECTOR).alias("files"))
-        files = posted.join(F.broadcast(truth), "vec_id").groupBy("query_id").agg(F.collect_list("files").alias("files"))
+        true_neighbours = posted.join(F.broadcast(truth), "vec_id")
+        files = true_neighbours.groupBy("query_id").agg(F.collect_list("files").alias("files"))
         pivots, needed = self.pivots.value, []
         for query in sample.join(files, F.col("vec_id") == F.col("query_id")).collect():
             places = nearest_pivots(np.array([query.embedding]), pivots, len(pivots))[0].argsort()
@@ -179,7 +185,8 @@ class PermutationIndex:
     def _merged(self, found: DataFrame) -> DataFrame:
         """An entry is found at most once in each of its files, which bounds how far the best can lie."""
         nearest_first = F.sort_array(F.flatten(F.collect_list("found")))
-        best = F.slice(F.array_distinct(F.slice(nearest_first, 1, self.neighbours * FILES_PER_VECTOR)), 1, self.neighbours)
+        leading = F.slice(nearest_first, 1, self.neighbours * FILES_PER_VECTOR)
+        best = F.slice(F.array_distinct(leading), 1, self.neighbours)
         ranked = found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best"))
         return ranked.select(
             "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (-F.col("col.negated_score")).alias("score")

@@ -67,7 +67,8 @@ def search_tile(queries: pa.Table, entries: pa.Table, neighbours: int, rerank_sh
         (vectors[candidates[rows]] * query_vectors[rows, None]).sum(axis=2)
         for rows in _blocks(len(queries), candidates.shape[1] * vectors.shape[1])
     ]
-    return _nearest(queries["vec_id"].to_numpy(), entries["vec_id"].to_numpy()[candidates], np.concatenate(scores), neighbours)
+    ids = entries["vec_id"].to_numpy()[candidates]
+    return _nearest(queries["vec_id"].to_numpy(), ids, np.concatenate(scores), neighbours)
 
 
 def search_exactly(queries: pa.Table, entries: pa.RecordBatch, neighbours: int) -> pa.Table:
@@ -86,7 +87,8 @@ def _nearest(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, count:
     kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
     rows, columns = rows[kept], columns[kept]
     found = pa.StructArray.from_arrays([-scores[rows, columns], ids[rows, columns]], ["negated_score", "vec_id"])
-    return pa.table({"query_id": query_ids, "found": to_lists(found, np.searchsorted(rows, np.arange(len(scores) + 1)))})
+    offsets = np.searchsorted(rows, np.arange(len(scores) + 1))
+    return pa.table({"query_id": query_ids, "found": to_lists(found, offsets)})
 
 
 def _blocks(rows: int, numbers_per_row: int) -> list[slice]:

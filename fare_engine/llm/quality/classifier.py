@@ -36,7 +36,8 @@ class QualityClassifier:
         trusted document nothing can be learnt: the prior is then None, and every text scores 0.5.
         """
         features = arrow_function(_feature_lists, "array<float>")(F.col("text"))
-        described = documents.select("doc_id", features.alias("features"), lot("quality", "doc_id", "text").alias("lot"))
+        drawn = lot("quality", "doc_id", "text")
+        described = documents.select("doc_id", features.alias("features"), drawn.alias("lot"))
         with scratch_tables(documents.sparkSession) as store:
             trusted_ids = store(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
             rows = store(described.join(trusted_ids, "doc_id", "left").drop("doc_id"))

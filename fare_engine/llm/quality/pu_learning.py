@@ -33,7 +33,7 @@ class Network:
         """Descend on batches of both samples. ``slopes`` turns their two arrays of logits into the loss's slopes."""
         optimiser = Adam([self.hidden, self.hidden_bias, self.output, self.bias], _RATE, _DECAY)
         for _ in range(_STEPS):
-            batch = np.concatenate([rows[random.integers(len(rows), size=_BATCH_ROWS)] for rows in (positive, unlabelled)])
+            batch = np.concatenate([random.choice(rows, _BATCH_ROWS) for rows in (positive, unlabelled)])
             activations = self._activations(batch)
             by_logit = np.concatenate(slopes(*np.split(activations @ self.output + self.bias, 2))) / _BATCH_ROWS
             by_unit = by_logit @ self.output.T * (activations > 0)
@@ -62,7 +62,9 @@ class CrossRanker:
             others = rows[_halves(rows) != half]
             return others if len(others) else rows
 
-        self._rankers = [fit_ranker(other_half(positive, half), other_half(unlabelled, half), random) for half in (0, 1)]
+        self._rankers = [
+            fit_ranker(other_half(positive, half), other_half(unlabelled, half), random) for half in (0, 1)
+        ]
 
     def ranks(self, features: np.ndarray) -> np.ndarray:
         """A number from 0 to 1 for each row, higher where it is likelier positive."""
@@ -83,7 +85,9 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     return float(min(unlabelled_tail[best] / positive_tail[best], 1))
 
 
-def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float, random: np.random.Generator) -> Network:
+def fit_non_negative(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, random: np.random.Generator
+) -> Network:
     """Minimise the non-negative risk, starting from a ranker with its cut-off at the prior."""
     network = fit_ranker(positive, unlabelled, random)
     network.bias -= np.quantile(network.logits(unlabelled), 1 - prior)

@@ -22,7 +22,7 @@ _MAJORITY_BIT = 6
 
 
 def with_fingerprints(rows: DataFrame, stride: int, widths: list[int]) -> DataFrame:
-    """A row for each window of the array of word ``hashes``, with its ``start`` (from 0), ``width`` and ``fingerprint``.
+    """A row for each window of the word ``hashes``, with its ``start`` (from 0), ``width`` and ``fingerprint``.
 
     Windows of all ``widths``, which are ``WINDOW_STRIDES`` times the stride, start every ``stride`` words.
     """

@@ -90,7 +90,8 @@ def thresholds_by_language(scored: DataFrame, min_rows: int = MIN_CALIBRATION_RO
         F.try_divide(2 * rows(is_toxic & is_flagged), rows(is_toxic) + rows(is_flagged)).alias("f1"),
         F.least(rows(is_toxic), rows(~is_toxic)).alias("rarer_label"),
     )
-    best_first = Window.partitionBy("lang").orderBy(F.desc("f1"), F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
+    from_default = F.abs(F.col("threshold") - DEFAULT_THRESHOLD)
+    best_first = Window.partitionBy("lang").orderBy(F.desc("f1"), from_default, "threshold")
     ranked = judged.where(F.col("rarer_label") >= min_rows).withColumn("place", F.row_number().over(best_first))
     return ranked.where((F.col("place") == 1) & F.col("lang").isNotNull()).select("lang", "threshold")
 
@@ -106,7 +107,8 @@ def _balanced_sample(documents: DataFrame, labels: DataFrame, max_rows: int) ->
     harmless, toxic = (smallest_lots(labels.where(F.col("toxic") == label), drawn, max_rows // 2) for label in (0, 1))
     texts = documents.select("doc_id", "text").join(F.broadcast(harmless.union(toxic)), "doc_id")
     words = arrow_function(word_buckets, "array<int>")(F.make_valid_utf8("text"))
-    return texts.select(lot("order", "doc_id", "text").alias("lot"), "toxic", words.alias("words")).dropDuplicates(["lot"])
+    sample = texts.select(lot("order", "doc_id", "text").alias("lot"), "toxic", words.alias("words"))
+    return sample.dropDuplicates(["lot"])
 
 
 def _within_bounds(sample: DataFrame, max_rows: int, max_words: int) -> pa.Table:

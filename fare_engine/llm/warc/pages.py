@@ -61,7 +61,8 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     headers, is_response = F.col("headers"), F.col("record_type") == "response"
     records = read_warc(spark, folder, where=F.col("record_type").isin("response", "revisit"))
-    stated_bytes, stated_digest = headers["payload-length"].try_cast("long"), F.substring_index("payload_digest", ":", -1)
+    stated_bytes = headers["payload-length"].try_cast("long")
+    stated_digest = F.substring_index("payload_digest", ":", -1)
     return records.withColumn("sha1", F.sha1("payload")).select(
         headers["page-id"].try_cast("long").alias("page_id"),
         F.col("target_uri").alias("url"),

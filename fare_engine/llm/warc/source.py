@@ -256,7 +256,8 @@ def _headers_and_block(row: dict) -> tuple[dict[str, str], bytes]:
         # Reading took the HTTP envelope off the payload, and only that of a response can be made again.
         headers["Content-Type"] = "application/octet-stream"
     taken = {"content-length", "warc-block-digest", *map(str.lower, headers)}
-    headers |= {name: value for name, value in row.get("headers") or () if value is not None and name.lower() not in taken}
+    further = row.get("headers") or ()
+    headers |= {name: value for name, value in further if value is not None and name.lower() not in taken}
     if record_type == "revisit" and "warc-profile" not in map(str.lower, headers):
         headers["WARC-Profile"] = _REVISIT_PROFILE
     return headers, block

@@ -30,14 +30,15 @@ def best_similarity(text: str | None, item: str | None) -> float:
 
 @pytest.mark.parametrize("stride", [1, 4])
 def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark, stride):
+    def majority(window: list[int]) -> int:
+        return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in window) > len(window))
+
     chance = random.Random(0)
     hashes = [*(chance.randrange(-(2**63), 2**63) for _ in range(61)), *[-1] * 110]
     rows = table(spark, [(hashes,), ([],), ([1],)], "hashes array<bigint>")
     widths = [strides * stride for strides in simhash.WINDOW_STRIDES]
     expected = {
-        (start, width): sum(
-            1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes[start : start + width]) > width
-        )
+        (start, width): majority(hashes[start : start + width])
         for width in widths
         for start in range(0, len(hashes) - width + 1, stride)
     }
@@ -52,7 +53,7 @@ def test_fingerprints_meet_in_exactly_one_block_if_and_only_if_within_the_radius
     differences = [int.from_bytes(sum(1 << bit for bit in bits).to_bytes(8), signed=True) for bits in flipped]
     rows = table(spark, enumerate(differences), "number int, difference long")
     block, difference = F.col("block"), F.col("difference")
-    key_change = simhash.block_key(F.lit(8), block, difference) - simhash.block_key(F.lit(8), block, F.lit(0).cast("long"))
+    key_change = simhash.block_key(F.lit(8), block, difference) - simhash.block_key(F.lit(8), block, 0 * difference)
     met = rows.withColumn("block", F.explode(F.lit(list(range(simhash.BLOCKS))))).where(
         key_change.isin(simhash.block_variants(radius)) & simhash.is_match(difference, block, radius)
     )
@@ -62,7 +63,7 @@ def test_fingerprints_meet_in_exactly_one_block_if_and_only_if_within_the_radius
 def test_matches_equal_those_of_comparing_every_window(spark):
     chance = random.Random(2)
     items = [" ".join(chance.sample(WORDS, length)) for length in (5, 10, 11, 14, 23, 38, 59, 150)]
-    texts = [f"{prose(chance, before)} {item} {prose(chance, before % 2 * 30)}" for item in items for before in range(5)]
+    texts = [f"{prose(chance, lead)} {item} {prose(chance, lead % 2 * 30)}" for item in items for lead in range(5)]
     texts += [item.upper().replace(" ", ",\n ") for item in items]
     texts += [f"{prose(chance, 20)} {item[: len(item) // 2]} {prose(chance, 90)}" for item in items]
     for item in items[3:]:

@@ -45,7 +45,7 @@ def families(seed: int, size: int = 25) -> list[str]:
     """Texts that drift from a few originals by small steps, so that many pairs lie near any threshold."""
     chance, texts = random.Random(seed), []
     passage = prose(chance, 60)
-    for original in (prose(chance, 7), prose(chance, 25), prose(chance, 200), passage, f"{passage} {prose(chance, 30)}"):
+    for original in (*(prose(chance, count) for count in (7, 25, 200)), passage, f"{passage} {prose(chance, 30)}"):
         family = [original]
         while len(family) < size:
             family.append(edited(chance, chance.choice(family), chance.randint(1, 2)))

@@ -50,7 +50,8 @@ def test_token_digests_and_counts_are_those_of_the_library(spark, small_tables):
         return hashlib.sha256(text.encode()).hexdigest()
 
     library, documents = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER_FILE)), read(small_tables, "documents")
-    rows = [(row.doc_id, row.text, library.encode(row.text, add_special_tokens=False).ids) for row in documents.itertuples()]
+    encodings = library.encode_batch(list(documents.text), add_special_tokens=False)
+    rows = list(zip(documents.doc_id, documents.text, (encoding.ids for encoding in encodings)))
     assert_same_rows(
         queries.token_round_trip(spark, small_tables),
         [(doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(text)) for doc_id, text, ids in rows],

@@ -38,7 +38,7 @@ def texts() -> list:
 def test_cutting_a_text_does_not_change_its_pre_tokens(batch):
     data, offsets = text_bytes(pa.array(batch))
     pieces = [piece.decode() for piece in cut_bytes(data, pre_token_cuts(data, offsets)).to_pylist()]
-    of_pieces, of_texts = ([match for text in side for match in regex.findall(PATTERN, text)] for side in (pieces, batch))
+    of_pieces, of_texts = (sum((regex.findall(PATTERN, text) for text in side), []) for side in (pieces, batch))
     assert of_pieces == of_texts
 
 
@@ -58,7 +58,8 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, texts, name):
 def test_offsets_are_those_of_the_library(spark, texts):
     library = Vocabulary.load(tokenizer_file(RANK_FILE)).tokenizer
     bpe = ByteLevelBpe(spark, tokenizer_file(RANK_FILE))
-    for text, tokens in documents(spark, enumerate(texts[:-1])).select("text", bpe.encode_with_offsets("text")).collect():
+    encoded = documents(spark, enumerate(texts[:-1])).select("text", bpe.encode_with_offsets("text"))
+    for text, tokens in encoded.collect():
         expected = library.encode(text or "")
         assert (tokens.ids, list(zip(tokens.starts, tokens.ends))) == (expected.ids, expected.offsets)
 
@@ -93,7 +94,7 @@ def test_only_pre_tokens_that_neither_tier_knows_are_encoded(spark, monkeypatch)
     vocabulary, encoded = Vocabulary.load(tokenizer_file(TOKENIZER_FILE)), []
     counter = TokenCounter(vocabulary, frequent_lengths(documents(spark, [(1, " often often")]), vocabulary, 10))
     encode = vocabulary.encode_pieces
-    monkeypatch.setattr(vocabulary, "encode_pieces", lambda pieces: encoded.extend(pieces.to_pylist()) or encode(pieces))
+    monkeypatch.setattr(vocabulary, "encode_pieces", lambda new: encoded.extend(new.to_pylist()) or encode(new))
     for _ in range(2):
         assert counter.count(pa.array([" often seldom seldom"])).to_pylist() == [3]
     assert encoded == [b" seldom"]

@@ -63,7 +63,8 @@ def test_too_few_labels_give_a_constant_score(spark, rows, known, expected):
 
 
 def test_each_language_gets_the_threshold_that_parts_its_own_scores(spark):
-    rows = [("shy", 0.105, 1), ("shy", 0.02, 0), ("loud", 0.9, 1), ("loud", 0.605, 0), (None, 0.9, 1), (None, 0.1, 0)] * 10
+    parted = {"shy": (0.02, 0.105), "loud": (0.605, 0.9), None: (0.1, 0.9)}
+    rows = [(lang, score, toxic) for lang, scores in parted.items() for toxic, score in enumerate(scores)] * 10
     scored = table(spark, [*rows, ("rare", 0.9, 1), ("rare", 0.8, 0)], "lang string, score double, toxic int")
     assert_same_rows(thresholds_by_language(scored), [("shy", 0.1), ("loud", 0.61)])
 

@@ -47,12 +47,13 @@ def test_nested_and_conflicting_rules_over_many_ranges(spark):
     chance = random.Random(7)
 
     def host() -> str:
-        return ".".join([*chance.choices(["a", "b", "ba", "a-b"], k=chance.randint(0, 3)), chance.choice(["org", "com"])])
+        labels = chance.choices(["a", "b", "ba", "a-b"], k=chance.randint(0, 3))
+        return ".".join([*labels, chance.choice(["org", "com"])])
 
     def path() -> str:
         return "".join(chance.choices(["/", "/a", "/ab", "/é"], k=chance.randint(0, 3)))
 
-    all_rules = [(host(), path() or "/", chance.choice(["allow", "block"])) for _ in range(150)] + [("a.org", "", BLOCK)]
+    all_rules = [(host(), path() or "/", chance.choice(["allow", BLOCK])) for _ in range(150)] + [("a.org", "", BLOCK)]
     urls = [*(f"https://{host()}{path()}" for _ in range(600)), *["http://a.org/a"] * 300, *ODD_URLS]
     found = judge_urls(with_extra_columns(pages(spark, urls), "host", "key", "depth"), rules(spark, all_rules))
     assert_same_rows(
@@ -62,9 +63,10 @@ def test_nested_and_conflicting_rules_over_many_ranges(spark):
 
 
 def test_incomplete_rules_are_ignored_and_the_default_applies(spark):
-    odd = [(None, "/", "allow"), ("", "", "allow"), ("com", "/", None), ("com", "/?", "allow"), ("A.Org", None, "allow")]
+    odd = [(None, "/", "allow"), ("", "", "allow"), ("com", "/", None), ("com", "/?", "allow")]
+    odd.append(("A.Org", None, "allow"))
     found = judge_urls(pages(spark, ["http://a.org", "http://a.com/?", None]), rules(spark, odd), default=BLOCK)
-    assert_same_rows(found.select("page_id", "rule", "verdict"), [(0, "a.org", "allow"), (1, None, BLOCK), (2, None, BLOCK)])
+    assert_same_rows(found.drop("url", "host", "path"), [(0, "a.org", "allow"), (1, None, BLOCK), (2, None, BLOCK)])
 
 
 def test_either_table_may_be_empty(spark):
