@@ -79,8 +79,14 @@ class Space:
                 pending += [part for part in self._open_parts(cell, largest_group) if part.pairs]
 
     def split(self, region: Region, pivots: np.ndarray) -> Iterator[Region]:
-        """One step on a share of a region. Every share with the same pivots gives its parts in the same order."""
+        """One step on a share of a region. Every share with the same pivots gives its parts in the same order.
+
+        The share is also joined within itself. That connects most near copies to a pivot by way of each other,
+        so that they need not meet those of other shares.
+        """
         rest, distances = self._measure(region, pivots)
+        if not self._every_link:
+            self.join(rest)
         for centre, cell in self._cells(rest, distances, pivots).items():
             yield from self._open_parts(cell, self._groups[region.members[pivots[0] if centre is None else centre]])
 
@@ -119,8 +125,9 @@ class Space:
     def _cells(self, region: Region, distances: np.ndarray, pivots: np.ndarray) -> dict[int | None, Region]:
         """Cells by their pivot, and the remote one. A pivot within 2r of another gets none: their windows are equal."""
         centres = []
-        for row, pivot in enumerate(pivots):
-            if np.all(distances[centres, pivot] > 2 * self._radius):
+        most_central_first = np.argsort(distances[:, pivots].sum(axis=1), kind="stable")
+        for row in most_central_first:
+            if np.all(distances[centres, pivots[row]] > 2 * self._radius):
                 centres.append(row)
         distances = distances[centres]
         homes, nearest = distances.argmin(axis=0), distances.min(axis=0)
