@@ -1,7 +1,9 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, then encode.
 
 Each stage takes (spark, docs, sf_dir), where ``docs`` is what the stage before kept and ``sf_dir`` is the folder
-with the tables documents, labels and benchmark. All stages but the last return the columns of ``docs``.
+with the tables documents, labels and benchmark. All stages but the last return the columns of ``docs``,
+extra ones included, whatever their names. Every stage reads texts of any length whole, takes a null text as an
+empty one, lets other nulls pass, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +21,37 @@ from fare_engine.llm.vocabulary import tokenizer_file
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It trusts the documents that are labelled good."""
+    """Drop what the quality classifier rejects. It trusts the documents that are labelled good.
+
+    Without any such document, all stay. Repeated rows stay or go together.
+    """
     trusted = inputs.labels(spark, sf_dir).where(F.col("quality") == 1)
     return QualityClassifier.fit(docs, trusted).keep_good(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the long lines that many documents share, and bring ``n_chars`` up to date."""
+    """Take out the long lines that many documents share, and bring ``n_chars`` up to date.
+
+    A document that loses all its lines goes. Rows with one doc_id count as one document, and each is kept.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near duplicates: 5-word shingles at a similarity of 0.8."""
+    """Keep the smallest doc_id of each group of near duplicates: 5-word shingles at a similarity of 0.8.
+
+    Repeated rows become one. Texts without words are nobody's duplicate and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, with all their repeats. An empty benchmark drops none."""
     return Decontamination().drop_contaminated(docs, inputs.benchmark(spark, sf_dir))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's doc_id, token_ids and n_tokens, and whether the ids decode to its text. Null text is empty."""
+    """Each row's doc_id, token_ids and n_tokens, and whether the ids decode to its text."""
     bpe = ByteLevelBpe(spark, tokenizer_file(RANK_FILE))
     encoded = docs.select("doc_id", "text", bpe.round_trip("text").alias("tokens"))
     return encoded.select(

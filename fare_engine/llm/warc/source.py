@@ -4,6 +4,7 @@ import gzip
 import io
 import operator
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fare_engine.llm.shipping import ship_library
 from fare_engine.llm.warc import records
+from fare_engine.sources.files import hadoop_path
 
 # The columns that are a header's text, and those headers.
 HEADER_COLUMNS = {
@@ -70,7 +72,9 @@ def read_warc(
     """
     register(spark)
     reader = spark.read.format("warc").option("minPartitions", spark.sparkContext.defaultParallelism)
-    rows = reader.options(payloads=payloads, skipCorrupt=skip_corrupt, pushFilters=where is not None).load(path)
+    rows = reader.load(
+        _address(spark, path), payloads=payloads, skipCorrupt=skip_corrupt, pushFilters=where is not None
+    )
     # Spark 4.1 keeps a Python reader's pushed filters for all later queries on the same DataFrame. No further
     # filter is pushed past a non-deterministic one, so every such query pushes the same.
     return rows if where is None else rows.where(where).where(F.spark_partition_id() >= 0)
@@ -85,7 +89,8 @@ def write_warc(rows: DataFrame, folder: str, compress: bool = True, file_bytes:
     """
     register(rows.sparkSession)
     known = [name for name in rows.columns if name in {*HEADER_COLUMNS, "headers", "http_status", "payload"}]
-    rows.select(known).write.format("warc").options(compress=compress, fileBytes=file_bytes).save(folder, mode="append")
+    writer = rows.select(known).write.format("warc").mode("append")
+    writer.save(_address(rows.sparkSession, folder), compress=compress, fileBytes=file_bytes)
 
 
 def register(spark: SparkSession) -> None:
@@ -263,6 +268,12 @@ def _headers_and_block(row: dict) -> tuple[dict[str, str], bytes]:
     return headers, block
 
 
+def _address(spark: SparkSession, path: str) -> str:
+    """PyArrow would take a bare path for a local one, where Spark means the cluster's own file system."""
+    file_system, location = hadoop_path(spark, path)
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+
 def _absolute(path: str) -> str:
     return path if ":/" in path else os.path.abspath(path)
 

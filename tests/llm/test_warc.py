@@ -131,8 +131,9 @@ def test_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp_pat
 
 
 def test_no_pages_make_an_empty_archive(spark, tmp_path):
-    archive_pages(pages(spark, []), str(tmp_path / "archives"))
-    assert read_pages(spark, str(tmp_path / "archives")).collect() == []
+    archive_pages(pages(spark, []), str(tmp_path / "100% été"))
+    assert (tmp_path / "100% été").is_dir()
+    assert read_pages(spark, str(tmp_path / "100% été")).collect() == []
 
 
 @pytest.mark.parametrize(("where", "count"), [(None, 4), ("record_type <> 'resource'", 3)])
