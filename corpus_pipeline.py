@@ -6,6 +6,9 @@ extra ones included, whatever their names. Every stage reads texts of any length
 empty one, lets other nulls pass, and gives no rows for no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from fare_engine.llm.line_dedup import drop_repeated_lines
 from fare_engine.llm.quality.classifier import QualityClassifier
 from fare_engine.llm.queries import RANK_FILE
 from fare_engine.llm.vocabulary import tokenizer_file
+from fare_engine.session import get_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,11 +75,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written to the shared folder as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each result is written to the shared folder as Parquet and read again.
+
+    The last goes to ``output`` instead if that is given, which must not exist yet.
+    """
     docs = inputs.documents(spark, sf_dir)
     *earlier_stages, last_stage = (stage for _, stage in STAGES)
     with scratch_tables(spark) as store:
         for stage in earlier_stages:
             docs = store(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir))
+        return stored(last_stage(spark, docs, sf_dir), output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    parser.add_argument("--output", required=True, help="a new folder for the table of token ids")
+    args = parser.parse_args(arguments)
+    run(get_session("corpus pipeline"), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -92,8 +92,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, sample_documents: in
 
 def frequent_lengths(documents: DataFrame, vocabulary: Vocabulary, sample_documents: int) -> LengthTable:
     """The lengths of the pre-tokens that recur in a sample. Where two want one slot, the commoner has it."""
-    sample = smallest_lots(documents.select("text", F.rand(0).alias("lot")), F.col("lot"), sample_documents)
-    texts = sample.where(F.octet_length("text") <= _LONGEST_SAMPLED_BYTES).select(F.make_valid_utf8("text"))
+    drawn = F.when(F.octet_length("text") <= _LONGEST_SAMPLED_BYTES, F.col("lot"))
+    sample = smallest_lots(documents.select("text", F.rand(0).alias("lot")), drawn, sample_documents)
+    texts = sample.select(F.make_valid_utf8("text"))
     tallies = []
     for part in slices(texts.toArrow().column(0).combine_chunks()):
         data, text_offsets = text_bytes(part)

@@ -54,8 +54,9 @@ def empty_tables(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("empty_tables"), [], [], [])
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, empty_tables):
-    assert corpus_pipeline.run(spark, empty_tables).collect() == []
+def test_an_empty_corpus_gives_no_tokens(spark, empty_tables, tmp_path):
+    corpus_pipeline.main(["--data", empty_tables, "--output", str(tmp_path / "tokens")])
+    assert spark.read.parquet(str(tmp_path / "tokens")).select("doc_id", "token_ids").collect() == []
 
 
 def test_odd_rows_and_extra_columns_pass_through_every_stage(spark, empty_tables):
