@@ -17,16 +17,19 @@ from fare_engine.scaling.sieve import Sieve
 
 _BYTES_PER_FINGERPRINT, _BYTES_PER_WINDOW, _BYTES_PER_SHINGLE = 8, 64, 16
 _SHORT_WORD_BYTES = 3
+# Fingerprinting takes some hundred bytes a word, so longer texts are done in sections. A multiple of every stride.
+_SECTION_WORDS = 16_384
 
 
 @dataclass(frozen=True)
 class Decontamination:
     """Matches the ``text`` of documents against that of benchmark items (item_id, text).
 
-    Words are runs of letters and digits, in lower case. The similarity of an item and a passage of as many
-    words is the Jaccard similarity of their sets of ``shingle_words``-word shingles, each weighted by its
-    characters, so that runs of short function words count less. A passage with the item's very words is always
-    found. An edited one is found if a window at its start or end is within ``radius`` of 64 bits of the item's.
+    Words are runs of letters and digits, in lower case. An item is compared with passages of as many words, or
+    fewer where the text begins or ends. Their similarity is the Jaccard similarity of their sets of
+    ``shingle_words``-word shingles, each weighted by its characters, so that runs of short function words count
+    less. A passage with the item's very words is always found. An edited one is found if a window at its start
+    or end is within ``radius`` of 64 bits of the item's.
 
     Null and empty texts match nothing, nor do items shorter than a shingle. Texts of any length are read whole.
     Documents are judged by their own text, also where ids are null or repeated; repeated items count once.
@@ -77,7 +80,7 @@ class Decontamination:
         return sieve.impossible(documents, fingerprint).union(cleared)
 
     def _matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        texts = documents.select(document_key().alias("key"), _words().alias("words")).withColumn("hashes", _hashes())
+        texts = documents.select(document_key().alias("key"), _words().alias("words"))
         with scratch_tables(documents.sparkSession) as store:
             items, shards = self._sharded(store(self._items(benchmark)))
             passes = [stored(self._matches_in_shard(texts, items, shard)) for shard in shards]
@@ -103,18 +106,23 @@ class Decontamination:
         )
 
     def _sharded(self, items: DataFrame) -> tuple[DataFrame, list[Row]]:
-        """The items with a shard each, and the stride, number and widths of every shard."""
+        """The items with a shard each, and the stride, number, widths and longest item of every shard."""
         entries = simhash.BLOCKS * len(simhash.block_variants(self.radius))
         window_bytes = F.size("offsets") * (entries * _BYTES_PER_FINGERPRINT + _BYTES_PER_WINDOW)
         shingle_bytes = F.octet_length(F.array_join("shingles", "")) + F.size("shingles") * _BYTES_PER_SHINGLE
-        measures = [F.sum(window_bytes + shingle_bytes).alias("size"), F.count("*").alias("items")]
+        measures = [
+            F.collect_set("width").alias("widths"),
+            F.max("length").alias("longest"),
+            F.sum(window_bytes + shingle_bytes).alias("size"),
+            F.count("*").alias("items"),
+        ]
         count = 1
         while True:
             dealt = items.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(count)))
-            shards = dealt.groupBy("stride", "shard").agg(F.collect_set("width").alias("widths"), *measures).collect()
+            shards = dealt.groupBy("stride", "shard").agg(*measures).collect()
             largest = max((shard.size for shard in shards if shard.items > 1), default=0)
             if largest <= self.index_bytes:
-                return dealt, shards or [Row(stride=1, shard=0, widths=[min(simhash.WINDOW_STRIDES)])]
+                return dealt, shards or [Row(stride=1, shard=0, widths=[min(simhash.WINDOW_STRIDES)], longest=0)]
             count = count * largest // self.index_bytes + 1
 
     def _matches_in_shard(self, texts: DataFrame, items: DataFrame, shard: Row) -> DataFrame:
@@ -122,13 +130,15 @@ class Decontamination:
         cut = items.withColumn("offset", F.explode("offsets")).select(
             "item", "offset", F.slice(_hashes(), F.col("offset") + 1, F.col("width")).alias("hashes")
         )
-        item_windows = (
+        item_windows = stored(
             simhash.with_fingerprints(cut, shard.stride, shard.widths)
             .where(F.col("width") == F.size("hashes"))
             .select("item", "offset", "width", F.col("fingerprint").alias("item_fingerprint"))
         )
-        item_windows = stored(item_windows)
-        near = self._near_windows(simhash.with_fingerprints(texts, shard.stride, shard.widths), item_windows)
+        sections = _sections(texts, margin=shard.stride * ((shard.longest + self.shingle_words) // shard.stride + 1))
+        windows = simhash.with_fingerprints(sections.withColumn("hashes", _hashes()), shard.stride, shard.widths)
+        is_own = (F.col("start") - F.col("lead")).between(0, _SECTION_WORDS - 1)
+        near = self._near_windows(windows.where(is_own), item_windows)
         candidates = near.join(F.broadcast(item_windows), ["width", "item_fingerprint"])
         contents = items.select("item", "item_id", "length", "shingles")
         return self._verified(candidates.join(F.broadcast(contents), "item"))
@@ -163,7 +173,7 @@ class Decontamination:
         compared = (
             nearby.withColumn("tried", F.explode(F.when(F.arrays_overlap("nearby", wanted), starts)))
             .withColumn("passage", self._passage(F.col("tried")))
-            .select("key", "item_id", F.greatest("tried", F.lit(0)).alias("first_word"), similarity.alias("similarity"))
+            .withColumns({"first_word": F.col("skipped") + F.greatest("tried", F.lit(0)), "similarity": similarity})
         )
         earliest_best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word")
         best = compared.groupBy("key", "item_id").agg(F.max("similarity").alias("similarity"), earliest_best)
@@ -186,6 +196,16 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _sections(texts: DataFrame, margin: int) -> DataFrame:
+    """The words of each section with a margin on both sides. ``lead`` of them precede it, and ``skipped`` those."""
+    start, lead = F.col("section_start"), F.least(F.col("section_start"), F.lit(margin))
+    starts = F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(_SECTION_WORDS)))
+    words = F.slice("words", start - lead + 1, lead + _SECTION_WORDS + margin)
+    return texts.withColumn("section_start", starts).select(
+        "key", lead.alias("lead"), (start - lead).alias("skipped"), words.alias("words")
+    )
+
+
 def _hashes() -> Column:
     """A short word is hashed together with the next. Else a few repeated function words would decide every bit."""
 

@@ -100,6 +100,16 @@ def test_rows_are_judged_by_their_own_whole_text_also_with_a_sharded_benchmark(s
     )
 
 
+def test_an_item_is_found_at_its_place_wherever_the_sections_of_a_text_end(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SECTION_WORDS", 16)
+    item, most_of_item = (" ".join(WORDS[100:end]) for end in (140, 135))
+    rows = [(place, f"{'filler ' * place}{item}") for place in range(70)]
+    partial = [(-1 - place, f"{'filler ' * place}{most_of_item}{' filler' * 9}") for place in range(70)]
+    cut_off = [(doc_id, 0, best, 0) for doc_id, text in partial if (best := best_similarity(text, item)) >= 0.8]
+    found = Decontamination().matches(documents(spark, rows + partial), benchmark(spark, [(0, item)]))
+    assert_same_rows(found, [*((place, 0, 1.0, place) for place in range(70)), *cut_off])
+
+
 def test_clean_rows_pass_unchanged_and_no_step_runs_python(spark, monkeypatch):
     plans, store = [], decontamination.stored
     monkeypatch.setattr(decontamination, "stored", lambda rows: plans.append(physical_plan(rows)) or store(rows))
