@@ -18,7 +18,6 @@ from fare_engine.llm.batches import arrow_function, offsets_of, owners_of, to_li
 from fare_engine.llm.frames import attach, document_key, scratch_folder, scratch_tables, spare_name, stored
 from fare_engine.llm.line_index import LineIndex
 from fare_engine.llm.spans import WHITESPACE
-from fare_engine.session import new_work_folder
 
 MIN_CHARACTERS = 40
 MIN_DOCUMENTS = 5
@@ -86,8 +85,8 @@ def _hashed_lines(documents: DataFrame, min_characters: int) -> DataFrame:
     hashed = arrow_function(
         lambda texts: _hash_long_lines(texts, min_characters), "array<struct<line_no: int, line_hash: binary>>"
     )
-    keyed = documents.select(document_key().alias("key"), "doc_id", hashed(F.col("text")).alias("lines"))
-    return keyed.select("key", "doc_id", F.inline("lines"))
+    keyed = documents.select(document_key().alias("key"), "doc_id", "text")
+    return keyed.select("key", "doc_id", F.inline(hashed(F.col("text"))))
 
 
 def _hash_long_lines(texts: pa.Array, min_characters: int) -> pa.ListArray:
