@@ -153,6 +153,15 @@ def test_fact_load_reconciliation(spark, run):
     assert_same_rows(run("fact_load_reconciliation", staged_fares=records), [(MONDAY, 6, 1, 1, 2, 2, 1)])
 
 
+def test_retry_inflation_by_airline(spark, run):
+    retried = costing(300, record_id=9, processed_at=datetime(2025, 3, 3, 2))
+    rows = facts(spark, costing(100), costing(50, AIR_B), retried, retried, costing(500, run_date=TUESDAY))
+    assert_same_rows(
+        run("retry_inflation_by_airline", fare_facts=rows),
+        [("Air A", 4, 300, 2, 400, 100), ("Air B", 1, 50, 0, None, None)],
+    )
+
+
 def test_stale_season_labels(spark, run):
     rows = facts(spark, {}, {DEPARTURE: IN_APRIL}, {DEPARTURE: IN_APRIL, "run_date": TUESDAY}, {"is_peak_season": None})
     assert_same_rows(
