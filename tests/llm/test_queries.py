@@ -13,6 +13,7 @@ from fare_engine.llm import queries
 from fare_engine.llm.vocabulary import tokenizer_file
 from fare_engine.queries.catalog import sql_of
 from tests.comparing import assert_same_rows
+from tests.conftest import sample_tables
 
 
 def read(folder: str, name: str) -> pandas.DataFrame:
@@ -34,14 +35,15 @@ def test_against_sql(spark, medium_tables, query):
 
 @pytest.mark.parametrize(
     ("query", "label", "folds", "held_out_fold", "accuracy"),
-    [(queries.quality_scores, "quality", 5, 0, 0.95), (queries.toxicity_scores, "toxic", 4, 2, 0.9)],
+    [(queries.quality_scores, "quality", 5, 0, 0.98), (queries.toxicity_scores, "toxic", 4, 2, 0.96)],
 )
-def test_held_out_accuracy(spark, medium_tables, query, label, folds, held_out_fold, accuracy):
-    scored = query(spark, medium_tables).toPandas()
-    assert sorted(scored.doc_id) == sorted(read(medium_tables, "documents").doc_id)
+def test_held_out_accuracy(spark, query, label, folds, held_out_fold, accuracy):
+    folder = sample_tables("sf0.1")
+    scored = query(spark, folder).toPandas()
+    assert sorted(scored.doc_id) == sorted(read(folder, "documents").doc_id)
     assert scored.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % folds == held_out_fold for doc_id in scored.doc_id]
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.3)).all()
-    judged = scored[scored.held_out].merge(read(medium_tables, "labels"))
+    judged = scored[scored.held_out].merge(read(folder, "labels"))
     assert (judged.predicted == judged[label]).mean() >= accuracy
 
 
