@@ -17,7 +17,7 @@ from fare_engine.llm.bpe import ByteLevelBpe
 from fare_engine.llm.decontamination import Decontamination
 from fare_engine.llm.frames import scratch_tables, stored
 from fare_engine.llm.jaccard.join import drop_near_duplicates
-from fare_engine.llm.line_dedup import drop_repeated_lines
+from fare_engine.llm.line_dedup import LineDedup
 from fare_engine.llm.quality.classifier import QualityClassifier
 from fare_engine.llm.queries import RANK_FILE
 from fare_engine.llm.vocabulary import tokenizer_file
@@ -38,7 +38,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A document that loses all its lines goes. Rows with one doc_id count as one document, and each is kept.
     """
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return LineDedup().drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,104 +1,146 @@
 """Removing boilerplate: long lines that many documents share stay in only one of them.
 
 Texts are split at ``\\n``. A line's key is the line without ASCII white space at its ends and with A-Z in lower
-case. Only 128-bit hashes of keys go through the index; texts move once at most, to meet the numbers of the
-lines that they lose.
+case. Only 128-bit hashes of the keys go through the ``LineIndex``, which counts them and names their keepers.
 """
 
+from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fare_engine.llm.batches import arrow_function, offsets_of, owners_of, to_lists
 from fare_engine.llm.frames import attach, document_key, scratch_folder, scratch_tables, spare_name, stored
 from fare_engine.llm.line_index import LineIndex
-from fare_engine.llm.spans import WHITESPACE
+from fare_engine.llm.spans import WHITESPACE, text_bytes
 
-MIN_CHARACTERS = 40
-MIN_DOCUMENTS = 5
-BATCHES = 3
+MAX_BROADCAST_LINES = 2_000_000
 
 
-def deduplicate_lines(
-    documents: DataFrame,
-    min_characters: int = MIN_CHARACTERS,
-    min_documents: int = MIN_DOCUMENTS,
-    batches: int = BATCHES,
-) -> DataFrame:
-    """Rewrite ``text`` without its boilerplate, and add ``n_lines`` (before) and ``n_dropped``.
+class _LongLines(NamedTuple):
+    numbers: np.ndarray
+    hashes: pa.BinaryArray
+    offsets: np.ndarray
 
-    A key of at least ``min_characters`` code points that at least ``min_documents`` documents hold loses all its
-    lines, except in the largest doc_id among them. The corpus enters a new index as ``batches`` ranges of ids,
-    largest first; their number doesn't change the result.
+
+@dataclass(frozen=True)
+class LineDedup:
+    """Drops the lines whose key has at least ``min_characters`` code points and lies in ``min_documents`` or more.
 
     A null or empty text is one empty line, and becomes empty. Texts of any length are read whole. Rows that
     share a doc_id count as one document and are each returned. A row without a doc_id isn't counted and keeps
     no repeated line. No rows give none.
-    """
-    return _rewritten(documents, _corpus_losses(documents, min_characters, min_documents, batches))
-
-
-def drop_repeated_lines(
-    documents: DataFrame, min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS
-) -> DataFrame:
-    """``deduplicate_lines`` without its added columns, and without the documents that lose every line."""
-    n_lines, n_dropped = spare_name("n_lines"), spare_name("n_dropped")
-    losses = _corpus_losses(documents, min_characters, min_documents, BATCHES)
-    rewritten = _rewritten(documents, losses, n_lines, n_dropped)
-    return rewritten.where(F.col(n_dropped) < F.col(n_lines)).drop(n_lines, n_dropped)
-
-
-def deduplicate_batch(
-    documents: DataFrame,
-    index: LineIndex,
-    batch_id: str,
-    min_characters: int = MIN_CHARACTERS,
-    min_documents: int = MIN_DOCUMENTS,
-) -> DataFrame:
-    """Add newly arrived documents to a lasting index, and rewrite them as ``deduplicate_lines`` does.
-
-    Lines are counted over this and all earlier batches, and stay in the batch that first brought them. Earlier
-    batches aren't read or rewritten. Repeating a ``batch_id`` counts nothing twice.
-    """
-    with scratch_tables(documents.sparkSession) as store:
-        lines = store(_hashed_lines(documents, min_characters))
-        index.add(lines, batch_id)
-        return _rewritten(documents, _losses(lines, index.repeated(min_documents)))
-
-
-def _corpus_losses(documents: DataFrame, min_characters: int, min_documents: int, batches: int) -> DataFrame:
-    spark = documents.sparkSession
-    with scratch_folder(spark) as folder:
-        index = LineIndex(spark, f"{folder}/index")
-        lines = stored(_hashed_lines(documents, min_characters), f"{folder}/lines")
-        for number, batch in enumerate(_largest_ids_first(lines, batches)):
-            index.add(batch, str(number))
-        return _losses(lines, index.repeated(min_documents))
 
+    Up to ``max_broadcast_lines`` repeated keys, at 24 bytes each, are broadcast and the texts rewritten where they
+    lie. With more, the texts are shuffled once to meet the numbers of the lines that they lose.
+    """
 
-def _hashed_lines(documents: DataFrame, min_characters: int) -> DataFrame:
-    hashed = arrow_function(
-        lambda texts: _hash_long_lines(texts, min_characters), "array<struct<line_no: int, line_hash: binary>>"
+    min_characters: int = 40
+    min_documents: int = 5
+    batches: int = 3
+    max_broadcast_lines: int = MAX_BROADCAST_LINES
+
+    def rewrite(self, documents: DataFrame, n_lines: str = "n_lines", n_dropped: str = "n_dropped") -> DataFrame:
+        """Rewrite ``text``, and add its number of lines before and of lines dropped. The largest doc_id keeps a key.
+
+        The corpus enters a new index as ``batches`` ranges of ids, largest first. Their number changes no result.
+        """
+        spark = documents.sparkSession
+        with scratch_folder(spark) as folder:
+            index = LineIndex(spark, f"{folder}/index")
+            lines = stored(self._hashed_lines(documents), f"{folder}/lines")
+            for number, batch in enumerate(_largest_ids_first(lines, self.batches)):
+                index.add(batch, str(number))
+            return self._rewritten(documents, lines, index, n_lines, n_dropped)
+
+    def drop_boilerplate(self, documents: DataFrame) -> DataFrame:
+        """``rewrite`` without its added columns, and without the documents that lose every line."""
+        n_lines, n_dropped = spare_name("n_lines"), spare_name("n_dropped")
+        rewritten = self.rewrite(documents, n_lines, n_dropped)
+        return rewritten.where(F.col(n_dropped) < F.col(n_lines)).drop(n_lines, n_dropped)
+
+    def rewrite_batch(self, documents: DataFrame, index: LineIndex, batch_id: str) -> DataFrame:
+        """Add newly arrived documents to a lasting index, and ``rewrite`` them by all that it has seen.
+
+        A key stays in the batch that first brought it. Earlier batches aren't read or rewritten, and repeating a
+        ``batch_id`` counts nothing twice.
+        """
+        with scratch_tables(documents.sparkSession) as store:
+            lines = store(self._hashed_lines(documents))
+            index.add(lines, batch_id)
+            return self._rewritten(documents, lines, index, "n_lines", "n_dropped")
+
+    def _hashed_lines(self, documents: DataFrame) -> DataFrame:
+        def hash_lines(texts: pa.Array) -> pa.ListArray:
+            numbers, hashes, offsets = _long_lines(texts, self.min_characters)
+            return to_lists(pa.StructArray.from_arrays([numbers, hashes], ["line_no", "line_hash"]), offsets)
+
+        hashed = arrow_function(hash_lines, "array<struct<line_no: int, line_hash: binary>>")
+        keyed = documents.select(document_key().alias("key"), "doc_id", "text")
+        return keyed.select("key", "doc_id", F.inline(hashed(F.col("text"))))
+
+    def _rewritten(
+        self, documents: DataFrame, hashed_lines: DataFrame, index: LineIndex, n_lines: str, n_dropped: str
+    ) -> DataFrame:
+        repeated, lines, lost = index.repeated(self.min_documents), spare_name("lines"), spare_name("lost")
+        if repeated.count() <= self.max_broadcast_lines:
+            marked = documents.withColumn(lost, self._lost_by_lookup(repeated))
+        else:
+            marked = _with_lost_by_join(documents, hashed_lines, repeated, lost)
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
+        text = F.array_join(F.transform(staying, lambda number: F.col(lines)[number]), "\n")
+        return (
+            marked.withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
+            .withColumns({"text": text, n_lines: F.size(lines).cast("long"), n_dropped: F.size(lost).cast("long")})
+            .drop(lines, lost)
+        )
+
+    def _lost_by_lookup(self, repeated: DataFrame) -> Column:
+        table = repeated.select("line_hash", "keeper").toArrow().sort_by("line_hash")
+        known = _comparable(table["line_hash"].combine_chunks()), table["keeper"].to_numpy()
+        shared = repeated.sparkSession.sparkContext.broadcast(known)
+
+        def look_up(texts: pa.Array) -> pa.ListArray:
+            (known_hashes, keepers), lines = shared.value, _long_lines(texts, self.min_characters)
+            places, ends = (known_hashes.searchsorted(_comparable(lines.hashes), side) for side in ("left", "right"))
+            hits = np.flatnonzero(places < ends)
+            entries = pa.StructArray.from_arrays([lines.numbers[hits], keepers[places[hits]]], ["line_no", "keeper"])
+            return to_lists(entries, np.searchsorted(hits, lines.offsets))
+
+        found = arrow_function(look_up, "array<struct<line_no: int, keeper: long>>")(F.col("text"))
+        return F.filter(found, lambda line: ~line.keeper.eqNullSafe(F.col("doc_id"))).line_no
+
+
+def _with_lost_by_join(documents: DataFrame, hashed_lines: DataFrame, repeated: DataFrame, name: str) -> DataFrame:
+    losses = stored(
+        hashed_lines.join(repeated, "line_hash")
+        .where(~F.col("keeper").eqNullSafe(F.col("doc_id")))
+        .groupBy("key")
+        .agg(F.collect_set("line_no").alias("line_numbers"))
     )
-    keyed = documents.select(document_key().alias("key"), "doc_id", "text")
-    return keyed.select("key", "doc_id", F.inline(hashed(F.col("text"))))
+    none = F.array().cast("array<int>")
+    return attach(documents, document_key(), losses, lambda loss: {name: F.coalesce(loss.line_numbers, none)})
 
 
-def _hash_long_lines(texts: pa.Array, min_characters: int) -> pa.ListArray:
+def _long_lines(texts: pa.Array, min_characters: int) -> _LongLines:
     lines = pc.split_pattern(pc.ascii_lower(texts.fill_null("")), "\n")
     offsets = offsets_of(lines.value_lengths().to_numpy())
     keys = pc.ascii_trim(lines.flatten(), WHITESPACE.decode())
-    long_lines = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_characters)
-    long_keys = keys.take(long_lines).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    numbers = pa.array(long_lines - offsets[owners_of(offsets)[long_lines]], pa.int32())
+    chosen = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_characters)
+    long_keys = keys.take(chosen).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    numbers = (chosen - offsets[owners_of(offsets)[chosen]]).astype(np.int32)
     hashes = pa.array(map(xxhash.xxh3_128_digest, long_keys), pa.binary())
-    entries = pa.StructArray.from_arrays([numbers, hashes], ["line_no", "line_hash"])
-    return to_lists(entries, np.searchsorted(long_lines, offsets))
+    return _LongLines(numbers, hashes, np.searchsorted(chosen, offsets))
+
+
+def _comparable(hashes: pa.Array) -> np.ndarray:
+    return text_bytes(hashes)[0].view("S16")
 
 
 def _largest_ids_first(lines: DataFrame, count: int) -> list[DataFrame]:
@@ -110,30 +152,3 @@ def _largest_ids_first(lines: DataFrame, count: int) -> list[DataFrame]:
         batch = lines if upper is None else lines.where(doc_id < upper)
         batches.append(batch if lower is None else batch.where(doc_id >= lower))
     return batches
-
-
-def _losses(hashed_lines: DataFrame, repeated: DataFrame) -> DataFrame:
-    return stored(
-        hashed_lines.join(repeated, "line_hash")
-        .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        .groupBy("key")
-        .agg(F.collect_set("line_no").alias("line_numbers"))
-    )
-
-
-def _rewritten(
-    documents: DataFrame, losses: DataFrame, n_lines: str = "n_lines", n_dropped: str = "n_dropped"
-) -> DataFrame:
-    lines, lost = spare_name("lines"), spare_name("lost")
-    marked = attach(
-        documents,
-        document_key(),
-        losses,
-        lambda loss: {
-            lines: F.split(F.coalesce("text", F.lit("")), "\n"),
-            lost: F.coalesce(loss.line_numbers, F.array().cast("array<int>")),
-        },
-    )
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost), lambda at: F.col(lines)[at])
-    counts = {n_lines: F.size(lines).cast("long"), n_dropped: F.size(lost).cast("long")}
-    return marked.withColumns({"text": F.array_join(kept, "\n"), **counts}).drop(lines, lost)

@@ -9,7 +9,7 @@ from fare_engine.llm import inputs
 from fare_engine.llm.bpe import ByteLevelBpe
 from fare_engine.llm.decontamination import Decontamination
 from fare_engine.llm.jaccard.join import near_duplicate_groups
-from fare_engine.llm.line_dedup import deduplicate_lines
+from fare_engine.llm.line_dedup import LineDedup
 from fare_engine.llm.neighbours.index import PermutationIndex
 from fare_engine.llm.quality.classifier import QualityClassifier
 from fare_engine.llm.token_counts import count_tokens
@@ -68,7 +68,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its lines are boilerplate, and the SHA-256 of the text that stays."""
-    cleaned = deduplicate_lines(inputs.documents(spark, data_dir))
+    cleaned = LineDedup().rewrite(inputs.documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from fare_engine.llm.line_dedup import deduplicate_batch, deduplicate_lines, drop_repeated_lines
+from fare_engine.llm.line_dedup import MAX_BROADCAST_LINES, LineDedup
 from fare_engine.llm.line_index import LineIndex
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, physical_plan, table, with_extra_columns
@@ -33,15 +33,16 @@ def hashed_lines(spark, *rows):
     return table(spark, rows, "line_hash binary, doc_id bigint")
 
 
-@pytest.mark.parametrize("batches", [1, 4])
-def test_any_number_of_batches_gives_what_counting_all_lines_gives(spark, batches):
+@pytest.mark.parametrize(("batches", "max_broadcast_lines"), [(1, 0), (4, 0), (4, MAX_BROADCAST_LINES)])
+def test_any_batches_and_either_plan_give_what_counting_all_lines_gives(spark, batches, max_broadcast_lines):
     chance = random.Random(1)
     pool = [FOOTER, f" \t{FOOTER.upper()}\r", f"\xa0{FOOTER}", "é" * 39, "é" * 40, "É" * 40, "", "short"]
     pool += [f"{FOOTER} {number}" for number in range(40)]
     rows = [(doc_id, "\n".join(chance.choices(pool, k=4))) for doc_id in chance.sample(range(-50, 50), 60)]
     rows += [*enumerate(ODD_TEXTS, 100), *[(200, "y" * 50)] * 6, (None, FOOTER), (-99, "short\n" * 100_000 + FOOTER)]
     rows += [(2**62 + number, f"{FOOTER}\n{FOOTER}") for number in range(30)]
-    found = deduplicate_lines(with_extra_columns(documents(spark, rows), "key", "lines", "n_lines"), batches=batches)
+    dedup = LineDedup(batches=batches, max_broadcast_lines=max_broadcast_lines)
+    found = dedup.rewrite(with_extra_columns(documents(spark, rows), "key", "lines", "n_lines"))
     assert_same_rows(found.select("doc_id", "text", "n_lines", "n_dropped"), by_counting(rows))
     assert found.select("key", "lines").distinct().collect() == [("key", "lines")]
 
@@ -49,17 +50,18 @@ def test_any_number_of_batches_gives_what_counting_all_lines_gives(spark, batche
 def test_documents_that_lose_every_line_go_and_the_columns_stay(spark):
     rows = with_extra_columns(documents(spark, [(1, FOOTER), (2, f"own\n{FOOTER}"), (3, FOOTER), (4, "")]), "n_lines")
     expected = with_extra_columns(documents(spark, [(2, "own"), (3, FOOTER), (4, "")]), "n_lines")
-    assert_same_rows(drop_repeated_lines(rows, min_documents=3), expected)
+    assert_same_rows(LineDedup(min_documents=3).drop_boilerplate(rows), expected)
 
 
 def test_no_documents_give_no_rows(spark):
-    assert deduplicate_lines(documents(spark, [])).collect() == []
+    assert LineDedup().rewrite(documents(spark, [])).collect() == []
 
 
 def test_a_later_job_drops_what_earlier_batches_hold_and_may_be_repeated(spark, tmp_path):
     def deduplicated(batch_id: str, *rows) -> list:
         index = LineIndex(spark, str(tmp_path / "it's an index"), buckets=2)
-        return deduplicate_batch(documents(spark, rows), index, batch_id, min_documents=2).select("text").collect()
+        rewritten = LineDedup(min_documents=2).rewrite_batch(documents(spark, rows), index, batch_id)
+        return rewritten.select("text").collect()
 
     assert deduplicated("monday", (1, FOOTER)) == [(FOOTER,)]
     for _ in range(2):
