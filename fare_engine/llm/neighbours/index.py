@@ -6,6 +6,7 @@ nearest pivots, ranks their entries by the footrule distance between the two ord
 of them on the original vectors.
 """
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from fare_engine.llm.neighbours import permutations
 from fare_engine.llm.neighbours.permutations import PREFIX, from_matrix, nearest_pivots, to_matrix
 from fare_engine.session import small_frame
 
+log = logging.getLogger(__name__)
+
 NEIGHBOURS = 20
 TARGET_RECALL = 0.95
 TUNING_QUERIES = 256
@@ -29,6 +32,7 @@ TUNING_QUERIES = 256
 MAX_PIVOT_NUMBERS = 2**23
 FILES_PER_VECTOR = 6
 TILE_ENTRIES, TILE_QUERIES = 4096, 512
+_FIRST_RERANK_SHARE = 0.25
 _FOUND_SCHEMA = "query_id long, found array<struct<negated_score: double, vec_id: long>>"
 _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 
@@ -120,26 +124,29 @@ class PermutationIndex:
         dealt = tiles.repartition(shuffle_partitions(spark), *keys).groupBy(*keys)
         return self._merged(dealt.applyInArrow(search_tile, _FOUND_SCHEMA))
 
-    def tune(
+    def search_to_recall(
         self, queries: DataFrame, target_recall: float = TARGET_RECALL, sample_size: int = TUNING_QUERIES
-    ) -> Effort:
-        """A low effort that reaches the recall, measured against brute force for up to ``sample_size`` queries.
+    ) -> tuple[DataFrame, Effort]:
+        """``search`` with a low effort that reaches the recall. That effort is returned too, for later searches.
 
-        The true neighbours of the sample tell how many files it takes to meet them. The share that is reranked
-        is then doubled until a real search of the sample finds enough of them.
+        The true neighbours of up to ``sample_size`` queries are found by brute force, and tell how many files it
+        takes to meet them. The share that is reranked is then doubled until the results hold enough of them.
         """
+        effort = Effort(1, 1.0)
         if self.entries is None:
-            return Effort(1, 1.0)
+            return self.search(queries, effort), effort
         sample = stored(smallest_lots(self._comparable(queries), lot("tuning", "vec_id"), sample_size))
         truth = stored(self._search_exactly(sample.toArrow()))
-        if truth.isEmpty():
-            return Effort(1, 1.0)
         needed = self._probes_to_meet(sample, truth)
-        effort = Effort(int(np.quantile(needed, (1 + target_recall) / 2, method="higher")), 0.25)
+        if not needed:
+            return self.search(queries, effort), effort
+        effort = Effort(int(np.quantile(needed, (1 + target_recall) / 2, method="higher")), _FIRST_RERANK_SHARE)
         while True:
-            found = self.search(sample, effort).join(truth, ["query_id", "vec_id"], "left_semi").count()
-            if found >= target_recall * len(needed) or effort.rerank_share >= 1:
-                return effort._replace(recall=found / len(needed))
+            results = stored(self.search(queries, effort))
+            recall = results.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count() / len(needed)
+            if recall >= target_recall or effort.rerank_share >= 1:
+                log.info("%d of %d inverted files gave a recall of %.3f", effort.probes, len(self.file_sizes), recall)
+                return results, effort._replace(recall=recall)
             effort = effort._replace(rerank_share=2 * effort.rerank_share)
 
     def _comparable(self, queries: DataFrame) -> DataFrame:

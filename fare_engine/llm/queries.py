@@ -148,9 +148,8 @@ FROM (
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vec_id, the 20 other vectors with the largest inner product, at a recall of about 0.95."""
     vectors = inputs.embeddings(spark, data_dir)
-    queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
-    index = PermutationIndex.build(vectors)
-    return index.search(queries, index.tune(queries))
+    results, _ = PermutationIndex.build(vectors).search_to_recall(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+    return results
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
