@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fare_engine.llm.frames import attach, stored
 from fare_engine.llm.warc.source import read_warc, write_warc
+from fare_engine.scaling.sieve import Sieve
 
 # The digits of Spark's conv in base 32, and those of RFC 4648.
 _CONV_DIGITS = string.digits + string.ascii_uppercase[:22]
@@ -20,22 +21,23 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     Of pages with equal payloads of at least ``min_revisit_bytes``, the largest page_id is a response and the
     others revisit it. Null html is an empty payload, a null url or id leaves its header out, and payloads of any
     length are kept whole. Rows that share the largest id are all responses, and a null id is the smallest.
-    Other columns are ignored, and no rows leave an empty folder.
+    Other columns are ignored, and no rows leave an empty folder. Pages without a copy are, as a rule, not shuffled.
     """
     page_id, payload = F.col("page_id"), F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
-    shared = (
+    shared = stored(
         captures.where(F.length("payload") >= min_revisit_bytes)
         .groupBy(F.col("sha1").alias("key"))
         .agg(F.max(page_id).alias("page_id"), F.count("*").alias("pages"))
         .where(F.col("pages") > 1)
     )
+    sieve, fingerprint = Sieve(shared.select(F.xxhash64("key"))), F.xxhash64("sha1")
     marked = attach(
-        captures,
+        sieve.possible(captures, fingerprint),
         F.col("sha1"),
-        stored(shared),
+        shared,
         lambda original: {"original_id": F.when(~original.page_id.eqNullSafe(page_id), original.page_id)},
-    )
+    ).unionByName(sieve.impossible(captures, fingerprint), allowMissingColumns=True)
     original_id = F.col("original_id")
     is_revisit = original_id.isNotNull()
     own_headers = {"Page-ID": page_id, "Refers-To-Page-ID": original_id, "Payload-Length": F.length("payload")}
