@@ -1,21 +1,23 @@
-"""Finding benchmark items inside documents, with native Spark functions only and without shuffling any text.
+"""Finding benchmark items inside documents, with native Spark functions only.
 
-Each item gets the widest window that fits it at every alignment. Documents are fingerprinted in windows of
-those widths, multi-index Hamming blocks find all fingerprints within a radius of an item's, and the stretch of
-the document that would hold the whole item is then compared with it exactly.
+Each item is indexed from end to end in the widest windows that fit it at every alignment. Documents are
+fingerprinted in windows of those widths, and multi-index Hamming blocks find all fingerprints within a radius of
+an item's. This shuffles no text. The documents that are found are then compared with their items exactly.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fare_engine.llm import simhash
 from fare_engine.llm.frames import attach, document_key, scratch_tables, spare_name, stored
 from fare_engine.scaling.sieve import Sieve
 
-_BYTES_PER_FINGERPRINT, _BYTES_PER_WINDOW, _BYTES_PER_SHINGLE = 8, 64, 16
+_BYTES_PER_FINGERPRINT, _BYTES_PER_WINDOW, _BYTES_PER_SHINGLE = 8, 64, 128
+# A shingle is broadcast in its item's list, and as a key and a value of the table that looks it up.
+_SHINGLE_COPIES = 3
 _SHORT_WORD_BYTES = 3
 # Fingerprinting takes some hundred bytes a word, so longer texts are done in sections. A multiple of every stride.
 _SECTION_WORDS = 16_384
@@ -28,8 +30,8 @@ class Decontamination:
     Words are runs of letters and digits, in lower case. An item is compared with passages of as many words, or
     fewer where the text begins or ends. Their similarity is the Jaccard similarity of their sets of
     ``shingle_words``-word shingles, each weighted by its characters, so that runs of short function words count
-    less. A passage with the item's very words is always found. An edited one is found if a window at its start
-    or end is within ``radius`` of 64 bits of the item's.
+    less. A passage with the item's very words is always found. An edited or partial one is found if a window
+    anywhere along it is within ``radius`` of 64 bits of one of the item's.
 
     Null and empty texts match nothing, nor do items shorter than a shingle. Texts of any length are read whole.
     Documents are judged by their own text, also where ids are null or repeated; repeated items count once.
@@ -80,10 +82,13 @@ class Decontamination:
         return sieve.impossible(documents, fingerprint).union(cleared)
 
     def _matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        texts = documents.select(document_key().alias("key"), _words().alias("words"))
+        passes = []
         with scratch_tables(documents.sparkSession) as store:
             items, shards = self._sharded(store(self._items(benchmark)))
-            passes = [stored(self._matches_in_shard(texts, items, shard)) for shard in shards]
+            for shard in shards:
+                own_items = items.where((F.col("stride") == shard.stride) & (F.col("shard") == shard.shard))
+                candidates = store(self._candidates(documents, own_items, shard))
+                passes.append(stored(self._verified(self._suspects(documents, candidates, own_items), own_items)))
         return reduce(DataFrame.unionByName, passes)
 
     def _items(self, benchmark: DataFrame) -> DataFrame:
@@ -92,7 +97,6 @@ class Decontamination:
         # The last word's hash may depend on what follows the item, so no window holds it.
         shortest_at_full_stride = (min(simhash.WINDOW_STRIDES) + 1) * simhash.MAX_STRIDE
         fitting = F.filter(F.lit(list(simhash.WINDOW_STRIDES)), lambda strides: (strides + 1) * stride <= length)
-        at_start, at_end = F.sequence(F.lit(0), stride - 1), F.sequence(length - width - stride, length - width - 1)
         return (
             benchmark.select("item_id", _words().alias("words"))
             .distinct()
@@ -100,7 +104,7 @@ class Decontamination:
             .where(length >= self.shingle_words)
             .withColumn("stride", F.when(length >= shortest_at_full_stride, simhash.MAX_STRIDE).otherwise(1))
             .withColumn("width", F.array_max(fitting) * stride)
-            .withColumn("offsets", F.array_union(at_start, at_end))
+            .withColumn("offsets", _offsets(width, spacing=width))
             .withColumn("shingles", F.array_distinct(self._shingles(F.lit(0), length)))
             .withColumn("item", F.monotonically_increasing_id())
         )
@@ -109,7 +113,8 @@ class Decontamination:
         """The items with a shard each, and the stride, number, widths and longest item of every shard."""
         entries = simhash.BLOCKS * len(simhash.block_variants(self.radius))
         window_bytes = F.size("offsets") * (entries * _BYTES_PER_FINGERPRINT + _BYTES_PER_WINDOW)
-        shingle_bytes = F.octet_length(F.array_join("shingles", "")) + F.size("shingles") * _BYTES_PER_SHINGLE
+        text_bytes = F.octet_length(F.array_join("shingles", ""))
+        shingle_bytes = text_bytes * _SHINGLE_COPIES + F.size("shingles") * _BYTES_PER_SHINGLE
         measures = [
             F.collect_set("width").alias("widths"),
             F.max("length").alias("longest"),
@@ -125,8 +130,9 @@ class Decontamination:
                 return dealt, shards or [Row(stride=1, shard=0, widths=[min(simhash.WINDOW_STRIDES)], longest=0)]
             count = count * largest // self.index_bytes + 1
 
-    def _matches_in_shard(self, texts: DataFrame, items: DataFrame, shard: Row) -> DataFrame:
-        items = items.where((F.col("stride") == shard.stride) & (F.col("shard") == shard.shard))
+    def _candidates(self, documents: DataFrame, items: DataFrame, shard: Row) -> DataFrame:
+        """A row per document key and item with near windows, and the ``alignments`` at which the item would start."""
+        texts = documents.select(document_key().alias("key"), _words().alias("words"))
         cut = items.withColumn("offset", F.explode("offsets")).select(
             "item", "offset", F.slice(_hashes(), F.col("offset") + 1, F.col("width")).alias("hashes")
         )
@@ -139,9 +145,11 @@ class Decontamination:
         windows = simhash.with_fingerprints(sections.withColumn("hashes", _hashes()), shard.stride, shard.widths)
         is_own = (F.col("start") - F.col("lead")).between(0, _SECTION_WORDS - 1)
         near = self._near_windows(windows.where(is_own), item_windows)
-        candidates = near.join(F.broadcast(item_windows), ["width", "item_fingerprint"])
-        contents = items.select("item", "item_id", "length", "shingles")
-        return self._verified(candidates.join(F.broadcast(contents), "item"))
+        return (
+            near.join(F.broadcast(item_windows), ["width", "item_fingerprint"])
+            .groupBy("key", "item")
+            .agg(F.collect_set(F.col("skipped") + F.col("start") - F.col("offset")).alias("alignments"))
+        )
 
     def _near_windows(self, windows: DataFrame, item_windows: DataFrame) -> DataFrame:
         """Each window with every item_fingerprint of its width that lies within the radius."""
@@ -161,30 +169,73 @@ class Decontamination:
             .where(simhash.is_match(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")), block, self.radius))
         )
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        """Compare the passage that a window points to and, if it matches only in part, those a few words off."""
-        aligned, slack, wanted = F.col("start") - F.col("offset"), self.shingle_words - 1, F.col("shingles")
-        begin, end = F.greatest(aligned - slack, F.lit(0)), F.least(aligned + F.col("length") + slack, F.size("words"))
-        nearby = candidates.withColumns({"begin": begin, "nearby": self._shingles(begin, end)})
-        starts = F.when(self._passage(aligned) == wanted, F.array(aligned)).otherwise(
-            F.sequence(aligned - slack, aligned + slack)
+    def _suspects(self, documents: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
+        """A row per ``shingle`` and its ``place`` in each candidate that holds enough of its item to match.
+
+        Nothing beats a whole copy of the item, so of a text that has one, only the first copy is given.
+        """
+        length, wanted, size, copy = F.col("length"), F.col("shingles"), F.size("words"), F.col("copy")
+        sieve, slack = Sieve(candidates.select(F.xxhash64("key.doc_id"))), self.shingle_words - 1
+
+        def is_copy(start: Column) -> Column:
+            return F.when(start >= 0, F.slice("words", start + 1, length) == F.col("item_words"))
+
+        def shares_shingle(start: Column) -> Column:
+            begin, end = F.greatest(start - slack, F.lit(0)), F.least(start + length + slack, size)
+            return F.arrays_overlap(self._shingles(begin, end), wanted)
+
+        stretch = F.when(copy.isNotNull(), self._shingles(copy, copy + length)).when(
+            F.exists("alignments", shares_shingle), self._shingles(F.lit(0), size)
+        )
+        holds_enough = _weight(F.array_intersect("stretch", wanted)) / F.col("item_weight") >= self.min_similarity
+        contents = items.select(
+            "item", "length", "shingles", F.col("words").alias("item_words"), _weight(wanted).alias("item_weight")
+        )
+        return (
+            sieve.possible(documents, F.xxhash64("doc_id"))
+            .select(document_key().alias("key"), "text")
+            .join(candidates, "key")
+            .join(F.broadcast(contents), "item")
+            .withColumn("words", _words())
+            .withColumn("copy", F.array_min(F.filter("alignments", is_copy)))
+            .withColumn("stretch", stretch)
+            .select("key", "item", "copy", F.posexplode(F.when(holds_enough, F.col("stretch"))).alias("at", "shingle"))
+            .select("key", "item", (F.coalesce(copy, F.lit(0)) + F.col("at")).alias("place"), "shingle")
+        )
+
+    def _verified(self, suspects: DataFrame, items: DataFrame) -> DataFrame:
+        """Slide a passage over each suspect's shingles, keeping running sums of their weights, and take the best.
+
+        A shingle counts for the passages in which it is the first of its kind.
+        """
+        place, shared, pair = F.col("place"), F.col("shared"), ["key", "item"]
+        wanted = items.select("item", F.explode("shingles").alias("shingle"), F.lit(True).alias("is_wanted"))
+        contents = items.select("item", "item_id", "length", _weight(F.col("shingles")).alias("item_weight"))
+        previous = F.lag(place).over(Window.partitionBy(*pair, "shingle").orderBy(place))
+        enters, weight = F.greatest(previous + 1, place + self.shingle_words - F.col("length")), F.length("shingle")
+        changes = F.array(
+            F.struct(enters.alias("start"), weight.alias("change")),
+            F.struct((place + 1).alias("start"), (-weight).alias("change")),
         )
-        similarity = _weight(F.array_intersect("passage", wanted)) / _weight(F.array_union("passage", wanted))
+        so_far = Window.partitionBy(*pair).orderBy("start")
+        sums = {
+            "shared": F.sum(F.when(F.col("is_wanted"), F.col("change")).otherwise(0)).over(so_far),
+            "passage_weight": F.sum("change").over(so_far),
+        }
+        similarity = shared / (F.col("passage_weight") + F.col("item_weight") - shared)
         compared = (
-            nearby.withColumn("tried", F.explode(F.when(F.arrays_overlap("nearby", wanted), starts)))
-            .withColumn("passage", self._passage(F.col("tried")))
-            .withColumns({"first_word": F.col("skipped") + F.greatest("tried", F.lit(0)), "similarity": similarity})
+            suspects.repartition(*pair)
+            .join(F.broadcast(wanted), ["item", "shingle"], "left")
+            .join(F.broadcast(contents), "item")
+            .withColumn("changes", changes)
+            .select(*pair, "item_id", "item_weight", "is_wanted", F.inline("changes"))
+            .withColumns(sums)
+            .withColumns({"first_word": F.greatest("start", F.lit(0)), "similarity": similarity})
         )
         earliest_best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word")
         best = compared.groupBy("key", "item_id").agg(F.max("similarity").alias("similarity"), earliest_best)
         return best.where(F.col("similarity") >= self.min_similarity)
 
-    def _passage(self, start: Column) -> Column:
-        """The distinct ``nearby`` shingles of an item's length of words, or of those of them that the text has."""
-        skipped, count = start - F.col("begin"), F.col("length") - self.shingle_words + 1
-        within_text = F.greatest(count + F.least(skipped, F.lit(0)), F.lit(0))
-        return F.array_distinct(F.slice("nearby", F.greatest(skipped, F.lit(0)) + 1, within_text))
-
     def _shingles(self, start: Column, end: Column) -> Column:
         def shingle(first: Column) -> Column:
             return F.concat_ws(" ", *(F.get("words", first + place) for place in range(self.shingle_words)))
@@ -196,6 +247,12 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _offsets(width: Column, spacing: Column) -> Column:
+    """Where an item's windows start: at each alignment to the stride, every ``spacing`` words and at its end."""
+    stride, last = F.col("stride"), F.col("length") - width - 1
+    return F.filter(F.sequence(F.lit(0), last), lambda offset: (offset % spacing < stride) | (offset > last - stride))
+
+
 def _sections(texts: DataFrame, margin: int) -> DataFrame:
     """The words of each section with a margin on both sides. ``lead`` of them precede it, and ``skipped`` those."""
     start, lead = F.col("section_start"), F.least(F.col("section_start"), F.lit(margin))

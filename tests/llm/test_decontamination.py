@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fare_engine.llm import decontamination, simhash
+from fare_engine.llm import decontamination, frames, simhash
 from fare_engine.llm.decontamination import Decontamination
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, WORDS, documents, physical_plan, prose, table, with_extra_columns
@@ -28,6 +28,16 @@ def best_similarity(text: str | None, item: str | None) -> float:
     return max(sum(map(len, wanted & passage)) / sum(map(len, wanted | passage)) for passage in passages)
 
 
+def assert_matches_brute_force(spark, items: list[str], quotes: list[tuple[int, str]]) -> None:
+    """Each quote is the number of an item and a text that holds some of it."""
+    similarities = [(doc_id, item, best_similarity(text, items[item])) for doc_id, (item, text) in enumerate(quotes)]
+    expected = [match for match in similarities if match[2] >= 0.8]
+    texts = documents(spark, enumerate(text for _, text in quotes))
+    found = Decontamination().matches(texts, benchmark(spark, enumerate(items)))
+    assert found.count() == len(expected) > 0
+    assert_same_rows(found.drop("first_word"), expected)
+
+
 @pytest.mark.parametrize("stride", [1, 4])
 def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark, stride):
     def majority(window: list[int]) -> int:
@@ -84,6 +94,18 @@ def test_matches_equal_those_of_comparing_every_window(spark):
     assert_same_rows(found.drop("first_word"), expected)
 
 
+def test_the_body_of_a_long_item_is_found_without_its_ends(spark):
+    chance = random.Random(6)
+    items = [chance.choices(WORDS, k=length) for length in (1_000, 500)]
+    quotes = [
+        (number, f"{prose(chance, lead)} {' '.join(item[trimmed:-trimmed])} {prose(chance, tail)}")
+        for number, item in enumerate(items)
+        for trimmed in (20, 30, 95)
+        for lead, tail in ((0, 0), (1, 150), (62, 0), (47, 60))
+    ]
+    assert_matches_brute_force(spark, [" ".join(item) for item in items], quotes)
+
+
 def test_rows_are_judged_by_their_own_whole_text_also_with_a_sharded_benchmark(spark):
     chance = random.Random(3)
     items = [prose(chance, 30) for _ in range(3)]
@@ -113,6 +135,7 @@ def test_an_item_is_found_at_its_place_wherever_the_sections_of_a_text_end(spark
 def test_clean_rows_pass_unchanged_and_no_step_runs_python(spark, monkeypatch):
     plans, store = [], decontamination.stored
     monkeypatch.setattr(decontamination, "stored", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    monkeypatch.setattr(frames, "stored", lambda rows, path: plans.append(physical_plan(rows)) or store(rows, path))
     item = prose(random.Random(4), 20)
     clean = with_extra_columns(documents(spark, [*enumerate(ODD_TEXTS)] * 2), "key")
     rows = clean.union(with_extra_columns(documents(spark, [(0, item)]), "key"))
