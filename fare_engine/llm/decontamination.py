@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, with native Spark functions only.
 
-Each item is indexed from end to end in the widest windows that fit it at every alignment. Documents are
-fingerprinted in windows of those widths, and multi-index Hamming blocks find all fingerprints within a radius of
-an item's. This shuffles no text. The documents that are found are then compared with their items exactly.
+Each item is indexed from end to end in the widest windows that fit it at every alignment, and in narrow ones that
+fit what a cut or an edit leaves of it. Documents are fingerprinted in windows of those widths, and multi-index
+Hamming blocks find all fingerprints within a radius of an item's. This shuffles no text. The documents that are
+found are then compared with their items exactly.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ _BYTES_PER_FINGERPRINT, _BYTES_PER_WINDOW, _BYTES_PER_SHINGLE = 8, 64, 128
 # A shingle is broadcast in its item's list, and as a key and a value of the table that looks it up.
 _SHINGLE_COPIES = 3
 _SHORT_WORD_BYTES = 3
+# A text that has this many words in a row in common with an item is always compared with it.
+_SURE_RUN_WORDS = 20
 # Fingerprinting takes some hundred bytes a word, so longer texts are done in sections. A multiple of every stride.
 _SECTION_WORDS = 16_384
 
@@ -30,8 +33,9 @@ class Decontamination:
     Words are runs of letters and digits, in lower case. An item is compared with passages of as many words, or
     fewer where the text begins or ends. Their similarity is the Jaccard similarity of their sets of
     ``shingle_words``-word shingles, each weighted by its characters, so that runs of short function words count
-    less. A passage with the item's very words is always found. An edited or partial one is found if a window
-    anywhere along it is within ``radius`` of 64 bits of one of the item's.
+    less. A passage that is similar enough is always found if it is the item or one unbroken part of it, or keeps
+    any 20 of its words in a row. One that is edited more densely is found if a window anywhere along it is within
+    ``radius`` of 64 bits of one of the item's.
 
     Null and empty texts match nothing, nor do items shorter than a shingle. Texts of any length are read whole.
     Documents are judged by their own text, also where ids are null or repeated; repeated items count once.
@@ -92,31 +96,43 @@ class Decontamination:
         return reduce(DataFrame.unionByName, passes)
 
     def _items(self, benchmark: DataFrame) -> DataFrame:
-        """Each item's words and shingles, and the stride, width and offsets of its windows."""
-        length, stride, width = F.col("length"), F.col("stride"), F.col("width")
-        # The last word's hash may depend on what follows the item, so no window holds it.
+        """Each item's words and shingles, and the stride, widths and offsets of its windows."""
+        length, run, stride, wide, narrow = map(F.col, ("length", "run", "stride", "wide", "narrow"))
         shortest_at_full_stride = (min(simhash.WINDOW_STRIDES) + 1) * simhash.MAX_STRIDE
-        fitting = F.filter(F.lit(list(simhash.WINDOW_STRIDES)), lambda strides: (strides + 1) * stride <= length)
+        # Any ``run`` words of the item hold a narrow window at each alignment.
+        in_every_run = _windows(narrow, spacing=run - narrow - stride + 1)
         return (
             benchmark.select("item_id", _words().alias("words"))
             .distinct()
             .withColumn("length", F.size("words"))
             .where(length >= self.shingle_words)
-            .withColumn("stride", F.when(length >= shortest_at_full_stride, simhash.MAX_STRIDE).otherwise(1))
-            .withColumn("width", F.array_max(fitting) * stride)
-            .withColumn("offsets", _offsets(width, spacing=width))
             .withColumn("shingles", F.array_distinct(self._shingles(F.lit(0), length)))
+            .withColumn("run", F.least(self._fewest_words(F.col("shingles")), F.lit(_SURE_RUN_WORDS)))
+            .withColumn("stride", F.when(run >= shortest_at_full_stride, simhash.MAX_STRIDE).otherwise(1))
+            .withColumns({"wide": _widest_within(length), "narrow": _widest_within(run)})
+            .withColumn("windows", F.array_union(_windows(wide, spacing=wide), in_every_run))
             .withColumn("item", F.monotonically_increasing_id())
         )
 
+    def _fewest_words(self, shingles: Column) -> Column:
+        """No shorter part of an item is similar enough to it, even if it holds the heaviest shingles."""
+        heaviest_first = F.sort_array(F.transform(shingles, lambda shingle: F.length(shingle)), asc=False)
+        nothing = F.struct(F.lit(0).alias("taken"), F.lit(0).alias("weight"), _weight(shingles).alias("total"))
+
+        def take(part: Column, weight: Column) -> Column:
+            larger = part.withField("taken", part.taken + 1).withField("weight", part.weight + weight)
+            return F.when(part.weight / part.total >= self.min_similarity, part).otherwise(larger)
+
+        return F.aggregate(heaviest_first, nothing, take).taken + self.shingle_words - 1
+
     def _sharded(self, items: DataFrame) -> tuple[DataFrame, list[Row]]:
         """The items with a shard each, and the stride, number, widths and longest item of every shard."""
         entries = simhash.BLOCKS * len(simhash.block_variants(self.radius))
-        window_bytes = F.size("offsets") * (entries * _BYTES_PER_FINGERPRINT + _BYTES_PER_WINDOW)
+        window_bytes = F.size("windows") * (entries * _BYTES_PER_FINGERPRINT + _BYTES_PER_WINDOW)
         text_bytes = F.octet_length(F.array_join("shingles", ""))
         shingle_bytes = text_bytes * _SHINGLE_COPIES + F.size("shingles") * _BYTES_PER_SHINGLE
         measures = [
-            F.collect_set("width").alias("widths"),
+            F.array_union(F.collect_set("wide"), F.collect_set("narrow")).alias("widths"),
             F.max("length").alias("longest"),
             F.sum(window_bytes + shingle_bytes).alias("size"),
             F.count("*").alias("items"),
@@ -133,8 +149,10 @@ class Decontamination:
     def _candidates(self, documents: DataFrame, items: DataFrame, shard: Row) -> DataFrame:
         """A row per document key and item with near windows, and the ``alignments`` at which the item would start."""
         texts = documents.select(document_key().alias("key"), _words().alias("words"))
-        cut = items.withColumn("offset", F.explode("offsets")).select(
-            "item", "offset", F.slice(_hashes(), F.col("offset") + 1, F.col("width")).alias("hashes")
+        cut = (
+            items.withColumn("hashes", _hashes())
+            .select("item", "hashes", F.inline("windows"))
+            .select("item", "offset", F.slice("hashes", F.col("offset") + 1, F.col("width")).alias("hashes"))
         )
         item_windows = stored(
             simhash.with_fingerprints(cut, shard.stride, shard.widths)
@@ -247,10 +265,18 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _offsets(width: Column, spacing: Column) -> Column:
-    """Where an item's windows start: at each alignment to the stride, every ``spacing`` words and at its end."""
+def _widest_within(words: Column) -> Column:
+    """The width that fits so many words at every alignment, less the last, whose hash may depend on what follows."""
+    stride = F.col("stride")
+    fitting = F.filter(F.lit(list(simhash.WINDOW_STRIDES)), lambda strides: (strides + 1) * stride <= words)
+    return F.array_max(fitting) * stride
+
+
+def _windows(width: Column, spacing: Column) -> Column:
+    """An item's windows of one width: at each alignment to the stride, every ``spacing`` words and at its end."""
     stride, last = F.col("stride"), F.col("length") - width - 1
-    return F.filter(F.sequence(F.lit(0), last), lambda offset: (offset % spacing < stride) | (offset > last - stride))
+    offsets = F.filter(F.sequence(F.lit(0), last), lambda start: (start % spacing < stride) | (start > last - stride))
+    return F.transform(offsets, lambda offset: F.struct(width.alias("width"), offset.alias("offset")))
 
 
 def _sections(texts: DataFrame, margin: int) -> DataFrame:

@@ -106,6 +106,32 @@ def test_the_body_of_a_long_item_is_found_without_its_ends(spark):
     assert_matches_brute_force(spark, [" ".join(item) for item in items], quotes)
 
 
+def test_an_item_is_found_where_the_start_or_end_of_a_text_cuts_it_short(spark):
+    chance = random.Random(7)
+    items = [chance.choices(WORDS, k=length) for length in (9, 12, 13, 16, 20, 28, 36, 52)]
+    items.append([*(word * 30 for word in WORDS[200:206]), *WORDS[:24]])
+    quotes = [
+        (number, text)
+        for number, item in enumerate(items)
+        for kept in range(5, len(item))
+        for lead in range(4)
+        for text in (f"{prose(chance, lead)} {' '.join(item[:kept])}", " ".join(item[-kept:][: kept - lead]))
+    ]
+    assert_matches_brute_force(spark, [" ".join(item) for item in items], quotes)
+
+
+def test_an_item_is_found_whichever_word_is_replaced_added_or_left_out(spark):
+    chance = random.Random(8)
+    items = [prose(chance, length).split() for length in (16, 24, 36, 44, 52)]
+    quotes = [
+        (number, " ".join([prose(chance, place % 5), *item[:place], *edit, *item[place + 1 :]]))
+        for number, item in enumerate(items)
+        for place, word in enumerate(item)
+        for edit in (["changed"], ["added", word], [])
+    ]
+    assert_matches_brute_force(spark, [" ".join(item) for item in items], quotes)
+
+
 def test_rows_are_judged_by_their_own_whole_text_also_with_a_sharded_benchmark(spark):
     chance = random.Random(3)
     items = [prose(chance, 30) for _ in range(3)]
