@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fare_engine.llm.batches import arrow_function
 from fare_engine.llm.frames import attach, lot, scratch_tables, smallest_lots, stored
 from fare_engine.llm.toxicity.network import TextCnn, word_buckets
+from fare_engine.scaling.sieve import Sieve
 
 MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_WORDS = 12_000_000
@@ -19,6 +20,7 @@ DEFAULT_THRESHOLD = 0.3
 # A language needs this many calibration documents of each label for a threshold of its own.
 MIN_CALIBRATION_ROWS = 10
 _SCORE_BINS = 100
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -39,25 +41,26 @@ class ToxicityClassifier:
     ) -> "ToxicityClassifier":
         """Learn from documents (doc_id, text, lang) and labels (doc_id, toxic as 0 or 1).
 
-        A share of the ids, drawn by a hash, is set aside, and all its labelled documents calibrate the
-        thresholds. The network is fitted on whole texts of the others: at most ``max_training_rows``, half for
-        each label, and ``max_training_words`` in all. Labels that are null or have no id are ignored, and an id
-        with both labels is toxic. With examples of one label only, every text gets that as its score; with
-        none, 0.
+        The network is fitted on whole texts: at most ``max_training_rows``, half for each label, and
+        ``max_training_words`` in all. A ``calibration_share`` of the ids, drawn by a hash, is never fitted on.
+        Every labelled document calibrates the thresholds: by the network's score if it wasn't fitted on, and
+        otherwise by that of a network fitted without its fold. Labels that are null or have no id are ignored,
+        and an id with both labels is toxic. With examples of one label only, every text gets that as its score;
+        with none, 0.
         """
-        calibrates = lot("calibration", "doc_id") < calibration_share
+        set_aside = lot("calibration", "doc_id") < calibration_share
         usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         with scratch_tables(documents.sparkSession) as store:
             known = store(usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
-            learnable = store(known.where(~calibrates).join(documents.select("doc_id"), "doc_id", "left_semi"))
+            labelled = store(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
+            learnable = labelled.where(~set_aside)
             drawn = store(_balanced_sample(documents, learnable, max_training_rows))
             sample = _within_bounds(drawn, max_training_rows, max_training_words)
-            network = TextCnn()
             toxic_share = learnable.agg(F.avg("toxic")).first()[0]
-            network.fit(sample["words"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share)
-            shared = documents.sparkSession.sparkContext.broadcast(network)
-            scored = documents.where(calibrates).select("doc_id", "lang", _score(shared).alias("score"))
-            return cls(shared, stored(thresholds_by_language(scored.join(known.where(calibrates), "doc_id"))))
+            out_of_fold = documents.sparkSession.createDataFrame(_out_of_fold_scores(sample, toxic_share))
+            shared = documents.sparkSession.sparkContext.broadcast(_fitted(sample, toxic_share))
+            scored = _calibration_scores(documents, labelled, shared, out_of_fold)
+            return cls(shared, stored(thresholds_by_language(scored)))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add the ``score`` of each whole ``text``, the ``threshold`` of its ``lang``, and whether it is ``flagged``.
@@ -101,13 +104,46 @@ def _score(network: Broadcast) -> Column:
     return score(F.make_valid_utf8("text"))
 
 
+def _fitted(sample: pa.Table, toxic_share: float) -> TextCnn:
+    network = TextCnn()
+    network.fit(sample["words"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share)
+    return network
+
+
+def _out_of_fold_scores(sample: pa.Table, toxic_share: float) -> pa.Table:
+    """Each row's lot, and its ``fold_score`` from a network fitted on the other folds."""
+    folds, scores = sample["fold"].to_numpy(), np.zeros(len(sample))
+    for fold in np.unique(folds):
+        held_out = folds == fold
+        network = _fitted(sample.filter(~held_out), toxic_share)
+        scores[held_out] = network.probabilities(sample["words"].filter(held_out).combine_chunks())
+    return pa.table({"lot": sample["lot"].to_numpy(), "fold_score": scores})
+
+
+def _calibration_scores(
+    documents: DataFrame, labels: DataFrame, network: Broadcast, out_of_fold: DataFrame
+) -> DataFrame:
+    """The lang, score and toxic of every labelled document. Texts are scored before the join, so none is shuffled."""
+    fingerprint = F.xxhash64(F.col("doc_id").cast(documents.schema["doc_id"].dataType))
+    likely = Sieve(labels.select(fingerprint)).possible(documents, fingerprint)
+    scored = likely.select("doc_id", "lang", _row_lot(), _score(network).alias("score"))
+    joined = scored.join(F.broadcast(out_of_fold), "lot", "left").join(labels, "doc_id")
+    return joined.select("lang", F.coalesce("fold_score", "score").alias("score"), "toxic")
+
+
+def _row_lot() -> Column:
+    return lot("order", "doc_id", "text").alias("lot")
+
+
 def _balanced_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The ids are drawn first and broadcast, being at most ``max_rows``, so that no text is shuffled."""
     drawn = lot("training", "doc_id")
     harmless, toxic = (smallest_lots(labels.where(F.col("toxic") == label), drawn, max_rows // 2) for label in (0, 1))
     texts = documents.select("doc_id", "text").join(F.broadcast(harmless.union(toxic)), "doc_id")
     words = arrow_function(word_buckets, "array<int>")(F.make_valid_utf8("text"))
-    sample = texts.select(lot("order", "doc_id", "text").alias("lot"), "toxic", words.alias("words"))
+    # Copies of a text share a fold, or each would be scored by a network that has learnt another.
+    fold = F.floor(lot("fold", "text") * _FOLDS)
+    sample = texts.select(_row_lot(), fold.alias("fold"), "toxic", words.alias("words"))
     return sample.dropDuplicates(["lot"])
 
 

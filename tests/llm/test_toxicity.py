@@ -62,6 +62,24 @@ def test_too_few_labels_give_a_constant_score(spark, rows, known, expected):
     assert [row.score for row in fitted.score(corpus).collect()] == expected
 
 
+@pytest.mark.parametrize("max_training_rows", [40, 1_000])
+def test_every_labelled_document_calibrates_by_a_network_that_never_saw_it(spark, monkeypatch, max_training_rows):
+    def recorded(scored):
+        calibrating.extend(scored.collect())
+        return thresholds_by_language(scored)
+
+    calibrating = []
+    monkeypatch.setattr("fare_engine.llm.toxicity.classifier.thresholds_by_language", recorded)
+    # No two texts share a word, so only a network that was fitted on a text can tell its label.
+    rows = documents(spark, [(doc_id, f"word{doc_id}", "en" if doc_id < 60 else "de") for doc_id in range(120)])
+    known = labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(120)])
+    fitted = ToxicityClassifier.fit(rows, known, max_training_rows)
+    assert {row.lang for row in fitted.thresholds.collect()} == {"en", "de"}
+    harmless, toxic = ([row.score for row in calibrating if row.toxic == label] for label in (0, 1))
+    assert (len(harmless), len(toxic)) == (90, 30)
+    assert np.mean(toxic) == pytest.approx(np.mean(harmless), abs=0.1)
+
+
 def test_each_language_gets_the_threshold_that_parts_its_own_scores(spark):
     parted = {"shy": (0.02, 0.105), "loud": (0.605, 0.9), None: (0.1, 0.9)}
     rows = [(lang, score, toxic) for lang, scores in parted.items() for toxic, score in enumerate(scores)] * 10
