@@ -99,7 +99,7 @@ class Encoding:
         """Per usable row: the ``features`` vector, its parts in readable form, and the target beside them."""
         return self.encoder.transform(rows).select(
             "record_id",
-            *(self._category_index(name).alias(f"{name}_index") for name in KEYS),
+            *(self.category_index(name).alias(f"{name}_index") for name in KEYS),
             F.col(PEAK_INPUT).cast("int").alias("peak_feature"),
             *self.amounts,
             TARGET,
@@ -107,12 +107,13 @@ class Encoding:
             FEATURES,
         )
 
+    def category_index(self, name: str) -> Column:
+        """A text column's category, counted from 0, in rows that have been through the encoder."""
+        if name not in self._varied:
+            return F.lit(0)
+        return (F.col(f"{name}_slot").cast("int") + 1) % len(self.categories[name])
+
     @property
     def _varied(self) -> list[str]:
         """The text columns that can tell rows apart."""
         return [name for name in KEYS if len(self.categories[name]) > 1]
-
-    def _category_index(self, name: str) -> Column:
-        if name not in self._varied:
-            return F.lit(0)
-        return (F.col(f"{name}_slot").cast("int") + 1) % len(self.categories[name])

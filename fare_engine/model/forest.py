@@ -9,14 +9,17 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fare_engine.model.binning import Bins
 from fare_engine.model.encoding import MAX_CATEGORIES, Encoding
 from fare_engine.model.features import AMOUNT_INPUTS, TARGET, has_inputs
+from fare_engine.model.growing import HISTOGRAM_MEGABYTES, grow_trees
+from fare_engine.model.mllib_model import as_mllib_model
 from fare_engine.model.splits import SEED
 from fare_engine.model.training import TrainingSet
 from fare_engine.sources import files
 
-# Every running task holds this much in histograms at once. A level that needs more is grown in several passes.
-_HISTOGRAM_MEGABYTES = 48
+# MLlib's fit caches and visits every indicator of every row, set or not. Up to this many rows, that is affordable.
+_MAX_DENSE_ROWS = 50_000
 _VERSION_PREFIX = "version-"
 # What a version's folder holds, in the order of writing.
 _FOREST, _ENCODING, _TRAINING, _COMPLETE_MARKER = "forest", "encoding.json", "training.json", "_COMPLETE"
@@ -42,6 +45,18 @@ class ForestSettings:
         """The encoding of the categories that these usable rows have."""
         return Encoding.of(rows, self.amounts, self.indicators, self.max_categories)
 
+    def regressor(self, encoding: Encoding) -> RandomForestRegressor:
+        """These settings in MLlib's terms."""
+        return RandomForestRegressor(
+            labelCol=TARGET,
+            numTrees=self.tree_count,
+            maxDepth=self.max_depth,
+            maxBins=max(self.max_bins, encoding.bins_needed),
+            featureSubsetStrategy=self.features_per_split,
+            maxMemoryInMB=HISTOGRAM_MEGABYTES,
+            seed=self.seed,
+        )
+
 
 # The total is nearly always base plus tax, so the default inputs give the answer away. Without them the trees
 # must part cheap airports from dear ones, which takes one split on a categorical feature but many on indicators.
@@ -63,17 +78,15 @@ class FareModel:
     @classmethod
     def fit(cls, training: TrainingSet, encoding: Encoding, settings: ForestSettings) -> "FareModel":
         """Grow the forest on a training set."""
-        forest = RandomForestRegressor(
-            labelCol=TARGET,
-            numTrees=settings.tree_count,
-            maxDepth=settings.max_depth,
-            maxBins=max(settings.max_bins, encoding.bins_needed),
-            featureSubsetStrategy=settings.features_per_split,
-            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
-            seed=settings.seed,
-        )
-        centred = training.rows.withColumn(TARGET, F.col(TARGET) - training.mean_fare)
-        return cls(encoding, forest.fit(encoding.encoder.transform(centred)), training.row_count, training.mean_fare)
+        regressor = settings.regressor(encoding)
+        if _grows_by_column(training, encoding, settings):
+            bins = Bins.of(training, encoding, regressor.getMaxBins(), settings.seed)
+            trees = grow_trees(training, encoding, bins, settings.tree_count, settings.max_depth, settings.seed)
+            forest = as_mllib_model(training.rows.sparkSession, trees, bins, regressor)
+        else:
+            centred = training.ordered_rows.withColumn(TARGET, F.col(TARGET) - training.mean_fare)
+            forest = regressor.fit(encoding.encoder.transform(centred))
+        return cls(encoding, forest, training.row_count, training.mean_fare)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FareModel":
@@ -120,5 +133,9 @@ class FareModel:
         return self.forest.transform(encoded).withColumn("prediction", F.col("prediction") + self.mean_fare)
 
 
+def _grows_by_column(training: TrainingSet, encoding: Encoding, settings: ForestSettings) -> bool:
+    return encoding.indicators and settings.features_per_split == "all" and training.row_count > _MAX_DENSE_ROWS
+
+
 def _versions(spark: SparkSession, path: str) -> list[str]:
     return [name for name in files.list_names(spark, path) if name.startswith(_VERSION_PREFIX)]

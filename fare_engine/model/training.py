@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +28,20 @@ class TrainingSet:
 
     @classmethod
     def of(cls, usable_rows: DataFrame, amounts: Sequence[str]) -> "TrainingSet":
-        """Store the rows in a fixed order, so that a repeated task draws the same bootstrap samples.
-
-        Amounts lead that order: such neighbours fall into the same tree nodes, whose histograms then stay in cache.
-        """
+        """The inputs and totals of the rows; ``EmptyInputError`` if there are none."""
         rows = usable_rows.select(*amounts, *KEYS, PEAK_INPUT, TARGET)
         count, mean_fare = rows.agg(F.count("*"), F.avg(TARGET)).first()
         if not count:
             raise EmptyInputError("there are no usable rows to train on")
+        return cls(rows, count, mean_fare)
+
+    @cached_property
+    def ordered_rows(self) -> DataFrame:
+        """The rows stored in a fixed order, so that a repeated task of MLlib's draws the same bootstrap samples.
+
+        Amounts lead that order: such neighbours fall into the same tree nodes, whose histograms then stay in cache.
+        """
+        rows, count = self.rows, self.row_count
         busy_cores = min(math.ceil(count / _MIN_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
         tasks = max(busy_cores, math.ceil(count / _MAX_ROWS_PER_TASK))
-        return cls(checkpoint(rows.repartition(tasks).sortWithinPartitions(*rows.columns)), count, mean_fare)
+        return checkpoint(rows.repartition(tasks).sortWithinPartitions(*rows.columns))
