@@ -93,14 +93,11 @@ def search_depth(
     everything = TrainingSet.of(rows, settings.amounts)
     encoding = settings.encoding_of(everything.rows)
 
-    def fit(training: TrainingSet, depth: int) -> FareModel:
-        return FareModel.fit(training, encoding, replace(settings, max_depth=depth))
-
     def error_sums(fold: int) -> Row:
         training = TrainingSet.of(rows.where(F.col("fold") != fold), settings.amounts)
         scored = encoding.encoder.transform(spread_if_small(rows.where(F.col("fold") == fold)))
-        for depth in depths:
-            scored = fit(training, depth).predict_encoded(scored).withColumnRenamed("prediction", f"at_{depth}")
+        for depth, model in zip(depths, FareModel.fit_depths(training, encoding, settings, depths)):
+            scored = model.predict_encoded(scored).withColumnRenamed("prediction", f"at_{depth}")
         return scored.agg(*(F.sum(_error(F.col(f"at_{depth}"))) for depth in depths)).first()
 
     per_fold = run_together(spark, [partial(error_sums, fold) for fold in partition_values(rows, "fold")])
@@ -111,7 +108,8 @@ def search_depth(
     best = min(records, key=lambda record: record["mae"])
     report = [{**record, "chosen": record is best} for record in records]
     schema = "max_depth int, scored_rows bigint, mae double, chosen boolean"
-    return small_frame(spark, report, schema), fit(everything, best["max_depth"])
+    model = FareModel.fit(everything, encoding, replace(settings, max_depth=best["max_depth"]))
+    return small_frame(spark, report, schema), model
 
 
 def monthly_backtest(facts: DataFrame, settings: ForestSettings = SMALL_FOREST) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -78,15 +78,22 @@ class FareModel:
     @classmethod
     def fit(cls, training: TrainingSet, encoding: Encoding, settings: ForestSettings) -> "FareModel":
         """Grow the forest on a training set."""
-        regressor = settings.regressor(encoding)
+        return cls.fit_depths(training, encoding, settings, [settings.max_depth])[0]
+
+    @classmethod
+    def fit_depths(
+        cls, training: TrainingSet, encoding: Encoding, settings: ForestSettings, depths: Sequence[int]
+    ) -> list["FareModel"]:
+        """A model for each depth. A shallow tree is the top of the deep one, so large sets grow only the deepest."""
+        regressors = [replace(settings, max_depth=depth).regressor(encoding) for depth in depths]
         if _grows_by_column(training, encoding, settings):
-            bins = Bins.of(training, encoding, regressor.getMaxBins(), settings.seed)
-            trees = grow_trees(training, encoding, bins, settings.tree_count, settings.max_depth, settings.seed)
-            forest = as_mllib_model(training.rows.sparkSession, trees, bins, regressor)
+            bins = Bins.of(training, encoding, regressors[0].getMaxBins(), settings.seed)
+            trees = grow_trees(training, encoding, bins, settings.tree_count, max(depths), settings.seed)
+            forests = [as_mllib_model(training.rows.sparkSession, trees, bins, regressor) for regressor in regressors]
         else:
             centred = training.ordered_rows.withColumn(TARGET, F.col(TARGET) - training.mean_fare)
-            forest = regressor.fit(encoding.encoder.transform(centred))
-        return cls(encoding, forest, training.row_count, training.mean_fare)
+            forests = [regressor.fit(encoding.encoder.transform(centred)) for regressor in regressors]
+        return [cls(encoding, forest, training.row_count, training.mean_fare) for forest in forests]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FareModel":

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fare_engine.model import forest, growing
 from fare_engine.model.binning import Bins
-from fare_engine.model.evaluation import fit_on_all, measure_errors
+from fare_engine.model.evaluation import fit_on_all, measure_errors, search_depth
 from fare_engine.model.forest import FareModel, ForestSettings
 from fare_engine.model.training import TrainingSet
 from fare_engine.plans.retrain import promote_if_better
@@ -107,3 +107,19 @@ def test_a_large_candidate_is_promoted_without_visiting_every_indicator(spark, n
     assert candidate.in_service and candidate.mae < candidate.baseline_mae / 2
     stored = measure_errors(FareModel.load(spark, path), dearer.where("run_date = '2025-03-04'"))
     assert stored["mae"] == pytest.approx(candidate.mae)
+
+
+def test_a_depth_search_grows_each_fold_once(spark, no_dense_fit, monkeypatch):
+    grown = []
+    monkeypatch.setattr(forest, "grow_trees", lambda *given: grown.append(given) or growing.grow_trees(*given))
+    errors, _ = search_depth(bookings(spark, 80_000), (1, 2), settings=FEW_TREES)
+    assert errors.drop("mae").collect() == [(1, 80_000, False), (2, 80_000, True)]
+    assert len(grown) == 3 + 1
+
+
+def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, any_size):
+    training = TrainingSet.of(bookings(spark, 1_000), FEW_TREES.amounts)
+    encoding = FEW_TREES.encoding_of(training.rows)
+    top, _ = FareModel.fit_depths(training, encoding, FEW_TREES, (1, 2))
+    shallow = FareModel.fit(training, encoding, replace(FEW_TREES, max_depth=1))
+    assert top.forest.toDebugString.splitlines()[1:] == shallow.forest.toDebugString.splitlines()[1:]
