@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from fare_engine.model import forest, growing
 from fare_engine.model.binning import Bins
-from fare_engine.model.evaluation import fit_on_all, measure_errors, search_depth
+from fare_engine.model.evaluation import Holdout, fit_on_all, measure_errors, search_depth
 from fare_engine.model.forest import FareModel, ForestSettings
 from fare_engine.model.training import TrainingSet
 from fare_engine.plans.retrain import promote_if_better
-from tests.rows import facts, values_of
+from fare_engine.sources.tables import BY_LOAD, LOAD_ID
+from fare_engine.streaming.facts import start_quote_scoring
+from fare_engine.streaming.sinks import StreamRun
+from tests.comparing import assert_same_rows
+from tests.rows import NAN, facts, quotes, values_of
 
 FEW_TREES = ForestSettings(tree_count=2, max_depth=3)
 
@@ -41,9 +45,20 @@ def bookings(spark, count: int, first: int = 0):
     )
 
 
+def dense_fit(*_):
+    pytest.fail("every indicator of every row is visited")
+
+
 @pytest.fixture
 def no_dense_fit(monkeypatch):
-    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("every indicator of every row is visited"))
+    monkeypatch.setattr(RandomForestRegressor, "fit", dense_fit)
+
+
+@pytest.fixture(scope="module")
+def holdout(spark):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(RandomForestRegressor, "fit", dense_fit)
+        return Holdout.fit(bookings(spark, 70_000), FEW_TREES)
 
 
 @pytest.fixture
@@ -123,3 +138,12 @@ def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, any_size):
     top, _ = FareModel.fit_depths(training, encoding, FEW_TREES, (1, 2))
     shallow = FareModel.fit(training, encoding, replace(FEW_TREES, max_depth=1))
     assert top.forest.toDebugString.splitlines()[1:] == shallow.forest.toDebugString.splitlines()[1:]
+
+
+def test_a_large_forest_scores_a_stream_as_it_does_a_batch(spark, holdout, store, tmp_path):
+    asked, scored = quotes(spark, {}, {"airline": "Air 3"}, {"base_fare": NAN}), store.table("scored", BY_LOAD)
+    asked.write.parquet(str(tmp_path / "quotes"))
+    holdout.model.save(spark, str(tmp_path / "model"))
+    stream = spark.readStream.schema(asked.schema).parquet(str(tmp_path / "quotes"))
+    start_quote_scoring(stream, str(tmp_path / "model"), scored, StreamRun(str(tmp_path / "run"))).awaitTermination()
+    assert_same_rows(scored.read().drop(LOAD_ID), holdout.model.predict(asked))
