@@ -13,7 +13,7 @@ from fare_engine.model.binning import Bins
 from fare_engine.model.evaluation import Holdout, fit_on_all, measure_errors, search_depth
 from fare_engine.model.forest import FareModel, ForestSettings
 from fare_engine.model.training import TrainingSet
-from fare_engine.plans.retrain import promote_if_better
+from fare_engine.plans.retrain import promote_if_better, retrain
 from fare_engine.sources.tables import BY_LOAD, LOAD_ID
 from fare_engine.streaming.facts import start_quote_scoring
 from fare_engine.streaming.sinks import StreamRun
@@ -147,3 +147,10 @@ def test_a_large_forest_scores_a_stream_as_it_does_a_batch(spark, holdout, store
     stream = spark.readStream.schema(asked.schema).parquet(str(tmp_path / "quotes"))
     start_quote_scoring(stream, str(tmp_path / "model"), scored, StreamRun(str(tmp_path / "run"))).awaitTermination()
     assert_same_rows(scored.read().drop(LOAD_ID), holdout.model.predict(asked))
+
+
+def test_retraining_on_many_rows_is_repeatable_and_saves_the_whole_forest(spark, holdout, no_dense_fit, tmp_path):
+    report = retrain(bookings(spark, 70_000), str(tmp_path / "model"), FEW_TREES)
+    sizes = {"usable_rows": 70_000, "feature_count": 6 + 299 + 3, "tree_count": 2}
+    assert report == pytest.approx(sizes | holdout.errors())
+    assert report["mae"] < report["baseline_mae"] / 2
