@@ -126,14 +126,17 @@ class FareModel:
         Rows without inputs go through with stand-ins rather than around, so that the input is read only once.
         """
         scorable, stand_ins = has_inputs(self.encoding.amounts), self.encoding.stand_ins
+        # Under other names the rows' own columns can't clash with the encoder's, and unused ones are never read.
+        originals = {f"original_{number}": name for number, name in enumerate(rows.columns)}
         inputs = rows.select(
-            F.struct("*").alias("original"),
+            *(F.col(f"`{name.replace('`', '``')}`").alias(alias) for alias, name in originals.items()),
             scorable.alias("scorable"),
             *(F.when(scorable, F.col(name)).otherwise(stand_in).alias(name) for name, stand_in in stand_ins.items()),
         )
         scored = self.predict_encoded(self.encoding.encoder.transform(inputs))
         predicted = F.when(F.col("scorable"), F.col("prediction"))
-        return scored.select("original.*", "scorable", predicted.alias("predicted_fare"))
+        restored = (F.col(alias).alias(name) for alias, name in originals.items())
+        return scored.select(*restored, "scorable", predicted.alias("predicted_fare"))
 
     def predict_encoded(self, encoded: DataFrame) -> DataFrame:
         """Add the total fare as ``prediction`` to rows that have been through the encoder."""

@@ -154,3 +154,12 @@ def test_retraining_on_many_rows_is_repeatable_and_saves_the_whole_forest(spark,
     sizes = {"usable_rows": 70_000, "feature_count": 6 + 299 + 3, "tree_count": 2}
     assert report == pytest.approx(sizes | holdout.errors())
     assert report["mae"] < report["baseline_mae"] / 2
+
+
+def test_predictions_read_only_the_columns_that_are_used(spark, holdout, tmp_path, capsys):
+    rows = bookings(spark, 10).withColumns({"remarks": F.lit("unused"), "seat.no": F.lit(7)})
+    rows.write.parquet(str(tmp_path / "facts"))
+    predictions = replace(holdout, rows=spark.read.parquet(str(tmp_path / "facts"))).predictions()
+    assert predictions.columns == [*rows.columns, "scorable", "predicted_fare", "abs_error"]
+    predictions.select("record_id", "abs_error").explain("formatted")
+    assert "remarks" not in capsys.readouterr().out
