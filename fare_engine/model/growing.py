@@ -75,7 +75,8 @@ def grow_trees(
             for split in sorted(_best_splits(sums).collect()):
                 tree = trees[split.tree]
                 node = tree[split.node]
-                node.weight, node.total = split.weight, split.total
+                if not depth:
+                    node.weight, node.total = split.weight, split.total
                 if split.gain:
                     node.left, node.column, node.bin, node.gain = len(tree), split.column, split.bin, split.gain
                     tree.append(Node(depth + 1, split.weight - split.right_weight, split.total - split.right_total))
