@@ -13,12 +13,13 @@ from fare_engine.model.binning import Bins
 from fare_engine.model.evaluation import Holdout, fit_on_all, measure_errors, search_depth
 from fare_engine.model.forest import FareModel, ForestSettings
 from fare_engine.model.training import TrainingSet
+from fare_engine.plans.daily_run import DailyRun
 from fare_engine.plans.retrain import promote_if_better, retrain
 from fare_engine.sources.tables import BY_LOAD, LOAD_ID
 from fare_engine.streaming.facts import start_quote_scoring
 from fare_engine.streaming.sinks import StreamRun
 from tests.comparing import assert_same_rows
-from tests.rows import NAN, facts, quotes, values_of
+from tests.rows import NAN, facts, quotes, values_of, write_feed_file
 
 FEW_TREES = ForestSettings(tree_count=2, max_depth=3)
 
@@ -163,3 +164,10 @@ def test_predictions_read_only_the_columns_that_are_used(spark, holdout, tmp_pat
     assert predictions.columns == [*rows.columns, "scorable", "predicted_fare", "abs_error"]
     predictions.select("record_id", "abs_error").explain("formatted")
     assert "remarks" not in capsys.readouterr().out
+
+
+def test_a_daily_run_grows_its_forest_by_column(spark, store, any_size, no_dense_fit, tmp_path):
+    feed = write_feed_file(tmp_path / "feed.csv", *[{}] * 12)
+    outcomes = DailyRun("monday", feed, store, store, str(tmp_path / "model"), forest=FEW_TREES, retries=0).run()
+    assert outcomes["retrain"]["usable_rows"] == 12
+    assert FareModel.load(spark, str(tmp_path / "model")).forest.getNumTrees == 2
