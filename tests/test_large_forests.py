@@ -14,7 +14,7 @@ from fare_engine.model.evaluation import Holdout, fit_on_all, measure_errors, se
 from fare_engine.model.forest import FareModel, ForestSettings
 from fare_engine.model.training import TrainingSet
 from fare_engine.plans.daily_run import DailyRun
-from fare_engine.plans.retrain import promote_if_better, retrain
+from fare_engine.plans.retrain import promote_if_better, retrain, score_quotes
 from fare_engine.sources.tables import BY_LOAD, LOAD_ID
 from fare_engine.streaming.facts import start_quote_scoring
 from fare_engine.streaming.sinks import StreamRun
@@ -171,3 +171,10 @@ def test_a_daily_run_grows_its_forest_by_column(spark, store, any_size, no_dense
     outcomes = DailyRun("monday", feed, store, store, str(tmp_path / "model"), forest=FEW_TREES, retries=0).run()
     assert outcomes["retrain"]["usable_rows"] == 12
     assert FareModel.load(spark, str(tmp_path / "model")).forest.getNumTrees == 2
+
+
+def test_a_saved_large_forest_scores_an_unseen_airline_like_the_first(spark, holdout, store, tmp_path):
+    asked, scored = quotes(spark, {"airline": "Air 0"}, {"airline": "New Air"}), store.table("scored")
+    holdout.model.save(spark, str(tmp_path / "model"))
+    assert score_quotes(asked, str(tmp_path / "model"), scored) == 2
+    assert values_of(scored.read(), "predicted_fare") == [holdout.model.predict(asked).first().predicted_fare] * 2
