@@ -178,3 +178,10 @@ def test_a_saved_large_forest_scores_an_unseen_airline_like_the_first(spark, hol
     holdout.model.save(spark, str(tmp_path / "model"))
     assert score_quotes(asked, str(tmp_path / "model"), scored) == 2
     assert values_of(scored.read(), "predicted_fare") == [holdout.model.predict(asked).first().predicted_fare] * 2
+
+
+def test_a_large_forest_owes_most_to_the_base_fare_and_then_to_the_dear_airline(holdout):
+    ranked = holdout.importances().orderBy("importance_rank").collect()
+    assert [(row.input_column, row.feature_count) for row in ranked[:2]] == [("base_fare", 1), ("airline", 6)]
+    assert ranked[0].importance > 0.5 > ranked[1].importance > 0
+    assert sum(row.importance for row in ranked) == pytest.approx(1)
