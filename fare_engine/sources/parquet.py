@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from fare_engine.errors import ColumnTypeError
 from fare_engine.scaling.materialize import checkpoint, partition_values
+from fare_engine.scaling.spreading import grouped_by
 from fare_engine.sources import files
 from fare_engine.sources.table_notes import TableNotes
 from fare_engine.sources.tables import LOAD_ID, Partitioning, Store, Table
@@ -65,15 +66,15 @@ class ParquetTable(Table):
             return self._replace_partitions(rows, values)
         return self._replace_among(self.read_if_present(), rows, F.col(column).isin(list(values)))
 
-    def put_load(self, rows: DataFrame, load_id: str, maybe_stored: bool = True) -> int:
+    def put_load(self, rows: DataFrame, load_id: str, maybe_stored: bool = True, group_by: str | None = None) -> int:
         if not self._tracks_loads:
-            return super().put_load(rows, load_id, maybe_stored)
+            return super().put_load(rows, load_id, maybe_stored, group_by)
         self._note_stored_loads()
         marked, attempted = rows.withColumn(LOAD_ID, F.lit(load_id)), self._notes.partitions_of(load_id)
         self._announce(marked, load_id, is_first_attempt=not attempted)
         has_remains = maybe_stored and attempted and files.holds_data(self.spark, self.path)
         stored = self._read_partitions(attempted) if has_remains else None
-        return self._replace_among(stored, marked, F.col(LOAD_ID) == load_id)
+        return self._replace_among(stored, marked, F.col(LOAD_ID) == load_id, group_by)
 
     def revision(self) -> str | None:
         return self._notes.revision()
@@ -124,22 +125,26 @@ class ParquetTable(Table):
             self._notes.note_coverage()
 
     def _note_loads(self, rows: DataFrame) -> None:
-        loads = rows.where(F.isnotnull(LOAD_ID)).groupBy(LOAD_ID).agg(F.collect_set(F.struct(self.partitioning.column)))
+        pairs = rows.where(F.isnotnull(LOAD_ID)).select(LOAD_ID, self.partitioning.column).distinct()
+        loads = pairs.groupBy(LOAD_ID).agg(F.collect_set(F.struct(self.partitioning.column)))
         for load_id, partitions in loads.toLocalIterator():
             self._notes.note_load(load_id, (self._partition_name(value) for (value,) in partitions))
 
-    def _replace_among(self, stored: DataFrame | None, rows: DataFrame, is_stale: Column) -> int:
+    def _replace_among(
+        self, stored: DataFrame | None, rows: DataFrame, is_stale: Column, group_by: str | None = None
+    ) -> int:
         """Put ``rows`` in place of the stale ones, all of which lie in the whole partitions that ``stored`` holds."""
+        grouped = grouped_by(rows, group_by) if group_by else rows
         if stored is None or not stored.where(is_stale).count():
-            return self._write(rows, "append")["rows"]
+            return self._write(grouped, "append")["rows"]
         count = rows.count()
-        wanted = stored.where(~is_stale.eqNullSafe(True)).unionByName(rows, allowMissingColumns=True)
+        wanted = stored.where(~is_stale.eqNullSafe(True)).unionByName(grouped, allowMissingColumns=True)
         if self.partitioning:
             partition = F.col(self.partitioning.column)
             touched = partition_values(stored.where(is_stale), self.partitioning.column)
             is_touched = F.when(partition.isNull(), None in touched).otherwise(partition.isin(set(touched) - {None}))
             self._replace_partitions(wanted.where(is_touched), touched)
-            self._write(rows.where(~is_touched), "append")
+            self._write(grouped.where(~is_touched), "append")
         else:
             self.replace(wanted)
         return count

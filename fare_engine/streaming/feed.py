@@ -12,7 +12,6 @@ from fare_engine.operators.cleaning import clean_feed, stamp_staged
 from fare_engine.operators.facts import to_facts
 from fare_engine.operators.quality import score_by
 from fare_engine.scaling.materialize import cached, checkpoint
-from fare_engine.scaling.spreading import grouped_by
 from fare_engine.session import run_together
 from fare_engine.sources.csv_feed import MALFORMED_LINE, with_source_file
 from fare_engine.sources.tables import BY_LOAD, Store, Table
@@ -25,7 +24,8 @@ def start_fact_ingest(feed: DataFrame, store: Store, run: StreamRun) -> Streamin
 
     def load(batch: Batch) -> None:
         with cached(batch.rows) as lines:
-            batch.append(fact_table(store), facts_of_batch(clean_feed(sound_lines(lines).drop("source_file"))))
+            facts = facts_of_batch(clean_feed(sound_lines(lines).drop("source_file")))
+            batch.append(fact_table(store), facts, group_by="run_date")
             batch.append(malformed_lines_table(store), malformed_lines(lines))
 
     return start_batches(with_source_file(feed), load, run)
@@ -49,8 +49,8 @@ def malformed_lines_table(store: Store) -> Table:
 
 
 def facts_of_batch(cleaned: DataFrame) -> DataFrame:
-    """The fact rows of cleaned lines. Late lines are in every file, so they are gathered by run date first."""
-    return grouped_by(to_facts(stamp_staged(cleaned)), "run_date")
+    """The fact rows of cleaned lines. Late lines are in every file, so they are best written grouped by run date."""
+    return to_facts(stamp_staged(cleaned))
 
 
 def start_hourly_quality(

@@ -43,7 +43,7 @@ def start_gated_ingest(
             good = verdicts.where(F.col("passed")).attach_to(sound_lines(lines), "left_semi")
             bad = verdicts.where(~F.col("passed")).attach_to(sound_lines(lines), "left_semi")
             writes = (
-                lambda: batch.append(fact_table(store), facts_of_batch(clean_feed(good))),
+                lambda: batch.append(fact_table(store), facts_of_batch(clean_feed(good)), group_by="run_date"),
                 lambda: batch.append(held_lines_table(store), bad),
                 lambda: batch.append(malformed_lines_table(store), malformed_lines(lines)),
                 lambda: batch.append(verdicts_table(store), verdicts.rows),
@@ -59,7 +59,7 @@ def release_delivery(store: Store, delivery: str) -> int:
     """Load a held delivery after all, once someone has accepted its faults. Releasing it again changes nothing."""
     lines = held_lines_table(store).read().where(F.col("delivery") == delivery).drop(LOAD_ID)
     load_id = f"release-{uuid.uuid5(uuid.NAMESPACE_URL, delivery)}"
-    count = fact_table(store).put_load(facts_of_batch(clean_feed(lines)), load_id)
+    count = fact_table(store).put_load(facts_of_batch(clean_feed(lines)), load_id, group_by="run_date")
     log.info("released %d rows of %s", count, delivery)
     return count
 
