@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from fare_engine.errors import ColumnTypeError
 from fare_engine.scaling.materialize import checkpoint, partition_values
-from fare_engine.scaling.spreading import grouped_by
+from fare_engine.scaling.spreading import WriteLayout, grouped_by
 from fare_engine.sources import files
 from fare_engine.sources.table_notes import TableNotes
 from fare_engine.sources.tables import LOAD_ID, Partitioning, Store, Table
@@ -63,18 +63,25 @@ class ParquetTable(Table):
         """
         self._announce(rows)
         if self.partitioning and column == self.partitioning.column:
-            return self._replace_partitions(rows, values)
-        return self._replace_among(self.read_if_present(), rows, F.col(column).isin(list(values)))
-
-    def put_load(self, rows: DataFrame, load_id: str, maybe_stored: bool = True, group_by: str | None = None) -> int:
+            return self._replace_partitions(rows, values)["rows"]
+        return self._replace_among(self.read_if_present(), rows, column, values)
+
+    def put_load(
+        self,
+        rows: DataFrame,
+        load_id: str,
+        maybe_stored: bool = True,
+        group_by: str | None = None,
+        layout: WriteLayout | None = None,
+    ) -> int:
         if not self._tracks_loads:
             return super().put_load(rows, load_id, maybe_stored, group_by)
         self._note_stored_loads()
         marked, attempted = rows.withColumn(LOAD_ID, F.lit(load_id)), self._notes.partitions_of(load_id)
-        self._announce(marked, load_id, is_first_attempt=not attempted)
+        self._announce(marked, load_id, is_first_attempt=not attempted, layout=layout)
         has_remains = maybe_stored and attempted and files.holds_data(self.spark, self.path)
         stored = self._read_partitions(attempted) if has_remains else None
-        return self._replace_among(stored, marked, F.col(LOAD_ID) == load_id, group_by)
+        return self._replace_among(stored, marked, LOAD_ID, [load_id], group_by)
 
     def revision(self) -> str | None:
         return self._notes.revision()
@@ -107,12 +114,20 @@ class ParquetTable(Table):
         folders = [folder for name in names if files.exists(self.spark, folder := f"{self.path}/{name}")]
         return self.spark.read.schema(self._stored_schema()).option("basePath", self.path).parquet(*folders)
 
-    def _announce(self, rows: DataFrame, load_id: str | None = None, is_first_attempt: bool = False) -> None:
+    def _announce(
+        self,
+        rows: DataFrame,
+        load_id: str | None = None,
+        is_first_attempt: bool = False,
+        layout: WriteLayout | None = None,
+    ) -> None:
         """Bring the notes up to date for rows that are about to be added."""
         schema = self._with_partition_last(_widened(self._stored_schema() or StructType(), rows.schema))
         if self._tracks_loads:
             self._notes.note_change(load_id, is_first_attempt)
-            if LOAD_ID in rows.columns:
+            if layout and layout.column == self.partitioning.column:
+                self._notes.note_load(load_id, map(self._partition_name, layout.values))
+            elif LOAD_ID in rows.columns:
                 self._note_loads(rows)
         if schema != self._notes.schema():
             self._notes.note_schema(schema)
@@ -131,24 +146,33 @@ class ParquetTable(Table):
             self._notes.note_load(load_id, (self._partition_name(value) for (value,) in partitions))
 
     def _replace_among(
-        self, stored: DataFrame | None, rows: DataFrame, is_stale: Column, group_by: str | None = None
+        self, stored: DataFrame | None, rows: DataFrame, column: str, values: Sequence, group_by: str | None = None
     ) -> int:
-        """Put ``rows`` in place of the stale ones, all of which lie in the whole partitions that ``stored`` holds."""
+        """``replace_slices`` where all stale rows lie in the whole partitions that ``stored`` holds."""
         grouped = grouped_by(rows, group_by) if group_by else rows
-        if stored is None or not stored.where(is_stale).count():
+        in_slices = F.col(column).isin([value for value in values if value is not None])
+        touched = [] if stored is None else self._partitions_holding(stored.where(in_slices))
+        if not touched:
             return self._write(grouped, "append")["rows"]
         count = rows.count()
-        wanted = stored.where(~is_stale.eqNullSafe(True)).unionByName(grouped, allowMissingColumns=True)
+        # In this form the filter reaches the scan, which then skips the files that hold only stale rows.
+        wanted = stored.where(F.isnull(column) | ~in_slices).unionByName(grouped, allowMissingColumns=True)
         if self.partitioning:
             partition = F.col(self.partitioning.column)
-            touched = partition_values(stored.where(is_stale), self.partitioning.column)
             is_touched = F.when(partition.isNull(), None in touched).otherwise(partition.isin(set(touched) - {None}))
-            self._replace_partitions(wanted.where(is_touched), touched)
-            self._write(grouped.where(~is_touched), "append")
+            written = self._replace_partitions(wanted.where(is_touched), touched, F.count_if(in_slices).alias("new"))
+            if written["new"] != count:
+                self._write(grouped.where(~is_touched), "append")
         else:
             self.replace(wanted)
         return count
 
+    def _partitions_holding(self, rows: DataFrame) -> list:
+        """The partition values of some stored rows. A table without partitions counts as a single one."""
+        if self.partitioning:
+            return partition_values(rows, self.partitioning.column)
+        return [] if rows.isEmpty() else [None]
+
     def _write(self, rows: DataFrame, mode: str, *measures: Column, **options: str) -> dict:
         """Write, and return the number of rows beside any further aggregates over them."""
         partition_by = self.partitioning.column if self.partitioning else None
@@ -160,14 +184,14 @@ class ParquetTable(Table):
             self._empty_partition(None, rows)
         return written.get
 
-    def _replace_partitions(self, rows: DataFrame, values: Sequence) -> int:
+    def _replace_partitions(self, rows: DataFrame, values: Sequence, *measures: Column) -> dict:
         partitions = F.collect_set(F.struct(self.partitioning.column)).alias("partitions")
-        written = self._write(rows, "overwrite", partitions, partitionOverwriteMode="dynamic")
+        written = self._write(rows, "overwrite", partitions, *measures, partitionOverwriteMode="dynamic")
         # Dynamic overwriting leaves alone the partitions for which it has no rows.
         for value in set(values) - {value for (value,) in written["partitions"]}:
             if files.exists(self.spark, f"{self.path}/{self._partition_name(value)}"):
                 self._empty_partition(value, rows)
-        return written["rows"]
+        return written
 
     def _empty_partition(self, value, like: DataFrame) -> None:
         no_rows = like.drop(self.partitioning.column).limit(0)
