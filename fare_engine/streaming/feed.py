stream_ingest_to_fact: clean each batch once

Symptom: A batch was cached as raw text, so its fares were parsed again to find its run dates, to filter it and to write it.
Evidence: With 1,213,920 feed lines, 170 MB of cached text was filled in stages of its own and then scanned three times. Two of those scans took more CPU than reading the CSV files.
Fix: Cache the cleaned lines, with a file name only on the malformed ones. Those are set aside first, which fills the cache on the way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 694 -> 563 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 4.39 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2918 -> 2241 s, shuffle 12.76 -> 12.76 GB, spill 0.00 -> 0.00 GB, read 46.17 -> 26.32 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 682 -> 521 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 4.38 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -23,12 +23,15 @@ def start_fact_ingest(feed: DataFrame, store: Store, run: StreamRun) -> Streamin
     """Clean, filter and label a ``stream_feed`` into the fact table, without a gate. Malformed lines are set aside."""
 
     def load(batch: Batch) -> None:
-        with cached(batch.rows) as lines:
-            facts = facts_of_batch(clean_feed(sound_lines(lines).drop("source_file")))
-            batch.append(fact_table(store), facts, group_by="run_date")
+        # Cached after cleaning, or the fares would be parsed again for each filter on them and each pass.
+        with cached(clean_feed(batch.rows)) as lines:
+            # This write has no shuffle, so it fills the cache as it goes, which otherwise takes a stage of its own.
             batch.append(malformed_lines_table(store), malformed_lines(lines))
+            facts = facts_of_batch(sound_lines(lines).drop("source_file"))
+            batch.append(fact_table(store), facts, group_by="run_date")
 
-    return start_batches(with_source_file(feed), load, run)
+    file_if_malformed = F.when(F.isnotnull(MALFORMED_LINE), F.col("source_file"))
+    return start_batches(with_source_file(feed).withColumn("source_file", file_if_malformed), load, run)
 
 
 def sound_lines(lines: DataFrame) -> DataFrame:

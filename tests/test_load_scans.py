@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fare_engine.plans.fact_load import append_facts
+from fare_engine.sources.csv_feed import stream_feed
 from fare_engine.sources.tables import BY_RUN_DATE, LOAD_ID, Partitioning
 from fare_engine.sources.warehouse import fact_table
+from fare_engine.streaming.feed import malformed_lines_table, start_fact_ingest
+from fare_engine.streaming.sinks import StreamRun
 from tests.comparing import assert_same_rows
-from tests.rows import NAN, TUESDAY, WEDNESDAY, staged, values_of
+from tests.rows import NAN, TUESDAY, WEDNESDAY, staged, values_of, write_feed_file
 
 
 @pytest.fixture
@@ -24,6 +27,18 @@ def write_plans(monkeypatch, capsys):
     return plans
 
 
+@pytest.fixture
+def stream_lines(spark, store, tmp_path):
+    """Lands feed lines as one file and streams them into the store."""
+
+    def run(*changes):
+        write_feed_file(tmp_path / "landing" / "feed.csv", *changes)
+        feed = stream_feed(spark, str(tmp_path / "landing"))
+        start_fact_ingest(feed, store, StreamRun(str(tmp_path / "run"))).awaitTermination()
+
+    return run
+
+
 def test_a_load_reads_its_records_twice_and_a_retry_three_times(spark, store):
     records, rows_read = staged(spark, {}, {"run_date": TUESDAY}), spark.sparkContext.accumulator(0)
 
@@ -64,3 +79,27 @@ def test_a_null_among_the_slice_values_removes_no_rows(spark, store):
     table.append(staged(spark, {}, {"cabin": None}, {"cabin": "First"}))
     assert table.replace_slices(staged(spark, {"record_id": 7}), "cabin", ["Economy", None]) == 1
     assert sorted(values_of(table.read(), "record_id")) == [2, 3, 7]
+
+
+def test_a_streamed_batch_is_filtered_on_fares_that_are_parsed_already(stream_lines, write_plans):
+    stream_lines({}, {"base_fare": "NA"})
+    conditions = [line for plan in write_plans for line in plan.splitlines() if line.startswith("Condition")]
+    (on_fares,) = (condition for condition in conditions if "total_fare" in condition)
+    assert "regexp_replace" not in on_fares
+
+
+def test_a_streamed_batch_keeps_odd_lines_and_leaves_malformed_ones_uncleaned(store, stream_lines):
+    # The faults of these lines are made up for the test.
+    stream_lines(
+        *[{"line_id": 1, "base_fare": "BDT 1,000", "total_fare": "0"}] * 2,
+        {"line_id": None, "airline": None, "departure_date_and_time": "soon", "remarks": "NA"},
+        {"base_fare": None},
+        {"airline": " NA ", "one cell too many": "x"},
+    )
+    assert_same_rows(
+        fact_table(store).read().select("line_id", "airline", "total_fare", "season", "remarks"),
+        [*[(1, "Air A", 1020.0, "Regular", "none given")] * 2, (None, "Unknown", 120.0, "Unknown", None)],
+    )
+    (line,) = malformed_lines_table(store).read().collect()
+    assert line.source_file.endswith("/landing/feed.csv")
+    assert ", NA ,AAA," in line.line_text
