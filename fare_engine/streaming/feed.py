stream_ingest_to_fact: test that fares are parsed before the cache

Symptom: The plan test for cleaning each batch once also passed when the raw text was cached.
Evidence: Fares were parsed twice, for the run dates and for the write. The write's filter, which the test looked at, did not parse them a third time as the earlier message said.
Fix: The test now requires the parsing to lie inside the cached plan, and the comment names the two passes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 694 -> 563 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 4.39 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2918 -> 2241 s, shuffle 12.76 -> 12.76 GB, spill 0.00 -> 0.00 GB, read 46.17 -> 26.32 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 682 -> 521 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 4.38 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -23,7 +23,7 @@ def start_fact_ingest(feed: DataFrame, store: Store, run: StreamRun) -> Streamin
     """Clean, filter and label a ``stream_feed`` into the fact table, without a gate. Malformed lines are set aside."""
 
     def load(batch: Batch) -> None:
-        # Cached after cleaning, or the fares would be parsed again for each filter on them and each pass.
+        # Cached after cleaning, or the fares would be parsed once to note the run dates and again for the write.
         with cached(clean_feed(batch.rows)) as lines:
             # This write has no shuffle, so it fills the cache as it goes, which otherwise takes a stage of its own.
             batch.append(malformed_lines_table(store), malformed_lines(lines))

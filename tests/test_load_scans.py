@@ -19,7 +19,7 @@ def write_plans(monkeypatch, capsys):
     plans, write = [], DataFrameWriter.parquet
 
     def explain_and_write(writer, *arguments):
-        writer._df.explain("formatted")
+        writer._df.explain()
         plans.append(capsys.readouterr().out)
         write(writer, *arguments)
 
@@ -81,11 +81,12 @@ def test_a_null_among_the_slice_values_removes_no_rows(spark, store):
     assert sorted(values_of(table.read(), "record_id")) == [2, 3, 7]
 
 
-def test_a_streamed_batch_is_filtered_on_fares_that_are_parsed_already(stream_lines, write_plans):
+def test_a_streamed_batch_s_fares_are_parsed_before_it_is_cached(stream_lines, write_plans):
     stream_lines({}, {"base_fare": "NA"})
-    conditions = [line for plan in write_plans for line in plan.splitlines() if line.startswith("Condition")]
-    (on_fares,) = (condition for condition in conditions if "total_fare" in condition)
-    assert "regexp_replace" not in on_fares
+    (fact_plan,) = (plan for plan in write_plans if "REBALANCE" in plan)
+    in_every_pass, _, cached = fact_plan.partition("InMemoryRelation")
+    assert "regexp_replace" not in in_every_pass
+    assert "regexp_replace" in cached
 
 
 def test_a_streamed_batch_keeps_odd_lines_and_leaves_malformed_ones_uncleaned(store, stream_lines):
